@@ -57,7 +57,8 @@ def monthly_leaders(marketing: DataFrame, places: int = 10) -> DataFrame:
     competing = materialize(
         marketing.where(F.col("date").isNotNull())
         .groupBy(month_of(F.col("date")).alias("month"), "campaign_id")
-        .agg(F.sum("conversions").alias("total_conversions"), F.sum("ad_spend").alias("total_spend"))
+        .agg(*marketing_totals())
+        .drop("total_clicks")
         .where(F.col("total_conversions") > 0)
     )
     months = competing.groupBy("month").agg(F.sum("total_conversions").alias("month_conversions"))

@@ -4,9 +4,6 @@ The guest checkout address alone can hold a large share of all orders. So orders
 per customer and day or month, after which no customer has more rows than the calendar has days.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +68,8 @@ def cohort_payback(orders: DataFrame, marketing: DataFrame) -> DataFrame:
     )
     spend = marketing.groupBy(month.alias("cohort_month")).agg(F.sum("ad_spend").alias("spend"))
     so_far = Window.partitionBy("cohort_month").orderBy("months_since")
-    cohort_size, cumulative = F.first("active_customers").over(so_far), F.sum("revenue").over(so_far)
+    cohort_size = F.first("active_customers").over(so_far)
+    cumulative = F.sum("revenue").over(so_far)
     return activity.join(spend, "cohort_month", "left").select(
         "cohort_month",
         "months_since",
@@ -117,12 +115,11 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     cut_points = dict(
         positions.groupBy("score").agg(F.array(*(value_at("value", at) for at in places))).collect()
     )
-    return profiles.withColumns(
-        {
-            score: reduce(add, ((value > cut).cast("int") for cut in cut_points.get(score, [])), F.lit(1))
-            for score, value in higher_is_better.items()
-        }
-    )
+    scores = {
+        score: sum(((value > cut).cast("int") for cut in cut_points.get(score, [])), F.lit(1))
+        for score, value in higher_is_better.items()
+    }
+    return profiles.withColumns(scores)
 
 
 def order_sequences(orders: DataFrame) -> DataFrame:
@@ -166,12 +163,15 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     )
     links = with_group_aggregates(sightings, ["order_id"], {"smallest": F.min("node")})
     members = smallest_connected(links.select("node", "smallest"))
-
-    addresses = sightings.select("node").distinct().join(members, "node", "left")
-    grouped = addresses.select(
-        F.col("node").alias("customer_email"), F.coalesce("root", "node").alias("group_email")
+    roots = members.select(F.col("root").alias("node"), "root").distinct()
+    linked = with_group_aggregates(members.union(roots), ["root"], {"size": F.count("*")})
+
+    addresses = sightings.select("node").distinct()
+    return addresses.join(linked, "node", "left").select(
+        F.col("node").alias("customer_email"),
+        F.coalesce("root", "node").alias("group_email"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )
-    return with_group_aggregates(materialize(grouped), ["group_email"], {"group_size": F.count("*")})
 
 
 def _revenue() -> Column:

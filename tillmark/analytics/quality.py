@@ -14,10 +14,9 @@ from tillmark.analytics.roi import daily_sales
 from tillmark.functions.dates import month_of, read_date
 from tillmark.functions.numbers import nan_to_null, safe_divide, sum_or_zero
 from tillmark.functions.orders import has_valid_amount, has_valid_email, is_valid_order
-from tillmark.schemas import Delivery
+from tillmark.schemas import MEASURES, Delivery
 from tillmark.sources.landing import FAULT, is_record, parse_records
 
-_MEASURES = ("ad_spend", "clicks", "conversions")
 _PADDED_DATE_LENGTH = 10
 # A frequent-items sketch that tracks m values overcounts by at most 3.5 / m of all rows.
 _SKETCH_ERROR = 3.5
@@ -85,13 +84,14 @@ def heavy_keys(
     def sketches(function: str) -> list[Column]:
         return [F.call_function(function, F.col(c), F.lit(tracked)).alias(c) for c in columns]
 
-    # Merging in two stages keeps one task from receiving the sketches of every scan task.
+    # Merging in two stages keeps one task from receiving the sketches of every scan task. The last
+    # stage has a constant key because Spark cannot combine an empty set of sketches.
     merged = (
         rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("_group")
         .agg(F.count("*").alias("_rows"), *sketches("approx_top_k_accumulate"))
+        .groupBy(F.lit("all").alias("_group"))
         .agg(F.sum("_rows").alias("_rows"), *sketches("approx_top_k_combine"))
-        .where(F.col("_rows") > 0)
     )
     estimates = merged.select(
         "_rows",
@@ -116,7 +116,8 @@ def version_conflicts(raw: DataFrame) -> DataFrame:
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
     )
-    latest = per_date.groupBy("order_id").agg(F.max(F.struct(*per_date.columns[1:])).alias("latest"))
+    date_first = F.struct(*per_date.columns[1:])
+    latest = per_date.groupBy("order_id").agg(F.max(date_first).alias("latest"))
     return latest.select("order_id", "latest.*").where(F.col("rivals") > 1)
 
 
@@ -157,7 +158,7 @@ def date_text_audit(raw: DataFrame, raw_marketing: DataFrame) -> DataFrame:
 
 def campaign_checks(marketing: DataFrame) -> DataFrame:
     """Per campaign, the rows that are repeated, contradictory, incomplete or impossible."""
-    measures = [F.col(name) for name in _MEASURES]
+    measures = [F.col(name) for name in MEASURES]
     doubts = {
         "undated_rows": F.isnull("date"),
         "incomplete_rows": reduce(or_, (value.isNull() | F.isnan(value) for value in measures)),
@@ -203,11 +204,11 @@ def repeat_impact(orders: DataFrame, marketing: DataFrame) -> DataFrame:
 
 def hourly_feed_quality(feed: DataFrame) -> DataFrame:
     """Invalid, undated and late order rows per hour of receipt, of a table or a stream."""
-    received = F.col("received_at")
-    delay = F.datediff(received.cast("date"), F.col("date"))
+    received_date = F.col("received_at").cast("date")
+    delay = F.datediff(received_date, F.col("date"))
     return (
         feed.withColumn("date", read_date(F.col("transaction_date")))
-        .groupBy(received.cast("date").alias("received_date"), F.hour(received).alias("received_hour"))
+        .groupBy(received_date.alias("received_date"), F.hour("received_at").alias("received_hour"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~has_valid_amount()).alias("bad_amounts"),
@@ -219,7 +220,7 @@ def hourly_feed_quality(feed: DataFrame) -> DataFrame:
 
 
 def _distinct_campaign_rows(marketing: DataFrame) -> DataFrame:
-    return marketing.groupBy("campaign_id", "date", *_MEASURES).agg(F.count("*").alias("copies"))
+    return marketing.groupBy("campaign_id", "date", *MEASURES).agg(F.count("*").alias("copies"))
 
 
 def _profile(table_name: str, rows: DataFrame, column: StructField) -> DataFrame:

@@ -5,6 +5,9 @@ padding and nothing around it. So a table with one row per day has at most 3,652
 large the data grows, which is what makes such a table safe to broadcast.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +31,12 @@ def is_unreadable_date(text: Column) -> Column:
     return text.isNotNull() & read_date(text).isNull()
 
 
-def month_of(date: Column) -> Column:
-    """The first day of the date's month."""
-    return F.trunc(date, "month")
+def month_of(day: Column) -> Column:
+    """The first day of the month that ``day`` falls in."""
+    return F.trunc(day, "month")
+
+
+def is_among(column: str, days: Sequence[date]) -> Column:
+    """``isin`` for many dates. It reaches the JVM in one call and not in one per date."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)

@@ -12,7 +12,7 @@ _REDRAWN_AMOUNTS = (-50, 500)
 
 
 def inject_email_faults(rows: DataFrame, seed: int, rate: float = 0.10) -> DataFrame:
-    """Add ``new_email``, which is missing or invalid at half of ``rate`` each, and its ``fault``."""
+    """Add ``new_email``, missing or invalid at half of ``rate`` each, and name its ``fault``."""
     luck = Draws(seed, rows.columns).uniform("email fault")
     fault = F.when(luck < rate / 2, "missing").when(luck < rate, "invalid").otherwise("none")
     new_email = F.when(F.col("fault") == "invalid", INVALID_EMAIL).when(

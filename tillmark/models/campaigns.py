@@ -1,13 +1,11 @@
 """How clicks and conversions respond to spend, and how to split a budget accordingly."""
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import correlation, is_finite, varies
-from tillmark.operators.least_squares import moments_by
+from tillmark.operators.poisson import fit_poisson
 from tillmark.scratch import materialize
 from tillmark.session import small_table
 
@@ -16,8 +14,6 @@ _MIN_CURVE_ROWS = 10
 _MIN_ELASTICITY, _MAX_ELASTICITY = 0.01, 0.99
 # Each pass of the budget search tries this many prices at once and keeps one step between them.
 _PRICES_PER_PASS, _SEARCH_PASSES = 65, 3
-# A Poisson fit that exists is found in under ten steps; one that does not drifts without end.
-_MAX_POISSON_STEPS = 25
 
 
 def response_curves(marketing: DataFrame) -> DataFrame:
@@ -34,24 +30,13 @@ def response_curves(marketing: DataFrame) -> DataFrame:
 
 def conversion_model(marketing: DataFrame) -> DataFrame:
     """The terms of a Poisson regression of conversions on the logarithms of clicks and spend."""
-    terms = ["log_clicks", "log_spend"]
-    rows = _usable(marketing).where(F.col("conversions") >= 0).select(*terms, "conversions")
-    rows = materialize(rows)
-    moments = moments_by(rows, terms, "conversions").get(())
-    if moments is None or not moments.has_unique_fit():
-        raise ValueError("no unique fit: clicks and spend must vary independently of each other")
-
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="conversions", maxIter=_MAX_POISSON_STEPS, tol=1e-7
-    )
-    model = regression.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(rows))
-    if model.summary.numIterations >= _MAX_POISSON_STEPS:
-        raise ValueError("no finite fit: the rows without conversions can be told apart perfectly")
-
-    coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
+    features = ["log_clicks", "log_spend"]
+    rows = _usable(marketing).where(F.col("conversions") >= 0)
+    fit, row_count = fit_poisson(rows, features, "conversions")
+    terms = zip(["intercept", *features], [fit.intercept, *fit.slopes], strict=True)
     return small_table(
         marketing.sparkSession,
-        [(term, value, moments.count) for term, value in zip(["intercept", *terms], coefficients)],
+        [(term, coefficient, row_count) for term, coefficient in terms],
         "term string, coefficient double, training_rows bigint",
     )
 
@@ -65,9 +50,10 @@ def reallocate_budget(marketing: DataFrame, least: float = 0.5, most: float = 2.
     """
     spend, elasticity = F.col("current_spend"), F.col("elasticity")
     conversions = F.col("rate") * F.exp(F.col("log_base_clicks") + elasticity * F.log(spend))
+    trusted = (elasticity > _MIN_ELASTICITY) & (elasticity < _MAX_ELASTICITY)
     campaigns = materialize(
         _curves(marketing)
-        .where((F.col("rate") > 0) & (elasticity > _MIN_ELASTICITY) & (elasticity < _MAX_ELASTICITY))
+        .where(trusted & (F.col("rate") > 0))
         .select("campaign_id", spend, elasticity, conversions.alias("current_conversions"))
     )
     log_marginal_return = F.log(elasticity * F.col("current_conversions") / spend)

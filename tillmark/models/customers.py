@@ -17,7 +17,7 @@ from tillmark.session import concurrently
 _PROFILE = ("recency_days", "total_orders", "total_revenue")
 # Customers this many standard deviations apart are clustered as one weighted point, unless that
 # would leave too few points to place the centres well.
-_CELL_WIDTH, _MIN_CELLS = 0.05, 500
+_CELL_WIDTH, _MIN_CELLS = 0.1, 500
 # Starts of k-means. The spread-out kind finds small distant groups; the random kind is not drawn
 # to a lone outlier such as the guest address.
 _STARTS = ("k-means||", "k-means||", "random", "random")
@@ -34,18 +34,12 @@ def segments(orders: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     profiles = buying_profiles(orders)
     axes = _standardized(profiles, {f"_{name}": F.log1p(name) for name in _PROFILE})
     customers = profiles.withColumns(axes)
-    points = _weighted_points(customers, list(axes))
-    if points.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-
-    def fit(number: int, start: str) -> KMeansModel:
-        kmeans = KMeans(k=count, weightCol="weight", initMode=start, initSteps=5, seed=seed + number)
-        return kmeans.setMaxIter(100).setTol(1e-3).fit(points)
-
-    fits = (partial(fit, number, start) for number, start in enumerate(_STARTS))
-    best = min(concurrently(orders.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
-    labelled = best.transform(_assemble(customers, list(axes)))
-    return labelled.select(*profiles.columns, F.col("prediction").alias("segment"))
+    centres = _best_centres(_weighted_points(customers, list(axes)), count, seed)
+    distances = F.array(
+        *(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres)
+    )
+    nearest = F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(0)
+    return customers.select(*profiles.columns, nearest.cast("int").alias("segment"))
 
 
 def repeat_purchase(orders: DataFrame, horizon_days: int = 90) -> DataFrame:
@@ -95,6 +89,21 @@ def _weighted_points(customers: DataFrame, axes: list[str]) -> DataFrame:
     return grid if grid.count() >= _MIN_CELLS else points([F.col(axis) for axis in axes])
 
 
+def _best_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """The centres of the best of several runs of k-means, in ascending order."""
+    first_points = points.take(count + 1)
+    if len(first_points) <= count:
+        return sorted(point.features.toArray().tolist() for point in first_points)
+
+    def fit(number: int, start: str) -> KMeansModel:
+        settings = {"initMode": start, "initSteps": 5, "maxIter": 100, "tol": 5e-3}
+        return KMeans(k=count, weightCol="weight", seed=seed + number, **settings).fit(points)
+
+    fits = (partial(fit, number, start) for number, start in enumerate(_STARTS))
+    best = min(concurrently(points.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
 def _histories(visits: DataFrame, as_of: int, horizon_days: int) -> DataFrame:
     """Per customer known on the day ``as_of``: features up to it, and any order after it."""
     age = as_of - F.col("day")

@@ -6,7 +6,7 @@ staging versions that it reflects, and recomputes what has changed since. So a c
 heals with the next batch.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tillmark.analytics.cleaning import dated_marketing, latest_versions, standard_columns
 from tillmark.analytics.roi import daily_report, marketing_totals
-from tillmark.functions.dates import is_unreadable_date, month_of, read_date
+from tillmark.functions.dates import is_among, is_unreadable_date, month_of, read_date
 from tillmark.functions.orders import is_valid_order, version
-from tillmark.session import concurrently
-from tillmark.sources.tables import DELETED, Table
+from tillmark.schemas import MEASURES
+from tillmark.session import concurrently, small_table
+from tillmark.sources.tables import DELETED, Layout, Table
 from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD, Warehouse
 
 CAMPAIGN_DAYS = "staging.campaign_days"
@@ -27,12 +28,15 @@ ORDER_FEED_QUARANTINE = "raw.transaction_feed_quarantine"
 MARKETING_FEED_QUARANTINE = "raw.marketing_feed_quarantine"
 UNDATED_MARKETING = "raw.undated_marketing"
 
+ORDERS_LAYOUT = Layout(["order_id"], sort_column="transaction_date")
+_BY_CAMPAIGN_DAY = Layout(["campaign_id", "date"], sort_column="date")
+_BY_CAMPAIGN_MONTH = Layout(["campaign_id", "month"])
+_BY_DAY = Layout(["date"])
+_BY_RECEIPT = Layout(["row_id"])
+
 _RANK = "_rank"
-_FORMER_DATE = "_former_date"
-_ORDER_KEY = ["order_id"]
-_CAMPAIGN_DAY_KEY = ["campaign_id", "date"]
-_MEASURES = ("ad_spend", "clicks", "conversions")
 _RECEIPT_RANK = "struct<received_at: timestamp_ntz, row_id: bigint>"
+_FORMER_DATE = "_former_date"
 
 
 def start_orders(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -40,7 +44,7 @@ def start_orders(warehouse: Warehouse, raw: DataFrame) -> None:
 
     Invalid orders stay as deleted rows, so that a stale version cannot bring them back.
     """
-    warehouse.table(CLEANED_ORDERS).replace(_ranked_orders(raw), _ORDER_KEY, bucketed=True)
+    warehouse.table(CLEANED_ORDERS).replace(_ranked_orders(raw), ORDERS_LAYOUT)
 
 
 def merge_orders(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -48,10 +52,11 @@ def merge_orders(warehouse: Warehouse, batch: DataFrame) -> None:
     unreadable = is_unreadable_date(F.col("transaction_date"))
     offered = _ranked_orders(batch.where(~unreadable))
     table, former = warehouse.table(CLEANED_ORDERS), {_FORMER_DATE: "transaction_date"}
+    quarantine = warehouse.table(ORDER_FEED_QUARANTINE)
     concurrently(
         warehouse.spark,
-        partial(_merge_higher_ranks, table, offered, _ORDER_KEY, former),
-        partial(warehouse.table(ORDER_FEED_QUARANTINE).upsert, batch.where(unreadable), ["row_id"]),
+        partial(_upsert_higher_ranks, table, offered, ORDERS_LAYOUT, former),
+        partial(quarantine.upsert, batch.where(unreadable), _BY_RECEIPT),
     )
 
 
@@ -60,64 +65,73 @@ def start_campaign_days(warehouse: Warehouse, raw_marketing: DataFrame) -> None:
     days = (
         dated_marketing(raw_marketing)
         .where(F.isnotnull("date"))
-        .groupBy(*_CAMPAIGN_DAY_KEY)
-        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
+        .groupBy(*_BY_CAMPAIGN_DAY.keys)
+        .agg(*(F.sum(name).alias(name) for name in MEASURES))
         .withColumns({"source": F.lit("raw"), _RANK: F.lit(None).cast(_RECEIPT_RANK)})
     )
     concurrently(
         warehouse.spark,
-        partial(warehouse.table(CAMPAIGN_DAYS).replace, days, _CAMPAIGN_DAY_KEY, bucketed=True),
+        partial(warehouse.table(CAMPAIGN_DAYS).replace, days, _BY_CAMPAIGN_DAY),
         partial(warehouse.table(UNDATED_MARKETING).replace, raw_marketing.where(_is_undated())),
     )
 
 
 def merge_campaign_days(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Let the latest receipt for a campaign and day replace its figures; quarantine undated rows."""
+    """Let a campaign day's latest receipt replace its figures; undated rows are quarantined."""
     receipt = F.struct("received_at", "row_id").alias(_RANK)
     offered = (
         dated_marketing(batch)
         .where(F.isnotnull("date"))
-        .groupBy(*_CAMPAIGN_DAY_KEY)
-        .agg(F.max(F.struct(receipt, *_MEASURES)).alias("latest"))
-        .select(*_CAMPAIGN_DAY_KEY, "latest.*", F.lit("feed").alias("source"))
+        .groupBy(*_BY_CAMPAIGN_DAY.keys)
+        .agg(F.max(F.struct(receipt, *MEASURES)).alias("latest"))
+        .select(*_BY_CAMPAIGN_DAY.keys, "latest.*", F.lit("feed").alias("source"))
     )
-    quarantine = warehouse.table(MARKETING_FEED_QUARANTINE)
+    table, quarantine = warehouse.table(CAMPAIGN_DAYS), warehouse.table(MARKETING_FEED_QUARANTINE)
     concurrently(
         warehouse.spark,
-        partial(_merge_higher_ranks, warehouse.table(CAMPAIGN_DAYS), offered, _CAMPAIGN_DAY_KEY, {}),
-        partial(quarantine.upsert, batch.where(_is_undated()), ["row_id"]),
+        partial(_upsert_higher_ranks, table, offered, _BY_CAMPAIGN_DAY, {}),
+        partial(quarantine.upsert, batch.where(_is_undated()), _BY_RECEIPT),
     )
 
 
 def refresh_report_days(warehouse: Warehouse) -> None:
     """Recompute the report for the days that merges touched, including those an order has left."""
-
-    def touched_days(orders: DataFrame, campaign_days: DataFrame) -> DataFrame:
-        order_days = orders.select(F.explode(F.array("transaction_date", _FORMER_DATE)).alias("date"))
-        return order_days.union(campaign_days.select("date"))
-
-    def report(only: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        orders = only(warehouse.read(CLEANED_ORDERS).withColumn("date", F.col("transaction_date")))
-        return daily_report(orders, only(warehouse.read(CAMPAIGN_DAYS)))
-
+    report = warehouse.table(ROI_DASHBOARD)
     sources = [warehouse.table(CLEANED_ORDERS), warehouse.table(CAMPAIGN_DAYS)]
-    # The touched days are at most the calendar.
-    _follow(warehouse.table(ROI_DASHBOARD), ["date"], sources, touched_days, report, F.broadcast)
+    changes, tags = _missed_changes(report, sources)
+    orders, campaign_days = (source.read() for source in sources)
+    if changes is None:
+        report.replace(daily_report(orders, campaign_days), _BY_DAY, tags)
+        return
+
+    changed_orders, changed_days = changes
+    order_dates = changed_orders.select(F.explode(F.array("transaction_date", _FORMER_DATE)))
+    # At most the days of the calendar, however large the batch.
+    touched = changed_days.select("date").union(order_dates).dropna().distinct().collect()
+    dates = [row.date for row in touched]
+    fresh = daily_report(
+        orders.where(is_among("transaction_date", dates)),
+        campaign_days.where(is_among("date", dates)),
+    )
+    # A touched day without a fresh row has lost its last order.
+    days = small_table(warehouse.spark, touched, "date date").join(fresh, "date", "left")
+    report.upsert(days.withColumn(DELETED, F.isnull("total_orders")), _BY_DAY, tags)
 
 
 def refresh_campaign_months(warehouse: Warehouse) -> None:
     """Recompute the month-to-date totals of the campaigns and months that merges touched."""
-    keys = ["campaign_id", "month"]
-
-    def with_month(days: DataFrame) -> DataFrame:
-        return days.withColumn("month", month_of(F.col("date")))
-
-    def totals(only: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        days = only(with_month(warehouse.read(CAMPAIGN_DAYS)))
-        return days.groupBy(*keys).agg(F.count("*").alias("days"), *marketing_totals())
-
-    sources = [warehouse.table(CAMPAIGN_DAYS)]
-    _follow(warehouse.table(CAMPAIGN_MONTHS), keys, sources, with_month, totals)
+    months, source = warehouse.table(CAMPAIGN_MONTHS), warehouse.table(CAMPAIGN_DAYS)
+    changes, tags = _missed_changes(months, [source])
+    keys, month = list(_BY_CAMPAIGN_MONTH.keys), month_of(F.col("date"))
+    days = source.read().withColumn("month", month)
+    if changes is not None:
+        touched = changes[0].withColumn("month", month)
+        # The plain filter lets the scan skip the months that no restatement reaches back to.
+        recent = days.where(F.col("date") >= touched.agg(F.min("month")).first()[0])
+        days = recent.join(touched, keys, "left_semi")
+    totals = days.groupBy(*keys).agg(F.count("*").alias("days"), *marketing_totals())
+    write = months.replace if changes is None else months.upsert
+    write(totals, _BY_CAMPAIGN_MONTH, tags)
 
 
 def start_report(warehouse: Warehouse, raw: DataFrame, raw_marketing: DataFrame) -> None:
@@ -164,51 +178,34 @@ def _ranked_orders(rows: DataFrame) -> DataFrame:
     return latest_versions(rows).withColumns(standard_columns() | bookkeeping)
 
 
-def _merge_higher_ranks(
-    table: Table, offered: DataFrame, keys: Sequence[str], former: Mapping[str, str]
+def _upsert_higher_ranks(
+    table: Table, offered: DataFrame, layout: Layout, former: Mapping[str, str]
 ) -> None:
     """Upsert the offered rows that outrank the stored ones.
 
     ``former`` names the columns in which a new row notes values of the row that it replaces.
     """
     if table.exists():
-        stored = table.read_stored()
+        keys, stored = list(layout.keys), table.read_stored()
         if _RANK not in stored.columns:
             raise ValueError(f"{table.name} was rebuilt in full; start it again before merging")
         # The semi join runs bucket by bucket, so only the matching rows are ever shuffled.
-        known = stored.join(offered.select(*keys), list(keys), "left_semi").select(
+        known = stored.join(offered.select(*keys), keys, "left_semi").select(
             *keys,
             F.col(_RANK).alias("_known_rank"),
             *(F.col(column).alias(name) for name, column in former.items()),
         )
         outranks = F.isnull("_known_rank") | (F.col(_RANK) > F.col("_known_rank"))
-        offered = offered.drop(*former).join(known, list(keys), "left").where(outranks)
-    table.upsert(offered.drop("_known_rank"), keys, bucketed=True)
+        offered = offered.drop(*former).join(known, keys, "left").where(outranks)
+    table.upsert(offered.drop("_known_rank"), layout)
 
 
-def _follow(
-    target: Table,
-    keys: list[str],
-    sources: Sequence[Table],
-    touched_by: Callable[..., DataFrame],
-    compute: Callable[[Callable[[DataFrame], DataFrame]], DataFrame],
-    hint: Callable[[DataFrame], DataFrame] = lambda keys: keys,
-) -> None:
-    """Bring ``target`` up to date with the upserts to ``sources``, or build it if they cannot tell.
+def _missed_changes(target: Table, sources: Sequence[Table]) -> tuple[list[DataFrame] | None, dict]:
+    """The rows upserted into each source since ``target`` was written, and the tags to write next.
 
-    ``touched_by`` maps the changed rows of the sources to the ``keys`` that they affect. ``compute``
-    makes the target's rows, and receives a function that narrows its inputs to those keys.
+    The rows are ``None`` if a source was replaced, so that ``target`` must be built afresh.
     """
     reflected = target.tags().get("sources", {})
     tags = {"sources": {source.name: source.current().number for source in sources}}
-    if reflected == tags["sources"]:
-        return
     changes = [source.changes_since(reflected.get(source.name, 0)) for source in sources]
-    if any(rows is None for rows in changes):
-        target.replace(compute(lambda rows: rows), keys, tags=tags)
-        return
-    touched = touched_by(*changes).select(*keys).dropna().distinct()
-    fresh = compute(lambda rows: rows.join(hint(touched), keys, "left_semi"))
-    # A touched key without a fresh row has lost its last input.
-    replaced = touched.join(fresh.withColumn(DELETED, F.lit(False)), keys, "left")
-    target.upsert(replaced.fillna({DELETED: True}), keys, tags=tags)
+    return (None if any(rows is None for rows in changes) else changes), tags

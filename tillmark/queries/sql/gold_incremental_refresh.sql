@@ -1,5 +1,6 @@
 WITH new_sales AS (
-    SELECT day AS date, sum(amount) AS total_revenue, count(*) AS total_orders FROM merged GROUP BY 1
+    SELECT day AS date, sum(amount) AS total_revenue, count(*) AS total_orders
+    FROM merged GROUP BY 1
 ),
 new_spend AS (
     SELECT day AS date, sum(ad_spend) AS total_spend, sum(clicks)::BIGINT AS total_clicks,

@@ -12,7 +12,8 @@ current AS (
 starts AS (
     SELECT * FROM current
     QUALIFY row_number() OVER (
-        PARTITION BY order_id, customer_email, number, transaction_date ORDER BY run NULLS FIRST) = 1
+        PARTITION BY order_id, customer_email, number, transaction_date
+        ORDER BY run NULLS FIRST) = 1
 )
 SELECT order_id, (row_number() OVER in_time)::INT AS version_no, customer_email, number AS amount,
        transaction_date, run AS valid_from, lead(run) OVER in_time AS valid_to, is_valid

@@ -5,7 +5,8 @@ snapshots AS (
     FROM usable WHERE day IS NOT NULL
 ),
 chosen AS (
-    SELECT date, delay, CASE WHEN day = date AND good_amount AND good_email THEN amount END AS amount
+    SELECT date, delay,
+           CASE WHEN day = date AND good_amount AND good_email THEN amount END AS amount
     FROM snapshots LEFT JOIN usable
       ON snapshots.order_id = usable.order_id AND received_at::DATE <= date + delay
     QUALIFY row_number() OVER (

@@ -117,15 +117,15 @@ delivered AS (
 ),
 records AS (
     SELECT *, regexp_extract_all(line || ',', '("([^"]|"")*"|[^",]*),', 1) AS written,
-           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+           [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN written] AS fields,
            CASE WHEN array_to_string(written, ',') <> line OR len(fields) <> width THEN 'bad_shape'
                 WHEN fields[1] IS NULL THEN 'missing_id'
                 WHEN NOT regexp_full_match(fields[7 - width],
                                            '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN')
-                  OR width = 5 AND len([count FOR count IN fields[3:4]
-                                        IF NOT regexp_full_match(count, '[+-]?\d+')
-                                        OR count IS NOT NULL AND try_cast(count AS BIGINT) IS NULL]) > 0
+                  OR width = 5 AND list_bool_or([
+                         NOT regexp_full_match(text, '[+-]?\d+') OR try_cast(text AS BIGINT) IS NULL
+                         FOR text IN fields[3:4] IF text IS NOT NULL])
                 THEN 'bad_number' END AS reason
     FROM delivered WHERE line_no > 1 AND line <> ''
 )

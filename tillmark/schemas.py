@@ -32,6 +32,7 @@ MARKETING = StructType(
         StructField("date", StringType()),
     ]
 )
+MEASURES = ("ad_spend", "clicks", "conversions")
 
 # Stamped on each row of a continuous feed. The time means UTC and carries no zone, so the
 # session's time zone cannot move a row to another day or hour.

@@ -13,6 +13,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Without the last option, the reader drops NUL characters from quoted fields.
+_READING = {"mode": "FAILFAST", "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 # A field may hold a line break, so a file cannot be split for reading and must stay moderate.
 _ROWS_PER_FILE = 2_000_000
 
@@ -45,5 +47,5 @@ class CsvExport:
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of the latest export."""
-        reader = self._spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+        reader = self._spark.read.schema(schema).options(**_DIALECT, **_READING)
         return reader.csv(self.folder())

@@ -3,7 +3,6 @@
 A record is one line. Files are read in splits, so a file of any size is spread over many tasks.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -21,14 +20,14 @@ FAULT = "reason"
 _ROW_IN_TASK = (1 << 33) - 1
 
 
-def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name`` and ``line`` of each non-empty line after a file's first, in a single pass."""
     is_header = (F.col("split_start") == 0) & (F.col("line_in_split") == 1)
     lines = _scan_splits(_text_files(spark, paths))
     return lines.where(~is_header & (F.col("line") != "")).select("file_name", "line")
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name``, ``line_no`` and ``line`` of every line, headers and empty lines included.
 
     Files of several splits are read twice, to count the lines that precede each split.
@@ -71,7 +70,9 @@ def parse_records(records: DataFrame, delivery: Delivery) -> DataFrame:
     texts = split.withColumns(
         {f"_{c.name}": field_text(F.get("_fields", place)) for place, c in enumerate(columns)}
     )
-    typed = texts.withColumns({c.name: typed_value(F.col(f"_{c.name}"), c.dataType) for c in columns})
+    typed = texts.withColumns(
+        {c.name: typed_value(F.col(f"_{c.name}"), c.dataType) for c in columns}
+    )
 
     unreadable = [
         F.isnotnull(f"_{c.name}") & F.isnull(c.name) for c in columns if c.dataType != StringType()
@@ -84,7 +85,7 @@ def parse_records(records: DataFrame, delivery: Delivery) -> DataFrame:
     return typed.select(*records.columns, *delivery.schema.names, fault.alias(FAULT))
 
 
-def _text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def _text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The files below ``paths``, planned so that each task reads exactly one split.
 
     Spark's text reader does not number lines, and normally packs several files into a task. With an
@@ -95,7 +96,7 @@ def _text_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")},
     )
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    return session.read.text(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
+    return session.read.text(paths, recursiveFileLookup=True)
 
 
 def _scan_splits(files: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ name starts with an underscore are bookkeeping and are hidden from readers.
 """
 
 import dataclasses
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ CHANGE_NO = "_change_no"
 
 # Readers pay for every pending change set, so they are merged beyond this number, and folded into
 # the base once they have grown to this share of it.
-_MAX_CHANGE_SETS = 16
+MAX_CHANGE_SETS = 16
 _MAX_CHANGE_SHARE = 0.2
 
 
@@ -29,6 +31,19 @@ class TableNotFound(LookupError):
     """Nothing has been published under this name."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table that accepts upserts is stored.
+
+    ``keys`` must be unique and never null. A large table names a ``sort_column``. Its base is then
+    bucketed by key, so that no lookup or upsert shuffles it, and sorted by that column, so that a
+    filter on it skips most of each file.
+    """
+
+    keys: Sequence[str]
+    sort_column: str | None = None
+
+
 @dataclass(frozen=True)
 class TableVersion:
     """One published state of a table: where its rows are and how they came about."""
@@ -36,11 +51,12 @@ class TableVersion:
     number: int
     operation: str
     schema: dict
-    base: list[str]
-    changes: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    base: Sequence[str]
+    changes: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    sort_column: str | None = None
     buckets: int = 0
-    tags: dict = field(default_factory=dict)
+    tags: dict = dataclasses.field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
@@ -52,6 +68,10 @@ class TableVersion:
         """The columns that readers see."""
         return [name for name in self.struct.names if not name.startswith("_")]
 
+    def followed_by(self, operation: str, **changed) -> "TableVersion":
+        """The next version, which differs from this one in the ``changed`` fields."""
+        return dataclasses.replace(self, number=self.number + 1, operation=operation, **changed)
+
 
 class Table:
     """A table at a location. Any write that fails leaves the former version in service.
@@ -93,87 +113,85 @@ class Table:
 
     def changes_since(self, number: int) -> DataFrame | None:
         """The rows upserted after a version, or ``None`` if other writes have happened since."""
-        current = self.current()
-        later = [self._version(each) for each in range(number + 1, current.number + 1)]
-        if any(version.operation not in ("upsert", "compact") for version in later):
-            return None
-        upserts = [version.changes[-1] for version in later if version.operation == "upsert"]
+        current, upserts = self.current(), []
+        for later in map(self._version, range(current.number, number, -1)):
+            if later.operation == "upsert":
+                upserts.append(later.changes[-1])
+            elif later.operation != "compact":
+                return None
         return self._scan(current.struct, upserts)
 
+    def create(self, schema: StructType) -> None:
+        """Publish the table without any rows, unless it exists."""
+        if not self.exists():
+            self._publish(TableVersion(1, "create", schema.jsonValue(), base=[]))
+
+    def attach(self, path: str, schema: StructType) -> None:
+        """Serve Parquet files that exist elsewhere under this name, without copying them."""
+        number, base = self._log.latest_number() + 1, [Folder(self.spark, path).path]
+        self._publish(TableVersion(number, "attach", schema.jsonValue(), base))
+
     def replace(
         self,
         rows: DataFrame,
-        keys: Sequence[str] = (),
-        bucketed: bool = False,
+        layout: Layout | None = None,
         tags: Mapping | None = None,
         check: Callable[[], None] | None = None,
     ) -> None:
-        """Replace the rows and the schema.
+        """Replace the rows and the schema. With a ``layout``, the table accepts upserts.
 
-        With ``keys``, which must be unique and not null, the table accepts upserts. A large table
-        should then be ``bucketed``, so that laying changes over it does not shuffle it. ``check``
-        runs once the rows are written and may raise to keep them from being published.
+        ``check`` runs once the rows are written, and may raise to keep them from being published.
         """
-        number = self._log.latest_number() + 1
-        rows = _with_deleted_flag(rows) if keys else rows
-        buckets = self._bucket_count() if bucketed else 0
-        base = self._write(rows, keys, buckets, check)
-        schema = rows.schema.jsonValue()
-        self._publish(TableVersion(number, "replace", schema, [base], [], list(keys), buckets), tags)
-
-    def create(self, schema: StructType) -> None:
-        """Publish the table without any rows, unless it exists."""
-        if not self.exists():
-            self._publish(TableVersion(1, "create", schema.jsonValue(), []))
-
-    def attach(self, path: str, schema: StructType) -> None:
-        """Serve Parquet files that exist elsewhere under this name, without copying them."""
-        number = self._log.latest_number() + 1
-        base = Folder(self.spark, path).path
-        self._publish(TableVersion(number, "attach", schema.jsonValue(), [base]))
+        rows = _with_deleted_flag(rows) if layout else rows
+        version = TableVersion(
+            number=self._log.latest_number() + 1,
+            operation="replace",
+            schema=rows.schema.jsonValue(),
+            base=[],
+            keys=layout.keys if layout else (),
+            sort_column=layout.sort_column if layout else None,
+            buckets=self._bucket_count() if layout and layout.sort_column else 0,
+        )
+        with self._log.draft() as base:
+            self._write_base(rows, version, base)
+            if check:
+                check()
+        self._publish(dataclasses.replace(version, base=[base]), tags)
 
     def append(self, rows: DataFrame, tags: Mapping | None = None) -> None:
-        """Add rows to a table without keys, creating it if need be."""
-        if not self.exists():
-            self.replace(rows, tags=tags)
-            return
+        """Add rows to a table without a layout, creating it if need be."""
+        self.create(rows.schema)
         version = self.current()
         self._require_fit(version, rows, keys=())
-        self._publish(_next(version, "append", base=[*version.base, self._write(rows)]), tags)
+        self._publish(version.followed_by("append", base=[*version.base, self._write(rows)]), tags)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        bucketed: bool = False,
-        tags: Mapping | None = None,
-    ) -> None:
+    def upsert(self, rows: DataFrame, layout: Layout, tags: Mapping | None = None) -> None:
         """Insert or replace one row per key, creating the table if need be.
 
         A row that is true in the optional column :data:`DELETED` deletes its key.
         """
         if not self.exists():
-            self.replace(rows, keys, bucketed, tags)
+            self.replace(rows, layout, tags)
             return
         version, rows = self.current(), _with_deleted_flag(rows)
-        self._require_fit(version, rows, keys)
+        self._require_fit(version, rows, layout.keys)
         changes = self._write(rows.withColumn(CHANGE_NO, F.lit(version.number + 1).cast("long")))
-        version = _next(version, "upsert", changes=[*version.changes, changes])
-        self._publish(version, tags)
-        if len(version.changes) > _MAX_CHANGE_SETS:
+        self._publish(version.followed_by("upsert", changes=[*version.changes, changes]), tags)
+        if len(version.changes) >= MAX_CHANGE_SETS:
             self._merge_change_sets(self.current())
 
     def compact(self) -> None:
         """Rewrite the table as one base, which is the fastest form to read."""
         version = self.current()
-        base = self._write(self._stored(version), version.keys, version.buckets)
-        self._publish(_next(version, "compact", base=[base], changes=[]))
+        with self._log.draft() as base:
+            self._write_base(self._stored(version), version, base)
+        self._publish(version.followed_by("compact", base=[base], changes=[]))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the version in service does not read, for a retention job to expire."""
         version = self.current()
-        stored = (f"{DATA}/{name}" for name in self._log.folder.names_in(DATA))
-        return self.paths([name for name in stored if name not in version.base + version.changes])
+        stored = {f"{DATA}/{name}" for name in self._log.folder.names_in(DATA)}
+        return self.paths(sorted(stored.difference(version.base, version.changes)))
 
     def paths(self, folders: Sequence[str]) -> list[str]:
         """The full paths of a version's ``base`` or ``changes``."""
@@ -191,9 +209,9 @@ class Table:
             {column.name: column.dataType.simpleString() for column in schema}
             for schema in (version.struct, rows.schema)
         )
-        if (version.keys, stored) != (list(keys), offered):
+        if (list(version.keys), stored) != (list(keys), offered):
             raise ValueError(
-                f"{self.name} has keys {version.keys} and columns {stored}, "
+                f"{self.name} has keys {list(version.keys)} and columns {stored}, "
                 f"not keys {list(keys)} and columns {offered}"
             )
 
@@ -201,33 +219,27 @@ class Table:
         limit = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         return min(shuffle_partitions(self.spark), limit)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str] = (),
-        buckets: int = 0,
-        check: Callable[[], None] | None = None,
-    ) -> str:
-        with self._log.draft() as name:
-            path = self._log.folder.path_of(name)
-            if buckets:
-                writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
-                writer.saveAsTable(_catalog_name(name), format="parquet", path=path)
-            else:
-                rows.write.parquet(path)
-            if check:
-                check()
-        return name
+    def _write(self, rows: DataFrame) -> str:
+        with self._log.draft() as folder:
+            rows.write.parquet(self._log.folder.path_of(folder))
+        return folder
+
+    def _write_base(self, rows: DataFrame, version: TableVersion, folder: str) -> None:
+        path = self._log.folder.path_of(folder)
+        if not version.buckets:
+            rows.write.parquet(path)
+            return
+        one_task_per_bucket = rows.repartition(version.buckets, *version.keys)
+        writer = one_task_per_bucket.write.bucketBy(version.buckets, *version.keys)
+        with self._catalog_entry() as name:
+            writer.sortBy(version.sort_column).saveAsTable(name, format="parquet", path=path)
 
     def _stored(self, version: TableVersion) -> DataFrame:
-        if version.buckets:
-            base = self._scan_buckets(version)
-        else:
-            base = self._scan(version.struct, version.base)
+        base = self._scan_base(version)
         if not version.changes:
             return base
         changed_keys = self._scan(version.struct, version.changes).select(*version.keys)
-        unchanged = base.join(changed_keys, version.keys, "left_anti")
+        unchanged = base.join(changed_keys, list(version.keys), "left_anti")
         return unchanged.unionByName(self._newest_changes(version).drop(CHANGE_NO))
 
     def _newest_changes(self, version: TableVersion) -> DataFrame:
@@ -246,21 +258,34 @@ class Table:
             self.compact()
         else:
             merged = self._write(self._newest_changes(version))
-            self._publish(_next(version, "compact", changes=[merged]))
+            self._publish(version.followed_by("compact", changes=[merged]))
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*self.paths(folders))
 
-    def _scan_buckets(self, version: TableVersion) -> DataFrame:
-        """Spark knows about buckets only through its catalog, which a new session may lack."""
-        name, (path,) = _catalog_name(version.base[0]), self.paths(version.base)
+    def _scan_base(self, version: TableVersion) -> DataFrame:
+        if not version.buckets:
+            return self._scan(version.struct, version.base)
         columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in version.struct)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            f"CLUSTERED BY ({', '.join(version.keys)}) INTO {version.buckets} BUCKETS "
-            f"LOCATION {quote_text(path)}"
-        )
-        return self.spark.table(name)
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet "
+                f"CLUSTERED BY ({', '.join(version.keys)}) INTO {version.buckets} BUCKETS "
+                f"LOCATION {quote_text(*self.paths(version.base))}"
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A passing name in Spark's catalog, the only place where buckets can be declared.
+
+        The entry is an external table, so dropping it leaves the files alone.
+        """
+        name = f"tillmark_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def quote_text(text: str) -> str:
@@ -268,13 +293,5 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _next(version: TableVersion, operation: str, **fields) -> TableVersion:
-    return dataclasses.replace(version, number=version.number + 1, operation=operation, **fields)
-
-
 def _with_deleted_flag(rows: DataFrame) -> DataFrame:
     return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-
-
-def _catalog_name(folder: str) -> str:
-    return f"default.tillmark_{folder.rpartition('/')[2]}"

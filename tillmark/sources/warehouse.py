@@ -1,6 +1,7 @@
 """The warehouse: named tables in a raw, a staging and a gold zone below one root folder."""
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,8 +89,11 @@ def _query(table: Table) -> str:
     """The SQL for what :meth:`Table.read` returns."""
     version = table.current()
     columns = ", ".join(f"`{name}`" for name in version.visible_columns)
+    if not version.base:
+        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in version.struct)
+        return f"SELECT {', '.join(nulls)} WHERE false"
 
-    def scan(folders: list[str]) -> str:
+    def scan(folders: Sequence[str]) -> str:
         selects = (f"SELECT * FROM parquet.`{path}`" for path in table.paths(folders))
         return f"({' UNION ALL '.join(selects)})"
 

@@ -12,6 +12,7 @@ from tillmark.analytics.quality import hourly_feed_quality
 from tillmark.plans import incremental
 from tillmark.plans.predictions import stored_model
 from tillmark.schemas import MARKETING_FEED, TRANSACTION_FEED, TRANSACTIONS
+from tillmark.sources.tables import Layout
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.runtime import append_once, batch_identity, start_job
 
@@ -80,8 +81,8 @@ def drop_resends(
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new_versions = batch.where("is_new").drop("is_new")
-        append_once(warehouse.table(DISTINCT_VERSIONS), new_versions, batch_identity(batch, batch_id))
+        unseen = batch.where("is_new").drop("is_new")
+        append_once(warehouse.table(DISTINCT_VERSIONS), unseen, batch_identity(batch, batch_id))
 
     return start_job(warehouse, "resends", sightings, append, interval, large_state=True)
 
@@ -92,9 +93,10 @@ def watch_feed_quality(
     """Keep hourly counts of invalid, undated and late rows. The state is one row per hour."""
 
     def publish(hours: DataFrame, _batch_id: int) -> None:
-        warehouse.table(FEED_QUALITY).upsert(hours, ["received_date", "received_hour"])
+        warehouse.table(FEED_QUALITY).upsert(hours, Layout(["received_date", "received_hour"]))
 
-    return start_job(warehouse, "feed_quality", hourly_feed_quality(transactions), publish, interval)
+    counts = hourly_feed_quality(transactions)
+    return start_job(warehouse, "feed_quality", counts, publish, interval)
 
 
 def score_plans(

@@ -1,5 +1,6 @@
 """Loading CSV deliveries continuously. A faulty record is set aside and spoils nothing else."""
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -44,7 +45,8 @@ def ingest_files(
     new_files = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
 
     def append(files: DataFrame, batch_id: int) -> None:
-        paths = [row.path for row in files.collect()]
+        # The reader takes patterns, so characters with a meaning in those are escaped.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
         if paths:
             _append_records(warehouse, delivery, read_lines(warehouse.spark, paths), batch_id)
 

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillmark.session import default_settings
 from tillmark.sources.tables import Table
 from tillmark.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on the executors' disks, of which a batch saves only what it has changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def open_inbox(
@@ -39,15 +45,9 @@ def start_job(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(handle_batch)
     )
-    settings = stream.sparkSession.conf
-    if not large_state or settings.get(_STATE_STORE, None):
-        return writer.start()
     # A query copies the session's settings when it starts.
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
+    with default_settings(stream.sparkSession, _LARGE_STATE if large_state else {}):
         return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
 
 
 def batch_identity(batch: DataFrame, batch_id: int) -> str:
