@@ -8,10 +8,12 @@ from tillmark.queries import all_queries
 NEED_TRAINING_DATA = {
     "best_spend_plans",
     "campaign_conversion_model",
+    "roas_model_diagnostics",
     "roas_model_evaluate",
     "roas_model_predict",
     "roas_model_ridge_selection",
     "roas_model_train",
+    "spend_plan_uncertainty",
 }
 FIXED_ROW_COUNTS = {"raw_column_profile": 9, "spend_lag_correlation": 15, "zone_catalog": 4}
 

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import day, rows_of, run_sql, transactions
-from tillmark.analytics import audience, order_values, quality
-from tillmark.queries import customers, orders
-from tillmark.queries import quality as quality_queries
+from tillmark.analytics import audience, order_values, profiling
+from tillmark.queries import customers, orders, quality
 from tillmark.queries.plain_sql import plain_sql
 
 COLUMNS = ["order_id", "customer_email", "transaction_date"]
@@ -90,11 +89,11 @@ def test_quantiles_hold_for_large_groups(many_orders):
 
 def test_heavy_keys_of_the_extracts(spark, extract):
     rows = run_sql(f"SELECT {', '.join(COLUMNS)} FROM raw_transactions", extract)[1]
-    assert_heavy_keys(rows_of(quality_queries.approx_heavy_keys(spark, extract)), rows)
+    assert_heavy_keys(rows_of(quality.approx_heavy_keys(spark, extract)), rows)
 
 
 def test_heavy_keys_at_the_thresholds_among_many_rare_values(spark):
     special = [("just in", "", None)] * 500 + [("just out", "A", "a")] * 249
     rows = special + [(f"o{n}", f"e{n % 200}", f"d{n % 401}") for n in range(len(special), 100_000)]
     raw = transactions(spark, *((order, email, None, text) for order, email, text in rows))
-    assert_heavy_keys(rows_of(quality.heavy_keys(raw.repartition(6), COLUMNS)), rows)
+    assert_heavy_keys(rows_of(profiling.heavy_keys(raw.repartition(6), COLUMNS)), rows)

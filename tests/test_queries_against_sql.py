@@ -8,7 +8,7 @@ from tillmark.queries.plain_sql import plain_sql
 
 QUERIES, STATEMENTS = all_queries(), plain_sql()
 
-# Their results are random, estimated or found by iteration, so other tests check them.
+# Their results are random, estimated or need a solver, so other tests check them.
 WITHOUT_SQL = {
     "append_duplicates",
     "approx_active_customers",
@@ -21,8 +21,10 @@ WITHOUT_SQL = {
     "inject_amount_faults",
     "inject_email_faults",
     "repeat_purchase_model",
+    "roas_model_diagnostics",
     "roas_model_seasonal",
     "sample_fraction",
+    "spend_plan_uncertainty",
     "synth_marketing",
     "synth_transactions",
 }

@@ -58,13 +58,37 @@ def test_a_model_is_evaluated_on_the_table_that_it_is_given(spark):
     assert_rows(model.evaluate(constant), [(2, 0.55, 0.305, None)])
 
 
-def test_the_fit_agrees_with_mllib(spark, typical_extract):
+def test_the_fit_and_its_standard_errors_agree_with_mllib(spark, typical_extract):
     report = complete_days(inputs.report(spark, typical_extract))
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(report)
     expected = LinearRegression(labelCol="roas", solver="normal").fit(features)
-    fit = RoasModel.train(report).fit
-    assert fit.intercept == pytest.approx(expected.intercept)
-    assert fit.slopes == pytest.approx(list(expected.coefficients))
+    *slope_errors, intercept_error = expected.summary.coefficientStandardErrors
+    correlations = np.corrcoef(np.array(rows_of(report.select(*FEATURES))).T)
+
+    diagnostics = rows_of(predictions.roas_model_diagnostics(spark, typical_extract))
+    _, coefficients, errors, inflations = zip(*diagnostics)
+    assert coefficients == pytest.approx([expected.intercept, *expected.coefficients])
+    assert errors == pytest.approx([intercept_error, *slope_errors])
+    assert inflations[1:] == pytest.approx(np.diag(np.linalg.inv(correlations)))
+
+
+def test_plans_far_from_the_training_days_are_less_certain(spark):
+    report = days(spark, POINTS, lambda *point: exact_label(*point) + point[2] % 3, INCOMPLETE)
+    planned = {1: (350.0, 400, 15), 2: (100.0, 1000, 30), 3: (1e6, 10**6, 10**4)}
+    plans = [(plan, None, *point) for plan, point in planned.items()] + [(4, None, NAN, 1, 1)]
+
+    rows = np.array(rows_of(complete_days(report).drop("date")))
+    design = np.column_stack([np.ones(6), rows[:, :3]])
+    weights, (squared_error,), *_ = np.linalg.lstsq(design, rows[:, 3], rcond=None)
+    expected = [(4, None, None, None)]
+    for plan, point in planned.items():
+        x = np.array([1, *point])
+        variance = squared_error / 2 * (1 + x @ np.linalg.inv(design.T @ design) @ x)
+        expected.append((plan, float(x @ weights), float(np.sqrt(variance)), plan > 1))
+    assert_rows(roas_studies.plan_uncertainty(report, table(spark, plans, SPEND_PLANS)), expected)
+
+    with pytest.raises(ValueError, match="rows to spare"):
+        roas_studies.term_diagnostics(days(spark, POINTS[:4], exact_label))
 
 
 @pytest.mark.parametrize(

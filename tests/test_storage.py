@@ -69,6 +69,15 @@ def test_upserts_act_like_a_dictionary_through_compactions(
     assert was_rewritten == (base_size == 3)
 
 
+def test_appends_keep_every_row_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDED_FOLDERS", 3)
+    target = warehouse.table("raw.pairs")
+    for batch in range(7):
+        target.append(table(spark, [(batch, "a")] * 2, PAIRS), tags={"batch": batch})
+        assert len(target.current().base) <= 3 and target.tags() == {"batch": batch}
+    assert_rows(target.read(), [(batch, "a") for batch in range(7)] * 2)
+
+
 def test_writes_that_do_not_fit_the_table_are_rejected(spark, warehouse):
     target, rows = warehouse.table("raw.pairs"), table(spark, [(1, "a")], PAIRS)
     target.append(rows)

@@ -99,9 +99,10 @@ def carryover(marketing: DataFrame, decay: float = 0.7) -> DataFrame:
     day = F.col("day")
     scale = F.pow(F.lit(decay), F.pmod(day, F.lit(era_days)))
     era = Window.partitionBy("campaign_id", F.floor(day / era_days)).orderBy("day")
+    rescaled = F.sum(F.col("spend") / scale).over(era.rowsBetween(Window.unboundedPreceding, -1))
     in_era = days.withColumns(
         {
-            "within_era": F.sum(F.col("spend") / scale).over(era) * scale,
+            "within_era": F.col("spend") + F.coalesce(rescaled * scale, F.lit(0.0)),
             "closes_era": F.lead("day").over(era).isNull(),
         }
     )

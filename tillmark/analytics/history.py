@@ -1,15 +1,15 @@
-"""What was known when: how orders and revenue change as feed rows arrive."""
+"""What was known when: how orders, revenue and campaign figures change as rows arrive."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.analytics.cleaning import standard_columns
-from tillmark.functions.dates import is_unreadable_date, read_date
-from tillmark.functions.numbers import nan_to_null
+from tillmark.analytics.cleaning import dated_marketing, standard_columns
+from tillmark.functions.dates import is_unreadable_date, month_of, read_date
+from tillmark.functions.numbers import nan_to_null, sum_or_zero
 from tillmark.functions.orders import is_valid_order, version, version_fields
-from tillmark.schemas import TRANSACTIONS
+from tillmark.schemas import MEASURES, TRANSACTIONS
 
 
 def order_history(raw: DataFrame, feed: DataFrame) -> DataFrame:
@@ -70,23 +70,48 @@ def order_changes(raw: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def arrival_delays(transaction_feed: DataFrame, marketing_feed: DataFrame) -> DataFrame:
-    """Rows per feed and days of delay, with the share of dated rows that are no later than that."""
+def revision_rates(raw: DataFrame) -> DataFrame:
+    """What became of the orders first placed in each month: cancelled, repriced or left alone.
 
-    def delays(feed: DataFrame, name: str, date_column: str) -> DataFrame:
-        delay = F.datediff(F.col("received_at").cast("date"), read_date(F.col(date_column)))
-        return feed.select(F.lit(name).alias("feed"), delay.alias("delay_days"))
+    An order is placed by its earliest valid version, and cancelled if its latest one is invalid.
+    """
+    orders = (
+        raw.groupBy("order_id")
+        .agg(
+            F.min(F.when(is_valid_order(), version())).alias("first"),
+            F.max(version()).alias("latest"),
+        )
+        .where(F.isnotnull("first"))
+        .select("first", *version_fields("latest"))
+    )
+    placed, final = F.col("first.amount"), F.when(is_valid_order(), F.col("amount"))
+    month = month_of(read_date(F.col("first.transaction_date")))
+    return orders.groupBy(month.alias("month")).agg(
+        F.count("*").alias("placed_orders"),
+        F.count_if(final.isNull()).alias("cancelled_orders"),
+        F.count_if(final != placed).alias("repriced_orders"),
+        F.sum(placed).alias("placed_revenue"),
+        sum_or_zero(final).alias("final_revenue"),
+    )
 
-    counts = (
-        delays(transaction_feed, "transactions", "transaction_date")
-        .unionByName(delays(marketing_feed, "marketing", "date"))
-        .groupBy("feed", "delay_days")
-        .agg(F.count("*").alias("row_count"))
+
+def restatement_impact(marketing_feed: DataFrame) -> DataFrame:
+    """Per date, spend and conversions as first received and as last restated."""
+    receipt = F.struct("received_at", "row_id", F.struct(*MEASURES).alias("figures"))
+    campaign_days = (
+        dated_marketing(marketing_feed)
+        .where(F.isnotnull("date"))
+        .groupBy("campaign_id", "date")
+        .agg(F.min(receipt).figures.alias("first"), F.max(receipt).figures.alias("last"))
+    )
+    return campaign_days.groupBy("date").agg(
+        F.count("*").alias("campaigns"),
+        F.count_if(F.col("first") != F.col("last")).alias("restated_campaigns"),
+        F.sum("first.ad_spend").alias("first_spend"),
+        F.sum("last.ad_spend").alias("last_spend"),
+        F.sum("first.conversions").alias("first_conversions"),
+        F.sum("last.conversions").alias("last_conversions"),
     )
-    dated_rows = F.sum(F.when(F.isnotnull("delay_days"), F.col("row_count")))
-    feed = Window.partitionBy("feed")
-    share = dated_rows.over(feed.orderBy("delay_days")) / dated_rows.over(feed)
-    return counts.withColumn("cumulative_share", share)
 
 
 def _by_day_of_receipt(feed: DataFrame) -> DataFrame:

@@ -1,26 +1,28 @@
 """What is wrong with the data, and what it does to the report."""
 
-import math
-from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
 
 from tillmark.analytics.cleaning import latest_versions, with_rejection_reason
 from tillmark.analytics.roi import daily_sales
 from tillmark.functions.dates import month_of, read_date
 from tillmark.functions.numbers import nan_to_null, safe_divide, sum_or_zero
-from tillmark.functions.orders import has_valid_amount, has_valid_email, is_valid_order
+from tillmark.functions.orders import (
+    has_valid_amount,
+    has_valid_email,
+    is_valid_order,
+    version,
+    version_fields,
+)
+from tillmark.operators.skew import with_group_aggregates
 from tillmark.schemas import MEASURES, Delivery
+from tillmark.scratch import materialize
 from tillmark.sources.landing import FAULT, is_record, parse_records
 
 _PADDED_DATE_LENGTH = 10
-# A frequent-items sketch that tracks m values overcounts by at most 3.5 / m of all rows.
-_SKETCH_ERROR = 3.5
-_MERGE_GROUPS = 256
 
 
 def file_audit(lines: DataFrame, delivery: Delivery) -> DataFrame:
@@ -59,54 +61,6 @@ def revenue_reconciliation(raw: DataFrame, marketing: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct values, commonest count, range and length of every column.
-
-    Each column is scanned on its own, which reads no more of a columnar table than one wide scan.
-    """
-    profiles = (
-        _profile(name, rows, column) for name, rows in tables.items() for column in rows.schema
-    )
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def heavy_keys(
-    rows: DataFrame, columns: Sequence[str], sure_share: float = 0.005, never_share: float = 0.0025
-) -> DataFrame:
-    """The values that dominate some text columns, from sketches and without shuffling any row.
-
-    A value in at least ``sure_share`` of the rows is reported, and one in under ``never_share`` is
-    not. Its ``estimated_rows`` is off by less than half the gap between the two.
-    """
-    half_gap = (sure_share - never_share) / 2
-    tracked, reported = math.ceil(_SKETCH_ERROR / half_gap), math.ceil(1 / never_share) + 1
-
-    def sketches(function: str) -> list[Column]:
-        return [F.call_function(function, F.col(c), F.lit(tracked)).alias(c) for c in columns]
-
-    # Merging in two stages keeps one task from receiving the sketches of every scan task. The last
-    # stage has a constant key because Spark cannot combine an empty set of sketches.
-    merged = (
-        rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("_group")
-        .agg(F.count("*").alias("_rows"), *sketches("approx_top_k_accumulate"))
-        .groupBy(F.lit("all").alias("_group"))
-        .agg(F.sum("_rows").alias("_rows"), *sketches("approx_top_k_combine"))
-    )
-    estimates = merged.select(
-        "_rows",
-        *(
-            F.call_function("approx_top_k_estimate", F.col(c), F.lit(reported)).alias(c)
-            for c in columns
-        ),
-    )
-    values = estimates.unpivot("_rows", None, "column_name", "top").select("*", F.inline("top"))
-    frequent = F.col("count") >= (never_share + half_gap) * F.col("_rows")
-    return values.where(F.isnotnull("item") & frequent).select(
-        "column_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows")
-    )
-
-
 def version_conflicts(raw: DataFrame) -> DataFrame:
     """Orders with different versions on their latest date, so that a tie-break sets the revenue."""
     rivals = raw.withColumn("amount", nan_to_null(F.col("amount"))).distinct()
@@ -121,6 +75,53 @@ def version_conflicts(raw: DataFrame) -> DataFrame:
     return latest.select("order_id", "latest.*").where(F.col("rivals") > 1)
 
 
+def misranked_versions(raw: DataFrame) -> DataFrame:
+    """Orders for which cleaning picks a version that is not the latest by the calendar.
+
+    Cleaning compares dates as text, in which ``2025-3-7`` comes after ``2025-10-01``.
+    """
+    day = read_date(F.col("transaction_date"))
+    by_calendar = F.struct(day.alias("day"), version().alias("row"))
+    orders = raw.groupBy("order_id").agg(
+        F.max(version()).alias("picked"), F.max(by_calendar).alias("latest")
+    )
+    picked_day = read_date(F.col("picked.transaction_date"))
+    return orders.where(~picked_day.eqNullSafe(F.col("latest.day"))).select(
+        "order_id",
+        F.col("picked.transaction_date").alias("picked_date_text"),
+        F.col("picked.amount").alias("picked_amount"),
+        F.col("latest.row.transaction_date").alias("latest_date_text"),
+        F.col("latest.row.amount").alias("latest_amount"),
+    )
+
+
+def email_fault_losses(raw: DataFrame) -> DataFrame:
+    """The paid orders and revenue that cleaning drops for their email alone, by month and fault.
+
+    ``repairable_orders`` have a valid email on an earlier version.
+    """
+    orders = raw.groupBy("order_id").agg(
+        F.max(version()).alias("latest"), F.bool_or(has_valid_email()).alias("repairable")
+    )
+    email = F.col("customer_email")
+    fault = (
+        F.when(email.isNull() | (email == ""), "missing")
+        .when(email.contains("\N{FULLWIDTH COMMERCIAL AT}") | email.contains(" at "), "misspelt_at")
+        .otherwise("no_at")
+    )
+    month = month_of(read_date(F.col("transaction_date")))
+    return (
+        orders.select("repairable", *version_fields("latest"))
+        .where(has_valid_amount() & ~has_valid_email())
+        .groupBy(month.alias("month"), fault.alias("fault"))
+        .agg(
+            F.count("*").alias("lost_orders"),
+            F.sum("amount").alias("lost_revenue"),
+            F.count_if("repairable").alias("repairable_orders"),
+        )
+    )
+
+
 def date_text_audit(raw: DataFrame, raw_marketing: DataFrame) -> DataFrame:
     """Date texts that are missing, unreadable or unpadded, and how many a rebuild would use.
 
@@ -183,6 +184,20 @@ def campaign_checks(marketing: DataFrame) -> DataFrame:
     )
 
 
+def campaign_id_variants(marketing: DataFrame) -> DataFrame:
+    """Ids that split one campaign: equal but for case, outer spaces or a tail after ``|``."""
+    canonical = F.upper(F.trim(F.substring_index("campaign_id", "|", 1)))
+    spellings = marketing.groupBy("campaign_id").agg(
+        F.count("*").alias("row_count"), F.sum("ad_spend").alias("total_spend")
+    )
+    campaigns = with_group_aggregates(
+        materialize(spellings.select(canonical.alias("canonical_id"), "*")),
+        ["canonical_id"],
+        {"spellings": F.count("*"), "campaign_rows": F.sum("row_count")},
+    )
+    return campaigns.where(F.col("spellings") > 1)
+
+
 def repeat_impact(orders: DataFrame, marketing: DataFrame) -> DataFrame:
     """Each report day's spend and ROAS as reported, and with repeated rows counted once."""
     spend = (
@@ -202,42 +217,5 @@ def repeat_impact(orders: DataFrame, marketing: DataFrame) -> DataFrame:
     )
 
 
-def hourly_feed_quality(feed: DataFrame) -> DataFrame:
-    """Invalid, undated and late order rows per hour of receipt, of a table or a stream."""
-    received_date = F.col("received_at").cast("date")
-    delay = F.datediff(received_date, F.col("date"))
-    return (
-        feed.withColumn("date", read_date(F.col("transaction_date")))
-        .groupBy(received_date.alias("received_date"), F.hour("received_at").alias("received_hour"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(~has_valid_amount()).alias("bad_amounts"),
-            F.count_if(~has_valid_email()).alias("bad_emails"),
-            F.count_if(F.isnull("date")).alias("undated_rows"),
-            F.count_if(delay > 1).alias("late_rows"),
-        )
-    )
-
-
 def _distinct_campaign_rows(marketing: DataFrame) -> DataFrame:
     return marketing.groupBy("campaign_id", "date", *MEASURES).agg(F.count("*").alias("copies"))
-
-
-def _profile(table_name: str, rows: DataFrame, column: StructField) -> DataFrame:
-    value, count, nothing = F.col("value"), F.col("count"), F.lit(None)
-    numeric = isinstance(column.dataType, NumericType)
-    number = nan_to_null(value.cast("double")) if numeric else nothing.cast("double")
-    length = nothing.cast("int") if numeric else F.length(value)
-    frequencies = rows.groupBy(F.col(column.name).alias("value")).count()
-    profile = frequencies.agg(
-        F.lit(table_name).alias("table_name"),
-        F.lit(column.name).alias("column_name"),
-        F.sum(count).alias("row_count"),
-        F.sum(F.when(value.isNull(), count)).alias("null_count"),
-        F.count(value).alias("distinct_values"),
-        F.max(F.when(value.isNotNull(), count)).alias("top_count"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.max(length).alias("max_length"),
-    )
-    return profile.fillna(0, ["row_count", "null_count", "top_count"])

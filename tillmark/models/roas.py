@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import is_finite, varies
-from tillmark.operators.least_squares import LinearFit, moments_by
+from tillmark.operators.least_squares import LinearFit, Moments, moments_by
 from tillmark.session import small_table
 from tillmark.sources.tables import Table
 
 FEATURES = ("total_spend", "total_clicks", "total_conversions")
 LABEL = "roas"
-
-_INTERCEPT = "intercept"
+INTERCEPT = "intercept"
 
 
 def feature_columns() -> list[Column]:
@@ -37,6 +36,14 @@ def complete_days(report: DataFrame) -> DataFrame:
     return report.where(has_features() & is_finite(F.col(LABEL)))
 
 
+def training_moments(report: DataFrame) -> Moments:
+    """All that a fit needs to know of the complete days of ``report``."""
+    moments = moments_by(complete_days(report), FEATURES, LABEL).get(())
+    if moments is None:
+        raise ValueError("no day has finite spend, clicks, conversions and ROAS to train on")
+    return moments
+
+
 @dataclass(frozen=True)
 class RoasModel:
     """An ordinary least squares fit with an intercept. It is stored as a table of its terms."""
@@ -47,9 +54,7 @@ class RoasModel:
     @classmethod
     def train(cls, report: DataFrame) -> "RoasModel":
         """Fit on all complete days of ``report``, equally weighted."""
-        moments = moments_by(complete_days(report), FEATURES, LABEL).get(())
-        if moments is None:
-            raise ValueError("no day has finite spend, clicks, conversions and ROAS to train on")
+        moments = training_moments(report)
         return cls(moments.fit(), moments.count)
 
     @classmethod
@@ -57,12 +62,12 @@ class RoasModel:
         """The model that :meth:`save` stored in ``table``."""
         terms = {row.term: row for row in table.read().collect()}
         slopes = tuple(terms[name].coefficient for name in FEATURES)
-        intercept = terms[_INTERCEPT]
+        intercept = terms[INTERCEPT]
         return cls(LinearFit(intercept.coefficient, slopes), intercept.training_days)
 
     def save(self, table: Table) -> None:
         """Replace ``table`` by one row per term, with its coefficient in the feature's own unit."""
-        terms = zip((_INTERCEPT, *FEATURES), (self.fit.intercept, *self.fit.slopes), strict=True)
+        terms = zip((INTERCEPT, *FEATURES), (self.fit.intercept, *self.fit.slopes), strict=True)
         rows = [(term, coefficient, self.training_days) for term, coefficient in terms]
         schema = "term string, coefficient double, training_days bigint"
         table.replace(small_table(table.spark, rows, schema).coalesce(1))

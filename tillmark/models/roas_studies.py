@@ -1,17 +1,27 @@
 """How good the regression of return on ad spend is, and whether a variant would be better.
 
-Each study needs many fits. They are all solved from the moments of a few groups of days.
+Most studies need many fits. They are all solved from the moments of a few groups of days.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
-from tillmark.models.roas import FEATURES, LABEL, complete_days, feature_columns
+from tillmark.models.roas import (
+    FEATURES,
+    INTERCEPT,
+    LABEL,
+    RoasModel,
+    complete_days,
+    feature_columns,
+    has_features,
+    training_moments,
+)
 from tillmark.operators.least_squares import Moments, moments_by
 from tillmark.operators.ranking import with_preceding
 from tillmark.scratch import materialize
@@ -99,6 +109,54 @@ def ridge_selection(
     return small_table(report.sparkSession, rows, schema)
 
 
+def term_diagnostics(report: DataFrame) -> DataFrame:
+    """Each term's standard error, and by what factor the other features inflate its variance.
+
+    The errors assume independent days, so they are optimistic where days resemble their neighbours.
+    """
+    moments = training_moments(report)
+    fit, centre, (variance, inverse) = moments.fit(), moments.means[:-1], moments.uncertainty()
+    spreads = [1 / moments.count + centre @ inverse @ centre, *np.diag(inverse)]
+    inflations = np.diag(inverse) * np.diag(moments.scatter)[:-1]
+    terms = zip(
+        (INTERCEPT, *FEATURES),
+        (fit.intercept, *fit.slopes),
+        np.sqrt(variance * np.array(spreads)).tolist(),
+        (None, *inflations.tolist()),
+    )
+    schema = "term string, coefficient double, standard_error double, variance_inflation double"
+    return small_table(report.sparkSession, terms, schema)
+
+
+def plan_uncertainty(report: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each plan's predicted ROAS with its standard error, and whether it is an extrapolation.
+
+    A plan extrapolates if it lies further from the training days' centre than any of them, given
+    how the features move together. So high spend with few clicks can do so within ordinary ranges.
+    """
+    days = materialize(complete_days(report))
+    moments = training_moments(days)
+    variance, inverse = moments.uncertainty()
+    offsets = [feature - at for feature, at in zip(feature_columns(), moments.means.tolist())]
+    distance = sum(
+        weight * offset * other
+        for weights, offset in zip(inverse.tolist(), offsets)
+        for weight, other in zip(weights, offsets)
+    )
+    furthest = days.agg(F.max(distance)).first()[0]
+    distance = F.when(has_features(), distance)
+    return (
+        RoasModel(moments.fit(), moments.count)
+        .score(plans)
+        .select(
+            "plan_id",
+            "predicted_roas",
+            F.sqrt(variance * (1 + 1 / moments.count + distance)).alias("standard_error"),
+            (distance > furthest).alias("is_extrapolation"),
+        )
+    )
+
+
 def _pooled(groups: Iterable[Moments]) -> Moments:
     return reduce(add, groups)
 

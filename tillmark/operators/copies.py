@@ -8,26 +8,32 @@ from tillmark.session import shuffle_partitions
 COPIES = "_copies"
 COPY_NO = "_copy_no"
 
-_COPIES_PER_CHUNK = 1_000
+_FEW_COPIES = 1_000
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of occurrences in :data:`COPIES`."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    # Grouping turns -0.0 into 0.0, so zeros also travel as text.
+    zeros = {name: f"_zero_{name}" for name, data_type in rows.dtypes if data_type == "double"}
+    as_text = (F.when(F.col(n) == 0, F.col(n).cast("string")).alias(zeros[n]) for n in zeros)
+    counted = rows.groupBy(*rows.columns, *as_text).agg(F.count("*").alias(COPIES))
+    signed = {name: F.coalesce(F.col(zero).cast("double"), name) for name, zero in zeros.items()}
+    return counted.withColumns(signed).drop(*zeros.values())
 
 
 def restore_copies(counted: DataFrame) -> DataFrame:
     """Undo :func:`count_copies`, numbering the copies of each row from 1 in :data:`COPY_NO`.
 
     A row with many copies is cut into chunks, which are spread over the cluster before they grow.
+    A chunk holds the square root of the copies, so that neither step builds a huge array.
     """
     copies, first = F.col(COPIES), F.col("_first")
-    few = counted.where(copies <= _COPIES_PER_CHUNK).withColumn("_first", F.lit(1).cast("long"))
+    chunk = F.greatest(F.ceil(F.sqrt(copies)), F.lit(_FEW_COPIES))
+    few = counted.where(copies <= _FEW_COPIES).withColumn("_first", F.lit(1).cast("long"))
     many = (
-        counted.where(copies > _COPIES_PER_CHUNK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
+        counted.where(copies > _FEW_COPIES)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, chunk)))
         .repartition(shuffle_partitions(counted.sparkSession), "_first", *counted.columns)
     )
-    last = F.least(copies, first + _COPIES_PER_CHUNK - 1)
-    numbered = few.unionByName(many).withColumn(COPY_NO, F.explode(F.sequence(first, last)))
-    return numbered.drop(COPIES, "_first")
+    numbers = F.sequence(first, F.least(copies, first + chunk - 1))
+    return few.unionByName(many).withColumn(COPY_NO, F.explode(numbers)).drop(COPIES, "_first")

@@ -77,6 +77,18 @@ class Moments:
         bias = weights @ self.means - fit.intercept
         return float(max(weights @ self.scatter @ weights, 0.0) + self.count * bias**2)
 
+    def uncertainty(self) -> tuple[float, np.ndarray]:
+        """The variance of the errors around :meth:`fit`, and the inverse of the features' scatter.
+
+        Their product is the covariance of the slopes.
+        """
+        spare_rows = self.count - len(self.means)
+        if spare_rows < 1 or not self.has_unique_fit():
+            raise ValueError("errors can be estimated only for a unique fit with rows to spare")
+        _, spread, correlations = self._standardized_features()
+        inverse = np.linalg.inv(correlations) / np.outer(spread, spread) / self.count
+        return self.squared_error(self.fit()) / spare_rows, inverse
+
     def _standardized_features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions, standard deviations and correlations of the features that vary."""
         spread = np.sqrt(np.diag(self.scatter)[:-1] / self.count)

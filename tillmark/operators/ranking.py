@@ -27,8 +27,7 @@ def number_rows(
     if hot is None:
         return numbered
     # No range boundary can part exact copies, so they travel as one row.
-    sliced = _slice(count_copies(hot), keys, order)
-    placed = _preceding_in_slices(sliced, keys, order, {"_before": F.col(COPIES)}, {})
+    placed = _preceding_in_slices(count_copies(hot), keys, order, {"_before": F.col(COPIES)}, {})
     restored = restore_copies(placed).withColumn(name, F.col("_before") + F.col(COPY_NO))
     return numbered.unionByName(restored.select(*numbered.columns))
 
@@ -48,8 +47,7 @@ def with_preceding(
     result = ordinary.withColumns(_over(_earlier(keys, order), sums, maxima))
     if hot is None:
         return result
-    sliced = _slice(hot, keys, order)
-    return result.unionByName(_preceding_in_slices(sliced, keys, order, sums, maxima))
+    return result.unionByName(_preceding_in_slices(hot, keys, order, sums, maxima))
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -58,10 +56,9 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     Its occurrences take the places ``first_place`` to ``last_place``, counted from 1, of the
     ``group_size`` places. The groups may be huge, but their number must be bounded.
     """
-    order = [F.col(value)]
-    sliced = _slice(count_copies(rows.select(*keys, value)), keys, order)
-    sizes = sliced.groupBy(*keys).agg(F.sum(COPIES).alias("group_size"))
-    placed = _preceding_in_slices(sliced, keys, order, {"_before": F.col(COPIES)}, {})
+    values = count_copies(rows.select(*keys, value))
+    placed = _preceding_in_slices(values, keys, [F.col(value)], {"_before": F.col(COPIES)}, {})
+    sizes = placed.groupBy(*keys).agg(F.sum(COPIES).alias("group_size"))
     return look_up(placed, sizes, keys).select(
         *keys,
         value,
@@ -77,20 +74,22 @@ def value_at(value: str, place: Column) -> Column:
     return F.max(F.when(covers, F.col(value)))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Cut ``rows`` into ordered slices, stored so that every reader sees the same boundaries."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
-
 def _preceding_in_slices(
-    sliced: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column],
 ) -> DataFrame:
-    parts = [*keys, _SLICE]
+    """:func:`with_preceding` for a bounded number of keys, each of any size."""
+    slices, parts = shuffle_partitions(rows.sparkSession), [*keys, _SLICE]
+    # Slice boundaries come from a sample. Storing the slices makes every reader see the same ones.
+    sliced = materialize(
+        rows.repartitionByRange(slices, *keys, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(slices, F.col(_SLICE))
+        .withColumns(_over(_earlier(parts, order), sums, maxima))
+    )
     carried = {name: f"_carried_{name}" for name in [*sums, *maxima]}
     totals = sliced.groupBy(*parts).agg(
         *(F.sum(value).alias(carried[name]) for name, value in sums.items()),
@@ -103,9 +102,8 @@ def _preceding_in_slices(
             {carried[name]: F.col(carried[name]) for name in maxima},
         )
     )
-    within_slice = sliced.withColumns(_over(_earlier(parts, order), sums, maxima))
     return (
-        look_up(within_slice, from_earlier_slices, parts)
+        look_up(sliced, from_earlier_slices, parts)
         .withColumns({name: F.col(carried[name]) + F.col(name) for name in sums})
         .withColumns({name: F.greatest(carried[name], name) for name in maxima})
         .drop(_SLICE, *carried.values())

@@ -52,3 +52,8 @@ def order_history(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's revenue as it looked one day later, seven days later and in the end."""
     return history.revenue_as_known(read_extract(spark, folder, "transaction_feed"))
+
+
+def order_revision_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's orders are later cancelled or repriced, and what revenue is left."""
+    return history.revision_rates(inputs.raw_transactions(spark, folder))

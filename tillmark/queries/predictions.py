@@ -50,6 +50,17 @@ def roas_model_ridge_selection(spark: SparkSession, folder: str) -> DataFrame:
     return roas_studies.ridge_selection(inputs.report(spark, folder))
 
 
+def roas_model_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard error of each term of the model, and how much collinearity inflates it."""
+    return roas_studies.term_diagnostics(inputs.report(spark, folder))
+
+
+def spend_plan_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
+    """How sure each plan's predicted ROAS is, and whether the model has seen days like it."""
+    plans = read_extract(spark, folder, "spend_plans")
+    return roas_studies.plan_uncertainty(inputs.report(spark, folder), plans)
+
+
 def _trained_on(report: DataFrame) -> Warehouse:
     warehouse = Warehouse.scratch(report.sparkSession)
     predictions.train_model(warehouse, report)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.analytics import history, quality
+from tillmark.analytics import profiling, quality
 from tillmark.plans.loads import QUARANTINE, load_with_quarantine
 from tillmark.queries import inputs
 from tillmark.schemas import MARKETING_FILES, TRANSACTION_FILES, Delivery
@@ -34,13 +34,13 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, range, length and skew of every column of the raw tables."""
     names = inputs.RAW_TABLES.values()
-    return quality.column_profile({name: read_extract(spark, folder, name) for name in names})
+    return profiling.column_profile({name: read_extract(spark, folder, name) for name in names})
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The order ids, emails and dates that dominate the raw table."""
     raw = inputs.raw_transactions(spark, folder)
-    return quality.heavy_keys(raw, ["order_id", "customer_email", "transaction_date"])
+    return profiling.heavy_keys(raw, ["order_id", "customer_email", "transaction_date"])
 
 
 def order_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,12 +72,33 @@ def marketing_repeat_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many days late feed rows arrive, to choose how far back a refresh must look."""
-    return history.arrival_delays(
+    return profiling.arrival_delays(
         read_extract(spark, folder, "transaction_feed"),
         read_extract(spark, folder, "marketing_feed"),
     )
 
 
+def misranked_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders for which comparing dates as text picks a version that is not really the latest."""
+    return quality.misranked_versions(inputs.raw_transactions(spark, folder))
+
+
+def email_fault_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """The paid orders and revenue that the report loses to faulty emails, by month and fault."""
+    return quality.email_fault_losses(inputs.raw_transactions(spark, folder))
+
+
+def campaign_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of a campaign id that split one campaign's figures."""
+    return quality.campaign_id_variants(inputs.raw_marketing(spark, folder))
+
+
+def delivery_volume_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with far fewer rows than usual for their weekday, which point to a missing delivery."""
+    raw, marketing = inputs.raw_transactions(spark, folder), inputs.raw_marketing(spark, folder)
+    return profiling.volume_drops(raw, marketing)
+
+
 def _unchecked(spark: SparkSession, folder: str) -> dict[Delivery, DataFrame]:
     return {
         TRANSACTION_FILES: read_extract(spark, folder, "unchecked_transactions"),

@@ -33,6 +33,11 @@ def marketing_upsert(spark: SparkSession, folder: str, batches: int = 2) -> Data
     return warehouse.read(incremental.CAMPAIGN_DAYS)
 
 
+def marketing_restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's spend and conversions move between their first and last receipt."""
+    return history.restatement_impact(read_extract(spark, folder, "marketing_feed"))
+
+
 def gold_incremental_refresh(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """The daily report after both feeds, kept current by replacing only the days they touch."""
     warehouse = Warehouse.scratch(spark)

@@ -25,6 +25,8 @@ CHANGE_NO = "_change_no"
 # the base once they have grown to this share of it.
 MAX_CHANGE_SETS = 16
 _MAX_CHANGE_SHARE = 0.2
+# A stream appends a folder per batch. Beyond this number, the smaller half of them become one.
+MAX_APPENDED_FOLDERS = 64
 
 
 class TableNotFound(LookupError):
@@ -164,6 +166,8 @@ class Table:
         version = self.current()
         self._require_fit(version, rows, keys=())
         self._publish(version.followed_by("append", base=[*version.base, self._write(rows)]), tags)
+        if len(version.base) >= MAX_APPENDED_FOLDERS:
+            self._merge_small_folders(self.current())
 
     def upsert(self, rows: DataFrame, layout: Layout, tags: Mapping | None = None) -> None:
         """Insert or replace one row per key, creating the table if need be.
@@ -260,6 +264,11 @@ class Table:
             merged = self._write(self._newest_changes(version))
             self._publish(version.followed_by("compact", changes=[merged]))
 
+    def _merge_small_folders(self, version: TableVersion) -> None:
+        by_size, half = sorted(version.base, key=self._log.folder.size_of), len(version.base) // 2
+        merged = self._write(self._scan(version.struct, by_size[: half + 1]))
+        self._publish(version.followed_by("compact", base=[*by_size[half + 1 :], merged]))
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*self.paths(folders))
 

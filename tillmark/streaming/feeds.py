@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.analytics.quality import hourly_feed_quality
+from tillmark.analytics.profiling import hourly_feed_quality
 from tillmark.plans import incremental
 from tillmark.plans.predictions import stored_model
 from tillmark.schemas import MARKETING_FEED, TRANSACTION_FEED, TRANSACTIONS
