@@ -53,6 +53,8 @@ def test_from_mock_files_to_a_merged_report(spark, warehouse, tmp_path, run):
 def test_a_faulty_delivery_is_audited_and_salvaged(warehouse, tmp_path, run):
     orders = write_file(tmp_path / "t" / "a.csv", "header", "o,a@x,2,2026-01-01", "o,a@x")
     campaigns = write_file(tmp_path / "m" / "a.csv", "header", "c,1,1,1,2026-01-01")
+    with pytest.raises(SystemExit, match="1 faulty records"):
+        run("refresh", warehouse.folder.path, orders, campaigns, "--retry-delay", 0)
     assert "false" in run("audit", "transactions", orders)
     assert "bad_shape" in run("salvage", warehouse.folder.path, orders, campaigns)
     assert_rows(warehouse.read(ROI_DASHBOARD).select("roas"), [(2.0,)])

@@ -11,7 +11,7 @@ from tests.support import NAN, assert_rows, rows_of, table, write_file
 from tillmark.plans.loads import QUARANTINE, LoadRefused, load_strictly, load_with_quarantine
 from tillmark.schemas import MARKETING_FILES, TRANSACTION_FILES
 from tillmark.session import session_with
-from tillmark.sources.landing import parse_records, read_lines, read_records
+from tillmark.sources.landing import DeliveryMissing, parse_records, read_lines, read_records
 from tillmark.sources.warehouse import RAW_MARKETING, RAW_TRANSACTIONS
 
 HEADER = "id,buyer,total,booked on"
@@ -111,13 +111,20 @@ def test_one_faulty_record_refuses_the_load_and_keeps_the_table(warehouse, tmp_p
     assert warehouse.table(RAW_TRANSACTIONS).unused_folders() == []
 
 
-@pytest.mark.parametrize("lines", [[HEADER], []])
-def test_a_delivery_without_records_gives_an_empty_table(warehouse, tmp_path, lines):
-    load_strictly(warehouse, MARKETING_FILES, write_file(tmp_path / "in" / "a.csv", *lines))
+def test_a_delivery_of_only_a_header_gives_an_empty_table(warehouse, tmp_path):
+    load_strictly(warehouse, MARKETING_FILES, write_file(tmp_path / "in" / "a.csv", HEADER))
     loaded = warehouse.read(RAW_MARKETING)
     assert loaded.schema == MARKETING_FILES.schema and loaded.isEmpty()
 
 
+@pytest.mark.parametrize("name", ["_SUCCESS", "zero-bytes.csv"])
+def test_a_missing_delivery_does_not_empty_the_table(warehouse, tmp_path, name):
+    load_strictly(warehouse, TRANSACTION_FILES, write_file(tmp_path / "1" / "a", HEADER, "old,,,"))
+    with pytest.raises(DeliveryMissing):
+        load_strictly(warehouse, TRANSACTION_FILES, write_file(tmp_path / "2" / name))
+    assert_rows(warehouse.read(RAW_TRANSACTIONS), [("old", None, None, None)])
+
+
 def test_a_lenient_load_puts_each_record_in_exactly_one_table(spark, warehouse, tmp_path):
     orders = write_file(tmp_path / "t" / "a.csv", HEADER, "o,a@b,1,x", "", ",a@b,1,x", HEADER)
     campaigns = write_file(tmp_path / "m" / "a.csv", HEADER, "c;1;2;3;x", "c,1,2,3,x")

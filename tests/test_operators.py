@@ -12,7 +12,7 @@ from tillmark.analytics.customers import identity_groups
 from tillmark.operators.components import smallest_connected
 from tillmark.operators.copies import count_copies, restore_copies
 from tillmark.operators.ranking import number_rows, value_positions, with_preceding
-from tillmark.operators.skew import split_hot_keys, with_group_aggregates
+from tillmark.operators.skew import in_one_shuffle, split_hot_keys, with_group_aggregates
 
 SCHEMA = "key string, value int"
 
@@ -56,6 +56,14 @@ def test_group_aggregates_reach_every_row(spark, skewed):
     assert_rows(result, [(key, value, len(groups[key]), groups[key][-1]) for key, value in rows])
 
 
+def test_chained_aggregates_give_the_same_in_one_shuffle(spark, skewed):
+    def distinct_values(rows):
+        return rows.distinct().groupBy("key").count()
+
+    result = in_one_shuffle(table(spark, skewed, SCHEMA), ["key"], distinct_values)
+    assert_rows(result, [(key, len(set(values))) for key, values in grouped(skewed).items()])
+
+
 def test_rows_are_numbered_without_gaps_across_slices_and_copies(spark, skewed):
     numbered = number_rows(table(spark, skewed, SCHEMA), ["key"], [F.desc("value")], "place")
     assert_rows(

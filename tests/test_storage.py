@@ -48,7 +48,7 @@ def test_a_failed_write_leaves_the_former_version_and_no_files(spark, warehouse,
 def test_upserts_act_like_a_dictionary_through_compactions(
     spark, warehouse, monkeypatch, layout, base_size
 ):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     draw, target = random.Random(1), warehouse.table("staging.pairs")
     expected = {key: f"{draw.random()}" for key in range(base_size)}
     target.replace(table(spark, expected.items(), PAIRS), layout)
@@ -70,7 +70,7 @@ def test_upserts_act_like_a_dictionary_through_compactions(
 
 
 def test_appends_keep_every_row_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_APPENDED_FOLDERS", 3)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     target = warehouse.table("raw.pairs")
     for batch in range(7):
         target.append(table(spark, [(batch, "a")] * 2, PAIRS), tags={"batch": batch})

@@ -146,6 +146,7 @@ def test_lines_are_appended_once_and_faults_set_aside(warehouse, deliver, run_wi
 def test_files_are_loaded_as_they_land(warehouse, tmp_path, run_with_crash):
     landing = write_file(tmp_path / "landing" / "a [1] 100%.csv", "header", "a,,1,", "", "b,,x,")
     ingest.ingest_files(warehouse, landing, TRANSACTION_FILES).awaitTermination()
+    write_file(tmp_path / "landing" / "zero-bytes.csv")
     for name in ("c", "d"):
         write_file(tmp_path / "landing" / "later" / f"{name}.csv", "header", "", f"{name},,2,")
     run_with_crash(lambda: ingest.ingest_files(warehouse, landing, TRANSACTION_FILES, None, 1))

@@ -17,8 +17,8 @@ from tillmark.functions.orders import (
     version,
     version_fields,
 )
-from tillmark.operators.skew import with_group_aggregates
-from tillmark.schemas import MEASURES, Delivery
+from tillmark.operators.skew import in_one_shuffle, with_group_aggregates
+from tillmark.schemas import MEASURES, TRANSACTIONS, Delivery
 from tillmark.scratch import materialize
 from tillmark.sources.landing import FAULT, is_record, parse_records
 
@@ -63,16 +63,21 @@ def revenue_reconciliation(raw: DataFrame, marketing: DataFrame) -> DataFrame:
 
 def version_conflicts(raw: DataFrame) -> DataFrame:
     """Orders with different versions on their latest date, so that a tie-break sets the revenue."""
-    rivals = raw.withColumn("amount", nan_to_null(F.col("amount"))).distinct()
-    per_date = rivals.groupBy("order_id", "transaction_date").agg(
-        F.count("*").alias("rivals"),
-        F.count_if(is_valid_order()).alias("valid_rivals"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-    )
-    date_first = F.struct(*per_date.columns[1:])
-    latest = per_date.groupBy("order_id").agg(F.max(date_first).alias("latest"))
-    return latest.select("order_id", "latest.*").where(F.col("rivals") > 1)
+
+    def rivals_on_latest_date(versions: DataFrame) -> DataFrame:
+        rivals = versions.distinct().groupBy("order_id", "transaction_date")
+        per_date = rivals.agg(
+            F.count("*").alias("rivals"),
+            F.count_if(is_valid_order()).alias("valid_rivals"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+        )
+        date_first = F.struct(*per_date.columns[1:])
+        return per_date.groupBy("order_id").agg(F.max(date_first).alias("latest"))
+
+    versions = raw.select(*TRANSACTIONS.names).withColumn("amount", nan_to_null(F.col("amount")))
+    orders = in_one_shuffle(versions, ["order_id"], rivals_on_latest_date)
+    return orders.select("order_id", "latest.*").where(F.col("rivals") > 1)
 
 
 def misranked_versions(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from tillmark.plans import incremental, loads, predictions, refresh
 from tillmark.queries import TOPICS, all_queries, queries_of
 from tillmark.session import build_session
 from tillmark.sources.exports import CsvExport
-from tillmark.sources.landing import read_lines
+from tillmark.sources.landing import DeliveryMissing, read_lines
+from tillmark.sources.tables import TableNotFound
 from tillmark.sources.warehouse import RAW_MARKETING, RAW_TRANSACTIONS, Warehouse
 from tillmark.streaming import feeds, ingest
 from tillmark.streaming.runtime import open_inbox
@@ -38,7 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillmark").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (DeliveryMissing, loads.LoadRefused, TableNotFound) as error:
+        raise SystemExit(f"tillmark: {error}") from error
 
 
 def _refresh(arguments: argparse.Namespace) -> None:

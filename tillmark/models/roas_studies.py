@@ -66,6 +66,7 @@ def backtest(report: DataFrame, min_train_days: int = 60) -> DataFrame:
     monthly_fits = small_table(days.sparkSession, fits, schema)
     terms = (F.col("slopes")[place] * feature for place, feature in enumerate(feature_columns()))
     prediction, label = sum(terms, F.col("intercept")), F.col(LABEL)
+    # The fits have one row per calendar month.
     return (
         days.join(F.broadcast(monthly_fits), "month")
         .groupBy("month", "train_days")

@@ -4,7 +4,7 @@ Aggregates combine a hot key's rows before the shuffle, but a window sends all o
 So operators that need a window give it the ordinary keys and treat the few hot ones separately.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +44,19 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def in_one_shuffle(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``steps``, a chain of ever coarser aggregates that all group by at least ``keys``.
+
+    Spark shuffles for each of them. That is what spreads a hot key, but for ordinary keys it only
+    moves the same rows again, so those are shuffled by ``keys`` once for the whole chain.
+    """
+    ordinary, hot = split_hot_keys(rows, keys)
+    result = steps(ordinary.repartition(*keys))
+    return result if hot is None else result.unionByName(steps(hot))
+
+
 def look_up(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``bounded``, a table of known small size, without a shuffle.
 

@@ -6,7 +6,8 @@ staging versions that it reflects, and recomputes what has changed since. So a c
 heals with the next batch.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 from itertools import pairwise
 
@@ -49,13 +50,16 @@ def start_orders(warehouse: Warehouse, raw: DataFrame) -> None:
 
 def merge_orders(warehouse: Warehouse, batch: DataFrame) -> None:
     """Insert, update and delete cleaned orders; rows with unreadable dates are quarantined."""
+    table, quarantine = warehouse.table(CLEANED_ORDERS), warehouse.table(ORDER_FEED_QUARANTINE)
     unreadable = is_unreadable_date(F.col("transaction_date"))
-    offered = _ranked_orders(batch.where(~unreadable))
-    table, former = warehouse.table(CLEANED_ORDERS), {_FORMER_DATE: "transaction_date"}
-    quarantine = warehouse.table(ORDER_FEED_QUARANTINE)
+    changes = _ranked_orders(batch.where(~unreadable))
+    if table.exists():
+        former_date = F.col("transaction_date").alias(_FORMER_DATE)
+        stored = _ranked_rows(table).select("order_id", _RANK, former_date)
+        changes = _outranking(changes.drop(_FORMER_DATE), stored, ORDERS_LAYOUT)
     concurrently(
         warehouse.spark,
-        partial(_upsert_higher_ranks, table, offered, ORDERS_LAYOUT, former),
+        partial(table.upsert, changes, ORDERS_LAYOUT),
         partial(quarantine.upsert, batch.where(unreadable), _BY_RECEIPT),
     )
 
@@ -78,18 +82,20 @@ def start_campaign_days(warehouse: Warehouse, raw_marketing: DataFrame) -> None:
 
 def merge_campaign_days(warehouse: Warehouse, batch: DataFrame) -> None:
     """Let a campaign day's latest receipt replace its figures; undated rows are quarantined."""
-    receipt = F.struct("received_at", "row_id").alias(_RANK)
-    offered = (
-        dated_marketing(batch)
-        .where(F.isnotnull("date"))
-        .groupBy(*_BY_CAMPAIGN_DAY.keys)
+    table, quarantine = warehouse.table(CAMPAIGN_DAYS), warehouse.table(MARKETING_FEED_QUARANTINE)
+    keys, receipt = _BY_CAMPAIGN_DAY.keys, F.struct("received_at", "row_id").alias(_RANK)
+    dated = dated_marketing(batch).where(F.isnotnull("date"))
+    changes = (
+        dated.groupBy(*keys)
         .agg(F.max(F.struct(receipt, *MEASURES)).alias("latest"))
-        .select(*_BY_CAMPAIGN_DAY.keys, "latest.*", F.lit("feed").alias("source"))
+        .select(*keys, "latest.*", F.lit("feed").alias("source"))
     )
-    table, quarantine = warehouse.table(CAMPAIGN_DAYS), warehouse.table(MARKETING_FEED_QUARANTINE)
+    if table.exists():
+        stored = _ranked_rows(table).where(is_among("date", _distinct_dates(dated)))
+        changes = _outranking(changes, stored.select(*keys, _RANK), _BY_CAMPAIGN_DAY)
     concurrently(
         warehouse.spark,
-        partial(_upsert_higher_ranks, table, offered, _BY_CAMPAIGN_DAY, {}),
+        partial(table.upsert, changes, _BY_CAMPAIGN_DAY),
         partial(quarantine.upsert, batch.where(_is_undated()), _BY_RECEIPT),
     )
 
@@ -106,15 +112,13 @@ def refresh_report_days(warehouse: Warehouse) -> None:
 
     changed_orders, changed_days = changes
     order_dates = changed_orders.select(F.explode(F.array("transaction_date", _FORMER_DATE)))
-    # At most the days of the calendar, however large the batch.
-    touched = changed_days.select("date").union(order_dates).dropna().distinct().collect()
-    dates = [row.date for row in touched]
+    dates = _distinct_dates(changed_days.select("date").union(order_dates))
     fresh = daily_report(
         orders.where(is_among("transaction_date", dates)),
         campaign_days.where(is_among("date", dates)),
     )
     # A touched day without a fresh row has lost its last order.
-    days = small_table(warehouse.spark, touched, "date date").join(fresh, "date", "left")
+    days = small_table(warehouse.spark, zip(dates), "date date").join(fresh, "date", "left")
     report.upsert(days.withColumn(DELETED, F.isnull("total_orders")), _BY_DAY, tags)
 
 
@@ -178,26 +182,25 @@ def _ranked_orders(rows: DataFrame) -> DataFrame:
     return latest_versions(rows).withColumns(standard_columns() | bookkeeping)
 
 
-def _upsert_higher_ranks(
-    table: Table, offered: DataFrame, layout: Layout, former: Mapping[str, str]
-) -> None:
-    """Upsert the offered rows that outrank the stored ones.
+def _distinct_dates(rows: DataFrame) -> list[date]:
+    """The dates in ``rows``: at most the days of the calendar, however many the rows."""
+    return [row.date for row in rows.select("date").dropna().distinct().collect()]
 
-    ``former`` names the columns in which a new row notes values of the row that it replaces.
-    """
-    if table.exists():
-        keys, stored = list(layout.keys), table.read_stored()
-        if _RANK not in stored.columns:
-            raise ValueError(f"{table.name} was rebuilt in full; start it again before merging")
-        # The semi join runs bucket by bucket, so only the matching rows are ever shuffled.
-        known = stored.join(offered.select(*keys), keys, "left_semi").select(
-            *keys,
-            F.col(_RANK).alias("_known_rank"),
-            *(F.col(column).alias(name) for name, column in former.items()),
-        )
-        outranks = F.isnull("_known_rank") | (F.col(_RANK) > F.col("_known_rank"))
-        offered = offered.drop(*former).join(known, keys, "left").where(outranks)
-    table.upsert(offered.drop("_known_rank"), layout)
+
+def _ranked_rows(table: Table) -> DataFrame:
+    stored = table.read_stored()
+    if _RANK not in stored.columns:
+        raise ValueError(f"{table.name} was rebuilt in full; start it again before merging")
+    return stored
+
+
+def _outranking(offered: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
+    """The ``offered`` rows that are new or outrank the ``stored``, with its further columns."""
+    keys, known_rank = list(layout.keys), F.col("_known_rank")
+    # The semi join runs bucket by bucket, so only the matching stored rows are ever shuffled.
+    known = stored.join(offered.select(*keys), keys, "left_semi")
+    rivals = offered.join(known.withColumnRenamed(_RANK, "_known_rank"), keys, "left")
+    return rivals.where(known_rank.isNull() | (F.col(_RANK) > known_rank)).drop("_known_rank")
 
 
 def _missed_changes(target: Table, sources: Sequence[Table]) -> tuple[list[DataFrame] | None, dict]:

@@ -87,10 +87,11 @@ def daily_refresh(
             try:
                 write(tags=tags)
                 return
-            except Exception:
+            except Exception as error:
                 if not retries_left:
                     raise
-                _logger.warning("step %s failed; retrying in %s seconds", step, retry_delay)
+                cause = str(error).strip().partition("\n")[0]
+                _logger.warning("retrying step %s in %g seconds: %s", step, retry_delay, cause)
                 time.sleep(retry_delay)
 
     loads = {TRANSACTION_FILES: transactions_landing, MARKETING_FILES: marketing_landing}

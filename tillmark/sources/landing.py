@@ -20,6 +20,10 @@ FAULT = "reason"
 _ROW_IN_TASK = (1 << 33) - 1
 
 
+class DeliveryMissing(FileNotFoundError):
+    """A landing folder holds no line at all. Loading it would empty the tables."""
+
+
 def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name`` and ``line`` of each non-empty line after a file's first, in a single pass."""
     is_header = (F.col("split_start") == 0) & (F.col("line_in_split") == 1)
@@ -27,12 +31,12 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return lines.where(~is_header & (F.col("line") != "")).select("file_name", "line")
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str], missing_ok: bool = False) -> DataFrame:
     """``file_name``, ``line_no`` and ``line`` of every line, headers and empty lines included.
 
     Files of several splits are read twice, to count the lines that precede each split.
     """
-    files = _text_files(spark, paths)
+    files = _text_files(spark, paths, missing_ok)
     split = ["file_name", "split_start"]
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     large_files = files.where(F.col("_metadata.file_size") > split_bytes)
@@ -85,7 +89,7 @@ def parse_records(records: DataFrame, delivery: Delivery) -> DataFrame:
     return typed.select(*records.columns, *delivery.schema.names, fault.alias(FAULT))
 
 
-def _text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def _text_files(spark: SparkSession, paths: str | list[str], missing_ok: bool = False) -> DataFrame:
     """The files below ``paths``, planned so that each task reads exactly one split.
 
     Spark's text reader does not number lines, and normally packs several files into a task. With an
@@ -96,7 +100,10 @@ def _text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")},
     )
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    return session.read.text(paths, recursiveFileLookup=True)
+    files = session.read.text(paths, recursiveFileLookup=True)
+    if not missing_ok and files.isEmpty():
+        raise DeliveryMissing(f"nothing has been delivered to {paths}")
+    return files
 
 
 def _scan_splits(files: DataFrame) -> DataFrame:

@@ -21,12 +21,11 @@ from tillmark.sources.versions import DATA, VersionLog
 DELETED = "_deleted"
 CHANGE_NO = "_change_no"
 
-# Readers pay for every pending change set, so they are merged beyond this number, and folded into
-# the base once they have grown to this share of it.
-MAX_CHANGE_SETS = 16
+# Every append and upsert adds a folder. Beyond this number, the smaller half of them become one, so
+# a row is rewritten only a logarithmic number of times.
+MAX_FOLDERS = 16
+# Readers pay for pending changes, so at this share of the base they are folded into it instead.
 _MAX_CHANGE_SHARE = 0.2
-# A stream appends a folder per batch. Beyond this number, the smaller half of them become one.
-MAX_APPENDED_FOLDERS = 64
 
 
 class TableNotFound(LookupError):
@@ -166,8 +165,8 @@ class Table:
         version = self.current()
         self._require_fit(version, rows, keys=())
         self._publish(version.followed_by("append", base=[*version.base, self._write(rows)]), tags)
-        if len(version.base) >= MAX_APPENDED_FOLDERS:
-            self._merge_small_folders(self.current())
+        if len(version.base) >= MAX_FOLDERS:
+            self._merge_appends(self.current())
 
     def upsert(self, rows: DataFrame, layout: Layout, tags: Mapping | None = None) -> None:
         """Insert or replace one row per key, creating the table if need be.
@@ -181,8 +180,8 @@ class Table:
         self._require_fit(version, rows, layout.keys)
         changes = self._write(rows.withColumn(CHANGE_NO, F.lit(version.number + 1).cast("long")))
         self._publish(version.followed_by("upsert", changes=[*version.changes, changes]), tags)
-        if len(version.changes) >= MAX_CHANGE_SETS:
-            self._merge_change_sets(self.current())
+        if len(version.changes) >= MAX_FOLDERS:
+            self._merge_changes(self.current())
 
     def compact(self) -> None:
         """Rewrite the table as one base, which is the fastest form to read."""
@@ -244,30 +243,34 @@ class Table:
             return base
         changed_keys = self._scan(version.struct, version.changes).select(*version.keys)
         unchanged = base.join(changed_keys, list(version.keys), "left_anti")
-        return unchanged.unionByName(self._newest_changes(version).drop(CHANGE_NO))
+        return unchanged.unionByName(self._newest_changes(version, version.changes).drop(CHANGE_NO))
 
-    def _newest_changes(self, version: TableVersion) -> DataFrame:
+    def _newest_changes(self, version: TableVersion, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*version.struct, StructField(CHANGE_NO, LongType())])
-        changes = self._scan(schema, version.changes)
-        if len(version.changes) == 1:
+        changes = self._scan(schema, folders)
+        if len(folders) == 1:
             return changes
         newest_first = Window.partitionBy(*version.keys).orderBy(F.desc(CHANGE_NO))
         ranked = changes.withColumn("_place", F.row_number().over(newest_first))
         return ranked.where(F.col("_place") == 1).drop("_place")
 
-    def _merge_change_sets(self, version: TableVersion) -> None:
+    def _merge_appends(self, version: TableVersion) -> None:
+        smaller, larger = self._halves_by_size(version.base)
+        merged = self._write(self._scan(version.struct, smaller))
+        self._publish(version.followed_by("compact", base=[*larger, merged]))
+
+    def _merge_changes(self, version: TableVersion) -> None:
         size_of = self._log.folder.size_of
-        pending, base = sum(map(size_of, version.changes)), sum(map(size_of, version.base))
-        if pending > _MAX_CHANGE_SHARE * base:
+        if sum(map(size_of, version.changes)) > _MAX_CHANGE_SHARE * size_of(*version.base):
             self.compact()
-        else:
-            merged = self._write(self._newest_changes(version))
-            self._publish(version.followed_by("compact", changes=[merged]))
-
-    def _merge_small_folders(self, version: TableVersion) -> None:
-        by_size, half = sorted(version.base, key=self._log.folder.size_of), len(version.base) // 2
-        merged = self._write(self._scan(version.struct, by_size[: half + 1]))
-        self._publish(version.followed_by("compact", base=[*by_size[half + 1 :], merged]))
+            return
+        smaller, larger = self._halves_by_size(version.changes)
+        merged = self._write(self._newest_changes(version, smaller))
+        self._publish(version.followed_by("compact", changes=[*larger, merged]))
+
+    def _halves_by_size(self, folders: Sequence[str]) -> tuple[list[str], list[str]]:
+        by_size, middle = sorted(folders, key=self._log.folder.size_of), len(folders) // 2 + 1
+        return by_size[:middle], by_size[middle:]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*self.paths(folders))

@@ -48,7 +48,8 @@ def ingest_files(
         # The reader takes patterns, so characters with a meaning in those are escaped.
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
         if paths:
-            _append_records(warehouse, delivery, read_lines(warehouse.spark, paths), batch_id)
+            lines = read_lines(warehouse.spark, paths, missing_ok=True)
+            _append_records(warehouse, delivery, lines, batch_id)
 
     stream = new_files.load(landing).select("path")
     return start_job(warehouse, f"{delivery.feed}_files", stream, append, interval)
