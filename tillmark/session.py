@@ -30,16 +30,19 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the caller has not chosen."""
-    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session for the length of the block."""
+    former = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unchosen:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unchosen:
-            spark.conf.unset(name)
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

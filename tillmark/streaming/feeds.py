@@ -14,7 +14,13 @@ from tillmark.plans.predictions import stored_model
 from tillmark.schemas import MARKETING_FEED, TRANSACTION_FEED, TRANSACTIONS
 from tillmark.sources.tables import Layout
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.runtime import append_once, batch_identity, start_job
+from tillmark.streaming.runtime import (
+    LARGE_STATE,
+    SMALL_STATE,
+    append_once,
+    batch_identity,
+    start_job,
+)
 
 DISTINCT_VERSIONS = "staging.order_versions"
 FEED_QUALITY = "gold.feed_quality"
@@ -84,7 +90,7 @@ def drop_resends(
         unseen = batch.where("is_new").drop("is_new")
         append_once(warehouse.table(DISTINCT_VERSIONS), unseen, batch_identity(batch, batch_id))
 
-    return start_job(warehouse, "resends", sightings, append, interval, large_state=True)
+    return start_job(warehouse, "resends", sightings, append, interval, LARGE_STATE)
 
 
 def watch_feed_quality(
@@ -96,7 +102,7 @@ def watch_feed_quality(
         warehouse.table(FEED_QUALITY).upsert(hours, Layout(["received_date", "received_hour"]))
 
     counts = hourly_feed_quality(transactions)
-    return start_job(warehouse, "feed_quality", counts, publish, interval)
+    return start_job(warehouse, "feed_quality", counts, publish, interval, SMALL_STATE)
 
 
 def score_plans(

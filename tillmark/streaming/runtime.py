@@ -1,17 +1,19 @@
 """What the streaming jobs share: their source, their start and appending exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillmark.session import default_settings
+from tillmark.session import temporary_settings
 from tillmark.sources.tables import Table
 from tillmark.sources.warehouse import Warehouse
 
-# State on the executors' disks, of which a batch saves only what it has changed.
-_LARGE_STATE = {
+# State of a few rows needs few stores; each one writes a file in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# Large state lives on the executors' disks, and a batch saves only what it has changed.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,12 +35,9 @@ def start_job(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     interval: str | None,
-    large_state: bool = False,
+    state_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Hand each batch of new or updated rows to ``handle_batch``, which must tolerate a replay.
-
-    A ``large_state`` is kept on the executors' disks instead of their heaps.
-    """
+    """Hand each batch of new or updated rows to ``handle_batch``, which must tolerate a replay."""
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.folder.path_of(f"_streams/{name}"))
@@ -46,7 +45,7 @@ def start_job(
         .foreachBatch(handle_batch)
     )
     # A query copies the session's settings when it starts.
-    with default_settings(stream.sparkSession, _LARGE_STATE if large_state else {}):
+    with temporary_settings(stream.sparkSession, state_settings or {}):
         return writer.start()
 
 
