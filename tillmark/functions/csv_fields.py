@@ -13,6 +13,9 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 # possessive quantifiers keep matching linear and off the stack for fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Files that quote every field mostly have quotes that protect nothing and can simply be dropped.
+_PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+_PLAIN_RECORD = rf"\A{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\z"
 _NUMBER_PATTERNS = {
     DoubleType(): r"\A(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN)\z",
     LongType(): r"\A[+-]?+[0-9]++\z",
@@ -20,9 +23,13 @@ _NUMBER_PATTERNS = {
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, or null if the quoting is invalid."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
+    """The line's fields, some with their quotes still on, or null if the quoting is invalid."""
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_PLAIN_RECORD), F.split(F.replace(line, F.lit('"')), ","))
+        .when(line.rlike(_RECORD), matched)
+    )
 
 
 def field_text(field: Column) -> Column:
