@@ -47,3 +47,9 @@ def typical_extract(data_dir) -> str:
 @pytest.fixture(scope="session")
 def awkward_extract(tmp_path_factory) -> str:
     return write_awkward_extract(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["typical_extract", "awkward_extract"])
+def extract(request) -> str:
+    """Runs a test on each of the two extracts."""
+    return request.getfixturevalue(request.param)

@@ -34,9 +34,7 @@ def test_carryover_has_no_cutoff_in_age(spark, decay):
     assert {row[1]: row[3] for row in found} == pytest.approx(expected, rel=1e-9, abs=1e-290)
 
 
-@pytest.mark.parametrize("extract_name", ["typical_extract", "awkward_extract"])
-def test_the_conversion_model_agrees_with_mllib(spark, request, extract_name):
-    extract = request.getfixturevalue(extract_name)
+def test_the_conversion_model_agrees_with_mllib(spark, extract):
     usable = inputs.raw_marketing(spark, extract).where(
         "ad_spend > 0 AND ad_spend < double('inf') AND clicks > 0 AND conversions >= 0"
     )
@@ -122,3 +120,15 @@ def test_the_budget_split_is_as_good_as_a_greedy_search(spark, count):
     assert sum(row[3] for row in split) == pytest.approx(budget, rel=1e-9)
     greedy = greedy_conversions(list(curves.values()), budget)
     assert sum(row[4] for row in split) >= (1 - 1e-7) * greedy
+
+
+def test_the_budget_split_of_the_extracts_is_as_good_as_a_greedy_search(spark, extract):
+    fitted = campaign_queries.campaign_response_curves(spark, extract)
+    split = campaign_queries.budget_reallocation(spark, extract).join(fitted, "campaign_id")
+    curves = rows_of(split.select("current_spend", "current_conversions", "elasticity"))
+    budget, spent, conversions = split.agg(
+        F.sum("current_spend"), F.sum("new_spend"), F.sum("new_conversions")
+    ).first()
+    assert len(curves) > 20
+    assert spent == pytest.approx(budget, rel=1e-9)
+    assert conversions >= (1 - 1e-7) * greedy_conversions(curves, budget)

@@ -15,11 +15,6 @@ from tillmark.queries.plain_sql import plain_sql
 COLUMNS = ["order_id", "customer_email", "transaction_date"]
 
 
-@pytest.fixture(params=["typical_extract", "awkward_extract"])
-def extract(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def many_orders(spark):
     """Enough distinct values that no sketch can be exact."""

@@ -7,12 +7,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_rows, rows_of, table, transactions
+from tests.support import NAN, assert_rows, rows_of, run_sql, table, transactions
 from tillmark.analytics.customers import identity_groups
 from tillmark.operators.components import smallest_connected
 from tillmark.operators.copies import count_copies, restore_copies
 from tillmark.operators.ranking import number_rows, value_positions, with_preceding
 from tillmark.operators.skew import in_one_shuffle, split_hot_keys, with_group_aggregates
+from tillmark.queries.customers import customer_identity_groups
 
 SCHEMA = "key string, value int"
 
@@ -130,3 +131,16 @@ def test_addresses_are_grouped_through_the_orders_they_share(spark):
     expected += [(email, email, 1) for email in (" b@x", "e@x", "f@x")]
     expected += [(f"z{number}@x", "z0@x", 1500) for number in range(1500)]
     assert_rows(identity_groups(raw), expected)
+
+
+def test_identity_groups_of_the_extracts_are_those_found_by_hand(spark, extract):
+    statement = "SELECT order_id, customer_email FROM raw_transactions"
+    first_address, edges = {}, set()
+    for order, email in run_sql(statement, extract)[1]:
+        if email and "@" in email:
+            edges.add((email.lower(), first_address.setdefault(order, email.lower())))
+    roots = components_by_hand(edges)
+    sizes = Counter(roots.values())
+    assert max(sizes.values()) > 2
+    expected = [(email, root, sizes[root]) for email, root in roots.items()]
+    assert_rows(customer_identity_groups(spark, extract), expected)

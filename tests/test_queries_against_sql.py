@@ -35,10 +35,8 @@ def test_each_query_has_sql_or_a_reason_not_to():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("extract_name", ["typical_extract", "awkward_extract"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, request, name, extract_name):
-    extract = request.getfixturevalue(extract_name)
+def test_query_matches_sql(spark, name, extract):
     columns, expected = run_sql(STATEMENTS[name], extract)
     result = QUERIES[name](spark, extract)
     assert expected, "the extract must give the query something to find"

@@ -5,10 +5,11 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from tests.support import INF, MODEL_DAYS, NAN, assert_rows, day, rows_of, table
+from tests.support import INF, MODEL_DAYS, NAN, assert_rows, day, rows_of, run_sql, table
 from tillmark.models import roas_studies
 from tillmark.models.roas import FEATURES, RoasModel, complete_days
 from tillmark.queries import inputs, predictions
+from tillmark.queries.plain_sql import plain_sql
 from tillmark.schemas import SPEND_PLANS
 
 POINTS = [
@@ -91,6 +92,13 @@ def test_plans_far_from_the_training_days_are_less_certain(spark):
         roas_studies.term_diagnostics(days(spark, POINTS[:4], exact_label))
 
 
+def test_plan_uncertainty_comes_with_the_usual_predictions(spark, awkward_extract):
+    uncertain = predictions.spend_plan_uncertainty(spark, awkward_extract)
+    expected = run_sql(plain_sql()["roas_model_predict"], awkward_extract)[1]
+    assert_rows(uncertain.select("plan_id", "predicted_roas"), [row[::2] for row in expected])
+    assert uncertain.where("isnull(predicted_roas) != isnull(standard_error)").isEmpty()
+
+
 @pytest.mark.parametrize(
     "points",
     [
@@ -122,9 +130,7 @@ def test_the_best_plans_may_lose_money_and_tie_by_id(spark):
     assert_rows(best, [(1, 4, -5.0), (2, 5, -5.0), (3, 3, -10.0)])
 
 
-@pytest.mark.parametrize("extract_name", ["typical_extract", "awkward_extract"])
-def test_seasonal_values_are_those_of_a_dense_solver(spark, request, extract_name):
-    extract = request.getfixturevalue(extract_name)
+def test_seasonal_values_are_those_of_a_dense_solver(spark, extract):
     report = complete_days(inputs.report(spark, extract)).select("date", *FEATURES, "roas")
     dates, *features, label = zip(*rows_of(report))
     effects = [[date.weekday() == n for date in dates] for n in range(7)]
