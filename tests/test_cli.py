@@ -68,5 +68,6 @@ def test_landing_files_are_watched(warehouse, tmp_path, run):
 
 def test_queries_are_listed_and_exported(spark, data_dir, tmp_path, run):
     assert len(run("queries").splitlines()) > len(all_queries())
+    assert "undated spend" in run("queries", "daily_marketing")
     folder = run("query", "daily_marketing", data_dir / "sf0.001", "--export", tmp_path).strip()
     assert spark.read.csv(folder, header=True).columns[:2] == ["date", "total_spend"]

@@ -77,6 +77,7 @@ def test_a_step_that_fails_once_is_retried(warehouse, deliver):
 
 def test_a_restart_completes_only_what_is_missing(spark, warehouse, deliver):
     landing = deliver()
+    assert_rows(control_totals(warehouse), [])
     with pytest.raises(PySparkException, match="simulated outage"):
         daily_refresh(warehouse, *landing, run_id="2026/01/03", report=failing_report(times=2))
     assert ROI_DASHBOARD not in warehouse.table_names()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import month_of
 from tillmark.operators.ranking import value_at, value_positions
 
-# An estimate's rank is off by at most one part in this many.
+# An estimate's rank is off by at most one part in this many, and one row.
 _ACCURACY = 2_000
 
 

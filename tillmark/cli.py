@@ -127,12 +127,15 @@ def _show(arguments: argparse.Namespace) -> None:
     _deliver(_warehouse(arguments).read(arguments.table), arguments)
 
 
-def _queries(_arguments: argparse.Namespace) -> None:
-    """List the ready-made queries."""
+def _queries(arguments: argparse.Namespace) -> None:
+    """List the ready-made queries, or describe one."""
+    if arguments.name:
+        print(inspect.getdoc(all_queries()[arguments.name]))
+        return
     for topic in TOPICS:
         print(topic)
         for name, query in queries_of(topic).items():
-            print(f"  {name:30}{inspect.getdoc(query)}")
+            print(f"  {name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -201,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--register", nargs="?", const="", metavar="PREFIX")
     show = command(_show, "warehouse", "table")
 
-    command(_queries)
+    command(_queries).add_argument("name", nargs="?", choices=all_queries(), metavar="name")
     query = command(_query, "name", "extract", name=all_queries())
     for printing in (audit, show, query):
         printing.add_argument("--rows", type=int, default=20, help="how many rows to print")

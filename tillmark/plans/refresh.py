@@ -15,7 +15,7 @@ from tillmark.analytics.roi import daily_report
 from tillmark.functions.numbers import sum_or_zero
 from tillmark.plans.loads import load_strictly
 from tillmark.schemas import MARKETING_FILES, TRANSACTION_FILES
-from tillmark.session import concurrently
+from tillmark.session import concurrently, small_table
 from tillmark.sources.versions import VersionLog
 from tillmark.sources.warehouse import (
     CLEANED_ORDERS,
@@ -118,7 +118,8 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         for step, (name, money) in _STEPS.items()
         if warehouse.table(name).exists()
     )
-    return reduce(DataFrame.unionByName, totals)
+    schema = "step string, row_count bigint, money double, attempt int"
+    return reduce(DataFrame.unionByName, totals, small_table(warehouse.spark, [], schema))
 
 
 def _start_attempt(warehouse: Warehouse, run_id: str) -> int:

@@ -8,35 +8,63 @@ from tillmark.queries import inputs
 
 
 def campaign_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals, running dates and cost efficiency for every campaign."""
+    """Totals, running dates and cost efficiency for every campaign.
+
+    All rows count, including repeats, credits and undated ones. A ratio is null if its divisor is
+    zero or unknown.
+    """
     return campaigns.scorecard(inputs.marketing(spark, folder))
 
 
 def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """ROAS per campaign, from sharing each day's revenue by conversions."""
+    """ROAS per campaign, from sharing each day's revenue by conversions.
+
+    Orders do not name a campaign, so the ad platform's claimed conversions serve as the key. The
+    revenue of a day without any conversion goes to no campaign.
+    """
     return campaigns.attribution(inputs.orders(spark, folder), inputs.marketing(spark, folder))
 
 
 def top_campaigns_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten campaigns with the most conversions in each month."""
+    """The ten campaigns with the most conversions in each month.
+
+    Ties go to the smaller id. The share is of all campaigns that converted in the month, not only
+    of the ten.
+    """
     return campaigns.monthly_leaders(inputs.marketing(spark, folder))
 
 
 def campaign_carryover(spark: SparkSession, folder: str) -> DataFrame:
-    """Each campaign's past spend, carried forward with daily decay."""
+    """Each campaign's past spend, carried forward with daily decay.
+
+    Advertising keeps working after the day it is paid for, so this is a better model feature than
+    the day's spend alone. It shrinks by 30% per calendar day, also during pauses.
+    """
     return campaigns.carryover(inputs.marketing(spark, folder))
 
 
 def campaign_response_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """One curve per campaign of how clicks respond to spend."""
+    """One curve per campaign of how clicks respond to spend.
+
+    An ``elasticity`` below 1 means that each further unit of money buys fewer clicks. A campaign
+    needs ten rows with positive spend and clicks, and both must vary.
+    """
     return campaign_models.response_curves(inputs.raw_marketing(spark, folder))
 
 
 def campaign_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The terms of a model of the conversions to expect for given clicks and spend."""
+    """The terms of a model of the conversions to expect for given clicks and spend.
+
+    It is a Poisson regression on their logarithms over all campaigns, and gives a yardstick for a
+    single campaign's conversions. The query fails if the data allow no unique fit.
+    """
     return campaign_models.conversion_model(inputs.raw_marketing(spark, folder))
 
 
 def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
-    """The split of the same daily budget that promises the most conversions."""
+    """The split of the same daily budget that promises the most conversions.
+
+    It follows the response curves, and keeps every campaign between half and twice its mean spend,
+    since a curve says little far from its data. Campaigns without a usable curve are left out.
+    """
     return campaign_models.reallocate_budget(inputs.raw_marketing(spark, folder))

@@ -9,52 +9,92 @@ from tillmark.sources.warehouse import Warehouse
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders, revenue and active span of every customer."""
+    """Orders, revenue and active span of every customer.
+
+    A customer is a lower-cased email, so a shared address such as the guest checkout appears as one
+    very large customer.
+    """
     return customers.lifetime_value(inputs.orders(spark, folder))
 
 
 def new_customer_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's new and returning buyers, and the ad spend per newly won customer."""
+    """Each day's new and returning buyers, and the ad spend per newly won customer.
+
+    The report's cost per acquisition divides by all orders. This divides by first-time buyers only,
+    which is the price of growth.
+    """
     return customers.acquisition_cost(inputs.orders(spark, folder), inputs.marketing(spark, folder))
 
 
 def cohort_payback(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each month's new customers return, and when they repay its ad spend."""
+    """How many of each month's new customers return, and when they repay its ad spend.
+
+    One row per cohort and month in which it ordered. ``payback`` reaches 1 when the cohort's
+    revenue so far equals the ad spend of its first month.
+    """
     return customers.cohort_payback(inputs.orders(spark, folder), inputs.marketing(spark, folder))
 
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer's scores from 1 to 5 for recency, frequency and money."""
+    """Every customer's scores from 1 to 5 for recency, frequency and money.
+
+    A score is the fifth of the customer base that the customer falls in, with 5 the best. Equal
+    values share a score, so the bands can be uneven.
+    """
     return customers.rfm_scores(inputs.orders(spark, folder))
 
 
 def repeat_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order's number, days since the previous order and revenue so far, per customer."""
+    """Each order's number, days since the previous order and revenue so far, per customer.
+
+    The gaps show when a customer is overdue. Orders of one day follow the order of their ids, and
+    undated ones are left out.
+    """
     return customers.order_sequences(inputs.orders(spark, folder))
 
 
 def suspected_double_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchases that were probably sent twice under different order ids."""
+    """Purchases that were probably sent twice under different order ids.
+
+    Cleaning cannot catch these, so they inflate revenue. Orders are suspects if customer, date and
+    amount agree. The smallest id counts as the original and has no row.
+    """
     return customers.double_orders(inputs.orders(spark, folder))
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Email addresses that belong together because versions of one order carry them."""
+    """Email addresses that belong together because versions of one order carry them.
+
+    Without this, a changed address looks like a new customer. Every address gets a row, with the
+    smallest address of its group as ``group_email``.
+    """
     return customers.identity_groups(inputs.raw_transactions(spark, folder))
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct buyers per day and over 30 days, from stored daily sketches alone."""
+    """Estimated distinct buyers per day and over 30 days, from stored daily sketches alone.
+
+    Daily distinct counts cannot be added up, but sketches can be merged. The estimates are
+    typically within 1%, and the order counts are exact.
+    """
     sketches = Warehouse.scratch(spark).table("gold.customer_sketches")
     sketches.replace(audience.daily_sketches(inputs.orders(spark, folder)))
     return audience.active_customers(sketches.read())
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Five audiences by how recently, how often and how much customers buy."""
+    """Five audiences by how recently, how often and how much customers buy.
+
+    It is meant for targeting. The segment numbers have no meaning of their own, so describe a
+    segment by the three measures that come with it.
+    """
     return customer_models.segments(inputs.orders(spark, folder))
 
 
 def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that a customer orders again within 90 days, beside what really happened."""
+    """The chance that a customer orders again within 90 days, beside what really happened.
+
+    The prediction is made as of 90 days before the latest order and learns nothing from later ones,
+    so ``reordered`` can be used to judge it.
+    """
     return customer_models.repeat_purchase(inputs.orders(spark, folder))

@@ -17,33 +17,55 @@ _MARKETING_DAYS = 30
 
 
 def sample_fraction(spark: SparkSession, folder: str, seed: int = _SEED) -> DataFrame:
-    """A repeatable random sample of exactly 5% of the raw transactions."""
+    """A repeatable random sample of exactly 5% of the raw transactions.
+
+    Each copy of a repeated row has a chance of its own. The same seed gives the same sample however
+    the table is ordered or split.
+    """
     return exact_sample(inputs.raw_transactions(spark, folder), 0.05, seed)
 
 
 def append_duplicates(spark: SparkSession, folder: str, seed: int = _SEED) -> DataFrame:
-    """The raw transactions with one more copy of a random 5% of them."""
+    """The raw transactions with one more copy of a random 5% of them.
+
+    Cleaning must give the same orders with and without them.
+    """
     return faults.append_duplicates(inputs.raw_transactions(spark, folder), seed)
 
 
 def inject_email_faults(spark: SparkSession, folder: str, seed: int = _SEED) -> DataFrame:
-    """The raw transactions with a tenth of their emails made missing or invalid."""
+    """The raw transactions with a tenth of their emails made missing or invalid.
+
+    The original columns stay, so a test can compare ``new_email`` and ``fault`` with what the
+    validation rules make of them.
+    """
     return faults.inject_email_faults(inputs.raw_transactions(spark, folder), seed)
 
 
 def inject_amount_faults(spark: SparkSession, folder: str, seed: int = _SEED) -> DataFrame:
-    """The raw transactions with 5% of their amounts redrawn from a range that includes refunds."""
+    """The raw transactions with 5% of their amounts redrawn from a range that includes refunds.
+
+    The original columns stay beside ``new_amount``. About one redrawn amount in eleven is negative.
+    """
     return faults.inject_amount_faults(inputs.raw_transactions(spark, folder), seed)
 
 
 def synth_transactions(spark: SparkSession, folder: str, seed: int = _SEED) -> DataFrame:
-    """The rows of invented, dirty transaction files with as many orders as there are raw rows."""
+    """The rows of invented, dirty transaction files with as many orders as there are raw rows.
+
+    They serve for load tests at production size without customer data. They hold bad emails,
+    negative amounts and exact copies, and they pass the strict load.
+    """
     orders = inputs.raw_transactions(spark, folder).count()
     return _as_landing_files(generators.mock_transactions(spark, orders, _END_DATE, seed))
 
 
 def synth_marketing(spark: SparkSession, folder: str, seed: int = _SEED) -> DataFrame:
-    """The rows of invented campaign files for 30 days, as large as the raw marketing table."""
+    """The rows of invented campaign files for 30 days, as large as the raw marketing table.
+
+    Spend drives clicks and clicks drive conversions, so the features of the model move together as
+    real ones do.
+    """
     per_day = math.ceil(inputs.raw_marketing(spark, folder).count() / _MARKETING_DAYS)
     rows = generators.mock_marketing(spark, per_day, _END_DATE, seed, _MARKETING_DAYS)
     return _as_landing_files(rows)

@@ -10,39 +10,66 @@ from tillmark.sources.warehouse import CLEANED_ORDERS, RAW_TRANSACTIONS, Warehou
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging table: each order's latest version if it is valid, in standard form."""
+    """The staging table: each order's latest version if it is valid, in standard form.
+
+    Everything downstream counts these rows as the shop's orders. An unreadable date fails the query
+    if it is in a kept order.
+    """
     warehouse = inputs.warehouse_over(spark, folder, RAW_TRANSACTIONS)
     rebuild_staging(warehouse)
     return warehouse.read(CLEANED_ORDERS)
 
 
 def rank_order_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of each order, numbered latest first, to see which one cleaning picks."""
+    """Every version of each order, numbered latest first, to see which one cleaning picks.
+
+    No row is dropped, and exact copies take consecutive numbers.
+    """
     return cleaning.ranked_versions(inputs.raw_transactions(spark, folder))
 
 
 def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw row that cleaning drops, with the reason."""
+    """Every raw row that cleaning drops, with the reason.
+
+    The reason is ``superseded``, ``bad_amount`` or ``bad_email``, whichever applies first. Together
+    with the cleaned orders these rows make up the raw table.
+    """
     return cleaning.rejected_rows(inputs.raw_transactions(spark, folder))
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue and orders per day after cleaning, beside the delivered rows and order ids."""
+    """Revenue and orders per day after cleaning, beside the delivered rows and order ids.
+
+    The gap between the counts shows how much cleaning removes on each day. It includes days without
+    marketing, and one row for undated versions.
+    """
     return roi.sales_before_and_after_cleaning(inputs.raw_transactions(spark, folder))
 
 
 def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact monthly percentiles of order value."""
+    """Exact monthly percentiles of order value.
+
+    A few very large orders pull the mean about, but not these. Undated orders form a row with a
+    null month.
+    """
     return order_values.monthly_percentiles(inputs.orders(spark, folder))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated median and upper quantiles of order value, per day and over all time."""
+    """The estimated median and upper quantiles of order value, per day and over all time.
+
+    It is the cheap counterpart of the exact percentiles. Each estimate is a real order's amount, at
+    most about 0.05% of the ranks away from the true one.
+    """
     return order_values.estimated_quantiles(inputs.orders(spark, folder))
 
 
 def order_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored history of which version of each order was current on each day."""
+    """The stored history of which version of each order was current on each day.
+
+    One row per order and period, from ``valid_from`` up to but not including ``valid_to``. It lets
+    a past report be explained after its orders have changed.
+    """
     feed = read_extract(spark, folder, "transaction_feed")
     table = Warehouse.scratch(spark).table("staging.order_history")
     table.replace(history.order_history(inputs.raw_transactions(spark, folder), feed))
@@ -50,10 +77,18 @@ def order_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's revenue as it looked one day later, seven days later and in the end."""
+    """Each day's revenue as it looked one day later, seven days later and in the end.
+
+    Late orders raise a day's revenue, and refunds and moved orders lower it. The differences tell
+    how long to wait before trusting a day. It reads the transaction feed only.
+    """
     return history.revenue_as_known(read_extract(spark, folder, "transaction_feed"))
 
 
 def order_revision_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each month's orders are later cancelled or repriced, and what revenue is left."""
+    """How many of each month's orders are later cancelled or repriced, and what revenue is left.
+
+    An order belongs to the month of its earliest valid version, so the months can be compared with
+    what was first reported for them.
+    """
     return history.revision_rates(inputs.raw_transactions(spark, folder))

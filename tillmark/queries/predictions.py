@@ -12,51 +12,85 @@ from tillmark.sources.warehouse import Warehouse
 
 
 def roas_model_train(spark: SparkSession, folder: str) -> DataFrame:
-    """The terms of the trained model, as they are read back from where it is stored."""
+    """The terms of the trained model, as they are read back from where it is stored.
+
+    The model is a least squares fit of a day's ROAS on its spend, clicks and conversions. Days that
+    lack one of the four are left out, and the query fails if none remains.
+    """
     return _trained_on(inputs.report(spark, folder)).read(predictions.MODEL)
 
 
 def roas_model_evaluate(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored model's errors and R squared on the days that it was trained on."""
+    """The stored model's errors and R squared on the days that it was trained on.
+
+    These figures flatter the model. ``roas_model_backtest`` measures it on days that it has not
+    seen.
+    """
     report = materialize(inputs.report(spark, folder))
     return predictions.stored_model(_trained_on(report)).evaluate(report)
 
 
 def roas_model_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored model's ROAS for every planned day."""
+    """The stored model's ROAS for every planned day.
+
+    Predictions are not clipped, and are null for a plan with a missing or infinite figure.
+    ``spend_plan_uncertainty`` tells how far to trust them.
+    """
     warehouse = _trained_on(inputs.report(spark, folder))
     predictions.predict_plans(warehouse, read_extract(spark, folder, "spend_plans"))
     return warehouse.read(predictions.PLAN_PREDICTIONS)
 
 
 def best_spend_plans(spark: SparkSession, folder: str) -> DataFrame:
-    """The three plans with the highest predicted gain for each planned day."""
+    """The three plans with the highest predicted gain for each planned day.
+
+    The gain is predicted revenue less spend, and may be negative. Ties go to the smaller plan id.
+    """
     model = RoasModel.train(inputs.report(spark, folder))
     return model.best_plans(read_extract(spark, folder, "spend_plans"))
 
 
 def roas_model_seasonal(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's fitted ROAS without and with weekday and month effects."""
+    """Each day's fitted ROAS without and with weekday and month effects.
+
+    Comparing the two with the real ROAS shows how much of the model's error is just the calendar.
+    """
     return roas_studies.seasonal_fit(inputs.report(spark, folder))
 
 
 def roas_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """The model's error in each month when it is fitted on the earlier days only."""
+    """The model's error in each month when it is fitted on the earlier days only.
+
+    A month is tested once 60 earlier days exist. The model is useful only where it beats
+    ``baseline_error``, the error of predicting the past mean.
+    """
     return roas_studies.backtest(inputs.report(spark, folder))
 
 
 def roas_model_ridge_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """The cross-validated error of five ridge penalties, and which is best."""
+    """The cross-validated error of five ridge penalties, and which is best.
+
+    Spend, clicks and conversions move together, which makes the slopes unstable. A penalty steadies
+    them, and five-fold cross-validation says how large it should be.
+    """
     return roas_studies.ridge_selection(inputs.report(spark, folder))
 
 
 def roas_model_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    """The standard error of each term of the model, and how much collinearity inflates it."""
+    """The standard error of each term of the model, and how much collinearity inflates it.
+
+    A coefficient within two standard errors of zero shows no effect. An inflation above ten or so
+    means that the feature's effect cannot be told from the others'.
+    """
     return roas_studies.term_diagnostics(inputs.report(spark, folder))
 
 
 def spend_plan_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
-    """How sure each plan's predicted ROAS is, and whether the model has seen days like it."""
+    """How sure each plan's predicted ROAS is, and whether the model has seen days like it.
+
+    A linear model answers any question with equal confidence. Plans flagged as extrapolations
+    should not be chosen on their prediction alone.
+    """
     plans = read_extract(spark, folder, "spend_plans")
     return roas_studies.plan_uncertainty(inputs.report(spark, folder), plans)
 

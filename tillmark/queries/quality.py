@@ -11,7 +11,11 @@ from tillmark.sources.warehouse import Warehouse
 
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered file's faulty records, and whether a strict load would refuse it."""
+    """Every delivered file's faulty records, and whether a strict load would refuse it.
+
+    Run it on a refused delivery to learn which files to ask for again, and at which line their
+    trouble starts.
+    """
     transactions, marketing = (
         quality.file_audit(lines, delivery) for delivery, lines in _unchecked(spark, folder).items()
     )
@@ -19,37 +23,61 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that a lenient load of faulty deliveries sets aside, each with its reason."""
+    """The records that a lenient load of faulty deliveries sets aside, each with its reason.
+
+    The sound records go to the two raw tables, so one bad line does not hold up the day. The reason
+    is ``bad_shape``, ``missing_id`` or ``bad_number``.
+    """
     warehouse = Warehouse.scratch(spark)
     load_with_quarantine(warehouse, _unchecked(spark, folder))
     return warehouse.read(QUARANTINE)
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """What becomes of every raw row and its money on the way to the report, by month."""
+    """What becomes of every raw row and its money on the way to the report, by month.
+
+    Each row meets exactly one fate, so the counts add up to the raw table and the ``reported``
+    amounts to the report's revenue.
+    """
     raw, marketing = inputs.raw_transactions(spark, folder), inputs.marketing(spark, folder)
     return quality.revenue_reconciliation(raw, marketing)
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, distinct values, range, length and skew of every column of the raw tables."""
+    """Nulls, distinct values, range, length and skew of every column of the raw tables.
+
+    All figures are exact. Comparing them between deliveries shows a source that has changed its
+    habits.
+    """
     names = inputs.RAW_TABLES.values()
     return profiling.column_profile({name: read_extract(spark, folder, name) for name in names})
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The order ids, emails and dates that dominate the raw table."""
+    """The order ids, emails and dates that dominate the raw table.
+
+    They point to shared accounts, stuck retries and skew. Every value in at least 0.5% of the rows
+    is listed, and none in under 0.25%.
+    """
     raw = inputs.raw_transactions(spark, folder)
     return profiling.heavy_keys(raw, ["order_id", "customer_email", "transaction_date"])
 
 
 def order_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders whose latest date has rival versions, so that a tie-break sets their revenue."""
+    """Orders whose latest date has rival versions, so that a tie-break sets their revenue.
+
+    Exact copies are not rivals. The smallest and largest amount show how much money hangs on the
+    choice.
+    """
     return quality.version_conflicts(inputs.raw_transactions(spark, folder))
 
 
 def date_text_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Date texts that would fail, shrink or misorder a rebuild that includes the feeds."""
+    """Date texts that would fail, shrink or misorder a rebuild that includes the feeds.
+
+    ``used_rows`` counts only the rows that the rebuild would keep. An unreadable text with used
+    rows must be fixed before the daily job runs.
+    """
 
     def with_feed(raw: DataFrame, feed: str) -> DataFrame:
         return raw.unionByName(read_extract(spark, folder, feed).select(*raw.columns))
@@ -61,17 +89,29 @@ def date_text_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marketing_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each campaign's doubtful rows, which reach the report without any cleaning."""
+    """Each campaign's doubtful rows, which reach the report without any cleaning.
+
+    It counts copies, days with contradictory rows, and rows that are undated, incomplete, negative
+    or have more conversions than clicks. One row can count several times.
+    """
     return quality.campaign_checks(inputs.marketing(spark, folder))
 
 
 def marketing_repeat_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """How far repeated campaign rows inflate daily spend and depress the reported ROAS."""
+    """How far repeated campaign rows inflate daily spend and depress the reported ROAS.
+
+    The report counts every delivered row. The ``distinct`` columns show what it would say if
+    identical rows counted once.
+    """
     return quality.repeat_impact(inputs.orders(spark, folder), inputs.marketing(spark, folder))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How many days late feed rows arrive, to choose how far back a refresh must look."""
+    """How many days late feed rows arrive, to choose how far back a refresh must look.
+
+    Read off the delay at which ``cumulative_share`` is high enough. Rows without a readable date
+    form a row with a null delay.
+    """
     return profiling.arrival_delays(
         read_extract(spark, folder, "transaction_feed"),
         read_extract(spark, folder, "marketing_feed"),
@@ -79,22 +119,37 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misranked_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders for which comparing dates as text picks a version that is not really the latest."""
+    """Orders for which comparing dates as text picks a version that is not really the latest.
+
+    Unpadded and unreadable dates cause this. Each row shows the version that the report uses beside
+    the one that it should use.
+    """
     return quality.misranked_versions(inputs.raw_transactions(spark, folder))
 
 
 def email_fault_losses(spark: SparkSession, folder: str) -> DataFrame:
-    """The paid orders and revenue that the report loses to faulty emails, by month and fault."""
+    """The paid orders and revenue that the report loses to faulty emails, by month and fault.
+
+    These are real sales, so they make ROAS look worse than it is. ``repairable_orders`` had a valid
+    email on an earlier version.
+    """
     return quality.email_fault_losses(inputs.raw_transactions(spark, folder))
 
 
 def campaign_id_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Spellings of a campaign id that split one campaign's figures."""
+    """Spellings of a campaign id that split one campaign's figures.
+
+    All other queries compare ids exactly, so each spelling appears there as a campaign of its own.
+    """
     return quality.campaign_id_variants(inputs.raw_marketing(spark, folder))
 
 
 def delivery_volume_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Days with far fewer rows than usual for their weekday, which point to a missing delivery."""
+    """Days with far fewer rows than usual for their weekday, which point to a missing delivery.
+
+    Every calendar day has a row. It is flagged if it has under half the median of the same weekday
+    in the four weeks before.
+    """
     raw, marketing = inputs.raw_transactions(spark, folder), inputs.raw_marketing(spark, folder)
     return profiling.volume_drops(raw, marketing)
 

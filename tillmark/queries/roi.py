@@ -10,7 +10,12 @@ from tillmark.sources.warehouse import ROI_DASHBOARD
 
 
 def marketing_roi(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold table, newest day first: revenue, orders, spend, ROAS and cost per acquisition."""
+    """The gold table, newest day first: revenue, orders, spend, ROAS and cost per acquisition.
+
+    This is the dashboard's table, built by way of a stored staging table. Days with orders but no
+    campaign rows, or the reverse, are absent. An unreadable date in a kept order or in any
+    campaign row fails the query.
+    """
     return roi.newest_first(_stored_report(spark, folder, roi.daily_report))
 
 
@@ -20,37 +25,66 @@ def marketing_roi_scheduled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_marketing(spark: SparkSession, folder: str) -> DataFrame:
-    """Spend, clicks and conversions per day over all campaigns; an unreadable date fails it."""
+    """Spend, clicks and conversions per day over all campaigns; an unreadable date fails it.
+
+    Unlike the report, it keeps days without sales and has one row for undated spend, so it accounts
+    for all the money spent.
+    """
     return roi.daily_marketing(dated_marketing(inputs.raw_marketing(spark, folder), strict=True))
 
 
 def roi_full_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """The report without gaps, showing the days and money that matching the two sides drops."""
+    """The report without gaps, showing the days and money that matching the two sides drops.
+
+    ``coverage`` says which sides a day has. A missing side counts as zero, but spend stays null if
+    campaign rows exist and none of them gives it.
+    """
     return trends.full_calendar(inputs.orders(spark, folder), inputs.marketing(spark, folder))
 
 
 def roi_period_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The report rolled up to weeks, months, quarters, years and a grand total."""
+    """The report rolled up to weeks, months, quarters, years and a grand total.
+
+    Weeks start on Monday. The ratios are taken after summing, so a small day cannot weigh as much
+    as a large one.
+    """
     return trends.period_rollup(inputs.report(spark, folder))
 
 
 def roi_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's revenue and ROAS against the month before and the year before."""
+    """Each month's revenue and ROAS against the month before and the year before.
+
+    The comparisons are multiples, so 1 means no change. They are null if the earlier month is
+    missing from the report.
+    """
     return trends.monthly_growth(inputs.report(spark, folder))
 
 
 def rolling_roas(spark: SparkSession, folder: str) -> DataFrame:
-    """ROAS and cost per acquisition over the trailing 7 and 28 calendar days."""
+    """ROAS and cost per acquisition over the trailing 7 and 28 calendar days.
+
+    Daily ratios swing with the weekday, and these show the trend. ``days_7`` and ``days_28`` say
+    how many report days each window holds.
+    """
     return trends.rolling_ratios(inputs.report(spark, folder))
 
 
 def roas_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Days whose ROAS is far from that of the preceding four weeks."""
+    """Days whose ROAS is far from that of the preceding four weeks.
+
+    ``baseline`` is the median of those weeks and ``spread`` the median distance from it. A day
+    beyond five spreads is flagged, which catches both sale days and tracking outages. Days with
+    under two weeks of history are not judged.
+    """
     return trends.anomaly_days(inputs.report(spark, folder))
 
 
 def spend_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """How strongly a day's spend goes with revenue on that day and up to two weeks later."""
+    """How strongly a day's spend goes with revenue on that day and up to two weeks later.
+
+    One row per lag. A peak after lag 0 hints that same-day ROAS credits the wrong days. Days that
+    lack either figure are left out, not taken as zero.
+    """
     orders, marketing = inputs.orders(spark, folder), inputs.marketing(spark, folder)
     return trends.spend_lag_correlation(orders, marketing)
 

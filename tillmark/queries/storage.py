@@ -53,7 +53,10 @@ def scan_zone_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw transactions as they read back from a CSV export."""
+    """The raw transactions as they read back from a CSV export.
+
+    Nothing is lost on the way, except that empty text comes back as null.
+    """
     export = CsvExport(spark, new_folder(spark, "export"))
     export.replace(inputs.raw_transactions(spark, folder))
     return export.read(TRANSACTIONS)

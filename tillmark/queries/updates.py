@@ -10,7 +10,11 @@ from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD, Warehouse
 
 
 def staging_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
-    """The cleaned orders after the transaction feed has been merged into them."""
+    """The cleaned orders after the transaction feed has been merged into them.
+
+    The result equals a rebuild over all rows, except that feed rows with unreadable dates are
+    quarantined. Only the changed orders are written.
+    """
     warehouse = Warehouse.scratch(spark)
     incremental.start_orders(warehouse, inputs.raw_transactions(spark, folder))
     for batch in _backlog(spark, folder, "transaction_feed", batches):
@@ -19,13 +23,21 @@ def staging_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFr
 
 
 def staging_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders that the transaction feed inserts, updates or deletes, with old and new values."""
+    """The orders that the transaction feed inserts, updates or deletes, with old and new values.
+
+    It is for consumers that keep their own copy of the orders: applying these rows to the old table
+    gives the new one.
+    """
     feed = read_extract(spark, folder, "transaction_feed")
     return history.order_changes(inputs.raw_transactions(spark, folder), feed)
 
 
 def marketing_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
-    """One row per campaign and day, after the ad platform's restatements have replaced figures."""
+    """One row per campaign and day, after the ad platform's restatements have replaced figures.
+
+    Appending a restatement would count the day twice. ``source`` says whether a row still holds the
+    raw sums or the feed's latest figures.
+    """
     warehouse = Warehouse.scratch(spark)
     incremental.start_campaign_days(warehouse, inputs.raw_marketing(spark, folder))
     for batch in _backlog(spark, folder, "marketing_feed", batches):
@@ -34,12 +46,19 @@ def marketing_upsert(spark: SparkSession, folder: str, batches: int = 2) -> Data
 
 
 def marketing_restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each day's spend and conversions move between their first and last receipt."""
+    """How far each day's spend and conversions move between their first and last receipt.
+
+    It tells how far to trust the newest days of the report.
+    """
     return history.restatement_impact(read_extract(spark, folder, "marketing_feed"))
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
-    """The daily report after both feeds, kept current by replacing only the days they touch."""
+    """The daily report after both feeds, kept current by replacing only the days they touch.
+
+    A day is touched if an order enters it, changes in it or leaves it, or if a campaign's figures
+    for it are restated. A day that loses its last order is removed.
+    """
     warehouse = Warehouse.scratch(spark)
     incremental.start_report(
         warehouse, inputs.raw_transactions(spark, folder), inputs.raw_marketing(spark, folder)
