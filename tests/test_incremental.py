@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import (
+    INF,
     assert_rows,
     campaign_rows,
     day,
@@ -13,10 +14,11 @@ from tests.support import (
     table,
     transactions,
 )
-from tillmark.plans import incremental
+from tillmark.plans import incremental, merges
 from tillmark.queries.plain_sql import plain_sql
 from tillmark.schemas import MARKETING_FEED, TRANSACTION_FEED
 from tillmark.sources.extracts import read_extract
+from tillmark.sources.tables import Table
 from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD
 
 
@@ -49,9 +51,50 @@ def test_only_touched_days_are_replaced_including_one_that_an_order_left(spark,
     assert_rows(written, [(day(1), True), (day(2), False)])
 
 
+@pytest.mark.parametrize("mistake", [1e18, INF])
+def test_withdrawing_a_huge_amount_leaves_no_error_behind(spark, started, mistake):
+    for amount, text in [(mistake, "2026-01-02"), (0.5, "2026-01-03")]:
+        merges.merge_orders(started, order_batch(spark, ("typo", "a@x", amount, text)))
+        incremental.refresh_report_days(started)
+        on_second = 20.0 + mistake if amount == mistake else 20.0
+        assert dict(revenue(started).collect())[day(2)] == on_second
+    assert_rows(revenue(started), [(day(1), 10.0), (day(2), 20.0), (day(3), 30.5), (day(4), 40.0)])
+
+
+def test_a_day_appears_once_it_has_both_sides_and_starts_clean_after_losing_one(spark, started):
+    no_marketing = table(spark, [], MARKETING_FEED)
+    orders = [("early", "a@x", 7.0, "2026-01-05"), ("o1", "a@x", -1.0, "2026-01-02")]
+    incremental.merge_into_report(started, order_batch(spark, *orders), no_marketing)
+    assert_rows(revenue(started).select("date"), [(day(2),), (day(3),), (day(4),)])
+
+    marketing = table(spark, [(*receipt(1), "c", None, None, None, "2026-01-05")], MARKETING_FEED)
+    returning = order_batch(spark, ("late", "a@x", 0.1, "2026-01-01"))
+    incremental.merge_into_report(started, returning, marketing)
+    assert_rows(
+        started.read(ROI_DASHBOARD).where("date IN ('2026-01-01', '2026-01-05')"),
+        [(day(1), 0.1, 1, 2.0, 1, 1, 0.05, 2.0), (day(5), 7.0, 1, None, None, None, None, None)],
+    )
+
+
+def test_a_merge_during_a_refresh_is_counted_exactly_once(spark, started, monkeypatch):
+    changes_since = Table.changes_since
+
+    def merge_first(table, *arguments):
+        if table.name == CLEANED_ORDERS:
+            merges.merge_orders(started, order_batch(spark, ("o5", "a@x", 5.0, "2026-01-01")))
+        return changes_since(table, *arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "changes_since", merge_first)
+        incremental.refresh_report_days(started)
+    for _ in range(2):
+        incremental.refresh_report_days(started)
+    assert dict(revenue(started).collect())[day(1)] == 15.0
+
+
 def test_a_refund_deletes_and_a_stale_version_does_not_revive(spark, started):
-    incremental.merge_orders(started, order_batch(spark, ("o1", "a@x", -10.0, "2026-01-03")))
-    incremental.merge_orders(started, order_batch(spark, ("o1", "a@x", 10.0, "2026-01-02")))
+    merges.merge_orders(started, order_batch(spark, ("o1", "a@x", -10.0, "2026-01-03")))
+    merges.merge_orders(started, order_batch(spark, ("o1", "a@x", 10.0, "2026-01-02")))
     assert_rows(started.read(CLEANED_ORDERS).select("order_id"), [("o2",), ("o3",), ("o4",)])
     # The report has missed both merges, as after a crash, and catches up in one step.
     incremental.refresh_report_days(started)
@@ -63,27 +106,27 @@ def test_a_replayed_batch_writes_no_change_and_quarantines_once(spark, started):
     restated = [(*receipt(1), "c", 0.0, None, 3, "2026-1-4"), (*receipt(2), "c", 1.0, 1, 1, "")]
     for _ in range(2):
         incremental.merge_into_report(started, orders, table(spark, restated, MARKETING_FEED))
-    for name in (CLEANED_ORDERS, incremental.CAMPAIGN_DAYS, ROI_DASHBOARD):
+    for name in (CLEANED_ORDERS, merges.CAMPAIGN_DAYS, ROI_DASHBOARD):
         assert started.table(name).changes_since(2).isEmpty()
     last_day = started.read(ROI_DASHBOARD).where("date = '2026-01-04'")
     assert_rows(last_day, [(day(4), 45.0, 2, 0.0, None, 3, None, 0.0)])
-    assert_rows(started.read(incremental.ORDER_FEED_QUARANTINE).select("order_id"), [("o2",)])
-    assert_rows(started.read(incremental.MARKETING_FEED_QUARANTINE).select("row_id"), [(2,)])
-    assert_rows(started.read(incremental.UNDATED_MARKETING).select("ad_spend"), [(9.0,)])
+    assert_rows(started.read(merges.ORDER_FEED_QUARANTINE).select("order_id"), [("o2",)])
+    assert_rows(started.read(merges.MARKETING_FEED_QUARANTINE).select("row_id"), [(2,)])
+    assert_rows(started.read(merges.UNDATED_MARKETING).select("ad_spend"), [(9.0,)])
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, started):
     before = started.read(CLEANED_ORDERS).collect()
     batch = order_batch(spark, ("o9", "a@x", 1.0, "2026-01-01"))
     with pytest.raises(PySparkException, match="simulated outage"):
-        incremental.merge_orders(started, failing(batch, "order_id"))
+        merges.merge_orders(started, failing(batch, "order_id"))
     assert_rows(started.read(CLEANED_ORDERS), before)
 
 
 def test_merging_into_a_fully_rebuilt_table_is_refused(spark, started):
     started.table(CLEANED_ORDERS).replace(started.read(CLEANED_ORDERS))
     with pytest.raises(ValueError, match="start it again"):
-        incremental.merge_orders(started, order_batch(spark))
+        merges.merge_orders(started, order_batch(spark))
 
 
 def test_batches_in_reverse_order_give_the_same_tables(spark, warehouse, awkward_extract):
@@ -92,11 +135,11 @@ def test_batches_in_reverse_order_give_the_same_tables(spark, warehouse, awkward
         for name in ("raw_transactions", "raw_marketing", "transaction_feed", "marketing_feed")
     )
     incremental.start_report(warehouse, raw, raw_marketing)
-    for batches in reversed(list(zip(*(incremental.arrival_batches(feed, 2) for feed in feeds)))):
+    for batches in reversed(list(zip(*(merges.arrival_batches(feed, 2) for feed in feeds)))):
         incremental.merge_into_report(warehouse, *batches)
     for name, query in {
         CLEANED_ORDERS: "staging_upsert",
-        incremental.CAMPAIGN_DAYS: "marketing_upsert",
+        merges.CAMPAIGN_DAYS: "marketing_upsert",
         ROI_DASHBOARD: "gold_incremental_refresh",
     }.items():
         assert_rows(warehouse.read(name), run_sql(plain_sql()[query], awkward_extract)[1])
@@ -104,6 +147,6 @@ def test_batches_in_reverse_order_give_the_same_tables(spark, warehouse, awkward
 
 def test_arrival_batches_hold_every_row_once_in_time_order(spark):
     rows = [(*receipt(hour, hour), "o", None, None, None) for hour in range(10)]
-    batches = incremental.arrival_batches(table(spark, rows, TRANSACTION_FEED), 3)
+    batches = merges.arrival_batches(table(spark, rows, TRANSACTION_FEED), 3)
     ids = [sorted(row.row_id for row in batch.collect()) for batch in batches]
     assert ids == [[0, 1, 2], [3, 4, 5], [6, 7, 8, 9]]

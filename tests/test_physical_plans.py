@@ -9,7 +9,7 @@ import pytest
 from tests.support import day, table
 from tillmark.analytics.cleaning import clean_orders
 from tillmark.functions.dates import is_among
-from tillmark.plans import incremental
+from tillmark.plans import merges
 from tillmark.queries import all_queries, inputs
 from tillmark.scratch import shared_folder
 from tillmark.session import session_with
@@ -77,17 +77,21 @@ def test_no_single_partition_cross_join_or_python(large, awkward_extract, plan_o
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InPandas", plan)
 
 
-def test_a_lookup_does_not_shuffle_the_stored_orders(large, tmp_path, typical_extract, plan_of):
+def test_reads_and_lookups_do_not_shuffle_the_base(large, tmp_path, typical_extract, plan_of):
     warehouse = Warehouse(large, str(tmp_path))
-    incremental.start_orders(warehouse, inputs.raw_transactions(large, typical_extract))
+    merges.start_orders(warehouse, inputs.raw_transactions(large, typical_extract))
     orders = warehouse.table(CLEANED_ORDERS)
-    orders.upsert(orders.read_stored().limit(3), incremental.ORDERS_LAYOUT)
+    orders.upsert(orders.read_stored().limit(3), merges.ORDERS_LAYOUT)
 
     wanted = table(large, [("some order",)], "order_id string")
-    lines = plan_of(orders.read_stored().join(wanted, "order_id", "left_semi")).splitlines()
+    lines = plan_of(orders.look_up(wanted)).splitlines()
     base_scan = next(number for number, line in enumerate(lines) if "Bucketed: true" in line)
-    assert not any("Exchange" in line for line in lines[:base_scan])
+    join = next(number for number, line in enumerate(lines) if "ShuffledHashJoin" in line)
+    assert join < base_scan
+    assert not any(re.search("Exchange|Sort", line) for line in lines[join:base_scan])
 
+    full_read = plan_of(orders.read())
+    assert "Exchange" not in full_read[: full_read.index("Bucketed: true")]
     touched = orders.read().where(is_among("transaction_date", [day(1), day(2)]))
     assert re.search(r"PushedFilters: [^]]*In\(transaction_date", plan_of(touched))
 

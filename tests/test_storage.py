@@ -62,6 +62,8 @@ def test_upserts_act_like_a_dictionary_through_compactions(
             expected |= {} if deleted else {key: value}
 
     assert_rows(target.read(), expected.items())
+    found = target.look_up(table(spark, zip(range(-9, 9)), "key int")).where("NOT _deleted")
+    assert_rows(found.drop("_deleted"), [pair for pair in expected.items() if pair[0] < 9])
     assert_rows(target.changes_since(1), upserted)
     assert target.changes_since(0) is None
     assert len(target.current().changes) <= 2

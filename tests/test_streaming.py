@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import MODEL_DAYS, NAN, assert_rows, day, receipt, table, write_file
-from tillmark.plans import incremental, predictions
+from tillmark.plans import incremental, merges, predictions
 from tillmark.schemas import LINES, MARKETING_FEED, SPEND_PLANS, TRANSACTION_FEED, TRANSACTION_FILES
 from tillmark.sources.tables import Table
 from tillmark.sources.warehouse import CLEANED_ORDERS, RAW_TRANSACTIONS, ROI_DASHBOARD
@@ -62,7 +62,7 @@ def test_orders_are_inserted_updated_and_withdrawn(warehouse, deliver, run_with_
     stale = deliver(TRANSACTION_FEED, (*receipt(6, hour=-9000), "a", "A@x", 9.0, "2026-01-02"))
     feeds.maintain_orders(warehouse, stale).awaitTermination()
     assert_rows(warehouse.read(CLEANED_ORDERS), [("b", "b@x", 7.0, day(1))])
-    assert_rows(warehouse.read(incremental.ORDER_FEED_QUARANTINE).select("row_id"), [(5,)])
+    assert_rows(warehouse.read(merges.ORDER_FEED_QUARANTINE).select("row_id"), [(5,)])
 
 
 def test_the_live_report_withdraws_superseded_figures(warehouse, deliver, run_with_crash):

@@ -8,7 +8,7 @@ large the data grows, which is what makes such a table safe to broadcast.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's cast alone also accepts a bare year, outer spaces and a trailing time.
@@ -36,6 +36,11 @@ def month_of(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def distinct_dates(rows: DataFrame) -> list[date]:
+    """The values of the column ``date``: at most the days of the calendar, however many rows."""
+    return [row.date for row in rows.select("date").dropna().distinct().collect()]
+
+
 def is_among(column: str, days: Sequence[date]) -> Column:
     """``isin`` for many dates. It reaches the JVM in one call and not in one per date."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)

@@ -1,214 +1,164 @@
-"""Keeping staging and gold current from batches of feed rows, without rebuilding them.
+"""Carrying the changes that merges make in staging on to the gold tables.
 
-Each staging row remembers the rank of the version that it holds, and only a higher rank replaces
-it. So batch boundaries, arrival order and replays do not matter. Each gold table remembers the
-staging versions that it reflects, and recomputes what has changed since. So a crash between the two
-heals with the next batch.
+Each gold table remembers the staging versions that it reflects, and takes in what has changed since
+then. So no change is applied twice, and a crash between staging and gold heals with the next batch.
 """
 
-from collections.abc import Sequence
-from datetime import date
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.analytics.cleaning import dated_marketing, latest_versions, standard_columns
-from tillmark.analytics.roi import daily_report, marketing_totals
-from tillmark.functions.dates import is_among, is_unreadable_date, month_of, read_date
-from tillmark.functions.orders import is_valid_order, version
-from tillmark.schemas import MEASURES
-from tillmark.session import concurrently, small_table
+from tillmark.analytics.roi import cpa, daily_marketing, daily_sales, marketing_totals, roas
+from tillmark.functions.dates import distinct_dates, is_among, month_of
+from tillmark.functions.numbers import is_finite
+from tillmark.plans import merges
+from tillmark.plans.merges import CAMPAIGN_DAYS, FORMER
+from tillmark.scratch import materialize
+from tillmark.session import concurrently
 from tillmark.sources.tables import DELETED, Layout, Table
 from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD, Warehouse
 
-CAMPAIGN_DAYS = "staging.campaign_days"
 CAMPAIGN_MONTHS = "gold.campaign_months"
-ORDER_FEED_QUARANTINE = "raw.transaction_feed_quarantine"
-MARKETING_FEED_QUARANTINE = "raw.marketing_feed_quarantine"
-UNDATED_MARKETING = "raw.undated_marketing"
 
-ORDERS_LAYOUT = Layout(["order_id"], sort_column="transaction_date")
-_BY_CAMPAIGN_DAY = Layout(["campaign_id", "date"], sort_column="date")
-_BY_CAMPAIGN_MONTH = Layout(["campaign_id", "month"])
-_BY_DAY = Layout(["date"])
-_BY_RECEIPT = Layout(["row_id"])
+_REPORT_LAYOUT = Layout(["date"])
+_CAMPAIGN_MONTHS_LAYOUT = Layout(["campaign_id", "month"])
 
-_RANK = "_rank"
-_RECEIPT_RANK = "struct<received_at: timestamp_ntz, row_id: bigint>"
-_FORMER_DATE = "_former_date"
+# The report keeps both sides of every day as bookkeeping. A day that lacks one is a deleted row.
+_SALES, _SPEND = "_sales", "_spend"
+# Subtracting doubles leaves an error in proportion to what is subtracted. A day is summed afresh
+# once this many times its revenue has been withdrawn, which would cost three of sixteen digits.
+_MAX_WITHDRAWN = 1_000
 
 
-def start_orders(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Replace the cleaned orders by those of ``raw``, in the form that batches can be merged into.
+class _Source:
+    """A staging table, pinned to its present version, and what a gold table has missed of it."""
 
-    Invalid orders stay as deleted rows, so that a stale version cannot bring them back.
-    """
-    warehouse.table(CLEANED_ORDERS).replace(_ranked_orders(raw), ORDERS_LAYOUT)
-
-
-def merge_orders(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Insert, update and delete cleaned orders; rows with unreadable dates are quarantined."""
-    table, quarantine = warehouse.table(CLEANED_ORDERS), warehouse.table(ORDER_FEED_QUARANTINE)
-    unreadable = is_unreadable_date(F.col("transaction_date"))
-    changes = _ranked_orders(batch.where(~unreadable))
-    if table.exists():
-        former_date = F.col("transaction_date").alias(_FORMER_DATE)
-        stored = _ranked_rows(table).select("order_id", _RANK, former_date)
-        changes = _outranking(changes.drop(_FORMER_DATE), stored, ORDERS_LAYOUT)
-    concurrently(
-        warehouse.spark,
-        partial(table.upsert, changes, ORDERS_LAYOUT),
-        partial(quarantine.upsert, batch.where(unreadable), _BY_RECEIPT),
-    )
+    def __init__(self, table: Table, target: Table):
+        self.table, self.version = table, table.current()
+        reflected = target.tags().get("sources", {}).get(table.name, 0)
+        # None if the table was replaced meanwhile, so that the target must be built afresh.
+        self.missed = table.changes_since(reflected, self.version)
 
+    def read(self) -> DataFrame:
+        return self.table.read(self.version)
 
-def start_campaign_days(warehouse: Warehouse, raw_marketing: DataFrame) -> None:
-    """Replace the campaign days by the sums of ``raw_marketing``; undated rows are set aside."""
-    days = (
-        dated_marketing(raw_marketing)
-        .where(F.isnotnull("date"))
-        .groupBy(*_BY_CAMPAIGN_DAY.keys)
-        .agg(*(F.sum(name).alias(name) for name in MEASURES))
-        .withColumns({"source": F.lit("raw"), _RANK: F.lit(None).cast(_RECEIPT_RANK)})
-    )
+
+def start_report(warehouse: Warehouse, raw: DataFrame, raw_marketing: DataFrame) -> None:
+    """Build both staging tables and the daily report, ready for :func:`merge_into_report`."""
     concurrently(
         warehouse.spark,
-        partial(warehouse.table(CAMPAIGN_DAYS).replace, days, _BY_CAMPAIGN_DAY),
-        partial(warehouse.table(UNDATED_MARKETING).replace, raw_marketing.where(_is_undated())),
+        partial(merges.start_orders, warehouse, raw),
+        partial(merges.start_campaign_days, warehouse, raw_marketing),
     )
+    refresh_report_days(warehouse)
 
 
-def merge_campaign_days(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Let a campaign day's latest receipt replace its figures; undated rows are quarantined."""
-    table, quarantine = warehouse.table(CAMPAIGN_DAYS), warehouse.table(MARKETING_FEED_QUARANTINE)
-    keys, receipt = _BY_CAMPAIGN_DAY.keys, F.struct("received_at", "row_id").alias(_RANK)
-    dated = dated_marketing(batch).where(F.isnotnull("date"))
-    changes = (
-        dated.groupBy(*keys)
-        .agg(F.max(F.struct(receipt, *MEASURES)).alias("latest"))
-        .select(*keys, "latest.*", F.lit("feed").alias("source"))
-    )
-    if table.exists():
-        stored = _ranked_rows(table).where(is_among("date", _distinct_dates(dated)))
-        changes = _outranking(changes, stored.select(*keys, _RANK), _BY_CAMPAIGN_DAY)
+def merge_into_report(warehouse: Warehouse, transactions: DataFrame, marketing: DataFrame) -> None:
+    """Merge one batch of each feed into staging, and carry the changes on to the daily report."""
     concurrently(
         warehouse.spark,
-        partial(table.upsert, changes, _BY_CAMPAIGN_DAY),
-        partial(quarantine.upsert, batch.where(_is_undated()), _BY_RECEIPT),
+        partial(merges.merge_orders, warehouse, transactions),
+        partial(merges.merge_campaign_days, warehouse, marketing),
     )
+    refresh_report_days(warehouse)
 
 
 def refresh_report_days(warehouse: Warehouse) -> None:
-    """Recompute the report for the days that merges touched, including those an order has left."""
+    """Replace the days of the report that merges touched, including those an order has left.
+
+    Late versions touch nearly every day, so sales are adjusted by the changed orders alone. Spend
+    can cancel out to exactly zero and is restated for few days, so those days are summed afresh.
+    """
     report = warehouse.table(ROI_DASHBOARD)
-    sources = [warehouse.table(CLEANED_ORDERS), warehouse.table(CAMPAIGN_DAYS)]
-    changes, tags = _missed_changes(report, sources)
-    orders, campaign_days = (source.read() for source in sources)
-    if changes is None:
-        report.replace(daily_report(orders, campaign_days), _BY_DAY, tags)
+    orders = _Source(warehouse.table(CLEANED_ORDERS), report)
+    campaign_days = _Source(warehouse.table(CAMPAIGN_DAYS), report)
+    tags = _reflecting(orders, campaign_days)
+    if orders.missed is None or campaign_days.missed is None:
+        sides = _sales(orders.read()).join(_spend(campaign_days.read()), "date", "full")
+        report.replace(_report_rows(sides), _REPORT_LAYOUT, tags)
         return
 
-    changed_orders, changed_days = changes
-    order_dates = changed_orders.select(F.explode(F.array("transaction_date", _FORMER_DATE)))
-    dates = _distinct_dates(changed_days.select("date").union(order_dates))
-    fresh = daily_report(
-        orders.where(is_among("transaction_date", dates)),
-        campaign_days.where(is_among("date", dates)),
+    stored = report.read_stored()
+    sales, restated_dates = concurrently(
+        warehouse.spark,
+        partial(_adjusted_sales, stored, orders),
+        partial(distinct_dates, campaign_days.missed),
     )
-    # A touched day without a fresh row has lost its last order.
-    days = small_table(warehouse.spark, zip(dates), "date date").join(fresh, "date", "left")
-    report.upsert(days.withColumn(DELETED, F.isnull("total_orders")), _BY_DAY, tags)
+    spend = _spend(campaign_days.read().where(is_among("date", restated_dates)))
+    kept = stored.select("date", *(F.col(side).alias(f"kept{side}") for side in (_SALES, _SPEND)))
+    sides = sales.join(spend, "date", "full").join(kept, "date", "left")
+    merged = sides.withColumns({side: F.coalesce(side, f"kept{side}") for side in (_SALES, _SPEND)})
+    report.upsert(_report_rows(merged), _REPORT_LAYOUT, tags)
 
 
 def refresh_campaign_months(warehouse: Warehouse) -> None:
     """Recompute the month-to-date totals of the campaigns and months that merges touched."""
-    months, source = warehouse.table(CAMPAIGN_MONTHS), warehouse.table(CAMPAIGN_DAYS)
-    changes, tags = _missed_changes(months, [source])
-    keys, month = list(_BY_CAMPAIGN_MONTH.keys), month_of(F.col("date"))
+    months = warehouse.table(CAMPAIGN_MONTHS)
+    source = _Source(warehouse.table(CAMPAIGN_DAYS), months)
+    keys, month = list(_CAMPAIGN_MONTHS_LAYOUT.keys), month_of(F.col("date"))
     days = source.read().withColumn("month", month)
-    if changes is not None:
-        touched = changes[0].withColumn("month", month)
+    if source.missed is not None:
+        touched = source.missed.withColumn("month", month)
         # The plain filter lets the scan skip the months that no restatement reaches back to.
         recent = days.where(F.col("date") >= touched.agg(F.min("month")).first()[0])
         days = recent.join(touched, keys, "left_semi")
     totals = days.groupBy(*keys).agg(F.count("*").alias("days"), *marketing_totals())
-    write = months.replace if changes is None else months.upsert
-    write(totals, _BY_CAMPAIGN_MONTH, tags)
-
-
-def start_report(warehouse: Warehouse, raw: DataFrame, raw_marketing: DataFrame) -> None:
-    """Build both staging tables and the daily report, ready for :func:`merge_into_report`."""
-    concurrently(
-        warehouse.spark,
-        partial(start_orders, warehouse, raw),
-        partial(start_campaign_days, warehouse, raw_marketing),
-    )
-    refresh_report_days(warehouse)
-
-
-def merge_into_report(warehouse: Warehouse, transactions: DataFrame, marketing: DataFrame) -> None:
-    """Merge one batch of each feed into staging, and carry the changes on to the daily report."""
-    concurrently(
-        warehouse.spark,
-        partial(merge_orders, warehouse, transactions),
-        partial(merge_campaign_days, warehouse, marketing),
-    )
-    refresh_report_days(warehouse)
+    write = months.replace if source.missed is None else months.upsert
+    write(totals, _CAMPAIGN_MONTHS_LAYOUT, _reflecting(source))
 
 
-def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a backlog of feed rows into ``count`` batches that span equal times of receipt."""
-    first, last = feed.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return [feed] * count
-    cuts = (first + (last - first) * part / count for part in range(1, count))
-    received_before = [F.col("received_at") < F.lit(str(cut)).cast("timestamp_ntz") for cut in cuts]
-    bounds = pairwise([F.lit(False), *received_before, F.lit(True)])
-    return [feed.where(~before_start & before_end) for before_start, before_end in bounds]
+def _reflecting(*sources: _Source) -> dict:
+    """The tags of a gold table that is up to date with ``sources``."""
+    return {"sources": {source.table.name: source.version.number for source in sources}}
 
 
-def _is_undated() -> Column:
-    return read_date(F.col("date")).isNull()
+def _sales(orders: DataFrame) -> DataFrame:
+    totals = F.struct("total_revenue", "total_orders", F.lit(0.0).alias("withdrawn"))
+    return daily_sales(orders).where(F.isnotnull("date")).select("date", totals.alias(_SALES))
 
 
-def _ranked_orders(rows: DataFrame) -> DataFrame:
-    bookkeeping = {
-        _RANK: version(),
-        DELETED: ~is_valid_order(),
-        _FORMER_DATE: F.lit(None).cast("date"),
-    }
-    return latest_versions(rows).withColumns(standard_columns() | bookkeeping)
+def _spend(campaign_days: DataFrame) -> DataFrame:
+    days = daily_marketing(campaign_days)
+    return days.select("date", F.struct(*days.columns[1:]).alias(_SPEND))
 
 
-def _distinct_dates(rows: DataFrame) -> list[date]:
-    """The dates in ``rows``: at most the days of the calendar, however many the rows."""
-    return [row.date for row in rows.select("date").dropna().distinct().collect()]
-
-
-def _ranked_rows(table: Table) -> DataFrame:
-    stored = table.read_stored()
-    if _RANK not in stored.columns:
-        raise ValueError(f"{table.name} was rebuilt in full; start it again before merging")
-    return stored
-
-
-def _outranking(offered: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
-    """The ``offered`` rows that are new or outrank the ``stored``, with its further columns."""
-    keys, known_rank = list(layout.keys), F.col("_known_rank")
-    # The semi join runs bucket by bucket, so only the matching stored rows are ever shuffled.
-    known = stored.join(offered.select(*keys), keys, "left_semi")
-    rivals = offered.join(known.withColumnRenamed(_RANK, "_known_rank"), keys, "left")
-    return rivals.where(known_rank.isNull() | (F.col(_RANK) > known_rank)).drop("_known_rank")
-
-
-def _missed_changes(target: Table, sources: Sequence[Table]) -> tuple[list[DataFrame] | None, dict]:
-    """The rows upserted into each source since ``target`` was written, and the tags to write next.
-
-    The rows are ``None`` if a source was replaced, so that ``target`` must be built afresh.
-    """
-    reflected = target.tags().get("sources", {})
-    tags = {"sources": {source.name: source.current().number for source in sources}}
-    changes = [source.changes_since(reflected.get(source.name, 0)) for source in sources]
-    return (None if any(rows is None for rows in changes) else changes), tags
+def _adjusted_sales(stored: DataFrame, orders: _Source) -> DataFrame:
+    """The sales of the days that missed orders enter or leave, starting from the ``stored``."""
+    entering = orders.missed.where(~F.col(DELETED)).select("transaction_date", "amount", F.lit(1))
+    leaving = orders.missed.select(f"{FORMER}.*", F.lit(-1))
+    amount, sign = F.col("amount"), F.col("sign")
+    moves = (
+        entering.union(leaving)
+        .toDF("date", "amount", "sign")
+        .where(F.isnotnull("date"))
+        .groupBy("date")
+        .agg(
+            F.sum(sign * amount).alias("total_revenue"),
+            F.sum(sign).alias("total_orders"),
+            F.sum(F.when(sign < 0, amount).otherwise(0.0)).alias("withdrawn"),
+        )
+    )
+    sums = (
+        (F.col(name) + F.coalesce(f"{_SALES}.{name}", F.lit(0))).alias(name)
+        for name in moves.columns[1:]
+    )
+    with_stored = moves.join(stored.select("date", _SALES), "date", "left")
+    days = materialize(with_stored.select("date", F.struct(*sums).alias(_SALES)))
+
+    revenue, withdrawn = F.col(f"{_SALES}.total_revenue"), F.col(f"{_SALES}.withdrawn")
+    precise = is_finite(revenue) & (withdrawn <= _MAX_WITHDRAWN * revenue)
+    trusted = precise | (F.col(f"{_SALES}.total_orders") == 0)
+    doubtful = distinct_dates(days.where(~trusted))
+    if not doubtful:
+        return days
+    recounted = _sales(orders.read().where(is_among("transaction_date", doubtful)))
+    return days.where(trusted).union(recounted)
+
+
+def _report_rows(sides: DataFrame) -> DataFrame:
+    """The rows of ``roi.daily_report`` for days with both sides, and deleted rows for the rest."""
+    has_orders = F.col(f"{_SALES}.total_orders") > 0
+    days = sides.select("date", F.when(has_orders, F.col(_SALES)).alias(_SALES), _SPEND)
+    totals = days.select("date", f"{_SALES}.*", f"{_SPEND}.*", _SALES, _SPEND).drop("withdrawn")
+    return totals.select("*", roas(), cpa(), (F.isnull(_SALES) | F.isnull(_SPEND)).alias(DELETED))

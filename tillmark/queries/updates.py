@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.analytics import history
-from tillmark.plans import incremental
+from tillmark.plans import incremental, merges
 from tillmark.queries import inputs
 from tillmark.sources.extracts import read_extract
 from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD, Warehouse
@@ -16,9 +16,9 @@ def staging_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFr
     quarantined. Only the changed orders are written.
     """
     warehouse = Warehouse.scratch(spark)
-    incremental.start_orders(warehouse, inputs.raw_transactions(spark, folder))
+    merges.start_orders(warehouse, inputs.raw_transactions(spark, folder))
     for batch in _backlog(spark, folder, "transaction_feed", batches):
-        incremental.merge_orders(warehouse, batch)
+        merges.merge_orders(warehouse, batch)
     return warehouse.read(CLEANED_ORDERS)
 
 
@@ -39,10 +39,10 @@ def marketing_upsert(spark: SparkSession, folder: str, batches: int = 2) -> Data
     raw sums or the feed's latest figures.
     """
     warehouse = Warehouse.scratch(spark)
-    incremental.start_campaign_days(warehouse, inputs.raw_marketing(spark, folder))
+    merges.start_campaign_days(warehouse, inputs.raw_marketing(spark, folder))
     for batch in _backlog(spark, folder, "marketing_feed", batches):
-        incremental.merge_campaign_days(warehouse, batch)
-    return warehouse.read(incremental.CAMPAIGN_DAYS)
+        merges.merge_campaign_days(warehouse, batch)
+    return warehouse.read(merges.CAMPAIGN_DAYS)
 
 
 def marketing_restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,4 +71,4 @@ def gold_incremental_refresh(spark: SparkSession, folder: str, batches: int = 3)
 
 
 def _backlog(spark: SparkSession, folder: str, feed: str, batches: int) -> list[DataFrame]:
-    return incremental.arrival_batches(read_extract(spark, folder, feed), batches)
+    return merges.arrival_batches(read_extract(spark, folder, feed), batches)

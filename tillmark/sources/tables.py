@@ -26,6 +26,8 @@ CHANGE_NO = "_change_no"
 MAX_FOLDERS = 16
 # Readers pay for pending changes, so at this share of the base they are folded into it instead.
 _MAX_CHANGE_SHARE = 0.2
+# A lookup hashes at most this many keys in a task, about 100 MB. Beyond it, both sides are sorted.
+_MAX_HASHED_KEYS = 1_000_000
 
 
 class TableNotFound(LookupError):
@@ -101,9 +103,9 @@ class Table:
         """The tags of the version in service; none if the table does not exist."""
         return self.current().tags if self.exists() else {}
 
-    def read(self) -> DataFrame:
-        """The rows in service now. Later writes do not affect the returned DataFrame."""
-        version = self.current()
+    def read(self, version: TableVersion | None = None) -> DataFrame:
+        """The rows of ``version``, or those in service now. Later writes do not affect them."""
+        version = version or self.current()
         rows = self._stored(version)
         live = rows.where(~F.col(DELETED)) if version.keys else rows
         return live.select(*version.visible_columns)
@@ -112,15 +114,30 @@ class Table:
         """Like :meth:`read`, with the bookkeeping columns and the rows marked as deleted."""
         return self._stored(self.current())
 
-    def changes_since(self, number: int) -> DataFrame | None:
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """What :meth:`read_stored` holds for the keys of ``rows``, which must be distinct.
+
+        A bucketed base is scanned but not shuffled: the keys travel to their buckets.
+        """
+        version = self.current()
+        keys, wanted = list(version.keys), rows.select(*version.keys)
+        if version.buckets and wanted.count() <= version.buckets * _MAX_HASHED_KEYS:
+            wanted = wanted.hint("shuffle_hash")
+        found = self._scan_base(version).join(wanted, keys, "left_semi")
+        if not version.changes:
+            return found
+        changed = self._scan_changes(version, version.changes).join(wanted, keys, "left_semi")
+        return _newest(found.unionByName(changed, allowMissingColumns=True), keys).drop(CHANGE_NO)
+
+    def changes_since(self, number: int, until: TableVersion | None = None) -> DataFrame | None:
         """The rows upserted after a version, or ``None`` if other writes have happened since."""
-        current, upserts = self.current(), []
-        for later in map(self._version, range(current.number, number, -1)):
+        until, upserts = until or self.current(), []
+        for later in map(self._version, range(until.number, number, -1)):
             if later.operation == "upsert":
                 upserts.append(later.changes[-1])
             elif later.operation != "compact":
                 return None
-        return self._scan(current.struct, upserts)
+        return self._scan(until.struct, upserts)
 
     def create(self, schema: StructType) -> None:
         """Publish the table without any rows, unless it exists."""
@@ -241,18 +258,10 @@ class Table:
         base = self._scan_base(version)
         if not version.changes:
             return base
-        changed_keys = self._scan(version.struct, version.changes).select(*version.keys)
-        unchanged = base.join(changed_keys, list(version.keys), "left_anti")
-        return unchanged.unionByName(self._newest_changes(version, version.changes).drop(CHANGE_NO))
-
-    def _newest_changes(self, version: TableVersion, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*version.struct, StructField(CHANGE_NO, LongType())])
-        changes = self._scan(schema, folders)
-        if len(folders) == 1:
-            return changes
-        newest_first = Window.partitionBy(*version.keys).orderBy(F.desc(CHANGE_NO))
-        ranked = changes.withColumn("_place", F.row_number().over(newest_first))
-        return ranked.where(F.col("_place") == 1).drop("_place")
+        changes = self._scan_changes(version, version.changes)
+        unchanged = base.join(changes.select(*version.keys), list(version.keys), "left_anti")
+        newest = changes if len(version.changes) == 1 else _newest(changes, version.keys)
+        return unchanged.unionByName(newest.drop(CHANGE_NO))
 
     def _merge_appends(self, version: TableVersion) -> None:
         smaller, larger = self._halves_by_size(version.base)
@@ -265,7 +274,7 @@ class Table:
             self.compact()
             return
         smaller, larger = self._halves_by_size(version.changes)
-        merged = self._write(self._newest_changes(version, smaller))
+        merged = self._write(_newest(self._scan_changes(version, smaller), version.keys))
         self._publish(version.followed_by("compact", changes=[*larger, merged]))
 
     def _halves_by_size(self, folders: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -275,6 +284,10 @@ class Table:
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*self.paths(folders))
 
+    def _scan_changes(self, version: TableVersion, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*version.struct, StructField(CHANGE_NO, LongType())])
+        return self._scan(schema, folders)
+
     def _scan_base(self, version: TableVersion) -> DataFrame:
         if not version.buckets:
             return self._scan(version.struct, version.base)
@@ -305,5 +318,12 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest change. A key has at most one row per change set."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(CHANGE_NO))
+    ranked = rows.withColumn("_place", F.row_number().over(newest_first))
+    return ranked.where(F.col("_place") == 1).drop("_place")
+
+
 def _with_deleted_flag(rows: DataFrame) -> DataFrame:
     return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))

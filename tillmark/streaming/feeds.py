@@ -1,6 +1,6 @@
 """Jobs on the streams of order versions, campaign figures and spending plans.
 
-The jobs that maintain staging use the merges of ``plans.incremental``. Their state is the tables
+The jobs that maintain staging use ``plans.merges`` on each batch. Their state is the tables
 themselves, so they can start from nothing or take over from a batch build.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.analytics.profiling import hourly_feed_quality
-from tillmark.plans import incremental
+from tillmark.plans import incremental, merges
 from tillmark.plans.predictions import stored_model
 from tillmark.schemas import MARKETING_FEED, TRANSACTION_FEED, TRANSACTIONS
 from tillmark.sources.tables import Layout
@@ -33,7 +33,7 @@ def maintain_orders(
     """Keep the cleaned orders current from versions that come late, twice and out of order."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        incremental.merge_orders(warehouse, batch)
+        merges.merge_orders(warehouse, batch)
 
     return start_job(warehouse, "orders", transactions, merge, interval)
 
@@ -44,7 +44,7 @@ def maintain_campaign_months(
     """Keep month-to-date totals per campaign current; a restatement replaces and never adds."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        incremental.merge_campaign_days(warehouse, batch)
+        merges.merge_campaign_days(warehouse, batch)
         incremental.refresh_campaign_months(warehouse)
 
     return start_job(warehouse, "campaign_months", marketing, merge, interval)
