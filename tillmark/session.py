@@ -13,11 +13,17 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A stream checkpoints in every batch, so Spark should drop those that it is done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillmark").config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("tillmark")
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
