@@ -7,7 +7,7 @@ from tillmark.cli import main
 from tillmark.plans import predictions
 from tillmark.queries import all_queries
 from tillmark.schemas import MARKETING_FEED, SPEND_PLANS, TRANSACTION_FEED
-from tillmark.sources.warehouse import RAW_TRANSACTIONS, ROI_DASHBOARD
+from tillmark.sources.warehouse import CLEANED_ORDERS, RAW_TRANSACTIONS, ROI_DASHBOARD
 from tillmark.streaming import feeds
 
 
@@ -44,6 +44,11 @@ def test_from_mock_files_to_a_merged_report(spark, warehouse, tmp_path, run):
     assert_rows(new_day, [(day(5), 12.0, 1, 4.0, 2, 1, 3.0, 4.0)])
     assert "2026-01-05" in run("show", root, ROI_DASHBOARD, "--rows", 40)
 
+    assert len(run("compact", root, CLEANED_ORDERS).split()) == 3
+    assert not warehouse.table(CLEANED_ORDERS).current().changes
+    run("merge", root, tmp_path / "orders", tmp_path / "campaigns")
+    assert_rows(warehouse.read(ROI_DASHBOARD).where("date > '2026-01-01'"), new_day.collect())
+
     run("stream", root, "feed-quality", tmp_path / "orders")
     assert warehouse.read(feeds.FEED_QUALITY).count() == 1
     with pytest.raises(SystemExit, match="reads 2 inbox"):

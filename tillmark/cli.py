@@ -127,6 +127,13 @@ def _show(arguments: argparse.Namespace) -> None:
     _deliver(_warehouse(arguments).read(arguments.table), arguments)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite a table for the fastest reading, and print the folders that it no longer uses."""
+    table = _warehouse(arguments).table(arguments.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def _queries(arguments: argparse.Namespace) -> None:
     """List the ready-made queries, or describe one."""
     if arguments.name:
@@ -203,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     tables = command(_tables, "warehouse")
     tables.add_argument("--register", nargs="?", const="", metavar="PREFIX")
     show = command(_show, "warehouse", "table")
+    command(_compact, "warehouse", "table")
 
     command(_queries).add_argument("name", nargs="?", choices=all_queries(), metavar="name")
     query = command(_query, "name", "extract", name=all_queries())

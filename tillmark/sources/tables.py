@@ -208,7 +208,10 @@ class Table:
         self._publish(version.followed_by("compact", base=[base], changes=[]))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the version in service does not read, for a retention job to expire."""
+        """Data folders that the version in service does not read, for a retention job to expire.
+
+        A running write or reader may still need the recent ones, so expire them by age.
+        """
         version = self.current()
         stored = {f"{DATA}/{name}" for name in self._log.folder.names_in(DATA)}
         return self.paths(sorted(stored.difference(version.base, version.changes)))
