@@ -24,7 +24,10 @@ from tillmark.llm.markup import Block, TagPath, read_blocks
 _PUNCTUATION = re.compile("[.,;:!?…،؟।。，、；：！？]")
 # What is left of a score for each level that it climbs beyond the paragraphs' own container.
 _DECAY = 0.3
-_MAX_LINK_SHARE = 0.5
+# The share of linked text from which a path is a list of links. Prose and headlines may have more.
+_MAX_LINK_SHARES, _MAX_LINK_SHARE = {"p": 0.8, "h1": 1.0}, 0.5
+# How much more a path counts inside an ``article``, and inside the one with the headline.
+_ARTICLE_WEIGHT, _HEADLINED_WEIGHT = 2, 20
 
 
 def extract_main_text(
@@ -73,14 +76,16 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
 def _fused_ratios(blocks: list[Block]) -> float:
     """The geometric mean of text and punctuation per block and in all; 0 for a list of links."""
-    chars = sum(len(block.text) for block in blocks)
+    path, chars = blocks[0].path, sum(len(block.text) for block in blocks)
     linked = sum(block.link_chars for block in blocks)
-    if linked > _MAX_LINK_SHARE * chars and blocks[0].path.tag != "h1":
+    if linked > _MAX_LINK_SHARES.get(path.tag, _MAX_LINK_SHARE) * chars:
         return 0
     length = max(1, chars - linked)
     punctuation = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
     text_ratio, punctuation_ratio = length / len(blocks), punctuation / len(blocks)
-    weight = 4 if blocks[0].path.in_article else 1
+    weight = 1
+    if path.article:
+        weight = _HEADLINED_WEIGHT if path.article.holds_headline else _ARTICLE_WEIGHT
     return weight * math.sqrt(math.sqrt(text_ratio * punctuation_ratio) * length)
 
 
@@ -95,7 +100,7 @@ def _smoothed(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath
         own, parent = fused.get(path, 0), path.parent
         if path.tag in ("article", "div", "main", "section", "td"):
             lent[path], own = max(lent[path], own), 0
-        lent[parent] = max(lent[parent], own, lent[path] * (1 if parent.in_article else _DECAY))
+        lent[parent] = max(lent[parent], own, lent[path] * (1 if parent.article else _DECAY))
 
     root, smoothed = paths[0], {}
     for path in paths:

@@ -62,12 +62,16 @@ _ADDITIONS = _words(
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """The way from the root to some elements. ``marks`` name them as other than content."""
+    """The way from the root to some elements.
+
+    ``marks`` name them as other than content. ``article`` is the outermost one that they lie in.
+    """
 
     parent: "TagPath | None"
     tag: str
     marks: frozenset[str]
-    in_article: bool
+    article: "TagPath | None" = None
+    holds_headline: bool = False
 
 
 class Block(NamedTuple):
@@ -92,14 +96,32 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
             reader.open(tag, token["attributes"])
     reader.text(html[at:])
     reader.end_block()
-    return list(reader.paths.values()), reader.blocks
+    paths = list(reader.paths.values())
+    _unmark_wrappers(paths)
+    return paths, reader.blocks
+
+
+def _unmark_wrappers(paths: list[TagPath]) -> None:
+    """An element that holds the article is no frame, even with a class like "has-sidebar"."""
+    with_article, with_paragraphs = set(), set()
+    for path in reversed(paths[1:]):
+        wraps = path in with_article or path.holds_headline and path in with_paragraphs
+        if wraps and path.tag not in ("aside", "footer", "header", "nav"):
+            path.marks -= _FRAME - ({"header", "masthead"} if path not in with_article else set())
+        if path.marks:
+            continue
+        path.parent.holds_headline |= path.holds_headline or path.tag == "h1"
+        if path in with_article or path.tag in ("article", "main"):
+            with_article.add(path.parent)
+        if path in with_paragraphs or path.tag == "p":
+            with_paragraphs.add(path.parent)
 
 
 class _Reader:
     """Keeps the open block elements, and closes those whose end tags HTML lets authors omit."""
 
     def __init__(self):
-        root = TagPath(None, "", frozenset(), False)
+        root = TagPath(None, "", frozenset())
         self.paths, self.blocks = {None: root}, []
         self._stack, self._open = [root], Counter()
         self._parts, self._link_chars, self._in_link, self._after_break = [], 0, False, False
@@ -153,14 +175,12 @@ class _Reader:
             self._pop()
         parent = self._stack[-1]
         marks |= {tag} & (_FRAME | _ADDITIONS)
-        if parent.in_article:
+        if parent.article:
             marks -= {"header"}
         key = (parent, tag, classes, marks)
         if key not in self.paths:
-            in_article = parent.in_article or tag == "article"
-            self.paths[key] = TagPath(parent, tag, marks, in_article)
-            if tag in ("article", "main") and not marks:
-                self._unmark_wrappers(parent)
+            path = self.paths[key] = TagPath(parent, tag, marks)
+            path.article = parent.article or (path if tag == "article" else None)
         self._stack.append(self.paths[key])
         self._open[tag] += 1
 
@@ -170,14 +190,6 @@ class _Reader:
         self._muted_tag, self._in_link = None, self._in_link and tag != "li"
         return tag
 
-    @staticmethod
-    def _unmark_wrappers(path: TagPath | None) -> None:
-        """An element that holds the article is no frame, even with a class like "has-sidebar"."""
-        while path is not None and not path.in_article:
-            if path.tag not in ("aside", "footer", "nav"):
-                path.marks -= _FRAME
-            path = path.parent
-
 
 def _describe(raw_attributes: str) -> tuple[str, frozenset[str]]:
     """An element's classes without their digits, and its marks."""
