@@ -140,7 +140,8 @@ def _probe_at_shards(
     copies = index.shards.join(lanes, "shard").withColumn(
         "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     )
-    paired = questions.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+    asking, answering = (side.drop("lanes").groupBy("shard", "lane") for side in (questions, copies))
+    paired = asking.cogroup(answering)
     answers = paired.applyInArrow(answer, probe_columns).groupBy(F.col("owner").alias("_owner"))
     found = stored(answers.agg(F.collect_list(F.array("high", "low")).alias("_repeated")))
 
