@@ -37,7 +37,8 @@ def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
 
     def root(node):
         while parent[node] != node:
-            node = parent[node] = parent[parent[node]]
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
     for one, other in links:
