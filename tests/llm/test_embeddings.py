@@ -20,7 +20,8 @@ def planted(groups, dimensions=32):
     vectors = random.permutation(np.concatenate(parts))
     labels = (random.random(len(vectors)) < 0.2).astype(int)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    links = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    links = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(links, False)
     return list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())), links
 
 
@@ -33,12 +34,12 @@ def test_pairs_crowds_and_copies_match_brute_force(spark):
     assert_rows(near_duplicate_vectors(vectors), expected)
 
 
-def test_descent_finds_links_near_the_threshold_that_one_projection_misses(spark):
+def test_descent_finds_links_near_the_threshold_that_projections_miss(spark):
     rows, links = planted([(2, 0.25)] * 500 + [(6, 0.25)] * 100, dimensions=16)
     vectors = table(spark, rows, VECTORS)
     with pytest.raises(RuntimeError, match="recall is"):
-        near_duplicate_vectors(vectors, descent=Descent(projections=1, attempts=1, rounds=0))
-    found = near_duplicate_vectors(vectors, descent=Descent(projections=1, attempts=1))
+        near_duplicate_vectors(vectors, descent=Descent(projections=2, attempts=1, rounds=0))
+    found = near_duplicate_vectors(vectors, descent=Descent(projections=2, attempts=1))
     n_links = np.array([row.n_links for row in found.orderBy("vec_id").collect()])
     assert (n_links <= links.sum(axis=1)).all() and n_links.sum() >= 0.95 * links.sum()
 

@@ -24,12 +24,13 @@ LAYOUTS = {
     "unnamed": f"<div class='q'><ul>{LINKS}</ul></div><div class='x'><div class='y'>{BODY}</div>"
     "<div class='z'><p>Weather: rain.</p></div></div><div class='w'>© Site, 2026.</div>",
     "tables": f"<table><tr><td class='l'><ul>{LINKS}</ul><td class='r'>{BODY}</table><p>© Site",
-    "wrapped": f"<form><div class='has-sidebar'><main><article>{BODY}</article></main></div></form>",
+    "wrapped": f"<form><div class='has-sidebar'><main><article>{BODY}</article></main></div>",
     "wrapped without tags": f"<div class='with-sidebar'><div class='story'>{BODY}</div></div>",
     "sections": f"<article><header><h1>Harbour news</h1></header><section><p>{FIRST}</section>"
     f"<section><ul><li>Ferries<li>Fish</ul><div><p>{SECOND}<p>Yes.</div></section>"
     f"<form><p>Write to us, please.</p></form></article><div>{REMARKS}</div>",
-    "comment articles": f"<article>{BODY}</article><section class='comments'><article><p>{FIRST * 9}",
+    "comment articles": f"<article>{BODY}</article><section class='comments'>"
+    f"<article><p>{FIRST * 9}",
 }
 
 

@@ -30,7 +30,7 @@ def expected_row(doc_id, text):
 
 
 @settings(max_examples=1_000, deadline=None, database=None)
-@given(st.one_of(st.text(), st.lists(st.sampled_from(PARTS)).map("".join)).map(str.encode) | st.binary())
+@given((st.text() | st.lists(st.sampled_from(PARTS)).map("".join)).map(str.encode) | st.binary())
 def test_any_bytes_encode_as_in_the_library(text):
     assert np.frombuffer(MODEL.encode(text), "<u4").tolist() == LIBRARY.encode(text)
 
@@ -68,8 +68,8 @@ def test_other_kinds_of_model_are_refused():
 
 def test_digests_of_a_whole_table(spark, typical_extract):
     docs = read_table(spark, typical_extract, "documents").select("doc_id", "text")
-    expected = [
-        (doc_id, size, *(sha256(data).hexdigest() for data in (struct.pack(f"<{size}I", *ids), text.encode())))
-        for doc_id, size, ids, text in (expected_row(*row) for row in rows_of(docs))
-    ]
+    expected = []
+    for doc_id, size, ids, text in (expected_row(*row) for row in rows_of(docs)):
+        hashed = struct.pack(f"<{size}I", *ids), text.encode()
+        expected.append((doc_id, size, *(sha256(data).hexdigest() for data in hashed)))
     assert_rows(token_digests(spark, typical_extract), expected)

@@ -15,7 +15,7 @@ LABELS = "doc_id long, quality int"
 @pytest.mark.parametrize("size", [0, 1, 256, 257, 496, 497, 5_000])
 def test_chunks_overlap_and_cover_every_byte(size):
     text = np.random.default_rng(size).bytes(size)
-    chunks = [bytes(value for value in row if value < 256) for row in convnet.chunks_of(text).tolist()]
+    chunks = [bytes(row[row < 256].tolist()) for row in convnet.chunks_of(text)]
     runs = (text[start : start + convnet.OVERLAP] for start in range(size))
     assert chunks and all(any(run in chunk for chunk in chunks) for run in runs)
 
@@ -43,8 +43,9 @@ def test_odd_rows_and_a_model_that_does_not_depend_on_partitioning(spark):
     rows = [*enumerate([*texts, None]), (0, texts[0]), (None, "unnamed")]
     marks = [*((n, 1 - n % 2) for n in range(41)), (1, 0), (2, None), (4, 7), (None, 1), (99, 0)]
     docs, labels = cluttered(table(spark, rows, DOCS), "y"), cluttered(table(spark, marks, LABELS))
-    model = train_quality_model(docs, labels, steps=60, max_documents=30)
-    again = train_quality_model(docs.repartition(5), labels.repartition(3), steps=60, max_documents=30)
+    small = {"steps": 60, "max_documents": 30}
+    model = train_quality_model(docs, labels, **small)
+    again = train_quality_model(docs.repartition(5), labels.repartition(3), **small)
     assert all(np.array_equal(model[name], again[name]) for name in model)
 
     clean = prose(50, 700_000, "abcde")

@@ -57,8 +57,9 @@ def test_schema_rules_at_any_depth(spark):
         '{"city": "Oslo", "days": 2.0, "unit": null, "stops": [{"at": true}]}': [],
         '{"city": "Oslo", "days": null, "unit": 1}': [],
         '{"days": 1.5, "x": null}': ["forbidden:$.x", "required:$.city", "type:$.days"],
-        '{"city": "O", "days": 10, "unit": "1"}': ["enum:$.unit", "maximum:$.days", "minLength:$.city"],
-        '{"city": 123456, "days": "3", "stops": "[]"}': ["type:$.city", "type:$.days", "type:$.stops"],
+        '{"city": "O", "days": 10}': ["maximum:$.days", "minLength:$.city"],
+        '{"city": 123456, "unit": "1"}': ["enum:$.unit", "type:$.city"],
+        '{"city": "Oslo", "days": "3", "stops": "[]"}': ["type:$.days", "type:$.stops"],
         '{"city": null, "stops": [{}, {"at": 1}, 3]}': [
             "maxItems:$.stops",
             "required:$.stops[0].at",
@@ -105,7 +106,8 @@ def test_every_call_of_a_random_graph_follows_those_it_uses(spark, tools):
     draw, rows = random.Random(0), []
     uses = {f"c{n}": [f"c{m}" for m in draw.sample(range(n), min(n, 2))] for n in range(30)}
     for conv_id in range(5):
-        rows.append(calls(conv_id, 0, *(using(own, *uses[own]) for own in draw.sample([*uses], 30))))
+        logged = draw.sample(list(uses), len(uses))
+        rows.append(calls(conv_id, 0, *(using(own, *uses[own]) for own in logged)))
     for row in format_tool_chats(table(spark, rows, MESSAGES), tools).collect():
         order = [call["id"] for call in json.loads(row.json)["tool_calls"]]
         assert sorted(order) == sorted(uses)
@@ -123,7 +125,10 @@ def test_faulty_messages_stay_and_name_their_problems(spark, tools):
         (result(2, 2, "c"), ["result_before_call"]),
         (calls(2, 3, using("c", "d")), ["0:unknown_reference"]),
         (calls(2, 4, ("d", "weather", "{}")), ["0:no_result", "0:required:$.city"]),
-        (calls(2, 5, None), ["0:missing_id", "0:unknown_tool", "0:malformed_arguments", "0:no_result"]),
+        (
+            calls(2, 5, None),
+            ["0:missing_id", "0:unknown_tool", "0:malformed_arguments", "0:no_result"],
+        ),
         (calls(3, 0, ("e", "any", '{"cut')), ["0:malformed_arguments", "0:no_result"]),
         (calls(None, 0, using("f")), ["0:no_result", "incomplete_message"]),
         (result(None, 1, "f"), ["orphan_result", "incomplete_message"]),
@@ -132,11 +137,12 @@ def test_faulty_messages_stay_and_name_their_problems(spark, tools):
     formatted = format_tool_chats(table(spark, [row for row, _ in cases], MESSAGES), tools)
     expected = [(*row[:2], problems, not problems) for row, problems in cases]
     assert_rows(formatted.select("conv_id", "turn", "problems", "valid"), expected)
-    assert json.loads(formatted.where("conv_id = 3").first().json)["tool_calls"][0]["arguments"] == '{"cut'
+    malformed = json.loads(formatted.where("conv_id = 3").first().json)
+    assert malformed["tool_calls"][0]["arguments"] == '{"cut'
 
 
 def test_tied_results_and_empty_tables(spark, tools):
     rows = [calls(1, 0, using("a")), result(1, 1, "a", "x"), result(1, 1, "a", "y")]
     formatted = format_tool_chats(table(spark, rows, MESSAGES), tools.limit(0))
-    assert_rows(formatted.select("problems"), [(["0:unknown_tool"],), ([],), (["duplicate_result"],)])
+    assert_rows(formatted.select("problems"), zip([["0:unknown_tool"], [], ["duplicate_result"]]))
     assert_rows(format_tool_chats(table(spark, [], MESSAGES), tools), [])

@@ -55,8 +55,8 @@ class PositionalIndex:
         """Index all rows of ``docs`` in the new ``folder``, by default in the shared one."""
         folder = folder or new_folder(docs.sparkSession, "postings")
         source = docs.select(column(id_column).alias("id"), text_bytes(text))
-        id_type = source.schema["id"].dataType.simpleString()
-        ddl = f"segment long, term binary, positions binary, ordinal int, id {id_type}, n_words long"
+        own_id = f"id {source.schema['id'].dataType.simpleString()}"
+        ddl = f"segment long, term binary, positions binary, ordinal int, {own_id}, n_words long"
         entries = map_batches(source, ddl, _index_segments)
         entries.write.option("parquet.enable.dictionary", "false").parquet(folder)
         return cls.load(docs.sparkSession, folder)
@@ -80,7 +80,7 @@ class PositionalIndex:
         slop: int = 0,
         block_bytes: int = 4 << 20,
     ) -> DataFrame:
-        """Where windows of the items occur: ``segment``, ``ordinal``, ``item``, ``start``, ``stop``.
+        """The spans of the items' windows: ``segment``, ``ordinal``, ``item``, ``start``, ``stop``.
 
         A window is ``window`` consecutive words of an item, or all of a shorter item. It occurs
         where a document has its words in order with at most ``slop`` other words between them in

@@ -38,7 +38,7 @@ def initial_weights(seed: int) -> Weights:
 
 
 def chunks_of(text: bytes) -> np.ndarray:
-    """Rows of ``CHUNK`` symbols that cover ``text``. The last ends with it; a short one is padded."""
+    """Rows of ``CHUNK`` symbols that cover ``text`` and end with it. A short text is padded."""
     symbols = np.full(max(len(text), CHUNK), _PADDING, np.int16)
     symbols[: len(text)] = np.frombuffer(text, np.uint8)
     last = len(symbols) - CHUNK

@@ -134,11 +134,11 @@ def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
     """
 
     def bitmap(word: int) -> Column:
-        own = F.filter("tokens", lambda token: F.pmod(_div(token, F.lit(64)), len(_BITMAPS)) == word)
-        one = F.lit(1).cast("long")
-        flip = lambda bits, token: bits.bitwiseXOR(
-            F.call_function("shiftleft", one, F.pmod(token, 64).cast("int"))
-        )
+        def flip(bits: Column, token: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), (token % 64).cast("int"))
+            return bits.bitwiseXOR(bit)
+
+        own = F.filter("tokens", lambda token: F.shiftright(token, 6) % len(_BITMAPS) == word)
         return F.aggregate(own, F.lit(0).cast("long"), flip)
 
     n_shared = F.size("tokens")
@@ -180,7 +180,8 @@ def _unconnected_pairs(
     met = queries.join(targets.withColumnsRenamed(renamed), tile_key)
 
     # Each differing bit stands for a shared token that only one of the two sets has.
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAPS)
+    differences = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in _BITMAPS)
+    differing = sum(map(F.bit_count, differences))
     by_bitmaps = F.shiftright(F.col("shared") + F.col("other_shared") - differing, 1)
     possible = met.where(
         (F.col("root") != F.col("other_root"))

@@ -61,8 +61,8 @@ def _broken_rules(pair: Column) -> Column:
         .when(is_number, F.lit(["number"]))
         .otherwise(F.lit(["null"]))
     )
-    one_type = F.when(_keyword(pair, "type", "string").isNotNull(), F.array(_keyword(pair, "type", "string")))
-    allowed = F.coalesce(_keyword(pair, "type", "array<string>"), one_type)
+    one_type, several = (_keyword(pair, "type", kind) for kind in ("string", "array<string>"))
+    allowed = F.coalesce(several, F.when(one_type.isNotNull(), F.array(one_type)))
     choices = F.transform(_keyword(pair, "enum", _ARRAY), lambda choice: _json(choice))
     broken = {
         "forbidden": F.to_json(pair["rule"]) == "false",
@@ -76,8 +76,9 @@ def _broken_rules(pair: Column) -> Column:
         "maxItems": (first == "[") & (size > _keyword(pair, "maxItems", "double")),
     }
     own = [F.when(rule, F.concat(F.lit(f"{name}:"), pair["path"])) for name, rule in broken.items()]
-    absent = F.array_except(_keyword(pair, "required", "array<string>"), F.map_keys(_as(pair, _OBJECT)))
-    missing = F.transform(absent, lambda key: F.concat(F.lit("required:"), pair["path"], F.lit("."), key))
+    required = _keyword(pair, "required", "array<string>")
+    absent = F.array_except(required, F.map_keys(_as(pair, _OBJECT)))
+    missing = F.transform(absent, lambda key: F.format_string("required:%s.%s", pair["path"], key))
     return F.array_compact(F.concat(F.array(*own), F.coalesce(missing, F.array())))
 
 
@@ -94,7 +95,8 @@ def _children(pair: Column) -> Column:
         return _pair(path, value, _keyword(pair, "items", "variant"))
 
     members = F.transform(F.map_entries(_as(pair, _OBJECT)), member)
-    children = F.coalesce(members, F.transform(_as(pair, _ARRAY), element), F.array().cast(_PENDING))
+    elements = F.transform(_as(pair, _ARRAY), element)
+    children = F.coalesce(members, elements, F.array().cast(_PENDING))
     return F.filter(children, lambda child: child["rule"].isNotNull())
 
 

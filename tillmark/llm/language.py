@@ -83,12 +83,12 @@ def train_language_filters(
     number, unless another language uses them over ``1 / min_ratio`` times as often. That keeps
     quotations and wrong labels out. Without usable rows the filters know no language.
     """
-    rows = docs.select(column(language).cast("string").alias("lang"), text_bytes(text).alias("text"))
+    rows = docs.select(column(language).cast("string"), text_bytes(text)).toDF("lang", "text")
     rows = rows.where(F.col("lang").isNotNull())
     sizes = rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"column {language} names more than {_MAX_LANGUAGES} languages")
-    shares = [F.lit(value) for name, size in sizes for value in (name, documents_per_language / size)]
+    shares = (F.lit(value) for name, n in sizes for value in (name, documents_per_language / n))
     share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
     sample = rows.where(F.pmod(F.xxhash64("text"), 2**32) < share * 2**32)
 

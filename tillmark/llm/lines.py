@@ -140,7 +140,7 @@ def _probe_at_shards(
     copies = index.shards.join(lanes, "shard").withColumn(
         "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     )
-    asking, answering = (side.drop("lanes").groupBy("shard", "lane") for side in (questions, copies))
+    asking, answering = (s.drop("lanes").groupBy("shard", "lane") for s in (questions, copies))
     paired = asking.cogroup(answering)
     answers = paired.applyInArrow(answer, probe_columns).groupBy(F.col("owner").alias("_owner"))
     found = stored(answers.agg(F.collect_list(F.array("high", "low")).alias("_repeated")))
@@ -156,7 +156,7 @@ def _probe_at_shards(
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for (others, lists), texts in text_slices(batches):
             known = lists.flatten().flatten().to_numpy().view("V16")
-            yield [others, *_rewrite(texts, lambda hashes: np.isin(hashes.view("V16")[:, 0], known))]
+            yield [others, *_rewrite(texts, lambda keys: np.isin(keys.view("V16")[:, 0], known))]
 
     joined = source.join(found, "_owner", "left").select("_kept", "_repeated", "_text")
     result = map_batches(joined, f"_kept struct<{carried.toDDL()}>, {_RESULT}", rewrite)

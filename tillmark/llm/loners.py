@@ -86,6 +86,7 @@ def _sole_owners(fragment: pa.Table) -> pa.Table:
 def _overdrawn(block: pa.Table) -> pa.Table:
     """The nodes of a block that have more shingles of their own than they can spare."""
     rosters = block["roster"].drop_null()
-    nodes, spare = np.frombuffer(rosters[0].as_py() if len(rosters) else b"", "<i8").reshape(-1, 2).T
+    roster = rosters[0].as_py() if len(rosters) else b""
+    nodes, spare = np.frombuffer(roster, "<i8").reshape(-1, 2).T
     own = np.bincount(unpacked_runs(block["rows"], "<u2")[0], minlength=len(nodes))
     return pa.table({"node": nodes[own[: len(nodes)] > spare]})

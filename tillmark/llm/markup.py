@@ -56,7 +56,8 @@ _FRAME = _words(
 )
 _ADDITIONS = _words(
     """alert comment comments consent cookie cookies dialog discussion modal newsletter notice popup
-    promo recommended related replies reply share sharing signup social sponsor sponsored subscribe"""
+    promo recommended related replies reply share sharing signup social sponsor sponsored
+    subscribe"""
 )
 
 

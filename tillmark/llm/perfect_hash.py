@@ -75,7 +75,8 @@ class CountTable(NamedTuple):
 
     @classmethod
     def from_bytes(cls, parts: list[bytes]) -> "CountTable":
-        levels, words, fingerprints, counts = map(np.frombuffer, parts, ["<i8", "<u8", "<u8", "<u4"])
+        types = "<i8", "<u8", "<u8", "<u4"
+        levels, words, fingerprints, counts = map(np.frombuffer, parts, types)
         return cls(PerfectHash.of(levels, words), fingerprints, counts)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:

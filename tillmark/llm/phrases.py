@@ -52,7 +52,8 @@ class PostingLists:
         terms = np.take_along_axis(phrases, places, axis=1)
         lengths = self._lengths[terms[:, 0]]
         phrase = np.repeat(np.arange(len(phrases)), lengths)
-        start = (self._keys[ranges(self._starts[terms[:, 0]], lengths)] & _NOWHERE) - places[phrase, 0]
+        rarest = self._keys[ranges(self._starts[terms[:, 0]], lengths)] & _NOWHERE
+        start = rarest - places[phrase, 0]
         phrase, start = np.repeat(phrase, slop + 1), (start[:, None] - np.arange(slop + 1)).ravel()
         phrase, start = phrase[start >= 0], start[start >= 0]
         for rank in range(1, phrases.shape[1]):
@@ -75,7 +76,8 @@ class PostingLists:
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The first position of each term from ``positions`` on."""
         base = terms.astype(np.int64) << 32
-        return np.minimum(self._keys[np.searchsorted(self._keys, base | positions)] - base, _NOWHERE)
+        following = self._keys[np.searchsorted(self._keys, base | positions)]
+        return np.minimum(following - base, _NOWHERE)
 
 
 def sliding_windows(

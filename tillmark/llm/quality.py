@@ -37,7 +37,7 @@ def train_quality_model(
     known = marks.groupBy("id").agg(F.avg("y").alias("y")).join(texts.select("id"), "id", "semi")
     drawn = known.withColumn("lot", F.xxhash64("id", F.lit(seed))).orderBy("lot")
     examples = texts.join(F.broadcast(drawn.limit(max_documents)), "id")
-    examples = stored(examples.select(F.xxhash64("lot", "text").alias("lot"), "y", "text").distinct())
+    examples = stored(examples.withColumn("lot", F.xxhash64("lot", "text")).drop("id").distinct())
 
     sizes = examples.select("lot", F.length("text")).orderBy("lot").limit(max_documents).collect()
     chosen, room = [], max_bytes

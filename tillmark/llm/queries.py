@@ -67,7 +67,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """How many lines each document loses for occurring in ten documents, and a digest of the rest."""
+    """How many lines each document loses because ten documents have them, and what is left."""
     cleaned = drop_repeated_lines(read_table(spark, folder, "documents"), min_documents=10)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)

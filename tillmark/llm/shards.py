@@ -106,7 +106,8 @@ def _numbered(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     spark = rows.sparkSession
     # Maps cannot be hashed, but their text can.
     content = [
-        column(name).cast("string") if "map<" in kind else column(name) for name, kind in rows.dtypes
+        column(name).cast("string") if "map<" in kind else column(name)
+        for name, kind in rows.dtypes
     ]
     order = {f"key_{place}": column(name) for place, name in enumerate(keys)}
     order["content"] = F.xxhash64(*content, *(value.isNull() for value in content))
@@ -116,9 +117,9 @@ def _numbered(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
         *(column(name).alias(f"_{place}") for place, name in enumerate(rows.columns)),
         *(value.alias(name) for name, value in order.items()),
     )
-    ordered = keyed.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    ranged = keyed.repartitionByRange(shuffle_partitions(spark), *order)
     local = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    parts = stored(ordered.withColumns(local).drop(*order))
+    parts = stored(ranged.sortWithinPartitions(*order).withColumns(local).drop(*order))
 
     sizes = sorted(parts.groupBy("part").agg(F.count("*"), F.min("serial")).collect())
     starts = list(accumulate((size for _, size, _ in sizes), initial=0))

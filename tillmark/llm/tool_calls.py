@@ -24,7 +24,7 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_call_id`` and ``tool_calls``,
     an array of ``id``, ``name`` and ``arguments`` as JSON text. A message with the role ``tool`` is
-    the result of the call ``tool_call_id``. ``tools`` has ``name`` and ``parameters``, a JSON Schema.
+    the result of the call ``tool_call_id``. ``tools`` has ``name`` and the schema ``parameters``.
 
     Returns a row per distinct message: ``conv_id``, ``turn``, ``role``, ``json`` (sorted keys, no
     spaces, no null fields), ``problems`` and ``valid``. Sorting a conversation by ``sort_turn``,
@@ -110,18 +110,20 @@ def _topological(calls: Column) -> Column:
             part, lambda call: F.struct(call.alias("call"), F.lit(in_cycle).alias("in_cycle"))
         )
 
+    def finish(state: Column) -> Column:
+        return F.concat(listed(state["done"], False), listed(state["waiting"], True))
+
     start = F.struct(
         F.slice(calls, 1, 0).alias("done"), calls.alias("waiting"), F.lit(True).alias("moving")
     )
-    return F.aggregate(
-        calls, start, wave, lambda end: F.concat(listed(end["done"], False), listed(end["waiting"], True))
-    )
+    return F.aggregate(calls, start, wave, finish)
 
 
 def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     """For each ``message``, its ``calls`` in order and their ``problems``."""
-    schemas = tools.groupBy("name").agg(F.max("parameters").alias("schema"), F.lit(True).alias("known"))
-    schemas = broadcast_if_small(stored(schemas), F.octet_length(F.concat_ws("", "name", "schema")))
+    schemas = tools.groupBy("name").agg(F.max("parameters").alias("schema"))
+    schemas = stored(schemas.withColumn("known", F.lit(True)))
+    schemas = broadcast_if_small(schemas, F.octet_length(F.concat_ws("", "name", "schema")))
     used = calls.select("conv_id", "turn", "message", "place", F.explode("uses").alias("call_id"))
     is_later = F.col("call.turn") > F.col("turn")
     dangling = (
@@ -159,7 +161,8 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
 
 def _with_calls(rows: DataFrame, checked: DataFrame) -> DataFrame:
     listed = F.concat(F.lit("["), F.array_join("calls.json", ","), F.lit("]"))
-    body = F.struct(F.col("text").alias("content"), "role", F.parse_json(listed).alias("tool_calls"))
+    calls = F.parse_json(listed).alias("tool_calls")
+    body = F.struct(F.col("text").alias("content"), "role", calls)
     problems = F.coalesce(F.flatten("calls.problems"), F.array())
     return _result(rows.join(checked, "message", "left"), F.col("turn"), F.lit(0), body, problems)
 
