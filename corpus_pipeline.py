@@ -103,10 +103,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         "token_ids": F.col("token_ids"),
         "round_trip": F.xxhash64("decoded") == F.col("_row"),
     }
-    return encoded.select(
-        *(F.col(place).alias(name) for place, name in zip(places, own) if name.lower() not in added),
-        *(value.alias(name) for name, value in added.items()),
-    )
+    kept = {name: F.col(place) for place, name in zip(places, own) if name.lower() not in added}
+    return encoded.select(*(value.alias(name) for name, value in (kept | added).items()))
 
 
 STAGES = [
