@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import ORDERS, assert_rows, day, rows_of, table
 from tillmark.models import customers
+from tillmark.models.repeat_orders import repeat_purchase
 from tillmark.queries import customers as customer_queries
 from tillmark.queries import inputs
 
@@ -62,6 +63,13 @@ def test_segments_of_many_customers_are_a_good_stable_clustering(spark, typical_
     assert cost(points, segments) <= 1.1 * min(rivals)
 
 
+def test_a_few_customers_beside_a_crowd_of_equals_still_fill_all_segments(spark):
+    rows = [(f"o{n}", f"{n}@x", 5.0, day(1)) for n in range(500)] + [("big", "big@x", 1e9, day(1))]
+    rows += [(f"near{n}", f"near{n}@x", 5.0 + n / 100, day(1)) for n in (1, 2, 3)]
+    points, segments = points_and_segments(customers.segments(table(spark, rows, ORDERS)))
+    assert set(segments) == set(range(5)) and cost(points, segments) < 1e-12
+
+
 def test_identical_customers_share_a_segment_and_undated_ones_have_none(spark):
     rows = [(f"o{n}", f"{n}@x", 5.0, day(1)) for n in range(6)] + [("u", "u@x", 5.0, None)]
     segmented = customers.segments(table(spark, rows, ORDERS))
@@ -86,13 +94,27 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, typical_extra
 
     # With another future that ends on the same day, the predictions must stay the same.
     future = table(spark, [("new", "new@x", 1.0, latest)], ORDERS)
-    blind = dict(rows_of(customers.repeat_purchase(known.union(future)).drop("reordered")))
+    blind = dict(rows_of(repeat_purchase(known.union(future)).drop("reordered")))
     assert blind == pytest.approx(dict(zip(emails, probability)), abs=1e-4)
 
 
+@pytest.mark.parametrize("history_days", [120, 175, 200])
+def test_a_short_history_gives_sound_probabilities(spark, data_dir, history_days):
+    orders = inputs.orders(spark, str(data_dir / "sf0.1")).dropna()
+    latest = orders.agg(F.max("transaction_date")).first()[0]
+    recent = orders.where(F.col("transaction_date") > latest - timedelta(history_days))
+    known = recent.where(F.col("transaction_date") <= latest - timedelta(90))
+    last_days = known.groupBy("customer_email").agg(F.max(F.unix_date("transaction_date")))
+    found = rows_of(repeat_purchase(recent).join(last_days, "customer_email"))
+    _, outcome, probability, last_day = map(np.array, zip(*found))
+    assert min(outcome.sum(), (~outcome).sum()) >= 300
+    assert area_under_curve(outcome, probability) >= area_under_curve(outcome, last_day)
+    assert np.mean((outcome - probability) ** 2) <= outcome.var()
+
+
 def test_too_short_a_history_still_favours_recent_buyers(spark):
     visits = [("old@x", 1), ("recent@x", 10), ("recent@x", 100), ("new@x", 11)]
     rows = [(f"o{n}", email, 1.0, day(number)) for n, (email, number) in enumerate(visits)]
-    old, recent = sorted(rows_of(customers.repeat_purchase(table(spark, rows, ORDERS))))
+    old, recent = sorted(rows_of(repeat_purchase(table(spark, rows, ORDERS))))
     assert (old[:2], recent[:2]) == (("old@x", False), ("recent@x", True))
     assert 0 < old[2] < recent[2] < 1

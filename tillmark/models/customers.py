@@ -1,29 +1,27 @@
-"""Audiences of similar customers, and who is likely to order again."""
+"""Audiences of similar customers."""
 
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.analytics.customers import buying_profiles, dated_orders
+from tillmark.analytics.customers import buying_profiles
 from tillmark.functions.numbers import varies
 from tillmark.scratch import materialize
 from tillmark.session import concurrently
 
 _PROFILE = ("recency_days", "total_orders", "total_revenue")
-# Customers this many standard deviations apart are clustered as one weighted point, unless that
-# would leave too few points to place the centres well.
-_CELL_WIDTH, _MIN_CELLS = 0.1, 500
+# The grid has a line at every so many standard deviations, and at each of so many quantiles. So it
+# has a bounded number of cells, yet is fine wherever the customers are, be they few or many.
+_CELL_WIDTH, _QUANTILES = 0.1, 16
+# A squared distance that rounding alone can cause.
+_SAME_POINT = 1e-24
 # Starts of k-means. The spread-out kind finds small distant groups; the random kind is not drawn
 # to a lone outlier such as the guest address.
 _STARTS = ("k-means||", "k-means||", "random", "random")
 
-_HISTORY = ("log_recency", "log_tenure", "log_order_days", "log_recent_order_days")
-
 
 def segments(orders: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     """Cluster customers by the standardized logarithms of recency, orders and revenue.
@@ -35,41 +33,18 @@ def segments(orders: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     axes = _standardized(profiles, {f"_{name}": F.log1p(name) for name in _PROFILE})
     customers = profiles.withColumns(axes)
     centres = _best_centres(_weighted_points(customers, list(axes)), count, seed)
-    distances = F.array(
-        *(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres)
-    )
+    # Fewer cells than segments: the customers farthest from all centres get the unused ones.
+    while 0 < len(centres) < count:
+        gap = F.array_min(_distances(list(axes), centres))
+        farthest = customers.agg(F.max(F.struct(gap, *axes))).first()[0]
+        if not farthest[0] > _SAME_POINT:
+            break
+        centres.append(list(farthest[1:]))
+    distances = _distances(list(axes), centres)
     nearest = F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(0)
     return customers.select(*profiles.columns, nearest.cast("int").alias("segment"))
 
 
-def repeat_purchase(orders: DataFrame, horizon_days: int = 90) -> DataFrame:
-    """Predict who orders again within the horizon, as of one horizon before the latest order.
-
-    The model learns from the horizon before that cutoff. Later orders only fill ``reordered``, so
-    the result is an honest test of ``probability``.
-    """
-    visits = materialize(
-        dated_orders(orders).select("customer_email", F.unix_date("date").alias("day")).distinct()
-    )
-    cutoff = (visits.agg(F.max("day")).first()[0] or 0) - horizon_days
-    known = visits.where(F.col("day") <= cutoff)
-    training = materialize(_histories(known, cutoff - horizon_days, horizon_days))
-    customers = _histories(visits, cutoff, horizon_days)
-
-    examples, returned = training.agg(F.count("*"), F.count_if("reordered")).first()
-    if 0 < returned < examples:
-        labelled = _assemble(training, _HISTORY).withColumn("label", F.col("reordered").cast("int"))
-        model = LogisticRegression(regParam=1 / examples, tol=1e-5).fit(labelled)
-        customers = model.transform(_assemble(customers, _HISTORY))
-        probability = vector_to_array("probability")[1]
-    else:
-        # With one outcome or no history there is nothing to learn but a smoothed base rate, which
-        # is tilted a little towards recent buyers.
-        tilt = 1 + 0.1 / (1 + F.col("log_recency"))
-        probability = F.least(F.lit((returned + 1) / (examples + 2)) * tilt, F.lit(1.0))
-    return customers.select("customer_email", "reordered", probability.alias("probability"))
-
-
 def _standardized(rows: DataFrame, values: dict[str, Column]) -> dict[str, Column]:
     """``values`` with mean 0 and variance 1 over ``rows``; 0 where a value is constant."""
     summaries = (F.when(varies(v), F.array(F.avg(v), F.stddev_pop(v))) for v in values.values())
@@ -80,13 +55,22 @@ def _standardized(rows: DataFrame, values: dict[str, Column]) -> dict[str, Colum
 
 
 def _weighted_points(customers: DataFrame, axes: list[str]) -> DataFrame:
-    def points(cell: list[Column]) -> DataFrame:
-        groups = customers.groupBy(F.array(*cell).alias("cell"))
-        centres = groups.agg(*(F.avg(a).alias(a) for a in axes), F.count("*").alias("weight"))
-        return materialize(_assemble(centres, axes).select("features", "weight"))
-
-    grid = points([F.floor(F.col(axis) / _CELL_WIDTH) for axis in axes])
-    return grid if grid.count() >= _MIN_CELLS else points([F.col(axis) for axis in axes])
+    """The mean and number of the customers in each occupied cell of the grid."""
+    shares = [step / _QUANTILES for step in range(1, _QUANTILES + 1)]
+    quantiles = customers.agg(*(F.percentile_approx(axis, shares) for axis in axes)).first()
+    cell = [F.floor(F.col(axis) / _CELL_WIDTH) for axis in axes]
+    for axis, lines in zip(axes, quantiles, strict=True):
+        cell.append(sum(((F.col(axis) > line).cast("long") for line in lines or []), F.lit(0)))
+    groups = customers.groupBy(F.array(*cell).alias("cell"))
+    centres = groups.agg(*(F.avg(a).alias(a) for a in axes), F.count("*").alias("weight"))
+    return materialize(_assemble(centres, axes).select("features", "weight"))
+
+
+def _distances(axes: list[str], centres: list[list[float]]) -> Column:
+    """A customer's squared distance to each centre."""
+    return F.array(
+        *(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres)
+    )
 
 
 def _best_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
@@ -104,19 +88,5 @@ def _best_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
-def _histories(visits: DataFrame, as_of: int, horizon_days: int) -> DataFrame:
-    """Per customer known on the day ``as_of``: features up to it, and any order after it."""
-    age = as_of - F.col("day")
-    past = age >= 0
-    customers = visits.groupBy("customer_email").agg(
-        F.log1p(F.min(F.when(past, age))).alias("log_recency"),
-        F.log1p(F.max(F.when(past, age))).alias("log_tenure"),
-        F.log1p(F.count_if(past)).alias("log_order_days"),
-        F.log1p(F.count_if(past & (age < 2 * horizon_days))).alias("log_recent_order_days"),
-        F.bool_or(~past).alias("reordered"),
-    )
-    return customers.where(F.isnotnull("log_recency"))
-
-
-def _assemble(rows: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
+def _assemble(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(rows)

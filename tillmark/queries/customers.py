@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.analytics import audience, customers
 from tillmark.models import customers as customer_models
+from tillmark.models.repeat_orders import repeat_purchase
 from tillmark.queries import inputs
 from tillmark.sources.warehouse import Warehouse
 
@@ -97,4 +98,4 @@ def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     The prediction is made as of 90 days before the latest order and learns nothing from later ones,
     so ``reordered`` can be used to judge it.
     """
-    return customer_models.repeat_purchase(inputs.orders(spark, folder))
+    return repeat_purchase(inputs.orders(spark, folder))
