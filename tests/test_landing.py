@@ -90,6 +90,19 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert_rows(read_records(small_splits, str(tmp_path)).select("line"), records)
 
 
+def test_many_small_files_lose_only_their_first_lines_and_are_packed(spark, warehouse, tmp_path):
+    ends, expected = ["\n", "\r\n", "\r"], []
+    for number in range(400):
+        ids = [f"o{number}-{at}" for at in range(number % 4)]
+        lines = [f"{order},,," for order in ("first", *ids)]
+        landing = write_file(tmp_path / "in" / f"{number}.csv", *lines, line_end=ends[number % 3])
+        expected += ids
+    load_strictly(warehouse, TRANSACTION_FILES, landing)
+    loaded = warehouse.read(RAW_TRANSACTIONS)
+    assert_rows(loaded.select("order_id"), zip(expected))
+    assert len(loaded.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_a_load_skips_exactly_the_first_line_of_each_file(warehouse, tmp_path):
     record = ' o1,"a""b,c\\@d ",1.5,soon'
     write_file(tmp_path / "in" / "a.csv", record, record, "", record)

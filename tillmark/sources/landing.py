@@ -1,6 +1,7 @@
 """Reading landing files, and turning their lines into typed records with a verdict each.
 
-A record is one line. Files are read in splits, so a file of any size is spread over many tasks.
+A record is one line. Small files are read whole, many to a task. Large ones are read in splits, so
+a file of any size is spread over many tasks.
 """
 
 from functools import reduce
@@ -16,6 +17,8 @@ from tillmark.session import session_with
 
 FAULT = "reason"
 
+# Up to this size a file is read as one value. Opening one is counted as reading this many bytes.
+_SMALL_FILE_BYTES, _OPENING_BYTES = 4 << 20, 64 << 10
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -26,8 +29,9 @@ class DeliveryMissing(FileNotFoundError):
 
 def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``file_name`` and ``line`` of each non-empty line after a file's first, in a single pass."""
+    small, large = _text_files(spark, paths)
     is_header = (F.col("split_start") == 0) & (F.col("line_in_split") == 1)
-    lines = _scan_splits(_text_files(spark, paths))
+    lines = _scan_whole(small).unionByName(_scan_splits(large))
     return lines.where(~is_header & (F.col("line") != "")).select("file_name", "line")
 
 
@@ -36,27 +40,32 @@ def read_lines(spark: SparkSession, paths: str | list[str], missing_ok: bool = F
 
     Files of several splits are read twice, to count the lines that precede each split.
     """
-    files = _text_files(spark, paths, missing_ok)
+    small, large = _text_files(spark, paths, missing_ok)
     split = ["file_name", "split_start"]
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    large_files = files.where(F.col("_metadata.file_size") > split_bytes)
     earlier_splits = (
         Window.partitionBy("file_name")
         .orderBy("split_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = (
-        _scan_splits(large_files)
+        _scan_splits(large.where(F.col("_metadata.file_size") > _split_bytes(spark)))
         .groupBy(*split)
         .count()
         .select(*split, F.sum("count").over(earlier_splits).alias("lines_before"))
     )
     # One row per scan task: no more than the scheduler already holds for planning them.
-    lines = _scan_splits(files).join(F.broadcast(offsets), split, "left")
+    lines = _scan_whole(small).unionByName(_scan_splits(large))
+    lines = lines.join(F.broadcast(offsets), split, "left")
     line_no = F.coalesce("lines_before", F.lit(0)) + F.col("line_in_split")
     return lines.select("file_name", line_no.alias("line_no"), "line")
 
 
+def listing_digest(spark: SparkSession, paths: str) -> int | None:
+    """A number that changes when a file below ``paths`` comes, goes or changes. No file is read."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def is_record() -> Column:
     """Whether a row of :func:`read_lines` is a record: neither the header nor empty."""
     return (F.col("line_no") > 1) & (F.col("line") != "")
@@ -89,21 +98,42 @@ def parse_records(records: DataFrame, delivery: Delivery) -> DataFrame:
     return typed.select(*records.columns, *delivery.schema.names, fault.alias(FAULT))
 
 
-def _text_files(spark: SparkSession, paths: str | list[str], missing_ok: bool = False) -> DataFrame:
-    """The files below ``paths``, planned so that each task reads exactly one split.
+def _text_files(
+    spark: SparkSession, paths: str | list[str], missing_ok: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The small files below ``paths``, a row each, and the lines of the large ones.
 
-    Spark's text reader does not number lines, and normally packs several files into a task. With an
-    opening cost of a whole split it does not, so a row's place in its task is its place in a split.
+    Spark's text reader does not number lines, and packs several splits into a task. With an opening
+    cost of a whole split it does not, so a row's place in its task is its place in a split.
     """
-    session = session_with(
-        spark,
-        {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")},
-    )
+    split_bytes = _split_bytes(spark)
+    is_small = F.col("_metadata.file_size") <= min(_SMALL_FILE_BYTES, split_bytes)
+    session = session_with(spark, {"spark.sql.files.openCostInBytes": str(split_bytes)})
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    files = session.read.text(paths, recursiveFileLookup=True)
-    if not missing_ok and files.isEmpty():
+    lines = session.read.text(paths, recursiveFileLookup=True)
+    if not missing_ok and lines.isEmpty():
         raise DeliveryMissing(f"nothing has been delivered to {paths}")
-    return files
+    packing = session_with(spark, {"spark.sql.files.openCostInBytes": str(_OPENING_BYTES)})
+    whole = packing.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    return whole.where(is_small), lines.where(~is_small)
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _scan_whole(files: DataFrame) -> DataFrame:
+    """Like :func:`_scan_splits`, for files that are one row each."""
+    text = F.regexp_replace("value", r"\A\uFEFF|(\r\n|\r|\n)\z", "")
+    lines = files.where(F.col("value") != "").select(
+        F.col("_metadata.file_path").alias("file_name"), F.posexplode(F.split(text, r"\r\n|\r|\n"))
+    )
+    return lines.select(
+        "file_name",
+        F.lit(0).cast("long").alias("split_start"),
+        (F.col("pos") + 1).cast("long").alias("line_in_split"),
+        F.col("col").alias("line"),
+    )
 
 
 def _scan_splits(files: DataFrame) -> DataFrame:
