@@ -1,9 +1,12 @@
-"""CSV exports for readers outside Spark."""
+"""CSV exports for readers outside Spark, at a path that they know beforehand."""
+
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillmark.sources.versions import VersionLog
+from tillmark.sources.folders import Folder
 
 # Spark's defaults would trim values and escape quotes with a backslash.
 _DIALECT = {
@@ -17,35 +20,46 @@ _DIALECT = {
 _READING = {"mode": "FAILFAST", "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 # A field may hold a line break, so a file cannot be split for reading and must stay moderate.
 _ROWS_PER_FILE = 2_000_000
+_EXPORTED_FILE = re.compile(r"_SUCCESS|part-.*\.csv")
 
 
 class CsvExport:
-    """A location that serves the latest complete export, as UTF-8 files with a header each."""
+    """A folder that holds the latest complete export, as UTF-8 files with a header each.
+
+    An export is written beside the folder and then renamed into its place. The one before it is
+    kept in the hidden neighbour ``.<name>.history``, for a retention job to expire.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._log = VersionLog(spark, location)
+        self._folder = Folder(spark, location)
+        parent, _, name = self._folder.path.rpartition("/")
+        self._history = Folder(spark, f"{parent}/.{name}.history")
 
     def replace(self, rows: DataFrame) -> str:
-        """Export ``rows`` in place of the earlier export, and return the folder with the files.
+        """Export ``rows`` in place of the earlier export, and return the folder's path.
 
-        Null and empty text are both written as an empty field.
+        Null and empty text are both written as an empty field. A failure keeps the earlier export,
+        and a folder that holds anything but an export is refused.
         """
-        number = self._log.latest_number() + 1
-        with self._log.draft() as name:
+        path = self._folder.path
+        if not all(map(_EXPORTED_FILE.fullmatch, self._folder.names_in(path))):
+            raise FileExistsError(f"{path} holds files that are no export")
+        draft, former = (f"{kind}-{uuid.uuid4().hex}" for kind in ("draft", "former"))
+        try:
             writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-            writer.csv(self._log.folder.path_of(name))
-        self._log.publish(number, {"folder": name})
-        return self.folder()
-
-    def folder(self) -> str:
-        """The folder with the files of the latest export."""
-        number = self._log.latest_number()
-        if number == 0:
-            raise FileNotFoundError(f"nothing was exported to {self._log.folder.path}")
-        return self._log.folder.path_of(self._log.record(number)["folder"])
+            writer.csv(self._history.path_of(draft))
+            if self._folder.contains(path):
+                self._history.move(path, former)
+            self._history.move(draft, path)
+        except Exception:
+            if self._history.contains(former):
+                self._history.move(former, path)
+            self._history.discard(draft)
+            raise
+        return path
 
     def read(self, schema: StructType) -> DataFrame:
-        """The rows of the latest export."""
+        """The rows of every file in or below the folder. They last until the next export."""
         reader = self._spark.read.schema(schema).options(**_DIALECT, **_READING)
-        return reader.csv(self.folder())
+        return reader.csv(self._folder.path, recursiveFileLookup=True)

@@ -33,10 +33,6 @@ class Folder:
         entries = self._files.listStatus(self._entry(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size_of(self, name: str) -> int:
-        """The bytes that an entry holds, with everything below it."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._entry(name))
@@ -58,6 +54,11 @@ class Folder:
         if not self._files.rename(pending, self._entry(name)):
             raise FileExistsError(self.path_of(name))
 
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry. Never replaces one."""
+        if self.contains(target) or not self._files.rename(self._entry(name), self._entry(target)):
+            raise OSError(f"cannot move {self.path_of(name)} to {self.path_of(target)}")
+
     def discard(self, name: str) -> None:
         """Remove a subfolder that the caller has just made."""
         self._files.delete(self._entry(name), True)
