@@ -36,6 +36,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the extracts ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the extracts", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -26,7 +26,9 @@ def run(spark, capsys):
 
 def test_from_mock_files_to_a_merged_report(spark, warehouse, tmp_path, run):
     root = warehouse.folder.path
-    landing = run("mock", tmp_path / "mock", "--orders", 400, "--end-date", "2026-01-01").split()
+    for size in (30, 400):
+        run("mock", tmp_path / "mock", "--orders", size, "--end-date", "2026-01-01")
+    landing = tmp_path / "mock" / "transactions", tmp_path / "mock" / "marketing"
     assert "transactions|      420" in run("refresh", root, *landing, "--predict")
     assert "roas_model" in run("tables", root)
 
@@ -45,7 +47,6 @@ def test_from_mock_files_to_a_merged_report(spark, warehouse, tmp_path, run):
     assert "2026-01-05" in run("show", root, ROI_DASHBOARD, "--rows", 40)
 
     assert len(run("compact", root, CLEANED_ORDERS).split()) == 3
-    assert not warehouse.table(CLEANED_ORDERS).current().changes
     run("merge", root, tmp_path / "orders", tmp_path / "campaigns")
     assert_rows(warehouse.read(ROI_DASHBOARD).where("date > '2026-01-01'"), new_day.collect())
 
@@ -65,14 +66,20 @@ def test_a_faulty_delivery_is_audited_and_salvaged(warehouse, tmp_path, run):
     assert_rows(warehouse.read(ROI_DASHBOARD).select("roas"), [(2.0,)])
 
 
-def test_landing_files_are_watched(warehouse, tmp_path, run):
-    landing = write_file(tmp_path / "t" / "a.csv", "header", "o,a@x,2,2026-01-01")
-    run("watch", warehouse.folder.path, "transactions", landing)
-    assert warehouse.read(RAW_TRANSACTIONS).count() == 1
+def test_watched_files_add_to_a_refreshed_warehouse(warehouse, tmp_path, run):
+    orders = write_file(tmp_path / "t" / "a.csv", "header", "o,a@x,2,2026-01-01")
+    campaigns = write_file(tmp_path / "m" / "a.csv", "header", "c,1,1,1,2026-01-01")
+    later = write_file(tmp_path / "later" / "a.csv", "header", "p,a@x,3,2026-01-01", "o,a@x,9,soon")
+    run("refresh", warehouse.folder.path, orders, campaigns)
+    run("watch", warehouse.folder.path, "transactions", later)
+    run("rebuild", warehouse.folder.path)
+    assert warehouse.read(RAW_TRANSACTIONS).count() == 3
+    assert_rows(warehouse.read(ROI_DASHBOARD).select("roas"), [(5.0,)])
 
 
 def test_queries_are_listed_and_exported(spark, data_dir, tmp_path, run):
     assert len(run("queries").splitlines()) > len(all_queries())
     assert "undated spend" in run("queries", "daily_marketing")
-    folder = run("query", "daily_marketing", data_dir / "sf0.001", "--export", tmp_path).strip()
+    folder = str(tmp_path / "out")
+    assert folder in run("query", "daily_marketing", data_dir / "sf0.001", "--export", folder)
     assert spark.read.csv(folder, header=True).columns[:2] == ["date", "total_spend"]

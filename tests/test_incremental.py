@@ -18,7 +18,6 @@ from tillmark.plans import incremental, merges
 from tillmark.queries.plain_sql import plain_sql
 from tillmark.schemas import MARKETING_FEED, TRANSACTION_FEED
 from tillmark.sources.extracts import read_extract
-from tillmark.sources.tables import Table
 from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD
 
 
@@ -47,8 +46,8 @@ def test_only_touched_days_are_replaced_including_one_that_an_order_left(spark,
         started, order_batch(spark, moved, stale), table(spark, [], MARKETING_FEED)
     )
     assert_rows(revenue(started), [(day(2), 31.0), (day(3), 30.0), (day(4), 40.0)])
-    written = started.table(ROI_DASHBOARD).changes_since(1).select("date", "_deleted")
-    assert_rows(written, [(day(1), True), (day(2), False)])
+    orders = started.table(CLEANED_ORDERS)
+    assert merges.days_touched(orders, 1, orders.current()) == [day(1), day(2)]
 
 
 @pytest.mark.parametrize("mistake", [1e18, INF])
@@ -77,15 +76,15 @@ def test_a_day_appears_once_it_has_both_sides_and_starts_clean_after_losing_one(
 
 
 def test_a_merge_during_a_refresh_is_counted_exactly_once(spark, started, monkeypatch):
-    changes_since = Table.changes_since
+    days_touched = merges.days_touched
 
     def merge_first(table, *arguments):
         if table.name == CLEANED_ORDERS:
             merges.merge_orders(started, order_batch(spark, ("o5", "a@x", 5.0, "2026-01-01")))
-        return changes_since(table, *arguments)
+        return days_touched(table, *arguments)
 
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "changes_since", merge_first)
+        patch.setattr(merges, "days_touched", merge_first)
         incremental.refresh_report_days(started)
     for _ in range(2):
         incremental.refresh_report_days(started)
@@ -107,7 +106,7 @@ def test_a_replayed_batch_writes_no_change_and_quarantines_once(spark, started):
     for _ in range(2):
         incremental.merge_into_report(started, orders, table(spark, restated, MARKETING_FEED))
     for name in (CLEANED_ORDERS, merges.CAMPAIGN_DAYS, ROI_DASHBOARD):
-        assert started.table(name).changes_since(2).isEmpty()
+        assert started.table(name).current().number == 2
     last_day = started.read(ROI_DASHBOARD).where("date = '2026-01-04'")
     assert_rows(last_day, [(day(4), 45.0, 2, 0.0, None, 3, None, 0.0)])
     assert_rows(started.read(merges.ORDER_FEED_QUARANTINE).select("order_id"), [("o2",)])

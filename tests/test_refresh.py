@@ -1,12 +1,15 @@
 """The daily job from landing folders to gold: reruns, failures, retries and restarts."""
 
+from contextlib import nullcontext
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, day, failing, write_file
 from tillmark.analytics.roi import daily_report, daily_roas
-from tillmark.plans import predictions
-from tillmark.plans.loads import LoadRefused
+from tillmark.plans import predictions, refresh
+from tillmark.plans.loads import LoadRefused, load_strictly
 from tillmark.plans.refresh import control_totals, daily_refresh
 from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD, Warehouse
 
@@ -75,6 +78,34 @@ def test_a_step_that_fails_once_is_retried(warehouse, deliver):
     assert set(versions(warehouse).values()) == {1}
 
 
+@pytest.mark.parametrize("repaired", [False, True])
+def test_a_refused_delivery_is_read_again_only_if_it_has_changed(
+    warehouse, deliver, monkeypatch, repaired
+):
+    orders, campaigns = deliver(orders=["cut,off"])
+    reads = []
+
+    def load(warehouse, delivery, landing, tags):
+        reads.append(landing)
+        try:
+            load_strictly(warehouse, delivery, landing, tags)
+        finally:
+            if repaired and landing == orders:
+                write_file(Path(orders, "delivery.csv"), "header", *ORDERS)
+
+    monkeypatch.setattr(refresh, "load_strictly", load)
+    with nullcontext() if repaired else pytest.raises(LoadRefused):
+        daily_refresh(warehouse, orders, campaigns)
+    assert reads.count(orders) == 1 + repaired
+
+
+def test_a_registered_name_shows_each_refresh_at_once(spark, warehouse, deliver):
+    warehouse.register("daily_")
+    for orders, revenue in [(ORDERS, 50.0), (["o,a@x,99,2026-01-01"], 99.0)]:
+        daily_refresh(Warehouse(spark, warehouse.folder.path), *deliver(orders))
+        assert_rows(spark.sql(f"SELECT sum(total_revenue) FROM daily_{ROI_DASHBOARD}"), [[revenue]])
+
+
 def test_a_restart_completes_only_what_is_missing(spark, warehouse, deliver):
     landing = deliver()
     assert_rows(control_totals(warehouse), [])

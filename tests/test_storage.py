@@ -7,18 +7,18 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, failing, table, transactions
+from tests.support import INF, NAN, assert_rows, day, failing, table, transactions
 from tillmark.schemas import TRANSACTIONS
-from tillmark.sources import tables
+from tillmark.session import session_with
 from tillmark.sources.exports import CsvExport
-from tillmark.sources.tables import Layout, TableNotFound
+from tillmark.sources.tables import TableNotFound
 from tillmark.sources.versions import VersionLog
 from tillmark.sources.warehouse import Warehouse
 
 PAIRS = "key int, value string"
-CHANGES = "key int, value string, _deleted boolean"
-LAYOUTS = [Layout(["key"]), Layout(["key"], sort_column="value")]
+DATED = "key int, value string, date date"
 
 
 def test_replace_changes_rows_and_columns_but_not_earlier_reads(spark, warehouse):
@@ -31,65 +31,67 @@ def test_replace_changes_rows_and_columns_but_not_earlier_reads(spark, warehouse
     assert len(target.unused_folders()) == 1
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_a_failed_write_leaves_the_former_version_and_no_files(spark, warehouse, layout):
-    target, broken = warehouse.table("gold.numbers"), failing(table(spark, [(1, "new")], PAIRS))
-    target.replace(table(spark, [(1, "old")], PAIRS), layout)
-    for write in (target.replace, target.upsert):
+@pytest.mark.parametrize("by_month", [None, "date"])
+def test_a_failed_write_leaves_the_former_version_and_no_files(spark, warehouse, by_month):
+    target = warehouse.table("gold.numbers")
+    target.replace(table(spark, [(1, "old", None)], DATED), by_month=by_month)
+    broken = failing(table(spark, [(1, "new", day(1))], DATED))
+    for write in (target.replace, target.append, lambda rows: target.merge(rows, ["key"])):
         with pytest.raises(PySparkException, match="simulated outage"):
-            write(broken, layout)
-    assert_rows(target.read(), [(1, "old")])
+            write(broken)
+    assert_rows(target.read(), [(1, "old", None)])
     assert target.unused_folders() == []
-    assert not [entry for entry in spark.catalog.listTables() if "tillmark" in entry.name]
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-@pytest.mark.parametrize("base_size", [3, 50_000])
-def test_upserts_act_like_a_dictionary_through_compactions(
-    spark, warehouse, monkeypatch, layout, base_size
-):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+@pytest.mark.parametrize("by_month", [None, "date"])
+def test_merges_act_like_a_dictionary(spark, warehouse, by_month):
     draw, target = random.Random(1), warehouse.table("staging.pairs")
-    expected = {key: f"{draw.random()}" for key in range(base_size)}
-    target.replace(table(spark, expected.items(), PAIRS), layout)
-    first_base, upserted = target.current().base, []
-    for batch in range(5):
-        changes = [(key, f"v{batch}", draw.random() < 0.3) for key in draw.sample(range(-3, 4), 4)]
-        target.upsert(table(spark, changes, CHANGES), layout)
-        upserted += changes
-        for key, value, deleted in changes:
-            expected.pop(key, None)
-            expected |= {} if deleted else {key: value}
-
-    assert_rows(target.read(), expected.items())
-    found = target.look_up(table(spark, zip(range(-9, 9)), "key int")).where("NOT _deleted")
-    assert_rows(found.drop("_deleted"), [pair for pair in expected.items() if pair[0] < 9])
-    assert_rows(target.changes_since(1), upserted)
-    assert target.changes_since(0) is None
-    assert len(target.current().changes) <= 2
-    was_rewritten = target.current().base != first_base
-    assert was_rewritten == (base_size == 3)
-
-
-def test_appends_keep_every_row_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
-    target = warehouse.table("raw.pairs")
-    for batch in range(7):
-        target.append(table(spark, [(batch, "a")] * 2, PAIRS), tags={"batch": batch})
-        assert len(target.current().base) <= 3 and target.tags() == {"batch": batch}
-    assert_rows(target.read(), [(batch, "a") for batch in range(7)] * 2)
-
-
-def test_writes_that_do_not_fit_the_table_are_rejected(spark, warehouse):
+    dates = [None, day(1), day(2), day(40), day(400)]
+    expected = {key: (key, "first", draw.choice(dates)) for key in range(20)}
+    target.replace(table(spark, expected.values(), DATED), by_month=by_month)
+    for batch in range(4):
+        changes = {key: (key, f"v{batch}", draw.choice(dates)) for key in draw.sample(range(25), 2)}
+        days = {rows[key][2] for rows in (changes, expected) for key in changes if key in rows}
+        target.merge(table(spark, changes.values(), DATED), ["key"], days=days)
+        expected |= changes
+    assert_rows(target.read(), expected.values())
+
+
+def test_a_merge_rewrites_only_the_months_that_it_touches(spark, warehouse):
+    target = warehouse.table("staging.pairs")
+    target.replace(table(spark, [(1, "a", day(1)), (2, "b", day(40))], DATED), by_month="date")
+    january, february = target.current().folders
+    target.merge(table(spark, [(2, "c", day(41))], DATED), ["key"], days=[day(40), day(41)])
+    assert january in target.current().folders and february not in target.current().folders
+    assert [path.endswith(february) for path in target.unused_folders()] == [True]
+
+
+def test_the_parallelism_of_a_merge_rises_with_the_table(spark, tmp_path):
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+    session = session_with(spark, settings)
+    target, files = Warehouse(session, str(tmp_path)).table("staging.pairs"), []
+    target.replace(table(session, [(0, "a", day(1))], DATED), by_month="date")
+    for size in (10, 200_000):
+        key = F.col("id").cast("int").alias("key")
+        value, date = F.md5(key.cast("string")).alias("value"), F.lit(day(1)).alias("date")
+        target.merge(session.range(size, numPartitions=16).select(key, value, date), ["key"])
+        files.append(len(target.read().inputFiles()))
+    assert files[0] == 1 and files[1] >= 5
+
+
+def test_appends_keep_every_row_and_may_bring_their_own_bookkeeping(spark, warehouse):
     target, rows = warehouse.table("raw.pairs"), table(spark, [(1, "a")], PAIRS)
     target.append(rows)
-    target.append(rows)
-    with pytest.raises(ValueError, match="has keys"):
-        target.upsert(rows, LAYOUTS[0])
-    with pytest.raises(ValueError, match="and columns"):
+    target.append(rows.withColumn("_origin", F.lit("stream")), tags={"batch": 1})
+    with pytest.raises(ValueError, match="has the columns"):
         target.append(rows.drop("value"))
     target.compact()
+    assert len(target.current().folders) == 1 and target.tags() == {"batch": 1}
     assert_rows(target.read(), [(1, "a")] * 2)
+    assert_rows(target.read_stored(), [(1, "a", None), (1, "a", "stream")])
 
 
 def test_the_log_finds_its_newest_record_and_never_replaces_one(spark, tmp_path):
@@ -106,7 +108,7 @@ def test_a_later_run_finds_the_tables_by_zone_and_name(spark, warehouse):
     for _ in range(2):
         warehouse.create_zones()
         warehouse.table("raw.empty").replace(transactions(spark))
-        warehouse.table("gold.pairs").replace(table(spark, [(1, "a")], PAIRS), LAYOUTS[1])
+        warehouse.table("gold.pairs").replace(table(spark, [(1, "a")], PAIRS))
     later = Warehouse(spark.newSession(), warehouse.folder.path)
     assert_rows(later.listing(), [("raw", "empty", 4, 0), ("gold", "pairs", 2, 1)])
     with pytest.raises(TableNotFound):
@@ -116,18 +118,28 @@ def test_a_later_run_finds_the_tables_by_zone_and_name(spark, warehouse):
             later.table(name)
 
 
-def test_registered_views_show_what_the_tables_hold(spark, warehouse):
-    rows = table(spark, [(1, "a"), (2, "b"), (3, "c")], PAIRS)
+def test_registered_names_follow_every_kind_of_write(spark, warehouse, tmp_path):
+    rows = table(spark, [(1, "a", day(1)), (2, "b", day(40)), (3, "c", None)], DATED)
+    rows.write.parquet(str(tmp_path / "outside"))
     warehouse.table("raw.created").create(TRANSACTIONS)
-    for _ in range(2):
-        warehouse.table("raw.appended").append(rows)
-    warehouse.table("gold.keyed").replace(table(spark, [(1, "a", True)], CHANGES), LAYOUTS[0])
-    for changes in (rows, [(1, "x", False), (2, "x", True)], [(1, "y", False), (4, "y", False)]):
-        batch = table(spark, changes, CHANGES) if isinstance(changes, list) else changes
-        warehouse.table("staging.changed").upsert(batch, LAYOUTS[1])
+    warehouse.table("raw.appended").attach(str(tmp_path / "outside"), rows.schema)
     for _ in range(2):
         warehouse.register("shop_")
-    assert_rows(spark.table("shop_staging.changed"), [(1, "y"), (3, "c"), (4, "y")])
+
+    later = Warehouse(spark, warehouse.folder.path)
+    for _ in range(2):
+        later.table("raw.appended").append(rows.withColumn("_origin", F.lit("stream")))
+    odd_keys = "SELECT * FROM {rows} WHERE key % 2 = 1"
+    later.table("staging.changed").replace(rows, by_month="date", view=odd_keys)
+    later.table("staging.changed").merge(table(spark, [(1, "y", day(2))], DATED), ["key"])
+    later.table("gold.empty").replace(rows.limit(0), by_month="date")
+    later.table("gold.reshaped").replace(rows)
+    later.table("gold.reshaped").replace(rows.select("value"))
+    with pytest.raises(PySparkException, match="simulated outage"):
+        later.table("gold.reshaped").replace(failing(rows))
+
+    assert_rows(spark.table("shop_staging.changed"), [(1, "y", day(2)), (3, "c", None)])
+    assert_rows(spark.table("shop_gold.reshaped"), zip("abc"))
     for name in warehouse.table_names():
         view, stored = spark.table(f"shop_{name}"), warehouse.read(name)
         assert view.dtypes == stored.dtypes
@@ -145,24 +157,34 @@ def test_an_export_reads_back_without_loss(spark, tmp_path):
 
     rows = [(text(), text(), draw.choice(amounts), text()) for _ in range(3000)]
     rows += [(None, None, None, None), ("order_id", "customer_email", 1.0, "transaction_date")]
-    export = CsvExport(spark, str(tmp_path))
+    export = CsvExport(spark, str(tmp_path / "export"))
     export.replace(transactions(spark, ("earlier", None, None, None)))
     folder = Path(urlparse(export.replace(transactions(spark, *rows))).path)
 
+    assert folder == tmp_path / "export"
     expected = [tuple(None if value == "" else value for value in row) for row in rows]
     assert_rows(export.read(TRANSACTIONS), expected)
     emails = []
-    for file in folder.glob("*.csv"):
+    for file in folder.rglob("*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
             emails += [record["customer_email"] for record in csv.DictReader(lines)]
     assert sorted(emails) == sorted(row[1] or "" for row in rows)
 
 
-def test_a_failed_export_keeps_the_earlier_one(spark, tmp_path):
-    export, rows = CsvExport(spark, str(tmp_path)), transactions(spark, ("o", "a@x", 1.0, None))
-    with pytest.raises(FileNotFoundError):
-        export.folder()
+def test_a_failed_export_keeps_the_earlier_one_and_an_empty_one_replaces_it(spark, tmp_path):
+    export = CsvExport(spark, str(tmp_path / "export"))
+    rows = transactions(spark, ("o", "a@x", 1.0, None))
     export.replace(rows)
+    files = sorted(tmp_path.rglob("*.csv"))
     with pytest.raises(PySparkException, match="simulated outage"):
         export.replace(failing(rows.union(rows)))
+    assert sorted(tmp_path.rglob("*.csv")) == files
     assert_rows(export.read(TRANSACTIONS), rows.collect())
+    export.replace(rows.limit(0))
+    assert_rows(export.read(TRANSACTIONS), [])
+
+
+def test_an_export_does_not_displace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="no export"):
+        CsvExport(spark, str(tmp_path)).replace(transactions(spark))

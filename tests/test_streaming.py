@@ -1,16 +1,19 @@
 """The streaming jobs, stopped after every delivery and crashed between a write and its commit."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import MODEL_DAYS, NAN, assert_rows, day, receipt, table, write_file
+from tests.support import INF, MODEL_DAYS, NAN, assert_rows, day, receipt, table, write_file
 from tillmark.plans import incremental, merges, predictions
 from tillmark.schemas import LINES, MARKETING_FEED, SPEND_PLANS, TRANSACTION_FEED, TRANSACTION_FILES
 from tillmark.sources.tables import Table
-from tillmark.sources.warehouse import CLEANED_ORDERS, RAW_TRANSACTIONS, ROI_DASHBOARD
-from tillmark.streaming import feeds, ingest
+from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD
+from tillmark.streaming import feeds, ingest, orders
 from tillmark.streaming.runtime import open_inbox
 
 
@@ -28,14 +31,14 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def run_with_crash(monkeypatch):
-    """Runs a job that dies right after its first publication, and then runs it again."""
+    """Runs a job that dies right after publishing any table, or the one named, and reruns it."""
 
-    def run(start):
+    def run(start, at=None):
         publish = Table._publish
 
-        def publish_and_die(self, version, tags=None):
-            publish(self, version, tags)
-            if version.operation != "create":
+        def publish_and_die(self, version):
+            publish(self, version)
+            if at is None or self.name == at:
                 raise RuntimeError("simulated crash")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
@@ -48,7 +51,7 @@ def run_with_crash(monkeypatch):
 
 def test_orders_are_inserted_updated_and_withdrawn(warehouse, deliver, run_with_crash):
     first = [(*receipt(1), "a", "A@x", 5.0, "2026-01-02"), (*receipt(2), "b", "b@x", 6.0, None)]
-    feeds.maintain_orders(warehouse, deliver(TRANSACTION_FEED, *first)).awaitTermination()
+    orders.maintain_orders(warehouse, deliver(TRANSACTION_FEED, *first)).awaitTermination()
     inserted = [("a", "a@x", 5.0, day(2)), ("b", "b@x", 6.0, None)]
     assert_rows(warehouse.read(CLEANED_ORDERS), inserted)
 
@@ -58,29 +61,58 @@ def test_orders_are_inserted_updated_and_withdrawn(warehouse, deliver, run_with_
         (*receipt(4), "b", "b@x", 7.0, "2026-01-01"),
         (*receipt(5), "b", "b@x", 8.0, "never"),
     )
-    run_with_crash(lambda: feeds.maintain_orders(warehouse, stream))
+    run_with_crash(lambda: orders.maintain_orders(warehouse, stream))
     stale = deliver(TRANSACTION_FEED, (*receipt(6, hour=-9000), "a", "A@x", 9.0, "2026-01-02"))
-    feeds.maintain_orders(warehouse, stale).awaitTermination()
+    orders.maintain_orders(warehouse, stale).awaitTermination()
     assert_rows(warehouse.read(CLEANED_ORDERS), [("b", "b@x", 7.0, day(1))])
     assert_rows(warehouse.read(merges.ORDER_FEED_QUARANTINE).select("row_id"), [(5,)])
 
 
-def test_the_live_report_withdraws_superseded_figures(warehouse, deliver, run_with_crash):
-    orders = deliver(TRANSACTION_FEED, (*receipt(1), "a", "a@x", 8.0, "2026-01-01"))
+@pytest.mark.parametrize("crash_at", [CLEANED_ORDERS, orders.DAILY_SALES, ROI_DASHBOARD])
+def test_the_live_report_withdraws_superseded_figures(warehouse, deliver, run_with_crash, crash_at):
+    sales = deliver(TRANSACTION_FEED, (*receipt(1), "a", "a@x", 8.0, "2026-01-01"))
     spend = [(*receipt(n, hour=1), "c", 4.0, 1, 1, f"2026-01-0{n}") for n in (1, 2)]
-    feeds.maintain_report(warehouse, orders, deliver(MARKETING_FEED, *spend)).awaitTermination()
+    orders.maintain_report(warehouse, sales, deliver(MARKETING_FEED, *spend)).awaitTermination()
     assert_rows(warehouse.read(ROI_DASHBOARD), [(day(1), 8.0, 1, 4.0, 1, 1, 2.0, 4.0)])
 
-    orders = deliver(TRANSACTION_FEED, (*receipt(2), "a", "a@x", 6.0, "2026-01-02"))
+    sales = deliver(TRANSACTION_FEED, (*receipt(2), "a", "a@x", 6.0, "2026-01-02"))
     marketing = deliver(
         MARKETING_FEED,
         (*receipt(3, hour=1), "c", 2.0, None, 5, "2026-1-2"),
         (*receipt(4, hour=0), "c", 99.0, 9, 9, "2026-01-02"),
     )
-    run_with_crash(lambda: feeds.maintain_report(warehouse, orders, marketing))
+    run_with_crash(lambda: orders.maintain_report(warehouse, sales, marketing), at=crash_at)
     assert_rows(warehouse.read(ROI_DASHBOARD), [(day(2), 6.0, 1, 2.0, None, 5, 3.0, 2.0)])
 
 
+def test_small_batches_take_over_a_large_table_without_reading_it(spark, warehouse, deliver):
+    columns = [F.col("id").cast("string"), F.lit("a@x"), F.lit(0.25), F.lit("2026-01-01")]
+    raw = spark.range(50_000).select(*columns).toDF(*TRANSACTION_FEED.names[2:])
+    merges.start_orders(warehouse, raw)
+    marketing = deliver(MARKETING_FEED, (*receipt(1), "c", 1.0, 1, 1, "2026-01-01"))
+
+    def revenue_after(*versions):
+        sales = deliver(TRANSACTION_FEED, *((*receipt(0), *version) for version in versions))
+        orders.maintain_report(warehouse, sales, marketing).awaitTermination()
+        return warehouse.read(ROI_DASHBOARD).first().total_revenue
+
+    files = [Path(urlparse(name).path) for name in warehouse.read(CLEANED_ORDERS).inputFiles()]
+    assert revenue_after(("1", "a@x", 1e18, "2026-01-01"), ("2", "a@x", INF, "2026-01-01")) == INF
+    # With its files emptied, any read of the stored orders would fail.
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"")
+    refunds = [(order, "a@x", -1.0, "2026-01-02") for order in "123"]
+    assert revenue_after(*refunds, ("4", "a@x", 9.0, "2025-12-31")) == 49_997 * 0.25
+
+    for file, content in contents.items():
+        file.write_bytes(content)
+    warehouse.register("live_")
+    assert spark.table(f"live_{CLEANED_ORDERS}").count() == 49_997
+    merges.merge_orders(warehouse, table(spark, [(*receipt(9), *refunds[0])], TRANSACTION_FEED))
+    assert warehouse.table(CLEANED_ORDERS).read_stored().count() == 50_000
+
+
 def test_a_restatement_replaces_its_share_of_the_month(warehouse, deliver, run_with_crash):
     days = ["2025-12-31", "2026-01-01", "2026-01-02"]
     first = [(*receipt(n), "c", 10.0, 1, 1, text) for n, text in enumerate(days)]
@@ -138,7 +170,8 @@ def test_lines_are_appended_once_and_faults_set_aside(warehouse, deliver, run_wi
     run_with_crash(lambda: ingest.ingest_lines(warehouse, lines, TRANSACTION_FILES))
     more = deliver(LINES, ("f", 4, "o,,1,"), ("f", 5, ""))
     ingest.ingest_lines(warehouse, more, TRANSACTION_FILES).awaitTermination()
-    assert_rows(warehouse.read(RAW_TRANSACTIONS), [("f", n, "o", None, 1.0, None) for n in (3, 4)])
+    loaded = ingest.read_with_provenance(warehouse, TRANSACTION_FILES)
+    assert_rows(loaded, [("f", n, "o", None, 1.0, None) for n in (3, 4)])
     quarantine = warehouse.read(ingest.quarantine_of(TRANSACTION_FILES))
     assert_rows(quarantine, [("transactions", "f", 2, 'o,"cut off', "bad_shape")])
 
@@ -150,7 +183,7 @@ def test_files_are_loaded_as_they_land(warehouse, tmp_path, run_with_crash):
     for name in ("c", "d"):
         write_file(tmp_path / "landing" / "later" / f"{name}.csv", "header", "", f"{name},,2,")
     run_with_crash(lambda: ingest.ingest_files(warehouse, landing, TRANSACTION_FILES, None, 1))
-    loaded = warehouse.read(RAW_TRANSACTIONS).select("order_id", "line_no")
-    assert_rows(loaded, [("a", 2), ("c", 3), ("d", 3)])
+    loaded = ingest.read_with_provenance(warehouse, TRANSACTION_FILES)
+    assert_rows(loaded.select("order_id", "line_no"), [("a", 2), ("c", 3), ("d", 3)])
     quarantine = warehouse.read(ingest.quarantine_of(TRANSACTION_FILES))
     assert_rows(quarantine.select("line_no", "reason"), [(4, "bad_number")])

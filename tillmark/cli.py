@@ -12,20 +12,20 @@ from tillmark import schemas
 from tillmark.analytics.quality import file_audit
 from tillmark.analytics.roi import daily_report, daily_roas
 from tillmark.mockdata.generators import mock_marketing, mock_transactions
-from tillmark.plans import incremental, loads, predictions, refresh
+from tillmark.plans import incremental, loads, merges, predictions, refresh
 from tillmark.queries import TOPICS, all_queries, queries_of
 from tillmark.session import build_session
 from tillmark.sources.exports import CsvExport
 from tillmark.sources.landing import DeliveryMissing, read_lines
 from tillmark.sources.tables import TableNotFound
-from tillmark.sources.warehouse import RAW_MARKETING, RAW_TRANSACTIONS, Warehouse
-from tillmark.streaming import feeds, ingest
+from tillmark.sources.warehouse import CLEANED_ORDERS, RAW_MARKETING, RAW_TRANSACTIONS, Warehouse
+from tillmark.streaming import feeds, ingest, orders
 from tillmark.streaming.runtime import open_inbox
 
 # Each streaming job with the schemas of the inboxes that it reads.
 _STREAM_JOBS = {
-    "orders": (feeds.maintain_orders, [schemas.TRANSACTION_FEED]),
-    "report": (feeds.maintain_report, [schemas.TRANSACTION_FEED, schemas.MARKETING_FEED]),
+    "orders": (orders.maintain_orders, [schemas.TRANSACTION_FEED]),
+    "report": (orders.maintain_report, [schemas.TRANSACTION_FEED, schemas.MARKETING_FEED]),
     "campaign-months": (feeds.maintain_campaign_months, [schemas.MARKETING_FEED]),
     "resends": (feeds.drop_resends, [schemas.TRANSACTION_FEED]),
     "feed-quality": (feeds.watch_feed_quality, [schemas.TRANSACTION_FEED]),
@@ -77,6 +77,13 @@ def _salvage(arguments: argparse.Namespace) -> None:
     warehouse.read(loads.QUARANTINE).groupBy("feed", "reason").count().show()
 
 
+def _rebuild(arguments: argparse.Namespace) -> None:
+    """Rebuild staging and the daily report from the raw tables, with what has been appended."""
+    warehouse = _warehouse(arguments)
+    refresh.rebuild_staging_from_dated(warehouse)
+    refresh.rebuild_gold(warehouse, strict=False)
+
+
 def _merge(arguments: argparse.Namespace) -> None:
     """Merge one batch of each feed into staging and update the days of the report it touches."""
     warehouse = _warehouse(arguments)
@@ -98,7 +105,12 @@ def _stream(arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(arguments)
     inboxes = zip(arguments.inbox, inbox_schemas, strict=True)
     streams = [open_inbox(warehouse.spark, folder, schema) for folder, schema in inboxes]
-    job(warehouse, *streams, interval=arguments.every).awaitTermination()
+    query = job(warehouse, *streams, interval=arguments.every)
+    if arguments.every:
+        # A job may consist of several queries, and the failure of any must end the process.
+        warehouse.spark.streams.awaitAnyTermination()
+    else:
+        query.awaitTermination()
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -115,7 +127,7 @@ def _score(arguments: argparse.Namespace) -> None:
 
 
 def _tables(arguments: argparse.Namespace) -> None:
-    """List the tables of a warehouse, and optionally register them in Spark's catalog."""
+    """List the tables of a warehouse, and optionally keep them registered in Spark's catalog."""
     warehouse = _warehouse(arguments)
     if arguments.register is not None:
         warehouse.register(arguments.register)
@@ -129,8 +141,12 @@ def _show(arguments: argparse.Namespace) -> None:
 
 def _compact(arguments: argparse.Namespace) -> None:
     """Rewrite a table for the fastest reading, and print the folders that it no longer uses."""
-    table = _warehouse(arguments).table(arguments.table)
-    table.compact()
+    warehouse = _warehouse(arguments)
+    table = warehouse.table(arguments.table)
+    if table.name == CLEANED_ORDERS and merges.RANK in table.current().struct.names:
+        merges.fold_winners(warehouse)
+    else:
+        table.compact()
     print(*table.unused_folders(), sep="\n")
 
 
@@ -196,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
 
     audit = command(_audit, "feed", "landing", feed=_DELIVERIES)
     command(_salvage, "warehouse", "transactions", "marketing")
+    command(_rebuild, "warehouse")
 
     merge = command(_merge, "warehouse", "transactions", "marketing")
     merge.add_argument("--start-from-raw", action="store_true", help="needed after a rebuild")

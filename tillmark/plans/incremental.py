@@ -1,7 +1,7 @@
 """Carrying the changes that merges make in staging on to the gold tables.
 
-Each gold table remembers the staging versions that it reflects, and takes in what has changed since
-then. So no change is applied twice, and a crash between staging and gold heals with the next batch.
+Each gold table remembers the staging versions that it reflects, and sums afresh the days that have
+been touched since. So a crash between staging and gold heals with the next batch.
 """
 
 from functools import partial
@@ -10,35 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.analytics.roi import cpa, daily_marketing, daily_sales, marketing_totals, roas
-from tillmark.functions.dates import distinct_dates, is_among, month_of
-from tillmark.functions.numbers import is_finite
+from tillmark.functions.dates import is_among, month_of
 from tillmark.plans import merges
-from tillmark.plans.merges import CAMPAIGN_DAYS, FORMER
+from tillmark.plans.merges import CAMPAIGN_DAYS
 from tillmark.scratch import materialize
 from tillmark.session import concurrently
-from tillmark.sources.tables import DELETED, Layout, Table
+from tillmark.sources.tables import Table
 from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD, Warehouse
 
 CAMPAIGN_MONTHS = "gold.campaign_months"
 
-_REPORT_LAYOUT = Layout(["date"])
-_CAMPAIGN_MONTHS_LAYOUT = Layout(["campaign_id", "month"])
-
-# The report keeps both sides of every day as bookkeeping. A day that lacks one is a deleted row.
+# The report keeps both sides of every day as bookkeeping, and shows the days that have both.
 _SALES, _SPEND = "_sales", "_spend"
-# Subtracting doubles leaves an error in proportion to what is subtracted. A day is summed afresh
-# once this many times its revenue has been withdrawn, which would cost three of sixteen digits.
-_MAX_WITHDRAWN = 1_000
+_COMPLETE_DAYS = f"SELECT * FROM {{rows}} WHERE {_SALES} IS NOT NULL AND {_SPEND} IS NOT NULL"
 
 
 class _Source:
-    """A staging table, pinned to its present version, and what a gold table has missed of it."""
+    """A staging table, pinned to its present version, and the days that a gold table has missed."""
 
     def __init__(self, table: Table, target: Table):
         self.table, self.version = table, table.current()
-        reflected = target.tags().get("sources", {}).get(table.name, 0)
-        # None if the table was replaced meanwhile, so that the target must be built afresh.
-        self.missed = table.changes_since(reflected, self.version)
+        reflected = target.tags().get("sources", {}).get(table.name)
+        # None if the target must be built afresh.
+        self.days = merges.days_touched(table, reflected, self.version) if reflected else None
 
     def read(self) -> DataFrame:
         return self.table.read(self.version)
@@ -64,101 +58,54 @@ def merge_into_report(warehouse: Warehouse, transactions: DataFrame, marketing:
     refresh_report_days(warehouse)
 
 
-def refresh_report_days(warehouse: Warehouse) -> None:
+def refresh_report_days(warehouse: Warehouse, sales_by_day: str | None = None) -> None:
     """Replace the days of the report that merges touched, including those an order has left.
 
-    Late versions touch nearly every day, so sales are adjusted by the changed orders alone. Spend
-    can cancel out to exactly zero and is restated for few days, so those days are summed afresh.
+    Sales are summed from the cleaned orders, unless ``sales_by_day`` names a table that has them.
     """
     report = warehouse.table(ROI_DASHBOARD)
-    orders = _Source(warehouse.table(CLEANED_ORDERS), report)
+    orders = _Source(warehouse.table(sales_by_day or CLEANED_ORDERS), report)
     campaign_days = _Source(warehouse.table(CAMPAIGN_DAYS), report)
-    tags = _reflecting(orders, campaign_days)
-    if orders.missed is None or campaign_days.missed is None:
-        sides = _sales(orders.read()).join(_spend(campaign_days.read()), "date", "full")
-        report.replace(_report_rows(sides), _REPORT_LAYOUT, tags)
+    if orders.days == campaign_days.days == []:
         return
-
-    stored = report.read_stored()
-    sales, restated_dates = concurrently(
-        warehouse.spark,
-        partial(_adjusted_sales, stored, orders),
-        partial(distinct_dates, campaign_days.missed),
-    )
-    spend = _spend(campaign_days.read().where(is_among("date", restated_dates)))
-    kept = stored.select("date", *(F.col(side).alias(f"kept{side}") for side in (_SALES, _SPEND)))
-    sides = sales.join(spend, "date", "full").join(kept, "date", "left")
-    merged = sides.withColumns({side: F.coalesce(side, f"kept{side}") for side in (_SALES, _SPEND)})
-    report.upsert(_report_rows(merged), _REPORT_LAYOUT, tags)
+    sales = orders.read() if sales_by_day else daily_sales(orders.read())
+    sides = [
+        _side(report, _SALES, sales.select("date", "total_revenue", "total_orders"), orders),
+        _side(report, _SPEND, daily_marketing(campaign_days.read()), campaign_days),
+    ]
+    days = sides[0].join(sides[1], "date", "full")
+    totals = days.select("date", f"{_SALES}.*", f"{_SPEND}.*", _SALES, _SPEND)
+    rows = totals.select("*", roas(), cpa())
+    report.replace(rows, view=_COMPLETE_DAYS, tags=_reflecting(orders, campaign_days))
 
 
 def refresh_campaign_months(warehouse: Warehouse) -> None:
-    """Recompute the month-to-date totals of the campaigns and months that merges touched."""
+    """Recompute the month-to-date totals of the months that merges touched."""
     months = warehouse.table(CAMPAIGN_MONTHS)
     source = _Source(warehouse.table(CAMPAIGN_DAYS), months)
-    keys, month = list(_CAMPAIGN_MONTHS_LAYOUT.keys), month_of(F.col("date"))
-    days = source.read().withColumn("month", month)
-    if source.missed is not None:
-        touched = source.missed.withColumn("month", month)
-        # The plain filter lets the scan skip the months that no restatement reaches back to.
-        recent = days.where(F.col("date") >= touched.agg(F.min("month")).first()[0])
-        days = recent.join(touched, keys, "left_semi")
-    totals = days.groupBy(*keys).agg(F.count("*").alias("days"), *marketing_totals())
-    write = months.replace if source.missed is None else months.upsert
-    write(totals, _CAMPAIGN_MONTHS_LAYOUT, _reflecting(source))
+    if source.days == []:
+        return
+    days = source.read().withColumn("month", month_of(F.col("date")))
+    keys, totals = ["campaign_id", "month"], [F.count("*").alias("days"), *marketing_totals()]
+    if source.days is None:
+        months.replace(days.groupBy(*keys).agg(*totals), by_month="month", tags=_reflecting(source))
+        return
+    touched = sorted({day.replace(day=1) for day in source.days})
+    # The filter on the date lets the scan skip the months that no restatement reaches back to.
+    recent = days.where((F.col("date") >= touched[0]) & is_among("month", touched))
+    changed = materialize(recent.groupBy(*keys).agg(*totals))
+    months.merge(changed, keys, days=touched, tags=_reflecting(source))
+
+
+def _side(report: Table, name: str, totals: DataFrame, source: _Source) -> DataFrame:
+    """One side of the report by date: ``totals`` for the touched days, and the rest as stored."""
+    fresh = totals.select("date", F.struct(*totals.columns[1:]).alias(name)).dropna()
+    if source.days is None:
+        return fresh
+    touched = is_among("date", source.days)
+    return fresh.where(touched).union(report.read_stored().select("date", name).where(~touched))
 
 
 def _reflecting(*sources: _Source) -> dict:
     """The tags of a gold table that is up to date with ``sources``."""
     return {"sources": {source.table.name: source.version.number for source in sources}}
-
-
-def _sales(orders: DataFrame) -> DataFrame:
-    totals = F.struct("total_revenue", "total_orders", F.lit(0.0).alias("withdrawn"))
-    return daily_sales(orders).where(F.isnotnull("date")).select("date", totals.alias(_SALES))
-
-
-def _spend(campaign_days: DataFrame) -> DataFrame:
-    days = daily_marketing(campaign_days)
-    return days.select("date", F.struct(*days.columns[1:]).alias(_SPEND))
-
-
-def _adjusted_sales(stored: DataFrame, orders: _Source) -> DataFrame:
-    """The sales of the days that missed orders enter or leave, starting from the ``stored``."""
-    entering = orders.missed.where(~F.col(DELETED)).select("transaction_date", "amount", F.lit(1))
-    leaving = orders.missed.select(f"{FORMER}.*", F.lit(-1))
-    amount, sign = F.col("amount"), F.col("sign")
-    moves = (
-        entering.union(leaving)
-        .toDF("date", "amount", "sign")
-        .where(F.isnotnull("date"))
-        .groupBy("date")
-        .agg(
-            F.sum(sign * amount).alias("total_revenue"),
-            F.sum(sign).alias("total_orders"),
-            F.sum(F.when(sign < 0, amount).otherwise(0.0)).alias("withdrawn"),
-        )
-    )
-    sums = (
-        (F.col(name) + F.coalesce(f"{_SALES}.{name}", F.lit(0))).alias(name)
-        for name in moves.columns[1:]
-    )
-    with_stored = moves.join(stored.select("date", _SALES), "date", "left")
-    days = materialize(with_stored.select("date", F.struct(*sums).alias(_SALES)))
-
-    revenue, withdrawn = F.col(f"{_SALES}.total_revenue"), F.col(f"{_SALES}.withdrawn")
-    precise = is_finite(revenue) & (withdrawn <= _MAX_WITHDRAWN * revenue)
-    trusted = precise | (F.col(f"{_SALES}.total_orders") == 0)
-    doubtful = distinct_dates(days.where(~trusted))
-    if not doubtful:
-        return days
-    recounted = _sales(orders.read().where(is_among("transaction_date", doubtful)))
-    return days.where(trusted).union(recounted)
-
-
-def _report_rows(sides: DataFrame) -> DataFrame:
-    """The rows of ``roi.daily_report`` for days with both sides, and deleted rows for the rest."""
-    has_orders = F.col(f"{_SALES}.total_orders") > 0
-    days = sides.select("date", F.when(has_orders, F.col(_SALES)).alias(_SALES), _SPEND)
-    totals = days.select("date", f"{_SALES}.*", f"{_SPEND}.*", _SALES, _SPEND).drop("withdrawn")
-    return totals.select("*", roas(), cpa(), (F.isnull(_SALES) | F.isnull(_SPEND)).alias(DELETED))

@@ -1,9 +1,12 @@
 """Merging batches of feed rows into the staging tables, without rebuilding them.
 
 Each stored row remembers the rank of the version that it holds, and only a higher rank replaces it.
-So batch boundaries, arrival order and replays do not matter.
+So batch boundaries, arrival order and replays do not matter. A merge is a join that finds the rows
+which change, and a rewrite of the months that hold them.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 from itertools import pairwise
 
@@ -16,7 +19,7 @@ from tillmark.functions.orders import is_valid_order, version
 from tillmark.schemas import MEASURES
 from tillmark.scratch import materialize
 from tillmark.session import concurrently
-from tillmark.sources.tables import DELETED, Layout, Table
+from tillmark.sources.tables import Table, TableVersion
 from tillmark.sources.warehouse import CLEANED_ORDERS, Warehouse
 
 CAMPAIGN_DAYS = "staging.campaign_days"
@@ -24,39 +27,51 @@ ORDER_FEED_QUARANTINE = "raw.transaction_feed_quarantine"
 MARKETING_FEED_QUARANTINE = "raw.marketing_feed_quarantine"
 UNDATED_MARKETING = "raw.undated_marketing"
 
-# The date and amount with which an order counted before a change; null if it did not count.
-FORMER = "_former"
+RANK, VALID = "_rank", "_valid"
 
-ORDERS_LAYOUT = Layout(["order_id"], sort_column="transaction_date")
-_CAMPAIGN_DAYS_LAYOUT = Layout(["campaign_id", "date"], sort_column="date")
-_QUARANTINE_LAYOUT = Layout(["row_id"])
+# Invalid orders are stored but not shown, so that a stale version cannot bring them back.
+_VALID_ORDERS = f"SELECT * FROM {{rows}} WHERE {VALID}"
+# A stream adds an order's new winner without removing the old one, so readers get the highest.
+_WINNERS = f"SELECT inline(array(max_by(struct(*), {RANK}))) FROM {{rows}} GROUP BY order_id"
+_VALID_WINNERS = _VALID_ORDERS.format(rows=f"({_WINNERS})")
 
-_RANK = "_rank"
+_CAMPAIGN_DAY = ["campaign_id", "date"]
 
 
 def start_orders(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Replace the cleaned orders by those of ``raw``, in the form that batches can be merged into.
-
-    Invalid orders stay as deleted rows, so that a stale version cannot bring them back.
-    """
-    warehouse.table(CLEANED_ORDERS).replace(_ranked_orders(raw), ORDERS_LAYOUT)
+    """Replace the cleaned orders by those of ``raw``, in a form that batches can merge into."""
+    _replace_orders(warehouse.table(CLEANED_ORDERS), ranked_orders(latest_versions(raw)))
 
 
 def merge_orders(warehouse: Warehouse, batch: DataFrame) -> None:
     """Insert, update and delete cleaned orders; rows with unreadable dates are quarantined."""
-    table, quarantine = warehouse.table(CLEANED_ORDERS), warehouse.table(ORDER_FEED_QUARANTINE)
+    table = warehouse.table(CLEANED_ORDERS)
     unreadable = is_unreadable_date(F.col("transaction_date"))
-    changes = _ranked_orders(batch.where(~unreadable))
-    if _holds_ranks(table):
-        offered = materialize(changes.drop(FORMER))
-        former = F.when(~F.col(DELETED), F.struct("transaction_date", "amount")).alias(FORMER)
-        stored = table.look_up(offered).select("order_id", _RANK, former)
-        changes = _outranking(offered, stored, ORDERS_LAYOUT)
-    concurrently(
-        warehouse.spark,
-        partial(table.upsert, changes, ORDERS_LAYOUT),
-        partial(quarantine.upsert, batch.where(unreadable), _QUARANTINE_LAYOUT),
-    )
+    offered = ranked_orders(latest_versions(batch.where(~unreadable)))
+
+    def merge() -> None:
+        if not holds_ranks(table):
+            _replace_orders(table, offered)
+            return
+        if table.current().view == _VALID_WINNERS:
+            fold_winners(warehouse)
+        _merge_outranking(table, offered, table.read_stored(), ["order_id"])
+
+    set_aside = partial(quarantine, warehouse.table(ORDER_FEED_QUARANTINE), batch.where(unreadable))
+    concurrently(warehouse.spark, merge, set_aside)
+
+
+def append_winners(warehouse: Warehouse, winners: DataFrame) -> None:
+    """Add :func:`ranked_orders` to the cleaned orders without reading them. Repeats do no harm."""
+    table = warehouse.table(CLEANED_ORDERS)
+    holds_ranks(table)
+    table.append(winners, view=_VALID_WINNERS)
+
+
+def fold_winners(warehouse: Warehouse) -> None:
+    """Rewrite the cleaned orders without the versions that appended winners have superseded."""
+    table = warehouse.table(CLEANED_ORDERS)
+    _replace_orders(table, warehouse.spark.sql(_WINNERS, rows=table.read_stored()))
 
 
 def start_campaign_days(warehouse: Warehouse, raw_marketing: DataFrame) -> None:
@@ -65,38 +80,58 @@ def start_campaign_days(warehouse: Warehouse, raw_marketing: DataFrame) -> None:
     days = (
         dated_marketing(raw_marketing)
         .where(F.isnotnull("date"))
-        .groupBy(*_CAMPAIGN_DAYS_LAYOUT.keys)
+        .groupBy(*_CAMPAIGN_DAY)
         .agg(*(F.sum(name).alias(name) for name in MEASURES))
-        .withColumns({"source": F.lit("raw"), _RANK: lowest_rank})
+        .withColumns({"source": F.lit("raw"), RANK: lowest_rank})
     )
     concurrently(
         warehouse.spark,
-        partial(warehouse.table(CAMPAIGN_DAYS).replace, days, _CAMPAIGN_DAYS_LAYOUT),
+        partial(warehouse.table(CAMPAIGN_DAYS).replace, days, by_month="date"),
         partial(warehouse.table(UNDATED_MARKETING).replace, raw_marketing.where(_is_undated())),
     )
 
 
 def merge_campaign_days(warehouse: Warehouse, batch: DataFrame) -> None:
     """Let a campaign day's latest receipt replace its figures; undated rows are quarantined."""
-    table, quarantine = warehouse.table(CAMPAIGN_DAYS), warehouse.table(MARKETING_FEED_QUARANTINE)
-    keys, receipt = _CAMPAIGN_DAYS_LAYOUT.keys, F.struct("received_at", "row_id").alias(_RANK)
-    changes = (
+    table, receipt = warehouse.table(CAMPAIGN_DAYS), F.struct("received_at", "row_id").alias(RANK)
+    latest = (
         dated_marketing(batch)
         .where(F.isnotnull("date"))
-        .groupBy(*keys)
+        .groupBy(*_CAMPAIGN_DAY)
         .agg(F.max(F.struct(receipt, *MEASURES)).alias("latest"))
-        .select(*keys, "latest.*", F.lit("feed").alias("source"))
-    )
-    if _holds_ranks(table):
-        offered = materialize(changes)
-        stored = table.look_up(offered).where(is_among("date", distinct_dates(offered)))
-        changes = _outranking(offered, stored.select(*keys, _RANK), _CAMPAIGN_DAYS_LAYOUT)
-    concurrently(
-        warehouse.spark,
-        partial(table.upsert, changes, _CAMPAIGN_DAYS_LAYOUT),
-        partial(quarantine.upsert, batch.where(_is_undated()), _QUARANTINE_LAYOUT),
+        .select(*_CAMPAIGN_DAY, "latest.*", F.lit("feed").alias("source"))
     )
 
+    def merge() -> None:
+        if not holds_ranks(table):
+            table.replace(latest, by_month="date")
+            return
+        rivals = table.read_stored().where(is_among("date", distinct_dates(dated_marketing(batch))))
+        _merge_outranking(table, latest, rivals, _CAMPAIGN_DAY)
+
+    undated = batch.where(_is_undated())
+    set_aside = partial(quarantine, warehouse.table(MARKETING_FEED_QUARANTINE), undated)
+    concurrently(warehouse.spark, merge, set_aside)
+
+
+def days_touched(table: Table, since: int, until: TableVersion) -> list[date] | None:
+    """The days that merges have changed after a version, or ``None`` after any other write."""
+    days = set()
+    for number in range(until.number, since, -1):
+        touched = table.version(number).tags.get("touched")
+        if touched is None:
+            return None
+        days.update(map(date.fromisoformat, touched))
+    return sorted(days)
+
+
+def quarantine(table: Table, rows: DataFrame) -> None:
+    """Add the feed rows that ``table`` does not hold yet."""
+    if not table.exists():
+        table.replace(rows)
+    elif not rows.isEmpty():
+        table.append(rows.join(table.read(), "row_id", "anti"))
+
 
 def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut a backlog of feed rows into ``count`` batches that span equal times of receipt."""
@@ -109,28 +144,36 @@ def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
     return [feed.where(~before_start & before_end) for before_start, before_end in bounds]
 
 
-def _is_undated() -> Column:
-    return read_date(F.col("date")).isNull()
-
-
-def _ranked_orders(rows: DataFrame) -> DataFrame:
-    bookkeeping = {
-        _RANK: version(),
-        DELETED: ~is_valid_order(),
-        FORMER: F.lit(None).cast("struct<transaction_date: date, amount: double>"),
-    }
-    return latest_versions(rows).withColumns(standard_columns() | bookkeeping)
+def ranked_orders(latest: DataFrame) -> DataFrame:
+    """Each order's latest version in standard form, with its rank and whether it is valid."""
+    return latest.withColumns(standard_columns() | {RANK: version(), VALID: is_valid_order()})
 
 
-def _holds_ranks(table: Table) -> bool:
+def holds_ranks(table: Table) -> bool:
     """False for a table that the first batch has yet to create; an error for one without ranks."""
-    if table.exists() and _RANK not in table.current().struct.names:
+    if table.exists() and RANK not in table.current().struct.names:
         raise ValueError(f"{table.name} was rebuilt in full; start it again before merging")
     return table.exists()
 
 
-def _outranking(offered: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
-    """The ``offered`` rows that are new or outrank the ``stored``, with its further columns."""
-    keys, stored_rank = list(layout.keys), F.col("_stored_rank")
-    rivals = offered.join(stored.withColumnRenamed(_RANK, "_stored_rank"), keys, "left")
-    return rivals.where(stored_rank.isNull() | (F.col(_RANK) > stored_rank)).drop("_stored_rank")
+def _is_undated() -> Column:
+    return read_date(F.col("date")).isNull()
+
+
+def _replace_orders(table: Table, orders: DataFrame) -> None:
+    table.replace(orders, by_month="transaction_date", view=_VALID_ORDERS)
+
+
+def _merge_outranking(
+    table: Table, offered: DataFrame, stored: DataFrame, keys: Sequence[str]
+) -> None:
+    """Merge the ``offered`` rows that are new or outrank the ``stored``, if there are any."""
+    day = table.current().by_month
+    rivals = stored.select(*keys, F.struct(RANK, day).alias("rival"))
+    wins = F.col(f"rival.{RANK}").isNull() | (F.col(RANK) > F.col(f"rival.{RANK}"))
+    changes = materialize(offered.join(rivals, list(keys), "left").where(wins))
+    left = F.when(F.isnull("rival"), F.col(day)).otherwise(F.col("rival")[day])
+    days = [row[0] for row in changes.select(F.explode(F.array(day, left))).distinct().collect()]
+    if days:
+        tags = {"touched": [touched.isoformat() for touched in days if touched]}
+        table.merge(changes.drop("rival"), keys, days=days, tags=tags)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tillmark.analytics.cleaning import clean_orders, dated_marketing
 from tillmark.analytics.roi import daily_report
+from tillmark.functions.dates import is_unreadable_date
 from tillmark.functions.numbers import sum_or_zero
-from tillmark.plans.loads import load_strictly
-from tillmark.schemas import MARKETING_FILES, TRANSACTION_FILES
+from tillmark.plans.loads import LoadRefused, load_strictly
+from tillmark.schemas import MARKETING_FILES, TRANSACTION_FILES, Delivery
 from tillmark.session import concurrently, small_table
+from tillmark.sources.landing import listing_digest
 from tillmark.sources.versions import VersionLog
 from tillmark.sources.warehouse import (
     CLEANED_ORDERS,
@@ -44,6 +46,16 @@ def rebuild_staging(warehouse: Warehouse, tags: Mapping | None = None, strict: b
     warehouse.table(CLEANED_ORDERS).replace(orders, tags=tags)
 
 
+def rebuild_staging_from_dated(warehouse: Warehouse) -> None:
+    """Like :func:`rebuild_staging`, but a row with unreadable date text is no version at all.
+
+    This suits a raw table that streams append to, where one such row must not hide a sound one.
+    """
+    raw = warehouse.read(RAW_TRANSACTIONS)
+    usable = raw.where(~is_unreadable_date(F.col("transaction_date")))
+    warehouse.table(CLEANED_ORDERS).replace(clean_orders(usable))
+
+
 def rebuild_gold(
     warehouse: Warehouse,
     tags: Mapping | None = None,
@@ -56,6 +68,17 @@ def rebuild_gold(
     warehouse.table(ROI_DASHBOARD).replace(days, tags=tags)
 
 
+def rebuild_from(warehouse: Warehouse, raw: DataFrame, raw_marketing: DataFrame) -> None:
+    """Replace all four tables, from rows that are already typed. Unreadable dates read as null."""
+    concurrently(
+        warehouse.spark,
+        partial(warehouse.table(RAW_TRANSACTIONS).replace, raw),
+        partial(warehouse.table(RAW_MARKETING).replace, raw_marketing),
+    )
+    rebuild_staging(warehouse, strict=False)
+    rebuild_gold(warehouse, strict=False)
+
+
 def daily_refresh(
     warehouse: Warehouse,
     transactions_landing: str,
@@ -69,38 +92,44 @@ def daily_refresh(
     """Rebuild the four tables from the two landing folders.
 
     A step that fails is tried again ``retries`` times, ``retry_delay`` seconds apart. If it still
-    fails, its former table stays in service and the later steps do not run.
+    fails, its former table stays in service and the later steps do not run. A refused delivery is
+    tried again only if its files changed while they were read.
 
     Each table is published with the ``run_id`` that wrote it. Calling again with the same id is a
     restart: it skips the finished steps and completes the others. Without an id, every call is a
     new run.
     """
-    run_id = run_id or uuid.uuid4().hex
+    spark, run_id = warehouse.spark, run_id or uuid.uuid4().hex
     tags = {"run_id": run_id, "attempt": _start_attempt(warehouse, run_id)}
 
-    def run(step: str, write: Callable[..., None]) -> None:
+    def run(step: str, write: Callable[..., None], landing: str | None = None) -> None:
         table = warehouse.table(_STEPS[step][0])
         for retries_left in range(retries, -1, -1):
             if table.tags().get("run_id") == run_id:
                 _logger.info("run %s has already finished step %s", run_id, step)
+                warehouse.serve(table)
                 return
+            listing = None
             try:
+                if landing and retries_left:
+                    listing = listing_digest(spark, landing)
                 write(tags=tags)
                 return
             except Exception as error:
-                if not retries_left:
+                refused = isinstance(error, LoadRefused)
+                if not retries_left or refused and listing == listing_digest(spark, landing):
                     raise
                 cause = str(error).strip().partition("\n")[0]
                 _logger.warning("retrying step %s in %g seconds: %s", step, retry_delay, cause)
                 time.sleep(retry_delay)
 
-    loads = {TRANSACTION_FILES: transactions_landing, MARKETING_FILES: marketing_landing}
+    def load(delivery: Delivery, landing: str) -> None:
+        run(delivery.feed, partial(load_strictly, warehouse, delivery, landing), landing)
+
     concurrently(
-        warehouse.spark,
-        *(
-            partial(run, delivery.feed, partial(load_strictly, warehouse, delivery, landing))
-            for delivery, landing in loads.items()
-        ),
+        spark,
+        partial(load, TRANSACTION_FILES, transactions_landing),
+        partial(load, MARKETING_FILES, marketing_landing),
     )
     run("staging", partial(rebuild_staging, warehouse))
     run("gold", partial(rebuild_gold, warehouse, report=report))

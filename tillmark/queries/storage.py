@@ -1,41 +1,61 @@
 """Storing tables in the zones, finding them by name and exporting them."""
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.analytics.cleaning import require_columns as require
 from tillmark.analytics.roi import daily_marketing
-from tillmark.plans.refresh import rebuild_gold, rebuild_staging
+from tillmark.functions.dates import is_unreadable_date
+from tillmark.plans.refresh import rebuild_from
 from tillmark.queries import inputs
 from tillmark.schemas import TRANSACTIONS
-from tillmark.scratch import new_folder
-from tillmark.session import concurrently
+from tillmark.scratch import materialize, new_folder
 from tillmark.sources.exports import CsvExport
 from tillmark.sources.extracts import read_extract
-from tillmark.sources.warehouse import RAW_MARKETING, RAW_TRANSACTIONS, Warehouse
+from tillmark.sources.warehouse import (
+    RAW_MARKETING,
+    RAW_TRANSACTIONS,
+    ROI_DASHBOARD,
+    Warehouse,
+    catalog_listing,
+)
 
 
 def zone_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The four tables of a freshly set-up warehouse, as a later run finds them by name."""
+    """The four tables of a freshly set-up warehouse, as a SQL reader finds them by name."""
     warehouse = Warehouse.scratch(spark)
     warehouse.create_zones()
-    concurrently(
-        spark,
-        *(
-            partial(warehouse.table(table).replace, read_extract(spark, folder, name))
-            for table, name in inputs.RAW_TABLES.items()
-        ),
-    )
-    rebuild_staging(warehouse, strict=False)
-    rebuild_gold(warehouse, strict=False)
-    return Warehouse(spark, warehouse.folder.path).listing()
+    raw = inputs.raw_transactions(spark, folder)
+    rebuild_from(warehouse, raw, inputs.raw_marketing(spark, folder))
+    return catalog_listing(spark, _register(Warehouse(spark, warehouse.folder.path)))
+
+
+def sql_reader_sees_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """What one unchanged dashboard query finds after a first and after a second refresh.
+
+    The second also takes the transaction feed, except for rows with unreadable dates. The reader
+    knows only the table's name, which every refresh points at the new rows.
+    """
+    warehouse = Warehouse.scratch(spark)
+    columns = "date, total_revenue, total_orders, total_spend, roas"
+    dashboard = f"SELECT {columns} FROM {_register(warehouse)}{ROI_DASHBOARD}"
+    raw = inputs.raw_transactions(spark, folder)
+    feed = read_extract(spark, folder, "transaction_feed")
+    received = feed.where(~is_unreadable_date(F.col("transaction_date"))).select(*raw.columns)
+
+    def refreshed(number: int, transactions: DataFrame) -> DataFrame:
+        rebuild_from(warehouse, transactions, inputs.raw_marketing(spark, folder))
+        return materialize(spark.sql(dashboard)).select(F.lit(number).alias("refresh_no"), "*")
+
+    return refreshed(1, raw).union(refreshed(2, raw.union(received)))
 
 
 def overwrite_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw transactions table after a load with required ids has replaced what it held."""
-    warehouse = inputs.warehouse_over(spark, folder, RAW_TRANSACTIONS)
-    table = warehouse.table(RAW_TRANSACTIONS)
+    """The raw transactions table after a load with required ids has replaced the feed's rows."""
+    table = Warehouse.scratch(spark).table(RAW_TRANSACTIONS)
+    table.replace(read_extract(spark, folder, "transaction_feed").select(*TRANSACTIONS.names))
     table.replace(require(inputs.raw_transactions(spark, folder), "order_id"))
     return table.read()
 
@@ -48,8 +68,9 @@ def replace_table_as(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_zone_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw marketing table, found by its zone and name."""
-    return inputs.warehouse_over(spark, folder, RAW_MARKETING).read(RAW_MARKETING)
+    """The raw marketing table, found in Spark's catalog by its zone and name."""
+    prefix = _register(inputs.warehouse_over(spark, folder, RAW_MARKETING))
+    return spark.table(prefix + RAW_MARKETING)
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +81,10 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     export = CsvExport(spark, new_folder(spark, "export"))
     export.replace(inputs.raw_transactions(spark, folder))
     return export.read(TRANSACTIONS)
+
+
+def _register(warehouse: Warehouse) -> str:
+    """Register a scratch warehouse under a prefix that no other run uses, and return that."""
+    prefix = f"run_{uuid.uuid4().hex}_"
+    warehouse.register(prefix)
+    return prefix

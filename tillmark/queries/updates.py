@@ -13,7 +13,7 @@ def staging_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFr
     """The cleaned orders after the transaction feed has been merged into them.
 
     The result equals a rebuild over all rows, except that feed rows with unreadable dates are
-    quarantined. Only the changed orders are written.
+    quarantined. Only the months with a changed order are rewritten.
     """
     warehouse = Warehouse.scratch(spark)
     merges.start_orders(warehouse, inputs.raw_transactions(spark, folder))

@@ -1,33 +1,24 @@
-"""Parquet tables that are replaced, appended to or upserted in one atomic step.
+"""Parquet tables that are replaced, appended to or merged into in one atomic step.
 
-An upsert writes only the changed rows, and readers lay them over the table's base. Columns whose
+A version of a table is a list of folders, and reading it is a plain scan of those. Columns whose
 name starts with an underscore are bookkeeping and are hidden from readers.
 """
 
 import dataclasses
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillmark.session import shuffle_partitions
 from tillmark.sources.folders import Folder
 from tillmark.sources.versions import DATA, VersionLog
 
-DELETED = "_deleted"
-CHANGE_NO = "_change_no"
-
-# Every append and upsert adds a folder. Beyond this number, the smaller half of them become one, so
-# a row is rewritten only a logarithmic number of times.
-MAX_FOLDERS = 16
-# Readers pay for pending changes, so at this share of the base they are folded into it instead.
-_MAX_CHANGE_SHARE = 0.2
-# A lookup hashes at most this many keys in a task, about 100 MB. Beyond it, both sides are sorted.
-_MAX_HASHED_KEYS = 1_000_000
+_MONTH = "_month"
+_UNDATED = "none"
 
 
 class TableNotFound(LookupError):
@@ -35,30 +26,18 @@ class TableNotFound(LookupError):
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How a table that accepts upserts is stored.
+class TableVersion:
+    """One published state of a table.
 
-    ``keys`` must be unique and never null. A large table names a ``sort_column``. Its base is then
-    bucketed by key, so that no lookup or upsert shuffles it, and sorted by that column, so that a
-    filter on it skips most of each file.
+    ``by_month`` names the date column by whose months the folders are divided. ``view`` is the
+    query over ``{rows}`` that readers get in place of the stored rows.
     """
 
-    keys: Sequence[str]
-    sort_column: str | None = None
-
-
-@dataclass(frozen=True)
-class TableVersion:
-    """One published state of a table: where its rows are and how they came about."""
-
     number: int
-    operation: str
     schema: dict
-    base: Sequence[str]
-    changes: Sequence[str] = ()
-    keys: Sequence[str] = ()
-    sort_column: str | None = None
-    buckets: int = 0
+    folders: Sequence[str]
+    by_month: str | None = None
+    view: str | None = None
     tags: dict = dataclasses.field(default_factory=dict)
 
     @property
@@ -67,13 +46,10 @@ class TableVersion:
         return StructType.fromJson(self.schema)
 
     @property
-    def visible_columns(self) -> list[str]:
-        """The columns that readers see."""
-        return [name for name in self.struct.names if not name.startswith("_")]
-
-    def followed_by(self, operation: str, **changed) -> "TableVersion":
-        """The next version, which differs from this one in the ``changed`` fields."""
-        return dataclasses.replace(self, number=self.number + 1, operation=operation, **changed)
+    def query(self) -> str:
+        """What readers see, as SQL over ``{rows}``."""
+        columns = ", ".join(f"`{name}`" for name in _visible(self.struct))
+        return f"SELECT {columns} FROM " + (f"({self.view})" if self.view else "{rows}")
 
 
 class Table:
@@ -83,10 +59,13 @@ class Table:
     same step as the rows, so they cannot disagree with them after a crash.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(
+        self, spark: SparkSession, name: str, location: str, on_publish: Callable[["Table"], None]
+    ):
         self.spark = spark
         self.name = name
         self._log = VersionLog(spark, location)
+        self._on_publish = on_publish
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -97,7 +76,11 @@ class Table:
         number = self._log.latest_number()
         if number == 0:
             raise TableNotFound(f"table {self.name} does not exist at {self._log.folder.path}")
-        return self._version(number)
+        return self.version(number)
+
+    def version(self, number: int) -> TableVersion:
+        """An earlier or the present version."""
+        return TableVersion(**self._log.record(number))
 
     def tags(self) -> dict:
         """The tags of the version in service; none if the table does not exist."""
@@ -106,227 +89,156 @@ class Table:
     def read(self, version: TableVersion | None = None) -> DataFrame:
         """The rows of ``version``, or those in service now. Later writes do not affect them."""
         version = version or self.current()
-        rows = self._stored(version)
-        live = rows.where(~F.col(DELETED)) if version.keys else rows
-        return live.select(*version.visible_columns)
-
-    def read_stored(self) -> DataFrame:
-        """Like :meth:`read`, with the bookkeeping columns and the rows marked as deleted."""
-        return self._stored(self.current())
+        return self.spark.sql(version.query, rows=self.read_stored(version))
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """What :meth:`read_stored` holds for the keys of ``rows``, which must be distinct.
-
-        A bucketed base is scanned but not shuffled: the keys travel to their buckets.
-        """
-        version = self.current()
-        keys, wanted = list(version.keys), rows.select(*version.keys)
-        if version.buckets and wanted.count() <= version.buckets * _MAX_HASHED_KEYS:
-            wanted = wanted.hint("shuffle_hash")
-        found = self._scan_base(version).join(wanted, keys, "left_semi")
-        if not version.changes:
-            return found
-        changed = self._scan_changes(version, version.changes).join(wanted, keys, "left_semi")
-        return _newest(found.unionByName(changed, allowMissingColumns=True), keys).drop(CHANGE_NO)
-
-    def changes_since(self, number: int, until: TableVersion | None = None) -> DataFrame | None:
-        """The rows upserted after a version, or ``None`` if other writes have happened since."""
-        until, upserts = until or self.current(), []
-        for later in map(self._version, range(until.number, number, -1)):
-            if later.operation == "upsert":
-                upserts.append(later.changes[-1])
-            elif later.operation != "compact":
-                return None
-        return self._scan(until.struct, upserts)
+    def read_stored(self, version: TableVersion | None = None) -> DataFrame:
+        """The rows as they are stored, with their bookkeeping."""
+        version = version or self.current()
+        return self.spark.read.schema(version.struct).parquet(*self._paths(version.folders))
+
+    def as_sql(self) -> str:
+        """What :meth:`read` returns now, as a statement for Spark's catalog."""
+        version, by_parent = self.current(), defaultdict(list)
+        for path in self._paths(version.folders):
+            parent, separator, name = path.rpartition(f"/{DATA}/")
+            by_parent[parent + separator].append(name)
+        patterns = [
+            parent + (f"{{{','.join(names)}}}" if parent else names[0])
+            for parent, names in by_parent.items()
+        ]
+        stored = version.struct.names if version.view else _visible(version.struct)
+        columns = ", ".join(f"`{name}`" for name in stored)
+        scans = [f"SELECT {columns} FROM parquet.`{pattern}`" for pattern in patterns]
+        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in version.struct)
+        rows = " UNION ALL ".join(scans) or f"SELECT {', '.join(nulls)} WHERE false"
+        return version.query.format(rows=f"({rows})")
 
     def create(self, schema: StructType) -> None:
         """Publish the table without any rows, unless it exists."""
         if not self.exists():
-            self._publish(TableVersion(1, "create", schema.jsonValue(), base=[]))
+            self._publish(TableVersion(1, schema.jsonValue(), folders=[]))
 
     def attach(self, path: str, schema: StructType) -> None:
         """Serve Parquet files that exist elsewhere under this name, without copying them."""
-        number, base = self._log.latest_number() + 1, [Folder(self.spark, path).path]
-        self._publish(TableVersion(number, "attach", schema.jsonValue(), base))
+        number, folders = self._log.latest_number() + 1, [Folder(self.spark, path).path]
+        self._publish(TableVersion(number, schema.jsonValue(), folders))
 
     def replace(
         self,
         rows: DataFrame,
-        layout: Layout | None = None,
+        *,
+        by_month: str | None = None,
+        view: str | None = None,
         tags: Mapping | None = None,
         check: Callable[[], None] | None = None,
     ) -> None:
-        """Replace the rows and the schema. With a ``layout``, the table accepts upserts.
+        """Replace the rows and the schema.
 
         ``check`` runs once the rows are written, and may raise to keep them from being published.
         """
-        rows = _with_deleted_flag(rows) if layout else rows
-        version = TableVersion(
-            number=self._log.latest_number() + 1,
-            operation="replace",
-            schema=rows.schema.jsonValue(),
-            base=[],
-            keys=layout.keys if layout else (),
-            sort_column=layout.sort_column if layout else None,
-            buckets=self._bucket_count() if layout and layout.sort_column else 0,
-        )
-        with self._log.draft() as base:
-            self._write_base(rows, version, base)
-            if check:
-                check()
-        self._publish(dataclasses.replace(version, base=[base]), tags)
+        number, folders = self._log.latest_number() + 1, self._write(rows, by_month, check)
+        schema = rows.schema.jsonValue()
+        self._publish(TableVersion(number, schema, folders, by_month, view, dict(tags or {})))
 
-    def append(self, rows: DataFrame, tags: Mapping | None = None) -> None:
-        """Add rows to a table without a layout, creating it if need be."""
-        self.create(rows.schema)
-        version = self.current()
-        self._require_fit(version, rows, keys=())
-        self._publish(version.followed_by("append", base=[*version.base, self._write(rows)]), tags)
-        if len(version.base) >= MAX_FOLDERS:
-            self._merge_appends(self.current())
+    def append(
+        self, rows: DataFrame, *, view: str | None = None, tags: Mapping | None = None
+    ) -> None:
+        """Add rows, creating the table if need be. Bookkeeping that a row lacks reads as null."""
+        if not self.exists():
+            self.replace(rows, view=view, tags=tags)
+            return
+        version = self._current_that_fits(rows)
+        added = [column for column in rows.schema if column.name not in version.struct.names]
+        self._publish_after(
+            version,
+            tags,
+            schema=StructType([*version.struct, *added]).jsonValue(),
+            folders=[*version.folders, *self._write(rows, version.by_month)],
+            view=view or version.view,
+        )
 
-    def upsert(self, rows: DataFrame, layout: Layout, tags: Mapping | None = None) -> None:
-        """Insert or replace one row per key, creating the table if need be.
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        days: Collection[date | None] | None = None,
+        tags: Mapping | None = None,
+    ) -> None:
+        """Let ``rows`` take the place of the stored rows with their ``keys``, or add to them.
 
-        A row that is true in the optional column :data:`DELETED` deletes its key.
+        If the table is divided by month, only the months of ``days`` are rewritten. These must
+        cover the new rows and those that they replace. A table that is absent is created.
         """
         if not self.exists():
-            self.replace(rows, layout, tags)
+            self.replace(rows, tags=tags)
             return
-        version, rows = self.current(), _with_deleted_flag(rows)
-        self._require_fit(version, rows, layout.keys)
-        changes = self._write(rows.withColumn(CHANGE_NO, F.lit(version.number + 1).cast("long")))
-        self._publish(version.followed_by("upsert", changes=[*version.changes, changes]), tags)
-        if len(version.changes) >= MAX_FOLDERS:
-            self._merge_changes(self.current())
+        version = self._current_that_fits(rows)
+        kept = []
+        if version.by_month and days is not None:
+            months = {day.isoformat()[:7] if day else _UNDATED for day in days}
+            kept = [name for name in version.folders if name.rpartition("=")[2] not in months]
+        affected = [name for name in version.folders if name not in kept]
+        stored = self.read_stored(dataclasses.replace(version, folders=affected))
+        merged = stored.join(rows.select(*keys), list(keys), "anti").unionByName(rows)
+        self._publish_after(version, tags, folders=[*kept, *self._write(merged, version.by_month)])
 
     def compact(self) -> None:
-        """Rewrite the table as one base, which is the fastest form to read."""
+        """Rewrite the folders of many appends as one."""
         version = self.current()
-        with self._log.draft() as base:
-            self._write_base(self._stored(version), version, base)
-        self._publish(version.followed_by("compact", base=[base], changes=[]))
+        rows = self.read_stored(version)
+        self._publish_after(version, version.tags, folders=self._write(rows, version.by_month))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the version in service does not read, for a retention job to expire.
 
         A running write or reader may still need the recent ones, so expire them by age.
         """
+        used, unused = set(self.current().folders), []
+        for folder in (f"{DATA}/{name}" for name in self._log.folder.names_in(DATA)):
+            months = self._months_in(folder)
+            parts = months if used.intersection(months) else [folder]
+            unused += [part for part in parts if part not in used]
+        return self._paths(unused)
+
+    def _current_that_fits(self, rows: DataFrame) -> TableVersion:
         version = self.current()
-        stored = {f"{DATA}/{name}" for name in self._log.folder.names_in(DATA)}
-        return self.paths(sorted(stored.difference(version.base, version.changes)))
-
-    def paths(self, folders: Sequence[str]) -> list[str]:
-        """The full paths of a version's ``base`` or ``changes``."""
-        return [self._log.folder.path_of(name) for name in folders]
-
-    def _version(self, number: int) -> TableVersion:
-        return TableVersion(**self._log.record(number))
-
-    def _publish(self, version: TableVersion, tags: Mapping | None = None) -> None:
-        record = dataclasses.asdict(version) | {"tags": version.tags | dict(tags or {})}
-        self._log.publish(version.number, record)
-
-    def _require_fit(self, version: TableVersion, rows: DataFrame, keys: Sequence[str]) -> None:
-        stored, offered = (
-            {column.name: column.dataType.simpleString() for column in schema}
-            for schema in (version.struct, rows.schema)
-        )
-        if (list(version.keys), stored) != (list(keys), offered):
-            raise ValueError(
-                f"{self.name} has keys {list(version.keys)} and columns {stored}, "
-                f"not keys {list(keys)} and columns {offered}"
-            )
-
-    def _bucket_count(self) -> int:
-        limit = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return min(shuffle_partitions(self.spark), limit)
-
-    def _write(self, rows: DataFrame) -> str:
+        stored, offered = _visible(version.struct), _visible(rows.schema)
+        if stored != offered:
+            raise ValueError(f"{self.name} has the columns {stored}, not {offered}")
+        return version
+
+    def _write(
+        self, rows: DataFrame, by_month: str | None, check: Callable[[], None] | None = None
+    ) -> list[str]:
         with self._log.draft() as folder:
-            rows.write.parquet(self._log.folder.path_of(folder))
-        return folder
-
-    def _write_base(self, rows: DataFrame, version: TableVersion, folder: str) -> None:
-        path = self._log.folder.path_of(folder)
-        if not version.buckets:
-            rows.write.parquet(path)
-            return
-        one_task_per_bucket = rows.repartition(version.buckets, *version.keys)
-        writer = one_task_per_bucket.write.bucketBy(version.buckets, *version.keys)
-        with self._catalog_entry() as name:
-            writer.sortBy(version.sort_column).saveAsTable(name, format="parquet", path=path)
-
-    def _stored(self, version: TableVersion) -> DataFrame:
-        base = self._scan_base(version)
-        if not version.changes:
-            return base
-        changes = self._scan_changes(version, version.changes)
-        unchanged = base.join(changes.select(*version.keys), list(version.keys), "left_anti")
-        newest = changes if len(version.changes) == 1 else _newest(changes, version.keys)
-        return unchanged.unionByName(newest.drop(CHANGE_NO))
-
-    def _merge_appends(self, version: TableVersion) -> None:
-        smaller, larger = self._halves_by_size(version.base)
-        merged = self._write(self._scan(version.struct, smaller))
-        self._publish(version.followed_by("compact", base=[*larger, merged]))
-
-    def _merge_changes(self, version: TableVersion) -> None:
-        size_of = self._log.folder.size_of
-        if sum(map(size_of, version.changes)) > _MAX_CHANGE_SHARE * size_of(*version.base):
-            self.compact()
-            return
-        smaller, larger = self._halves_by_size(version.changes)
-        merged = self._write(_newest(self._scan_changes(version, smaller), version.keys))
-        self._publish(version.followed_by("compact", changes=[*larger, merged]))
-
-    def _halves_by_size(self, folders: Sequence[str]) -> tuple[list[str], list[str]]:
-        by_size, middle = sorted(folders, key=self._log.folder.size_of), len(folders) // 2 + 1
-        return by_size[:middle], by_size[middle:]
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*self.paths(folders))
-
-    def _scan_changes(self, version: TableVersion, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*version.struct, StructField(CHANGE_NO, LongType())])
-        return self._scan(schema, folders)
-
-    def _scan_base(self, version: TableVersion) -> DataFrame:
-        if not version.buckets:
-            return self._scan(version.struct, version.base)
-        columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in version.struct)
-        with self._catalog_entry() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet "
-                f"CLUSTERED BY ({', '.join(version.keys)}) INTO {version.buckets} BUCKETS "
-                f"LOCATION {quote_text(*self.paths(version.base))}"
-            )
-            return self.spark.table(name)
-
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """A passing name in Spark's catalog, the only place where buckets can be declared.
-
-        The entry is an external table, so dropping it leaves the files alone.
-        """
-        name = f"tillmark_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            path = self._log.folder.path_of(folder)
+            if by_month:
+                month = F.coalesce(F.date_format(by_month, "yyyy-MM"), F.lit(_UNDATED))
+                # Rebalancing sizes the tasks by the data, and splits a month that is too large.
+                spread = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
+                spread.sortWithinPartitions(_MONTH, by_month).write.parquet(path, None, _MONTH)
+            else:
+                rows.write.parquet(path)
+            if check:
+                check()
+        return self._months_in(folder) if by_month else [folder]
 
+    def _months_in(self, folder: str) -> list[str]:
+        names = self._log.folder.names_in(folder)
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{_MONTH}=")]
 
-def quote_text(text: str) -> str:
-    """``text`` as a string literal of Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [self._log.folder.path_of(name) for name in folders]
 
+    def _publish_after(self, former: TableVersion, tags: Mapping | None, **changed) -> None:
+        number, tags = former.number + 1, dict(tags or {})
+        self._publish(dataclasses.replace(former, number=number, tags=tags, **changed))
 
-def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the latest change. A key has at most one row per change set."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(CHANGE_NO))
-    ranked = rows.withColumn("_place", F.row_number().over(newest_first))
-    return ranked.where(F.col("_place") == 1).drop("_place")
+    def _publish(self, version: TableVersion) -> None:
+        self._log.publish(version.number, dataclasses.asdict(version))
+        self._on_publish(self)
 
 
-def _with_deleted_flag(rows: DataFrame) -> DataFrame:
-    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+def _visible(schema: StructType) -> dict[str, str]:
+    return {c.name: c.dataType.simpleString() for c in schema if not c.name.startswith("_")}

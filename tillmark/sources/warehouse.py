@@ -1,7 +1,7 @@
 """The warehouse: named tables in a raw, a staging and a gold zone below one root folder."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from tillmark.schemas import MARKETING_FILES, TRANSACTION_FILES
 from tillmark.scratch import new_folder
 from tillmark.session import small_table
 from tillmark.sources.folders import Folder
-from tillmark.sources.tables import CHANGE_NO, DELETED, Table, quote_text
+from tillmark.sources.tables import Table
 
 ZONES = ("raw", "staging", "gold")
 
@@ -21,6 +21,8 @@ CLEANED_ORDERS = "staging.cleaned_transactions"
 ROI_DASHBOARD = "gold.marketing_roi_dashboard"
 
 _IDENTIFIER = re.compile(r"[a-z][a-z0-9_]*")
+_CATALOG = "_catalog"
+_REGISTERED = "prefix="
 
 
 class Warehouse:
@@ -45,7 +47,7 @@ class Warehouse:
         zone, _, table = name.partition(".")
         if zone not in ZONES or not _IDENTIFIER.fullmatch(table):
             raise ValueError(f"'{name}' is not zone.name with a zone out of {', '.join(ZONES)}")
-        return Table(self.spark, name, self.folder.path_of(f"{zone}/{table}"))
+        return Table(self.spark, name, self.folder.path_of(f"{zone}/{table}"), self.serve)
 
     def read(self, name: str) -> DataFrame:
         """The rows of the table called ``zone.name``."""
@@ -62,50 +64,52 @@ class Warehouse:
 
     def listing(self) -> DataFrame:
         """One row per table with its zone, name, number of columns and number of rows."""
-        schema = "zone string, table_name string, column_count int, row_count bigint"
-        entries = [small_table(self.spark, [], schema)]
-        for name in self.table_names():
-            rows = self.read(name)
-            labels = [F.lit(part) for part in name.split(".")]
-            entries.append(rows.select(*labels, F.lit(len(rows.columns)), F.count("*")))
-        return reduce(DataFrame.union, entries)
+        return _listing(self.spark, self.table_names(), self.read)
 
     def register(self, prefix: str = "") -> None:
         """Show the tables to SQL users as the views ``<prefix><zone>.<name>`` of Spark's catalog.
 
-        A view serves the version that is in service now, until this is called again.
+        The warehouse remembers this. From now on every write, also by a later run, points the
+        table's view at the new rows and columns as its last step.
         """
         if not _IDENTIFIER.fullmatch(f"{prefix}raw"):
             raise ValueError(f"'{prefix}' cannot start the name of a database")
+        self.folder.make(f"{_CATALOG}/{_REGISTERED}{prefix}")
         for zone in ZONES:
-            # A folder of its own, so that dropping the database cannot take the zone's data along.
-            location = quote_text(self.folder.path_of(f"_catalog/{prefix}{zone}"))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{zone} LOCATION {location}")
+            self._create_database(f"{prefix}{zone}")
         for name in self.table_names():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {_query(self.table(name))}")
-
-
-def _query(table: Table) -> str:
-    """The SQL for what :meth:`Table.read` returns."""
-    version = table.current()
-    columns = ", ".join(f"`{name}`" for name in version.visible_columns)
-    if not version.base:
-        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in version.struct)
-        return f"SELECT {', '.join(nulls)} WHERE false"
-
-    def scan(folders: Sequence[str]) -> str:
-        selects = (f"SELECT * FROM parquet.`{path}`" for path in table.paths(folders))
-        return f"({' UNION ALL '.join(selects)})"
-
-    base = f"SELECT {columns} FROM {scan(version.base)}"
-    if not version.keys:
-        return base
-    if not version.changes:
-        return f"{base} WHERE NOT {DELETED}"
-    keys, changes = ", ".join(version.keys), scan(version.changes)
-    place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {CHANGE_NO} DESC)"
-    return (
-        f"{base} LEFT ANTI JOIN {changes} USING ({keys}) WHERE NOT {DELETED} UNION ALL "
-        f"SELECT {columns} FROM (SELECT *, {place} AS _place FROM {changes}) "
-        f"WHERE _place = 1 AND NOT {DELETED}"
-    )
+            self.serve(self.table(name))
+
+    def serve(self, table: Table) -> None:
+        """Point the registered names of ``table`` at its version in service."""
+        for entry in self.folder.names_in(_CATALOG):
+            if entry.startswith(_REGISTERED):
+                name = entry.removeprefix(_REGISTERED) + table.name
+                self._create_database(name.partition(".")[0])
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {table.as_sql()}")
+
+    def _create_database(self, name: str) -> None:
+        # A folder of its own, so that dropping the database cannot take the zone's data along.
+        location = re.sub(r"[\\']", r"\\\g<0>", self.folder.path_of(f"{_CATALOG}/{name}"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+
+
+def catalog_listing(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Like :meth:`Warehouse.listing`, for a reader who knows only the names in Spark's catalog."""
+    names = [
+        f"{zone}.{view.viewName}"
+        for zone in ZONES
+        for view in spark.sql(f"SHOW VIEWS IN {prefix}{zone}").collect()
+        if not view.isTemporary
+    ]
+    return _listing(spark, names, lambda name: spark.table(prefix + name))
+
+
+def _listing(spark: SparkSession, names: list[str], read: Callable[[str], DataFrame]) -> DataFrame:
+    schema = "zone string, table_name string, column_count int, row_count bigint"
+    entries = [small_table(spark, [], schema)]
+    for name in names:
+        rows = read(name)
+        labels = [F.lit(part) for part in name.split(".")]
+        entries.append(rows.select(*labels, F.lit(len(rows.columns)), F.count("*")))
+    return reduce(DataFrame.union, entries)

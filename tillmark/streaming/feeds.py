@@ -1,7 +1,6 @@
 """Jobs on the streams of order versions, campaign figures and spending plans.
 
-The jobs that maintain staging use ``plans.merges`` on each batch. Their state is the tables
-themselves, so they can start from nothing or take over from a batch build.
+Those that keep the cleaned orders and the report live are in ``orders``.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmark.analytics.profiling import hourly_feed_quality
 from tillmark.plans import incremental, merges
 from tillmark.plans.predictions import stored_model
-from tillmark.schemas import MARKETING_FEED, TRANSACTION_FEED, TRANSACTIONS
-from tillmark.sources.tables import Layout
+from tillmark.schemas import TRANSACTIONS
+from tillmark.scratch import materialize
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.runtime import (
     LARGE_STATE,
@@ -27,17 +26,6 @@ FEED_QUALITY = "gold.feed_quality"
 SCORED_PLANS = "gold.scored_plans"
 
 
-def maintain_orders(
-    warehouse: Warehouse, transactions: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the cleaned orders current from versions that come late, twice and out of order."""
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        merges.merge_orders(warehouse, batch)
-
-    return start_job(warehouse, "orders", transactions, merge, interval)
-
-
 def maintain_campaign_months(
     warehouse: Warehouse, marketing: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -50,27 +38,6 @@ def maintain_campaign_months(
     return start_job(warehouse, "campaign_months", marketing, merge, interval)
 
 
-def maintain_report(
-    warehouse: Warehouse, transactions: DataFrame, marketing: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Keep both staging tables and the daily report live.
-
-    The two streams run as one query, so that the report has a single writer.
-    """
-    both = transactions.withColumn("is_order", F.lit(True)).unionByName(
-        marketing.withColumn("is_order", F.lit(False)), allowMissingColumns=True
-    )
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        incremental.merge_into_report(
-            warehouse,
-            batch.where(F.col("is_order")).select(*TRANSACTION_FEED.names),
-            batch.where(~F.col("is_order")).select(*MARKETING_FEED.names),
-        )
-
-    return start_job(warehouse, "report", both, merge, interval)
-
-
 def drop_resends(
     warehouse: Warehouse, transactions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -99,7 +66,7 @@ def watch_feed_quality(
     """Keep hourly counts of invalid, undated and late rows. The state is one row per hour."""
 
     def publish(hours: DataFrame, _batch_id: int) -> None:
-        warehouse.table(FEED_QUALITY).upsert(hours, Layout(["received_date", "received_hour"]))
+        warehouse.table(FEED_QUALITY).merge(materialize(hours), ["received_date", "received_hour"])
 
     counts = hourly_feed_quality(transactions)
     return start_job(warehouse, "feed_quality", counts, publish, interval, SMALL_STATE)

@@ -4,6 +4,7 @@ import re
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.plans.loads import separate_records
@@ -21,6 +22,16 @@ def quarantine_of(delivery: Delivery) -> str:
     return f"raw.{delivery.feed}_quarantine"
 
 
+def read_with_provenance(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """A raw table with the ``file_name`` and ``line_no`` of each record; null after a bulk load."""
+    stored = warehouse.table(delivery.table).read_stored()
+    nothing = F.lit(None).cast("string"), F.lit(None).cast("long")
+    origin = ("_file_name", "_line_no") if "_file_name" in stored.columns else nothing
+    return stored.select(*origin, *delivery.schema.names).toDF(
+        "file_name", "line_no", *delivery.schema.names
+    )
+
+
 def ingest_lines(
     warehouse: Warehouse, lines: DataFrame, delivery: Delivery, interval: str | None = None
 ) -> StreamingQuery:
@@ -59,6 +70,8 @@ def _append_records(
     warehouse: Warehouse, delivery: Delivery, lines: DataFrame, batch_id: int
 ) -> None:
     sound, faulty = separate_records(lines, delivery)
+    # As bookkeeping, the provenance fits into a table that a bulk load has filled without it.
+    sound = sound.withColumnsRenamed({"file_name": "_file_name", "line_no": "_line_no"})
     identity = batch_identity(lines, batch_id)
     concurrently(
         warehouse.spark,
