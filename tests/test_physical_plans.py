@@ -6,13 +6,16 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import day, table
+from tests.support import day
+from tillmark.analytics import order_values
 from tillmark.analytics.cleaning import clean_orders
+from tillmark.analytics.customers import identity_groups
 from tillmark.functions.dates import is_among
 from tillmark.plans import merges
 from tillmark.queries import all_queries, inputs
 from tillmark.scratch import shared_folder
 from tillmark.session import session_with
+from tillmark.sources.extracts import read_extract
 from tillmark.sources.warehouse import CLEANED_ORDERS, Warehouse
 
 QUERIES = all_queries()
@@ -77,23 +80,37 @@ def test_no_single_partition_cross_join_or_python(large, awkward_extract, plan_o
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InPandas", plan)
 
 
-def test_reads_and_lookups_do_not_shuffle_the_base(large, tmp_path, typical_extract, plan_of):
+def test_merged_orders_are_read_by_a_plain_scan(large, tmp_path, typical_extract, plan_of):
     warehouse = Warehouse(large, str(tmp_path))
     merges.start_orders(warehouse, inputs.raw_transactions(large, typical_extract))
-    orders = warehouse.table(CLEANED_ORDERS)
-    orders.upsert(orders.read_stored().limit(3), merges.ORDERS_LAYOUT)
-
-    wanted = table(large, [("some order",)], "order_id string")
-    lines = plan_of(orders.look_up(wanted)).splitlines()
-    base_scan = next(number for number, line in enumerate(lines) if "Bucketed: true" in line)
-    join = next(number for number, line in enumerate(lines) if "ShuffledHashJoin" in line)
-    assert join < base_scan
-    assert not any(re.search("Exchange|Sort", line) for line in lines[join:base_scan])
-
-    full_read = plan_of(orders.read())
-    assert "Exchange" not in full_read[: full_read.index("Bucketed: true")]
-    touched = orders.read().where(is_among("transaction_date", [day(1), day(2)]))
-    assert re.search(r"PushedFilters: [^]]*In\(transaction_date", plan_of(touched))
+    merges.merge_orders(warehouse, read_extract(large, typical_extract, "transaction_feed"))
+    touched = warehouse.read(CLEANED_ORDERS).where(is_among("transaction_date", [day(1), day(2)]))
+    plan = plan_of(touched)
+    assert "Exchange" not in plan and re.search(r"PushedFilters: [^]]*In\(transaction_date", plan)
+
+
+def test_daily_sales_shuffle_each_order_once(large, typical_extract, plan_of):
+    plan = plan_of(QUERIES["daily_sales"](large, typical_extract))
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_identity_groups_read_the_raw_table_only_to_store_its_pairs(large, typical_extract):
+    raw, passes = inputs.raw_transactions(large, typical_extract), large.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    identity_groups(raw.mapInArrow(counted, raw.schema)).collect()
+    assert passes.value == raw.count()
+
+
+def test_quantile_sketches_are_merged_in_stages(large, typical_extract, plan_of, monkeypatch):
+    monkeypatch.setattr(order_values, "materialize", lambda rows: rows)
+    plan = plan_of(QUERIES["approx_order_value_quantiles"](large, typical_extract))
+    assert "Expand" not in plan
+    assert re.search(r"hashpartitioning\(date#\d+, \d+\)(.*\n)+.*hashpartitioning\(.*_group", plan)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names():

@@ -13,7 +13,7 @@ from tillmark.functions.orders import has_valid_email
 from tillmark.operators.components import smallest_connected
 from tillmark.operators.ranking import value_at, value_positions, with_preceding
 from tillmark.operators.skew import with_group_aggregates
-from tillmark.scratch import materialize
+from tillmark.scratch import materialize, scratch_table
 
 _SCORE_BANDS = 5
 
@@ -157,12 +157,14 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     """Group the addresses that versions of one order connect, through chains of any length.
 
     Each address is linked to its order's smallest one, which connects as much as all pairs would.
+    The raw table is read once, and only the few orders with two addresses are looked at again.
     """
-    sightings = raw.where(has_valid_email()).select(
-        "order_id", F.lower("customer_email").alias("node")
-    )
-    links = with_group_aggregates(sightings, ["order_id"], {"smallest": F.min("node")})
-    members = smallest_connected(links.select("node", "smallest"))
+    node = F.lower("customer_email").alias("node")
+    sightings = scratch_table(raw.where(has_valid_email()).select("order_id", node).distinct())
+    extremes = F.min("node").alias("smallest"), F.max("node").alias("greatest")
+    orders = sightings.groupBy("order_id").agg(*extremes)
+    linking = scratch_table(orders.where(F.col("smallest") < F.col("greatest")))
+    members = smallest_connected(sightings.join(linking, "order_id").select("node", "smallest"))
     roots = members.select(F.col("root").alias("node"), "root").distinct()
     linked = with_group_aggregates(members.union(roots), ["root"], {"size": F.count("*")})
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
 from tillmark.operators.ranking import value_at, value_positions
+from tillmark.scratch import materialize
 
-# An estimate's rank is off by at most one part in this many, and one row.
-_ACCURACY = 2_000
+# The size of a KLL sketch. At this one, an estimate's rank is off by under a thousandth.
+_SKETCH_SIZE = 8_000
+_MERGE_GROUPS = 64
 
 
 def monthly_percentiles(orders: DataFrame, percents: Sequence[int] = (25, 50, 90, 99)) -> DataFrame:
@@ -30,23 +32,29 @@ def monthly_percentiles(orders: DataFrame, percents: Sequence[int] = (25, 50, 90
 
 
 def estimated_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles for each day and over all orders, from summaries of bounded size."""
-    estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], _ACCURACY)
-    groups = (
-        orders.withColumnRenamed("transaction_date", "date")
-        .rollup("date")
-        .agg(
-            F.when(F.grouping("date") == 1, "all").otherwise("day").alias("scope"),
-            F.count("*").alias("total_orders"),
-            estimates.alias("estimates"),
-        )
+    """Estimated percentiles for each day and over all orders, from sketches of bounded size.
+
+    Sketches are merged in stages, so no task receives one from every scan task, even for a sale
+    day. The overall figure is merged from the daily sketches, without a second look at the orders.
+    """
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch")
+    days = materialize(
+        orders.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(F.col("transaction_date").alias("date"), "_group")
+        .agg(F.kll_sketch_agg_double("amount", _SKETCH_SIZE).alias("sketch"))
+        .groupBy("date")
+        .agg(merged)
     )
-    wanted = F.isnotnull("date") | (F.col("scope") == "all")
-    return groups.where(wanted & (F.col("total_orders") > 0)).select(
+    overall = days.groupBy(F.lit("all").alias("scope")).agg(merged)
+    groups = days.dropna().withColumn("scope", F.lit("day"))
+    return groups.unionByName(overall, allowMissingColumns=True).select(
         "scope",
         "date",
-        "total_orders",
-        *(F.get("estimates", place).alias(f"p{percent}") for place, percent in enumerate(percents)),
+        F.kll_sketch_get_n_double("sketch").alias("total_orders"),
+        *(
+            F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+            for percent in percents
+        ),
     )
 
 

@@ -3,12 +3,13 @@
 Orders are not linked to campaigns, so both sides are summed per day and then matched by date.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.analytics.cleaning import clean_orders
 from tillmark.functions.dates import read_date
 from tillmark.functions.numbers import safe_divide
+from tillmark.functions.orders import is_valid_order, version, version_fields
+from tillmark.operators.skew import in_one_shuffle
 
 
 def roas() -> Column:
@@ -69,14 +70,22 @@ def newest_first(days: DataFrame) -> DataFrame:
 
 def sales_before_and_after_cleaning(raw: DataFrame) -> DataFrame:
     """Per date, null included: the delivered rows and order ids, and what cleaning keeps."""
-    delivered = raw.groupBy(read_date(F.col("transaction_date")).alias("date")).agg(
-        F.count("*").alias("raw_rows"), F.count_distinct("order_id").alias("raw_orders")
-    )
-    kept = daily_sales(clean_orders(raw)).withColumnRenamed("date", "kept_date")
-    return delivered.join(kept, F.col("date").eqNullSafe(F.col("kept_date")), "left").select(
-        "date",
-        "raw_rows",
-        "raw_orders",
-        F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
-        F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
+
+    def per_order(rows: DataFrame) -> DataFrame:
+        dated = rows.groupBy("order_id", read_date(F.col("transaction_date")).alias("date"))
+        days = dated.agg(F.count("*").alias("rows"), F.max(version()).alias("latest"))
+        # By now an order has one row per date, so even a stuck retry fits into a window.
+        wins = F.col("latest") == F.max("latest").over(Window.partitionBy("order_id"))
+        return days.select("date", "rows", wins.alias("wins"), *version_fields("latest"))
+
+    kept = F.col("wins") & is_valid_order()
+    return (
+        in_one_shuffle(raw, ["order_id"], per_order)
+        .groupBy("date")
+        .agg(
+            F.sum("rows").alias("raw_rows"),
+            F.count("*").alias("raw_orders"),
+            F.count_if(kept).alias("total_orders"),
+            F.coalesce(F.sum(F.when(kept, F.col("amount"))), F.lit(0.0)).alias("total_revenue"),
+        )
     )
