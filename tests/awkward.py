@@ -81,6 +81,7 @@ def write_awkward_extract(folder: Path) -> str:
             "unchecked_transactions": _files(draw, raw[:200], _FAULTY_LINES),
             "unchecked_marketing": _files(draw, marketing[:200], _FAULTY_LINES),
             "spend_plans": plans,
+            "order_lines": _order_lines(draw),
         },
     )
 
@@ -94,6 +95,17 @@ def write_extract(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
+def _order_lines(draw: random.Random) -> list[tuple]:
+    """Lines of known and unknown orders, with exact copies and one order that has very many."""
+    names = [None, "", " ", "Unknown", "Toys", " toys ", "TOYS", "Küche", "a,b", "\tbooks"]
+    amounts = [*_ODD_AMOUNTS, math.inf, *(quarters / 4 for quarters in range(1, 60))]
+    keys = [(f"o{order}", line) for order in range(500, 4200) for line in range(draw.randrange(4))]
+    keys += [("hot", line) for line in range(2000)] + [("bad0", 1)]
+    lines = [(*key, draw.choice(names), draw.choice(amounts)) for key in keys]
+    adding_up = [("twin0", 1, "Toys", 12.0), ("twin0", 2, None, -2.5)]
+    return lines + draw.choices(lines, k=500) + adding_up
+
+
 def _date_text(draw: random.Random) -> str | None:
     if draw.random() < 0.04:
         return None

@@ -29,6 +29,8 @@ from tillmark.session import small_table
 
 _WEEKDAYS = range(7)
 _MONTHS = range(1, 13)
+# Each pair of features takes one aggregate, so a wider regression would be slow to plan.
+_MAX_CATEGORIES = 200
 
 
 def seasonal_fit(report: DataFrame) -> DataFrame:
@@ -49,6 +51,34 @@ def seasonal_fit(report: DataFrame) -> DataFrame:
     )
 
 
+def category_fit(report: DataFrame, category_sales: DataFrame) -> DataFrame:
+    """Each complete day's fitted ROAS without and with every category's share of its revenue."""
+    mix = F.map_from_entries(F.collect_list(F.struct("product_category", "revenue_share")))
+    mixes = category_sales.groupBy("date").agg(mix.alias("mix"))
+    days = materialize(complete_days(report).join(mixes, "date"))
+    sold = days.select(F.explode(F.map_keys("mix"))).distinct().limit(_MAX_CATEGORIES + 1)
+    categories = sorted(row[0] for row in sold.collect())
+    if len(categories) > _MAX_CATEGORIES:
+        raise ValueError(f"more than {_MAX_CATEGORIES} categories; group them into fewer first")
+    shares = {
+        f"share_{place}": F.coalesce(F.try_element_at("mix", F.lit(category)), F.lit(0.0))
+        for place, category in enumerate(categories)
+    }
+    days = days.withColumns(shares)
+
+    def fitted(features: Sequence[str]) -> Column:
+        moments = moments_by(days, features, LABEL).get(())
+        columns = [F.col(name) for name in features]
+        return moments.fit().predict(columns) if moments else F.lit(None).cast("double")
+
+    return days.select(
+        "date",
+        LABEL,
+        fitted(FEATURES).alias("base_prediction"),
+        fitted([*FEATURES, *shares]).alias("category_prediction"),
+    )
+
+
 def backtest(report: DataFrame, min_train_days: int = 60) -> DataFrame:
     """Refit before each month on all earlier days, and measure the error in that month.
 

@@ -17,6 +17,7 @@ TOPICS = (
     "orders",
     "campaigns",
     "customers",
+    "categories",
     "predictions",
     "quality",
     "updates",

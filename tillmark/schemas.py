@@ -49,6 +49,16 @@ LINES = StructType(
     ]
 )
 
+# What an order held as first delivered. Rows that agree in order and line are exact copies.
+ORDER_LINES = StructType(
+    [
+        StructField("order_id", StringType()),
+        StructField("line_no", LongType()),
+        StructField("product_category", StringType()),
+        StructField("amount", DoubleType()),
+    ]
+)
+
 # What-if days for the return model to score.
 SPEND_PLANS = StructType(
     [

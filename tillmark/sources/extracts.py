@@ -13,6 +13,7 @@ SCHEMAS = {
     "landing_marketing": schemas.LINES,
     "unchecked_transactions": schemas.LINES,
     "unchecked_marketing": schemas.LINES,
+    "order_lines": schemas.ORDER_LINES,
     "spend_plans": schemas.SPEND_PLANS,
 }
 
