@@ -26,7 +26,7 @@ def planted(groups, dimensions=32):
 
 
 def test_pairs_crowds_and_copies_match_brute_force(spark):
-    groups = [(1, 0)] * 600 + [(2, 0.1)] * 100 + [(12, 0.1), (30, 0.1), (400, 0.1), (300, 0)]
+    groups = [(1, 0)] * 600 + [(2, 0.1)] * 100 + [(12, 0.1), (30, 0.1), (400, 0.13), (300, 0)]
     rows, links = planted(groups)
     roots = smallest_reachable(range(len(rows)), zip(*np.nonzero(links)))
     expected = [(n, links[n].sum(), roots[n], roots[n] == n, 1.0) for n in range(len(rows))]

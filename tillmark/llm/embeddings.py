@@ -8,10 +8,11 @@ After Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic
    keep the best they meet. A list that is saturated with links is enlarged.
 3. Recall is audited against brute force on a sample. If it is too low, new projections follow.
 4. The edges that reach the threshold are kept and connected. A node whose list is still saturated
-   at the largest size has its links counted exactly, in tiles, so no crowd is stored pair by pair.
+   at the largest size has its links counted exactly, so no crowd is stored pair by pair.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,8 +25,16 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.batches import column, map_batches
 from tillmark.llm.groups import stored, tiled, with_component_ids, with_roots
-from tillmark.llm.vectors import by_length, linked, local_joins, signatures, unit_vectors
+from tillmark.llm.vectors import (
+    by_length,
+    linked,
+    local_joins,
+    paired_cosines,
+    signatures,
+    unit_vectors,
+)
 from tillmark.operators.components import smallest_connected
+from tillmark.operators.skew import with_group_aggregates
 from tillmark.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
@@ -33,6 +42,8 @@ _log = logging.getLogger(__name__)
 _EDGE = "node long, other long, cosine double"
 _LEAF = 96
 _TILE = 2_000
+# Keeps rounding from placing a vector in a core that it just misses.
+_MARGIN = 1e-9
 # Descent has settled when a round finds links for no more than this share of further nodes.
 _SETTLED = 0.002
 
@@ -226,10 +237,34 @@ def _link_counts(
     """For each ``node``, with how many other rows each of its rows links."""
     weights = nodes.select(F.col("node").alias("other"), F.col("copies").alias("weight"))
     listed = links.join(weights, "other").groupBy("node")
-    listed = listed.agg(F.count("*").alias("degree"), F.sum("weight").alias("weight"))
-    rooted = stored(with_roots(nodes.join(listed, "node", "left"), roots, "node", "root"))
-    is_saturated = F.coalesce("degree", F.lit(0)) >= saturated
-    queries, targets, tile = tiled(rooted, "root", is_saturated, _TILE)
+    listed = listed.agg((F.count("*") >= saturated).alias("full"), F.sum("weight").alias("weight"))
+    linking = stored(with_roots(nodes.join(listed, "node"), roots, "node", "root"))
+    parts = nodes.select("node", (F.col("copies") - 1).alias("n_links"))
+    parts = parts.union(linking.where(~F.col("full")).select("node", "weight"))
+    if not linking.where("full").isEmpty():
+        parts = parts.union(_crowd_counts(linking, threshold))
+    return stored(parts.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
+def _crowd_counts(linking: DataFrame, threshold: float) -> DataFrame:
+    """Parts that add up to the exact links of each node with a ``full`` list in its component.
+
+    Vectors within half the threshold's angle of one centre all link with each other. So the core
+    of a crowd is only counted, and comparisons, in tiles, are left for pairs that leave the core.
+    """
+    centre = F.min_by("vector", F.when(F.col("full"), F.col("node")))
+    crowds = with_group_aggregates(linking, ["root"], {"centre": centre}).dropna(subset="centre")
+
+    @F.arrow_udf("boolean")
+    def is_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        half_angle = math.sqrt((1 + threshold) / 2)
+        return pa.array(paired_cosines(vectors, centres) >= half_angle + _MARGIN)
+
+    core = F.col("core")
+    rows = crowds.withColumn("core", is_core("vector", "centre"))
+    rows = stored(rows.select("node", "root", "vector", "copies", "full", "core"))
+    cores = with_group_aggregates(rows.where(core), ["root"], {"all": F.sum("copies")})
+    inside = cores.where("full").select("node", F.col("all") - F.col("copies"))
 
     def count(asking: pa.Table, others: pa.Table) -> pa.Table:
         weight = np.zeros(len(asking), np.int64)
@@ -238,8 +273,10 @@ def _link_counts(
             weight = np.concatenate([block @ copies for block in linked(asking, others, threshold)])
         return pa.table({"node": asking["node"], "n_links": weight})
 
+    # Each crowd comes twice: its core asks the rest, and the rest asks all.
+    twice = rows.withColumn("core_asks", F.explode(F.lit([True, False])))
+    twice = twice.withColumn("turn", F.struct("root", "core_asks"))
+    is_query, is_target = F.col("full") & (core == F.col("core_asks")), ~(core & F.col("core_asks"))
+    queries, targets, tile = tiled(twice, "turn", is_query, is_target, _TILE)
     tiles = queries.groupBy(*tile).cogroup(targets.alias("targets").groupBy(*tile))
-    exact = tiles.applyInArrow(count, "node long, n_links long")
-    from_lists = F.when(is_saturated, 0).otherwise(F.coalesce("weight", F.lit(0)))
-    own = rooted.select("node", (from_lists + F.col("copies") - 1).alias("n_links"))
-    return stored(own.union(exact).groupBy("node").agg(F.sum("n_links").alias("n_links")))
+    return inside.union(tiles.applyInArrow(count, "node long, n_links long"))

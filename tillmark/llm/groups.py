@@ -46,16 +46,16 @@ def with_component_ids(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def tiled(
-    rows: DataFrame, key: str, is_query: Column, side: int
+    rows: DataFrame, key: str, is_query: Column, is_target: Column, side: int
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
-    """Arrange for the queries of each group to meet all its rows, in tiles of bounded size.
+    """Arrange for the queries of each group to meet its targets, in tiles of bounded size.
 
-    Returns the queries, the targets and the columns that name a tile. Every query meets every row
-    with its ``key`` in exactly one tile, which has about ``side`` rows of each kind at most. Groups
-    without a query are left out. ``rows`` should be stored, and its ``node`` must be a hash.
+    Returns the queries, the targets and the columns that name a tile. Every query meets every
+    target with its ``key`` in exactly one tile, which has about ``side`` rows of each kind at most.
+    Groups that lack either kind are left out. ``rows`` should be stored, with a hash as ``node``.
     """
-    sizes = {"_queries": F.count_if(is_query), "_targets": F.count("*")}
-    sized = stored(with_group_aggregates(rows, [key], sizes).where(F.col("_queries") > 0))
+    sizes = {"_queries": F.count_if(is_query), "_targets": F.count_if(is_target)}
+    sized = stored(with_group_aggregates(rows, [key], sizes).where(F.least(*sizes) > 0))
 
     def dealt(part: DataFrame, own: str, other: str) -> DataFrame:
         blocks = {name: F.ceil(F.col(name) / side) for name in sizes}
@@ -63,4 +63,4 @@ def tiled(
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
 
     queries = dealt(sized.where(is_query), "_queries", "_targets")
-    return queries, dealt(sized, "_targets", "_queries"), [key, *sizes]
+    return queries, dealt(sized.where(is_target), "_targets", "_queries"), [key, *sizes]

@@ -175,7 +175,7 @@ def _unconnected_pairs(
     rows = with_roots(prefixes.withColumn("hub", F.col("hub.node")), roots, "node", "root")
     rows = with_roots(rows, roots, "hub", "hub_root")
     rows = rows.withColumn("asks", F.col("root") != F.col("hub_root")).drop("hub", "hub_root")
-    queries, targets, tile_key = tiled(stored(rows), "token", F.col("asks"), tile)
+    queries, targets, tile_key = tiled(stored(rows), "token", F.col("asks"), F.lit(True), tile)
     renamed = {name: f"other_{name}" for name in targets.columns if name not in tile_key}
     met = queries.join(targets.withColumnsRenamed(renamed), tile_key)
 

@@ -27,6 +27,16 @@ def by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordB
         yield rows if len(distinct) == 1 else rows.filter(lengths == length)
 
 
+def paired_cosines(vectors: pa.Array, others: pa.Array) -> np.ndarray:
+    """The cosine of each vector with the one of equal length in the same row of ``others``."""
+    cosines = np.empty(len(vectors))
+    rows = pa.table({"row": np.arange(len(vectors)), "vector": vectors, "other": others})
+    for part in by_length(rows):
+        products = unit_vectors(part["vector"]) * unit_vectors(part["other"])
+        cosines[part["row"].to_numpy()] = products.sum(axis=1)
+    return cosines
+
+
 def signatures(vectors: np.ndarray, seed: int) -> np.ndarray:
     """On which side of 64 random planes each vector lies. Near vectors sort close together."""
     planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], 64))
