@@ -84,12 +84,12 @@ def test_the_parallelism_of_a_merge_rises_with_the_table(spark, tmp_path):
 
 def test_appends_keep_every_row_and_may_bring_their_own_bookkeeping(spark, warehouse):
     target, rows = warehouse.table("raw.pairs"), table(spark, [(1, "a")], PAIRS)
-    target.append(rows)
+    target.append(rows, tags={"run_id": "bulk"})
     target.append(rows.withColumn("_origin", F.lit("stream")), tags={"batch": 1})
     with pytest.raises(ValueError, match="has the columns"):
         target.append(rows.drop("value"))
     target.compact()
-    assert len(target.current().folders) == 1 and target.tags() == {"batch": 1}
+    assert len(target.current().folders) == 1 and target.tags() == {"run_id": "bulk", "batch": 1}
     assert_rows(target.read(), [(1, "a")] * 2)
     assert_rows(target.read_stored(), [(1, "a", None), (1, "a", "stream")])
 

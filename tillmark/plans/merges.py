@@ -65,7 +65,7 @@ def append_winners(warehouse: Warehouse, winners: DataFrame) -> None:
     """Add :func:`ranked_orders` to the cleaned orders without reading them. Repeats do no harm."""
     table = warehouse.table(CLEANED_ORDERS)
     holds_ranks(table)
-    table.append(winners, view=_VALID_WINNERS)
+    table.append(winners, view=_VALID_WINNERS, tags={"touched": None})
 
 
 def fold_winners(warehouse: Warehouse) -> None:

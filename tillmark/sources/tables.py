@@ -143,7 +143,7 @@ class Table:
     def append(
         self, rows: DataFrame, *, view: str | None = None, tags: Mapping | None = None
     ) -> None:
-        """Add rows, creating the table if need be. Bookkeeping that a row lacks reads as null."""
+        """Add rows and tags, creating the table if need be. Absent bookkeeping reads as null."""
         if not self.exists():
             self.replace(rows, view=view, tags=tags)
             return
@@ -151,7 +151,7 @@ class Table:
         added = [column for column in rows.schema if column.name not in version.struct.names]
         self._publish_after(
             version,
-            tags,
+            version.tags | dict(tags or {}),
             schema=StructType([*version.struct, *added]).jsonValue(),
             folders=[*version.folders, *self._write(rows, version.by_month)],
             view=view or version.view,
