@@ -1,5 +1,12 @@
-"""Running NumPy code over a text column, in Arrow batches of bounded size."""
+"""Running NumPy code over a text column, in Arrow batches of bounded size.
 
+Python workers live outside the JVM's heap and are reused from job to job. So they get small
+batches, and hand back their memory between tasks.
+"""
+
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -11,9 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A slice ends with the text that takes it past either limit. A text is never cut.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 15
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def column(name: str) -> Column:
     """The column called ``name``, even if that holds dots or backticks."""
@@ -50,12 +59,14 @@ def unpacked_runs(values: pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.n
     return numbers, (offsets - offsets[0]).astype(np.int64) // numbers.itemsize
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], pa.Array]]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[list[pa.Array], pa.Array]]:
     """Cut batches that end in a column of :func:`text_bytes` into ``(other columns, texts)``."""
     for batch in filter(len, batches):
         *others, texts = batch.columns
         texts = texts.cast(pa.binary())
-        number = value_offsets(texts)[:-1] // SLICE_BYTES + np.arange(len(texts)) // SLICE_ROWS
+        number = value_offsets(texts)[:-1] // slice_bytes + np.arange(len(texts)) // SLICE_ROWS
         for start, stop in pairwise([0, *np.flatnonzero(np.diff(number)) + 1, len(texts)]):
             yield [other[start:stop] for other in others], texts[start:stop]
 
@@ -71,7 +82,7 @@ def map_batches(
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=target)
 
-    return rows.mapInArrow(run, schema)
+    return _map_leanly(rows, run, schema)
 
 
 def map_texts(
@@ -101,4 +112,25 @@ def map_texts(
             made = [pa.array(values, kind) for values, kind in zip(compute(texts), types)]
             yield pa.record_batch([*others, *made], names=schema.names)
 
-    return source.mapInArrow(run, schema).toDF(*kept, *added.names)
+    return _map_leanly(source, run, schema).toDF(*kept, *added.names)
+
+
+def _map_leanly(rows: DataFrame, run: Callable, schema: StructType) -> DataFrame:
+    """``mapInArrow``. Lowers the session's limit for Arrow batches, unless the user has set one."""
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def release_and_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from run(batches)
+
+    return rows.mapInArrow(release_and_run, schema)
+
+
+def _release_memory() -> None:
+    """Return what the worker's last task has left behind to the operating system."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)

@@ -32,6 +32,7 @@ from tillmark.llm.words import AT_PUNCTUATION, split_words
 from tillmark.scratch import new_folder
 
 _DOCUMENT = ["segment", "ordinal"]
+_SEGMENT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -192,7 +193,7 @@ def _covered(spans: Column) -> Column:
 
 def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """A row for each document and one for each term of a segment, so both are written together."""
-    for number, ((ids,), texts) in enumerate(text_slices(batches)):
+    for number, ((ids,), texts) in enumerate(text_slices(batches, _SEGMENT_BYTES)):
         segment = TaskContext.get().partitionId() << 32 | number
         vocabulary, codes, offsets = split_words(texts, AT_PUNCTUATION)
         postings = codes.astype(np.int64) << 32 | np.arange(len(codes))
