@@ -22,8 +22,9 @@ from tillmark.llm.pieces import encode_documents
 from tillmark.llm.queries import read_table
 from tillmark.session import build_session
 
-# Below this share of typical n-grams, a text is in none of the corpus's languages.
-MIN_LANGUAGE_SCORE = 0.3
+# Below this share of typical n-grams, a text is in none of the corpus's languages. Another language
+# in the same script still shares its letters and many pairs of them, and scores about one half.
+MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
