@@ -38,6 +38,7 @@ def test_texts_in_no_known_language_go(spark, folder):
     good = [*((n, prose(n, 400)) for n in range(9)), (None, prose(9, 200_000)), (0, prose(0, 400))]
     blank, foreign = [(20, None), (21, ""), (22, "1 2 3")], (23, prose(1, 50, "αβγδ"))
     docs = corpus(spark, *good, *blank).union(corpus(spark, foreign, lang=None))
+    docs = docs.union(corpus(spark, (24, prose(2, 50, "abcdefghijklmn")), lang=None))
     assert_rows(kept(spark, pipeline.keep_known_languages, folder, docs), good)
     unlabelled = corpus(spark, foreign, *blank, lang=None)
     assert_rows(kept(spark, pipeline.keep_known_languages, folder, unlabelled), [foreign])
