@@ -43,10 +43,14 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     tables give no rows or unknown tools, and other columns are ignored.
     """
     fields = "conv_id", "turn", "role", "text", "tool_call_id", "tool_calls"
-    distinct = messages.select(*fields).distinct()
-    rows = stored(distinct.withColumn("message", F.sha2(F.to_json(F.struct(*fields)), 256)))
-    calls = stored(_ordered_calls(rows))
     is_result = F.col("role").eqNullSafe("tool")
+    is_plain = ~is_result & ~F.coalesce(F.size("tool_calls") > 0, F.lit(False))
+    # Most of a chat's text is in plain messages, which take no part in any join.
+    plain = messages.where(is_plain).select(*fields[:4]).distinct()
+    digest = F.unhex(F.md5(F.to_json(F.struct(*fields))))
+    traffic = messages.where(~is_plain).select(*fields).distinct()
+    rows = stored(traffic.withColumn("message", digest))
+    calls = stored(_ordered_calls(rows.where(~is_result)))
     results = rows.where(is_result).withColumnRenamed("tool_call_id", "call_id")
 
     # One row per identifier on each side, so a reused id cannot multiply rows in the joins.
@@ -56,14 +60,15 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     answered = results.dropna(subset=_CALL).groupBy(*_CALL).agg(first_result)
     links = stored(called.join(answered.hint("shuffle_hash"), _CALL, "full")).hint("shuffle_hash")
 
-    said = _with_calls(rows.where(~is_result), _checked_calls(calls, links, tools))
+    callers = rows.where(~is_result).join(_checked_calls(calls, links, tools), "message")
+    said = _said(callers.unionByName(plain, allowMissingColumns=True))
     formatted = said.unionByName(_placed_results(results, links))
     incomplete = F.col("conv_id").isNull() | F.col("turn").isNull() | F.col("role").isNull()
     problems = F.concat("problems", _flags(incomplete_message=incomplete))
     return formatted.withColumn("problems", problems).withColumn("valid", F.size("problems") == 0)
 
 
-def _ordered_calls(rows: DataFrame) -> DataFrame:
+def _ordered_calls(callers: DataFrame) -> DataFrame:
     """A row per call, with its logged ``place``, its topological ``step`` and its ``uses``."""
 
     def describe(call: Column, place: Column) -> Column:
@@ -78,7 +83,6 @@ def _ordered_calls(rows: DataFrame) -> DataFrame:
             F.array_distinct(uses).alias("uses"),
         )
 
-    callers = rows.where(~F.col("role").eqNullSafe("tool") & (F.size("tool_calls") > 0))
     described = callers.select(
         "conv_id", "turn", "message", F.transform("tool_calls", describe).alias("calls")
     )
@@ -159,12 +163,13 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     return joined.groupBy("message").agg(F.sort_array(F.collect_list(entry)).alias("calls"))
 
 
-def _with_calls(rows: DataFrame, checked: DataFrame) -> DataFrame:
+def _said(rows: DataFrame) -> DataFrame:
+    """Format the messages other than results, with their ``calls`` if they have any."""
     listed = F.concat(F.lit("["), F.array_join("calls.json", ","), F.lit("]"))
     calls = F.parse_json(listed).alias("tool_calls")
     body = F.struct(F.col("text").alias("content"), "role", calls)
     problems = F.coalesce(F.flatten("calls.problems"), F.array())
-    return _result(rows.join(checked, "message", "left"), F.col("turn"), F.lit(0), body, problems)
+    return _result(rows, F.col("turn"), F.lit(0), body, problems)
 
 
 def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
