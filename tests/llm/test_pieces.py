@@ -32,7 +32,7 @@ def expected_row(doc_id, text):
 @settings(max_examples=1_000, deadline=None, database=None)
 @given((st.text() | st.lists(st.sampled_from(PARTS)).map("".join)).map(str.encode) | st.binary())
 def test_any_bytes_encode_as_in_the_library(text):
-    assert np.frombuffer(MODEL.encode(text), "<u4").tolist() == LIBRARY.encode(text)
+    assert np.frombuffer(MODEL.encode([text])[0], "<u4").tolist() == LIBRARY.encode(text)
 
 
 def test_any_ids_decode_as_in_the_library(spark):
@@ -56,7 +56,7 @@ def test_odd_rows(spark):
 
 
 def test_a_difference_from_the_library_fails_the_job(spark, monkeypatch):
-    monkeypatch.setattr(PieceModel, "_merge", lambda self, word: list(word))
+    monkeypatch.setattr(PieceModel, "encode", lambda self, texts: [b"" for _ in texts])
     with pytest.raises(PySparkException, match="sentencepiece disagrees"):
         encode_documents(documents(spark, ["the end"])).collect()
 

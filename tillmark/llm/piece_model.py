@@ -2,13 +2,16 @@
 
 Encoding starts from single characters. Every adjacent pair of symbols that is itself a piece waits
 on an agenda, ordered by the piece's score and then from left to right. The best pair is merged, and
-the pairs that it forms with its neighbours join the agenda, until that is empty.
+the pairs that it forms with its neighbours join the agenda, until that is empty. The agendas of
+many short words are the rows of one array and advance together; a long word has a heap.
 """
 
 import re
 import struct
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _BPE = 2
 
-_CACHED_WORDS, _LONGEST_CACHED_WORD = 400_000, 64
+_CACHED_WORDS, _LONGEST_SHORT_WORD = 300_000, 32
 _STRAY_BYTES = re.compile("[\udc80-\udcff]")
 
 
@@ -47,10 +50,11 @@ class PieceModel:
             piece: -struct.unpack("<f", entries[ids[piece]].get(2, bytes(4)))[0]
             for piece in self._ids
         }
-        # No merge crosses the start of a word unless a piece does, so words can be cached.
-        crosses = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
-        self._words = re.compile("(?s).+" if crosses else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self._cache = _Cache(self._encode_word)
+        # Unless a piece does, no merge crosses the start of a word or a line break.
+        crosses = any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self._ids)
+        self._words = re.compile("(?s).+" if crosses else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        self._cache: dict[str, bytes] = {}
+        self._agendas = _Agendas({piece: ids[piece] for piece in self._ids}, self._costs)
 
         unknown = trainer.get(44, " ⁇ ".encode())
         self._surfaces = pa.array([_surface(piece, kind, unknown) for piece, kind in pieces])
@@ -58,12 +62,20 @@ class PieceModel:
         self._has_prefix = np.array([piece.startswith(SPACE) for piece, _ in pieces])
         self._has_prefix &= bool(self._prefix)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, without begin and end. A stray byte reads as U+FFFD."""
-        if not text:
-            return b""
-        escaped = self._prefix + as_text(text).replace(" ", SPACE)
-        return b"".join(map(self._cache.__getitem__, self._words.findall(escaped)))
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, without begin and end. A stray byte reads as U+FFFD."""
+        escaped = (self._prefix * bool(text) + as_text(text).replace(" ", SPACE) for text in texts)
+        words, known = list(map(self._words.findall, escaped)), self._cache
+        new = set(chain.from_iterable(words)).difference(known)
+        known.update(self._agendas.encode(new))
+        irregular = new.difference(known)
+        known.update((word, self._encode_word(word)) for word in irregular)
+        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
+        for word in irregular:
+            del known[word]
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+        return encoded
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each run ``ids[offsets[i]:offsets[i + 1]]``."""
@@ -106,19 +118,68 @@ class PieceModel:
         return (word[start:stop] for start, stop in enumerate(ends) if stop)
 
 
-class _Cache(dict):
-    """Remembers the results of ``compute`` for a bounded number of short words."""
-
-    def __init__(self, compute):
-        self._compute = compute
-
-    def __missing__(self, word: str) -> bytes:
-        result = self._compute(word)
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = result
-        return result
+class _Agendas:
+    """Merges many words at once. A word's agenda is a row of the pieces that its pairs form."""
+
+    def __init__(self, ids: dict[str, int], costs: dict[str, float]):
+        self._none = max(ids.values()) + 1
+        self._costs = np.full(self._none + 1, np.inf)
+        self._costs[list(ids.values())] = [costs[piece] for piece in ids]
+        characters = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
+        self._symbols = np.full(max(characters) + 2, self._none)
+        self._symbols[list(characters)] = list(characters.values())
+        pairs = sorted(
+            (ids[piece[:cut]] << 32 | ids[piece[cut:]], number)
+            for piece, number in ids.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ids and piece[cut:] in ids
+        )
+        self._pairs, self._merged = np.array([*pairs, (2**62, self._none)]).T.copy()
+
+    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each short word whose characters are all pieces, with its ids."""
+        by_length = defaultdict(list)
+        for word in words:
+            by_length[len(word)].append(word)
+        names, symbols, agenda = np.empty(0, object), np.empty(0, np.int64), np.empty(0, np.int64)
+        # A merge makes a word one symbol shorter, so it goes on with the words of that length.
+        for length in range(min(max(by_length, default=0), _LONGEST_SHORT_WORD), 0, -1):
+            fresh = np.array(by_length[length], object)
+            points = np.frombuffer("".join(fresh).encode("utf-32-le"), "<u4").reshape(-1, length)
+            start = self._symbols.take(points, mode="clip")
+            regular = (start != self._none).all(axis=1)
+            start = start[regular]
+            # The last symbol of a word pairs with nothing.
+            following = np.column_stack([start[:, 1:], np.full(len(start), self._none)])
+            names = np.concatenate([names, fresh[regular]])
+            symbols = np.vstack([symbols.reshape(-1, length), start])
+            agenda = np.vstack([agenda.reshape(-1, length), self._piece_of(start, following)])
+
+            best = self._costs[agenda].argmin(axis=1)
+            merges = agenda[np.arange(len(best)), best] != self._none
+            finished = symbols[~merges].astype("<u4").view(f"V{4 * length}")
+            yield from zip(names[~merges], finished.ravel().tolist())
+            names = names[merges]
+            symbols, agenda = self._merge(symbols[merges], agenda[merges], best[merges])
+
+    def _merge(
+        self, symbols: np.ndarray, agenda: np.ndarray, at: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the pair ``at`` of each row, and put the pairs that this makes on the agenda."""
+        row, length = np.arange(len(at)), symbols.shape[1] - 1
+        symbols[row, at] = agenda[row, at]
+        stays = np.arange(length + 1) != at[:, None] + 1
+        symbols, agenda = (part[stays].reshape(len(at), length) for part in (symbols, agenda))
+        for left in (np.maximum(at - 1, 0), at):
+            is_last = left + 1 == length
+            right = np.where(is_last, self._none, symbols[row, left + ~is_last])
+            agenda[row, left] = self._piece_of(symbols[row, left], right)
+        return symbols, agenda
+
+    def _piece_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        found = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[found] == pairs, self._merged[found], self._none)
 
 
 def as_text(data: bytes) -> str:

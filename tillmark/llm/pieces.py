@@ -8,7 +8,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -43,14 +42,12 @@ def encode_documents(
     gives no rows. Other columns are ignored, and a kept column that is named like a result gives
     way to it.
     """
-    serialized, loaded = _shared_model(docs, model_path), []
+    serialized = _read_model(model_path)
+    model, library = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
 
     def compute(texts: pa.BinaryArray) -> list:
-        if not loaded:
-            loaded.extend(_load(serialized))
-        model, library = loaded
         documents = texts.to_pylist()
-        encoded = [model.begin + model.encode(document) + model.end for document in documents]
+        encoded = [model.begin + run + model.end for run in model.encode(documents)]
         ids = np.frombuffer(b"".join(encoded), "<i4")
         offsets = offsets_of([len(run) // 4 for run in encoded])
         decoded = model.decode(ids, offsets)
@@ -74,11 +71,10 @@ def decode_documents(
     A null or empty array gives empty text, and null ids are skipped. Byte pieces that form no
     character give U+FFFD each. An id outside the vocabulary fails the job.
     """
-    serialized = _shared_model(rows, model_path)
+    model = PieceModel(_read_model(model_path))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(serialized.value)
         for lists in batches:
             offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
             yield pa.array(model.decode(lists.flatten().to_numpy(), offsets), pa.string())
@@ -86,19 +82,12 @@ def decode_documents(
     return rows.withColumn("decoded", decode(F.array_compact(column(ids))))
 
 
-def _shared_model(rows: DataFrame, model_path: str | None) -> Broadcast:
+def _read_model(model_path: str | None) -> bytes:
     if model_path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise ValueError("give the path of a model, or name its folder in TOKENIZER_DIR")
         model_path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    serialized = Path(model_path).read_bytes()
-    # Refuse an unsupported model here rather than in every task.
-    PieceModel(serialized)
-    return rows.sparkSession.sparkContext.broadcast(serialized)
-
-
-def _load(serialized: Broadcast) -> tuple[PieceModel, SentencePieceProcessor]:
-    return PieceModel(serialized.value), SentencePieceProcessor(model_proto=serialized.value)
+    return Path(model_path).read_bytes()
 
 
 def _spread(n_rows: int, share: float) -> list[int]:
