@@ -12,8 +12,14 @@ from tillmark.analytics.customers import identity_groups
 from tillmark.operators.components import smallest_connected
 from tillmark.operators.copies import count_copies, restore_copies
 from tillmark.operators.ranking import number_rows, value_positions, with_preceding
-from tillmark.operators.skew import in_one_shuffle, split_hot_keys, with_group_aggregates
+from tillmark.operators.skew import (
+    in_one_shuffle,
+    salted_join,
+    split_hot_keys,
+    with_group_aggregates,
+)
 from tillmark.queries.customers import customer_identity_groups
+from tillmark.session import temporary_settings
 
 SCHEMA = "key string, value int"
 
@@ -144,3 +150,27 @@ def test_identity_groups_of_the_extracts_are_those_found_by_hand(spark, extract)
     assert max(sizes.values()) > 2
     expected = [(email, root, sizes[root]) for email, root in roots.items()]
     assert_rows(customer_identity_groups(spark, extract), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
+    rows = table(spark, skewed, SCHEMA).repartition(6)
+    partners = [("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("unused", 5)]
+    other = table(spark, partners, "key string, partner int")
+    assert_rows(salted_join(rows, other, ["key"], how), rows_of(rows.join(other, "key", how)))
+
+
+def test_a_salted_join_spreads_equal_rows_whatever_the_type_of_the_partner(spark):
+    rows = spark.range(40_000, numPartitions=16).select(F.lit(7).alias("key"))
+    other = table(spark, [(7,), (2**40,)], "key long")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, shuffled):
+        joined = salted_join(rows, other, ["key"])
+        sizes = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 40_000 and max(sizes) <= 20_000
+
+
+def test_a_salted_join_refuses_to_keep_unmatched_partners(spark):
+    rows = table(spark, [], SCHEMA)
+    with pytest.raises(ValueError, match="repeat"):
+        salted_join(rows, rows, ["key"], "full")

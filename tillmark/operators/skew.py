@@ -1,9 +1,10 @@
-"""Keeping hot keys, such as the guest checkout address, away from windows.
+"""Keeping hot keys, such as the guest checkout address, from overloading windows and joins.
 
-Aggregates combine a hot key's rows before the shuffle, but a window sends all of them to one task.
-So operators that need a window give it the ordinary keys and treat the few hot ones separately.
+Aggregates combine a hot key's rows before the shuffle, but a window or a join sends all of them to
+one task. So these get the ordinary keys as they are, and the few hot ones are treated separately.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,18 +19,16 @@ _MIN_HOT_ROWS = 1_000
 _EXPECTED_HITS = 100
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Divide ``rows`` into those of ordinary keys and those of hot keys, ``None`` without any.
+def _hot_keys(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
+    """For the ``fingerprint`` of each hot key, how many tasks should share its rows.
 
     Hot keys are found in a sample whose size follows the number of shuffle partitions and not the
-    data, so there are at most about eight per partition. The sample only chooses the way a key's
-    rows take; both ways give the same result. ``rows`` is read several times and should be stored.
+    data, so there are at most about eight per partition.
     """
     total = rows.count()
     if total < _MIN_HOT_ROWS:
-        return rows, None
+        return {}
     limit = max(_MIN_HOT_ROWS, _HOT_SHARE_OF_TASK * total / shuffle_partitions(rows.sparkSession))
-    fingerprint = F.xxhash64(*keys)
     frequent = (
         rows.select(fingerprint.alias("fingerprint"))
         .sample(_EXPECTED_HITS / limit, seed=0)
@@ -37,13 +36,53 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
         .count()
         .where(F.col("count") >= _EXPECTED_HITS / 2)
     )
-    hot = [row.fingerprint for row in frequent.collect()]
+    return {key: math.ceil(hits / _EXPECTED_HITS) for key, hits in frequent.collect()}
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Divide ``rows`` into those of ordinary keys and those of hot keys, ``None`` without any.
+
+    A sample only chooses the way a key's rows take; both ways give the same result. ``rows`` is
+    read several times and should be stored.
+    """
+    fingerprint = F.xxhash64(*keys)
+    hot = _hot_keys(rows, fingerprint)
     if not hot:
         return rows, None
-    is_hot = fingerprint.isin(hot)
+    is_hot = fingerprint.isin(list(hot))
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` with ``other``, which has few rows a key, spreading the hot keys of ``rows``.
+
+    A hot key gets lanes in proportion to its rows, and its partners are copied to each. A row's
+    lane follows its input partition, so equal rows spread too and a repeated task deals alike.
+    Where ``rows`` is costly to read, ``counted`` may stand in for it in the search for hot keys: a
+    stored table of some or all of the key columns, with about the same frequencies.
+    """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join would repeat the copied rows")
+    counted = rows.select(*keys) if counted is None else counted
+    # Equal keys of different types would hash differently.
+    fingerprint = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in counted.schema))
+    hot = _hot_keys(counted, fingerprint)
+    if not hot:
+        return rows.join(other, list(keys), how)
+    lanes_of = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    lanes = F.when(fingerprint.isin(list(hot)), lanes_of[fingerprint]).otherwise(1)
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    copies = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copies, [*keys, "_lane"], how).drop("_lane")
+
+
 def in_one_shuffle(
     rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
