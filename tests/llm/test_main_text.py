@@ -31,6 +31,9 @@ LAYOUTS = {
     f"<form><p>Write to us, please.</p></form></article><div>{REMARKS}</div>",
     "comment articles": f"<article>{BODY}</article><section class='comments'>"
     f"<article><p>{FIRST * 9}",
+    "topics as classes": f"<article class='post category-social tag-cookies has-comments'>{BODY}",
+    "page classes": f"<html hidden><body class='ads'><div class='story'>{BODY}</div>",
+    "microdata": f"<article>{BODY}<div itemprop='comment'>{REMARKS}</div></article>",
 }
 
 
@@ -48,6 +51,8 @@ def test_the_article_is_found_whole_and_alone(layout):
         ('<p title="a > b">1 < 2<script>x="</p>"</SCRIPT><!-- <p>no -->!', "1 < 2!"),
         ("<p>seen<span hidden>not<span>nor</span>this</span>!<p style='display: none'>no", "seen!"),
         ("<article><p>See <a href=x>the long report</a>.</article>", "See the long report."),
+        ("<article><h2 id=related-work>Related work</h2><p>Much.", "Related work\n\nMuch."),
+        ("<p>Rain <span class='ad'>Buy, now.</span>is <i class=comment>due</i>.", "Rain is due."),
         ("</div></p>plain text<style>p{", "plain text"),
         (f"<nav>{LINKS}</nav><div class=ad>Buy, now.</div><article></article>", ""),
     ],

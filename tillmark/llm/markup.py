@@ -20,6 +20,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class that gives an element's state or topic, such as "has-comments", does not say what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 
 
 def _words(text: str) -> frozenset[str]:
@@ -34,6 +36,7 @@ _BLOCKS = _words(
 )
 _HEADINGS = _words("h1 h2 h3 h4 h5 h6")
 _VOID = _words("area base br col embed hr img input link meta source track wbr")
+_NEVER_MUTED = _VOID | _words("body html")
 _UNSEEN = _words(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video"""
@@ -59,6 +62,8 @@ _ADDITIONS = _words(
     promo recommended related replies reply share sharing signup social sponsor sponsored
     subscribe"""
 )
+# The marks for which an element is also cut out of a running sentence.
+_INTERRUPTIONS = _words("ad ads advert advertisement adverts hidden sponsored")
 
 
 @dataclass(eq=False, slots=True)
@@ -137,7 +142,7 @@ class _Reader:
 
     def open(self, tag: str, raw_attributes: str) -> None:
         if tag in _BLOCKS:
-            self._open_block(tag, *_describe(raw_attributes))
+            self._open_block(tag, *_describe(tag, raw_attributes))
         elif tag == "hr" or tag == "br" and self._after_break:
             self.end_block()
         elif tag == "br":
@@ -147,7 +152,7 @@ class _Reader:
             self._muted_depth += tag == self._muted_tag
         elif tag == "a":
             self._in_link = "href" in raw_attributes.lower()
-        elif raw_attributes and tag not in _VOID and "hidden" in _describe(raw_attributes)[1]:
+        elif tag not in _NEVER_MUTED and _INTERRUPTIONS & _describe(tag, raw_attributes)[1]:
             self._muted_tag, self._muted_depth = tag, 1
 
     def close(self, tag: str) -> None:
@@ -192,12 +197,16 @@ class _Reader:
         return tag
 
 
-def _describe(raw_attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's classes without their digits, and its marks."""
+def _describe(tag: str, raw_attributes: str) -> tuple[str, frozenset[str]]:
+    """An element's classes without their digits, and its marks.
+
+    A heading's id only repeats its words, as in "related-work", and so marks nothing.
+    """
     if not raw_attributes:
         return "", frozenset()
     values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(raw_attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    naming = ("class", "itemprop", "role") + (() if tag in _HEADINGS else ("id",))
+    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in naming))
     marks = (_FRAME | _ADDITIONS).intersection(word.lower() for word in _NAME.findall(names))
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower()):
         marks |= {"hidden"}
