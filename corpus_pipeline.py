@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.batches import column
 from tillmark.llm.contamination import find_contamination
-from tillmark.llm.groups import broadcast_if_small, stored
+from tillmark.llm.groups import join_by_size, stored
 from tillmark.llm.jaccard import similar_documents
 from tillmark.llm.language import identify_language, train_language_filters
 from tillmark.llm.lines import drop_repeated_lines
@@ -69,11 +69,11 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ).count()
     exceptions = stored(sizes.where(~F.col("stays") | (F.col("count") > 1)))
     rows = _aside(docs, F.xxhash64(_identity()).alias("_row"))
-    unique = rows.join(broadcast_if_small(exceptions.select("_row")), "_row", "anti")
+    unique = join_by_size(rows, exceptions.select("_row"), "_row", "anti")
     repeated = exceptions.where("stays").select("_row")
     if repeated.isEmpty():
         return _restored(unique, docs)
-    once = rows.join(broadcast_if_small(repeated), "_row", "semi").dropDuplicates(["_row"])
+    once = join_by_size(rows, repeated, "_row", "semi").dropDuplicates(["_row"])
     return _restored(unique.unionByName(once), docs)
 
 
@@ -86,7 +86,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     benchmark = read_table(spark, sf_dir, "benchmark")
     found = find_contamination(docs.select(key, "text"), benchmark, id_column="_row", window=10)
     leaked = stored(found.where("contaminated").select("_row").distinct())
-    return _restored(_aside(docs, key).join(broadcast_if_small(leaked), "_row", "anti"), docs)
+    return _restored(join_by_size(_aside(docs, key), leaked, "_row", "anti"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import column, map_batches
-from tillmark.llm.groups import stored, tiled, with_component_ids, with_roots
+from tillmark.llm.groups import join_by_size, stored, tiled, with_component_ids, with_roots
 from tillmark.llm.vectors import (
     by_length,
     linked,
@@ -34,7 +34,7 @@ from tillmark.llm.vectors import (
     unit_vectors,
 )
 from tillmark.operators.components import smallest_connected
-from tillmark.operators.skew import with_group_aggregates
+from tillmark.operators.skew import salted_join, with_group_aggregates
 from tillmark.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
@@ -108,8 +108,9 @@ def near_duplicate_vectors(
     links = stored(found.union(found.select("other", "node")).distinct())
     roots = smallest_connected(links)
     counts = _link_counts(nodes, links, roots, threshold, descent.max_neighbours)
-    members = with_component_ids(keyed.select("id", "node"), roots).join(counts, "node", "left")
-    return members.select(
+    members = stored(keyed.select("id", "node"))
+    labelled = with_component_ids(members, roots)
+    return join_by_size(labelled, counts, "node", "left", counted=members).select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "component_id",
@@ -236,9 +237,9 @@ def _link_counts(
 ) -> DataFrame:
     """For each ``node``, with how many other rows each of its rows links."""
     weights = nodes.select(F.col("node").alias("other"), F.col("copies").alias("weight"))
-    listed = links.join(weights, "other").groupBy("node")
+    listed = salted_join(links, weights, ["other"]).groupBy("node")
     listed = listed.agg((F.count("*") >= saturated).alias("full"), F.sum("weight").alias("weight"))
-    linking = stored(with_roots(nodes.join(listed, "node"), roots, "node", "root"))
+    linking = stored(with_roots(nodes.join(listed, "node"), roots, "node", "root", counted=nodes))
     parts = nodes.select("node", (F.col("copies") - 1).alias("n_links"))
     parts = parts.union(linking.where(~F.col("full")).select("node", "weight"))
     if not linking.where("full").isEmpty():

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.skew import with_group_aggregates
+from tillmark.operators.skew import salted_join, with_group_aggregates
 from tillmark.scratch import scratch_table
 from tillmark.session import temporary_settings
 
@@ -22,16 +22,33 @@ def stored(rows: DataFrame) -> DataFrame:
         return scratch_table(rows)
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 16) -> DataFrame:
-    """Measure ``rows`` and mark them for a broadcast if they fit; otherwise a join will shuffle."""
-    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+def join_by_size(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str,
+    *,
+    row_bytes: Column | int = 16,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Join with a stored ``table`` of one row a key: broadcast if it fits, and salted otherwise.
+
+    ``counted`` is a table with ``key`` that is cheaper to search for hot keys than ``rows``.
+    """
+    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    counted = rows if counted is None else counted
+    return salted_join(rows, table, [key], how, counted=counted.select(key))
 
 
-def with_roots(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
+def with_roots(
+    rows: DataFrame, roots: DataFrame, node: str, name: str, counted: DataFrame | None = None
+) -> DataFrame:
     """Add the root of column ``node`` as ``name``. A node that ``roots`` lacks is its own root."""
     renamed = roots.select(F.col("node").alias(node), F.col("root").alias(name))
-    return rows.join(renamed, node, "left").withColumn(name, F.coalesce(name, node))
+    joined = join_by_size(rows, renamed, node, "left", counted=counted)
+    return joined.withColumn(name, F.coalesce(name, node))
 
 
 def with_component_ids(members: DataFrame, roots: DataFrame) -> DataFrame:

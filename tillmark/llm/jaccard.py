@@ -23,17 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import column, map_texts, text_bytes
-from tillmark.llm.groups import (
-    broadcast_if_small,
-    stored,
-    tiled,
-    with_component_ids,
-    with_roots,
-)
+from tillmark.llm.groups import join_by_size, stored, tiled, with_component_ids, with_roots
 from tillmark.llm.loners import find_loners
 from tillmark.llm.words import shingle_sets
 from tillmark.operators.components import smallest_connected
-from tillmark.operators.skew import with_group_aggregates
+from tillmark.operators.skew import salted_join, with_group_aggregates
 
 # A token is a shingle's place in the global order: 5 bits of log2(frequency), then 58 of its hash.
 _HASH_BITS = 58
@@ -77,8 +71,9 @@ def similar_documents(
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     loners = find_loners(texts, width, share, total)
     nodes = members.select("node").dropna().distinct()
-    contenders = broadcast_if_small(stored(nodes.join(loners, "node", "anti")))
-    sets = _ordered_sets(texts.join(contenders, "node", "semi"), width, share)
+    contenders = stored(nodes.join(loners, "node", "anti"))
+    contending = join_by_size(texts, contenders, "node", "semi", counted=members)
+    sets = _ordered_sets(contending, width, share)
 
     segments = _segments(sets, fragments_per_band)
     prefixes = _prefixes(sets, share)
@@ -119,9 +114,16 @@ def _segments(sets: DataFrame, fragments_per_band: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, segments: DataFrame, share: Fraction) -> DataFrame:
-    """The ``pairs`` whose partial overlaps add up to a link."""
+    """The ``pairs`` whose partial overlaps add up to a link.
+
+    One set may be paired with a whole crowd, so its segments are copied to several tasks.
+    """
+    pairs = stored(pairs)
+    if pairs.isEmpty():
+        return pairs
     others = segments.toDF("other", "other_size", "fragment", "other_segment")
-    met = pairs.join(segments, "node").join(others, ["other", "fragment"])
+    own = salted_join(pairs, segments, ["node"])
+    met = salted_join(own, others, ["other", "fragment"], counted=pairs.select("other"))
     partial = F.size(F.array_intersect("segment", "other_segment"))
     summed = met.groupBy("node", "other", "size", "other_size").agg(F.sum(partial).alias("overlap"))
     return stored(summed.where(_suffices(F.col("overlap"), share)).select("node", "other"))
@@ -172,8 +174,8 @@ def _unconnected_pairs(
 
     One of such a pair lies outside the component of the token's hub, so only those sets ask.
     """
-    rows = with_roots(prefixes.withColumn("hub", F.col("hub.node")), roots, "node", "root")
-    rows = with_roots(rows, roots, "hub", "hub_root")
+    rows = with_roots(prefixes.withColumn("hub", F.col("hub.node")), roots, "hub", "hub_root")
+    rows = with_roots(rows, roots, "node", "root", counted=prefixes)
     rows = rows.withColumn("asks", F.col("root") != F.col("hub_root")).drop("hub", "hub_root")
     queries, targets, tile_key = tiled(stored(rows), "token", F.col("asks"), F.lit(True), tile)
     renamed = {name: f"other_{name}" for name in targets.columns if name not in tile_key}

@@ -19,8 +19,9 @@ from xxhash import xxh3_128_digest
 
 from tillmark.llm.arrays import offsets_of
 from tillmark.llm.batches import column, map_batches, map_texts, text_bytes, text_slices
-from tillmark.llm.groups import BROADCAST_BYTES, stored
+from tillmark.llm.groups import BROADCAST_BYTES, join_by_size, stored
 from tillmark.llm.perfect_hash import CountTable
+from tillmark.operators.skew import salted_join
 
 _RESULT = "n_lines long, n_dropped long, kept_text binary"
 _PROBES_PER_TASK = 2_000_000
@@ -136,7 +137,8 @@ def _probe_at_shards(
     # A shard with a very common line is asked by many documents, so it answers in several tasks.
     lanes = asked.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("lanes"))
     lanes = stored(lanes)
-    questions = asked.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("owner"), "lanes"))
+    questions = join_by_size(asked, lanes, "shard", "inner")
+    questions = questions.withColumn("lane", F.pmod(F.xxhash64("owner"), "lanes"))
     copies = index.shards.join(lanes, "shard").withColumn(
         "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     )
@@ -158,7 +160,7 @@ def _probe_at_shards(
             known = lists.flatten().flatten().to_numpy().view("V16")
             yield [others, *_rewrite(texts, lambda keys: np.isin(keys.view("V16")[:, 0], known))]
 
-    joined = source.join(found, "_owner", "left").select("_kept", "_repeated", "_text")
+    joined = salted_join(source, found, ["_owner"], "left").select("_kept", "_repeated", "_text")
     result = map_batches(joined, f"_kept struct<{carried.toDDL()}>, {_RESULT}", rewrite)
     return result.select(*(F.col("_kept")[name].alias(name) for name in kept), *result.columns[1:])
 

@@ -11,8 +11,9 @@ Nothing is gathered per conversation, so one of any length is spread over the cl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.groups import broadcast_if_small, stored
+from tillmark.llm.groups import join_by_size, stored
 from tillmark.llm.json_schema import violations
+from tillmark.operators.skew import salted_join
 
 # An argument takes the output of another call by holding {"$ref": "<its id>"}.
 _REFERENCE = r'\{"\$ref":("(?:[^"\\]|\\.)*+")\}'
@@ -127,21 +128,18 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     """For each ``message``, its ``calls`` in order and their ``problems``."""
     schemas = tools.groupBy("name").agg(F.max("parameters").alias("schema"))
     schemas = stored(schemas.withColumn("known", F.lit(True)))
-    schemas = broadcast_if_small(schemas, F.octet_length(F.concat_ws("", "name", "schema")))
+    schema_bytes = F.octet_length(F.concat_ws("", "name", "schema"))
     used = calls.select("conv_id", "turn", "message", "place", F.explode("uses").alias("call_id"))
     is_later = F.col("call.turn") > F.col("turn")
     dangling = (
-        used.join(links, _CALL, "left")
+        salted_join(used, links, _CALL, "left")
         .where(F.col("call").isNull() | is_later)
         .select("message", "place", F.lit(True).alias("dangles"))
         .distinct()
     )
-    joined = (
-        calls.join(links, _CALL, "left")
-        .join(dangling, ["message", "place"], "left")
-        .join(schemas, "name", "left")
-        .withColumn("arguments", F.try_parse_json("raw_arguments"))
-    )
+    linked = salted_join(calls, links, _CALL, "left").join(dangling, ["message", "place"], "left")
+    joined = join_by_size(linked, schemas, "name", "left", row_bytes=schema_bytes, counted=calls)
+    joined = joined.withColumn("arguments", F.try_parse_json("raw_arguments"))
     holds_id = (F.col("call.message") == F.col("message")) & (F.col("call.place") == F.col("place"))
     faults = _flags(
         missing_id=F.col("call_id").isNull(),
@@ -185,7 +183,7 @@ def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
         result_before_call=F.col("turn") < F.col("call.turn"),
     )
     sort_turn, step = F.coalesce("call.turn", "turn"), F.coalesce(F.col("call.step") + 1, F.lit(0))
-    return _result(results.join(links, _CALL, "left"), sort_turn, step, body, problems)
+    return _result(salted_join(results, links, _CALL, "left"), sort_turn, step, body, problems)
 
 
 def _result(
