@@ -44,6 +44,19 @@ def test_descent_finds_links_near_the_threshold_that_projections_miss(spark):
     assert (n_links <= links.sum(axis=1)).all() and n_links.sum() >= 0.95 * links.sum()
 
 
+def test_crowds_that_a_single_link_joins_are_one_component(spark):
+    # On an arc: a crowd, one vector on its rim, one on the next crowd's rim, and that crowd.
+    angles = np.radians([0] * 400 + [18, 38] + [56] * 400)
+    random, rows, expected = np.random.default_rng(0), [], []
+    for label, first in enumerate(range(0, 4_000, 1_000)):
+        vectors = 0.002 * random.standard_normal((len(angles), 16))
+        vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+        for n, vector in enumerate(vectors.tolist()):
+            rows.append((first + n, vector, label))
+            expected.append((first + n, 400 + (n in (400, 401)), first, n == 0, 1.0))
+    assert_rows(near_duplicate_vectors(table(spark, rows, VECTORS)), expected)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 0.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

@@ -5,15 +5,16 @@ After Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic
 
 1. Equal vectors are one node. Random projections give each node its first list of neighbours.
 2. In each round every node introduces its neighbours, and those who list it, to one another. Lists
-   keep the best they meet. A list that is saturated with links is enlarged.
-3. Recall is audited against brute force on a sample. If it is too low, new projections follow.
-4. The edges that reach the threshold are kept and connected. A node whose list is still saturated
-   at the largest size has its links counted exactly, so no crowd is stored pair by pair.
+   keep the best they meet, and grow to hold every link until they are saturated.
+3. The edges that reach the threshold are kept and connected. Only a saturated list loses links, so
+   those of its node are settled exactly: first the ones to other components, which merge, and then
+   their number. No crowd is stored pair by pair.
+4. The result is audited against brute force on a sample. If recall is low, new projections follow.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,7 +45,9 @@ _LEAF = 96
 _TILE = 2_000
 # Keeps rounding from placing a vector in a core that it just misses.
 _MARGIN = 1e-9
-# Descent has settled when a round finds links for no more than this share of further nodes.
+# Keeps rounding from ruling out a vector that a crowd just reaches, in radians.
+_SLACK = 1e-6
+# Descent has settled when a round adds no more than this share of linked nodes and of links.
 _SETTLED = 0.002
 
 
@@ -52,7 +55,7 @@ _SETTLED = 0.002
 class Descent:
     """How the neighbour graph is searched.
 
-    Lists start with ``neighbours`` places, and saturated ones double up to ``max_neighbours``. Each
+    Lists start with ``neighbours`` places, and grow with their links to ``max_neighbours``. Each
     attempt adds ``projections`` random orders and descends for up to ``rounds`` rounds. The audit
     compares ``audit_size`` nodes with all others.
     """
@@ -103,11 +106,7 @@ def near_duplicate_vectors(
     nodes = keyed.where(F.col("node").isNotNull()).groupBy("node", "group")
     nodes = stored(nodes.agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
 
-    graph, recall = _neighbour_graph(nodes, threshold, descent)
-    found = graph.where(F.col("cosine") >= threshold).select("node", "other")
-    links = stored(found.union(found.select("other", "node")).distinct())
-    roots = smallest_connected(links)
-    counts = _link_counts(nodes, links, roots, threshold, descent.max_neighbours)
+    roots, counts, recall = _search(nodes, threshold, descent)
     members = stored(keyed.select("id", "node"))
     labelled = with_component_ids(members, roots)
     return join_by_size(labelled, counts, "node", "left", counted=members).select(
@@ -119,37 +118,43 @@ def near_duplicate_vectors(
     )
 
 
-def _neighbour_graph(nodes: DataFrame, threshold: float, how: Descent) -> tuple[DataFrame, float]:
-    """Lists of ``node``, ``other``, ``cosine`` and ``rank``, and their audited recall."""
-    truth = stored(_true_degrees(nodes, threshold, how))
-    graph, capacity = nodes.sparkSession.createDataFrame([], _EDGE).limit(0), how.neighbours
+def _search(nodes: DataFrame, threshold: float, how: Descent) -> tuple[DataFrame, DataFrame, float]:
+    """The ``root`` and the ``n_links`` of the nodes, and their audited recall."""
+    truth = _true_degrees(nodes, threshold, how)
+    graph = nodes.sparkSession.createDataFrame([], _EDGE).limit(0)
     for attempt in range(how.attempts):
-        leaves = _projected_leaves(nodes, how, attempt)
-        joins = partial(local_joins, threshold=threshold, n_links=how.max_neighbours)
-        met = map_batches(leaves, _EDGE, partial(joins, size=_LEAF, n_near=2))
-        known = -1
-        for round_no in range(how.rounds + 1):
-            if round_no:
-                meetings = _neighbourhoods(nodes, graph, how.neighbours, round_no)
-                size = 2 * how.neighbours + 1
-                met = map_batches(meetings, _EDGE, partial(joins, size=size, n_near=1))
-            graph = _best_lists(graph, met, threshold, how.neighbours, capacity)
-            is_link = F.col("cosine") >= threshold
-            n_linked, longest = graph.agg(
-                F.count_if(is_link & (F.col("rank") == 1)), F.max(F.when(is_link, F.col("rank")))
-            ).first()
-            if longest == capacity < how.max_neighbours:
-                capacity = min(2 * capacity, how.max_neighbours)
-            elif round_no and n_linked - known <= _SETTLED * n_linked:
-                break
-            known = n_linked
-        recall = _audited_recall(graph, truth, threshold, capacity)
-        _log.info("attempt %d: %d linked nodes, recall %.4f", attempt + 1, n_linked, recall)
+        graph = _descended(nodes, graph, threshold, how, attempt)
+        roots, counts = _roots_and_counts(nodes, graph, threshold, how.max_neighbours)
+        recall = _audited_recall(counts, truth)
+        _log.info("attempt %d: recall %s", attempt + 1, recall)
         if recall >= how.min_recall:
-            return graph, recall
+            n_links = (F.col("found") + F.col("copies") - 1).alias("n_links")
+            return roots, counts.select("node", n_links), recall
     raise RuntimeError(f"recall is {recall:.3f} after {how.attempts} attempts; add projections")
 
 
+def _descended(
+    nodes: DataFrame, graph: DataFrame, threshold: float, how: Descent, attempt: int
+) -> DataFrame:
+    """The lists of ``node``, ``other``, ``cosine`` and ``rank`` after one more attempt."""
+    leaves = _projected_leaves(nodes, how, attempt)
+    joins = partial(local_joins, threshold=threshold, n_links=how.max_neighbours)
+    met = map_batches(leaves, _EDGE, partial(joins, size=_LEAF, n_near=2))
+    known = 0, 0
+    for round_no in range(how.rounds + 1):
+        if round_no:
+            meetings = _neighbourhoods(nodes, graph, how.neighbours, round_no)
+            size = 2 * how.neighbours + 1
+            met = map_batches(meetings, _EDGE, partial(joins, size=size, n_near=1))
+        graph = _best_lists(graph, met, threshold, how.neighbours, how.max_neighbours)
+        links = graph.where(F.col("cosine") >= threshold)
+        sizes = links.agg(F.count_if(F.col("rank") == 1), F.count("*")).first()
+        if round_no and all(now - before <= _SETTLED * now for now, before in zip(sizes, known)):
+            break
+        known = sizes
+    return graph
+
+
 def _projected_leaves(nodes: DataFrame, how: Descent, attempt: int) -> DataFrame:
     """The nodes of each group in several random orders that keep near vectors close.
 
@@ -196,7 +201,7 @@ def _best_lists(
     """Each node's ``neighbours`` nearest, and its further links up to ``capacity``.
 
     All links are equally good, so a lot ranks them. A crowd then becomes a well-mixed graph instead
-    of falling apart into its tightest cores.
+    of falling apart into its tightest cores. A list that loses a link stays saturated.
     """
     both = graph.select("node", "other", "cosine").union(met)
     distinct = both.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
@@ -217,67 +222,147 @@ def _true_degrees(nodes: DataFrame, threshold: float, how: Descent) -> DataFrame
             for group in np.intersect1d(groups, shared.value["group"].to_numpy()):
                 queries = shared.value.filter(pc.field("group") == group)
                 blocks = linked(queries, batch.filter(groups == group), threshold)
-                degrees = np.concatenate([block.sum(axis=1) for block in blocks])
+                copies = batch["copies"].to_numpy()[groups == group]
+                degrees = np.concatenate([block @ copies for block in blocks])
                 yield [queries["node"].to_numpy()[degrees > 0], degrees[degrees > 0]]
 
     partial_degrees = map_batches(nodes, "node long, degree long", count)
-    return partial_degrees.groupBy("node").agg(F.sum("degree").alias("degree"))
+    return stored(partial_degrees.groupBy("node").agg(F.sum("degree").alias("degree")))
 
 
-def _audited_recall(graph: DataFrame, truth: DataFrame, threshold: float, capacity: int) -> float:
-    """The mean share that sampled nodes have found of the links their lists can hold."""
-    own = graph.where(F.col("cosine") >= threshold).join(F.broadcast(truth), "node", "semi")
-    audited = truth.join(own.groupBy("node").count(), "node", "left").fillna(0)
-    share = F.least(F.col("count") / F.least("degree", F.lit(capacity)), F.lit(1.0))
-    return audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+def _audited_recall(counts: DataFrame, truth: DataFrame) -> float:
+    """The mean share that sampled nodes have found of all their links."""
+    share = F.least(F.col("found") / F.col("degree"), F.lit(1.0))
+    return truth.join(counts, "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
 
 
-def _link_counts(
-    nodes: DataFrame, links: DataFrame, roots: DataFrame, threshold: float, saturated: int
-) -> DataFrame:
-    """For each ``node``, with how many other rows each of its rows links."""
-    weights = nodes.select(F.col("node").alias("other"), F.col("copies").alias("weight"))
-    listed = salted_join(links, weights, ["other"]).groupBy("node")
-    listed = listed.agg((F.count("*") >= saturated).alias("full"), F.sum("weight").alias("weight"))
-    linking = stored(with_roots(nodes.join(listed, "node"), roots, "node", "root", counted=nodes))
-    parts = nodes.select("node", (F.col("copies") - 1).alias("n_links"))
-    parts = parts.union(linking.where(~F.col("full")).select("node", "weight"))
-    if not linking.where("full").isEmpty():
-        parts = parts.union(_crowd_counts(linking, threshold))
-    return stored(parts.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+def _roots_and_counts(
+    nodes: DataFrame, graph: DataFrame, threshold: float, saturated: int
+) -> tuple[DataFrame, DataFrame]:
+    """The components, and for each ``node`` with how many rows of others it is ``found`` to link.
 
+    Links between unsaturated nodes come from the lists. Those of a ``full`` node are all found.
+    """
+    found = graph.where(F.col("cosine") >= threshold).select("node", "other")
+    links = stored(found.union(found.select("other", "node")).distinct())
+    roots = smallest_connected(links)
+    lists = links.groupBy("node").agg((F.count("*") >= saturated).alias("full"))
+    marked = nodes.join(lists, "node", "left").fillna({"full": False})
+    placed = stored(with_roots(marked, roots, "node", "root", counted=nodes))
+
+    unsaturated = placed.where(~F.col("full"))
+    weights = unsaturated.select(F.col("node").alias("other"), F.col("copies").alias("found"))
+    listed = links.join(unsaturated, "node", "semi")
+    parts = salted_join(listed, weights, ["other"], counted=links.select("other"))
+    parts = parts.select("node", "found")
+    if not placed.where("full").isEmpty():
+        crowds = _crowds(placed)
+        bridges = _bridges(placed, crowds, threshold)
+        if not bridges.isEmpty():
+            roots = smallest_connected(roots.union(bridges))
+            crowds = _crowds(stored(with_roots(placed.drop("root"), roots, "node", "root")))
+        parts = parts.union(_crowd_counts(crowds, threshold))
+    sums = parts.groupBy("node").agg(F.sum("found").alias("found"))
+    counts = placed.select("node", "copies", "full").join(sums, "node", "left")
+    return roots, stored(counts.fillna({"found": 0}))
+
+
+def _crowds(placed: DataFrame) -> DataFrame:
+    """The components that have a ``full`` node, with each member's ``cosine`` to the first one."""
+    centre = F.min_by("vector", "node").alias("centre")
+    centres = stored(placed.where("full").groupBy("root").agg(centre))
+    members = join_by_size(placed, centres, "root", "inner", row_bytes=16 + 8 * F.size("centre"))
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array(paired_cosines(vectors, centres))
+
+    return stored(members.withColumn("cosine", cosine("vector", "centre")).drop("centre"))
+
+
+def _bridges(placed: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of roots whose components are joined by a link of a ``full`` node.
+
+    A vector can link with a crowd only if its angle to the centre is at most the crowd's radius
+    plus the threshold's angle. All others are ruled out by the centres alone.
+    """
+
+    def apart(asking: pa.Table, others: pa.Table, least: float | np.ndarray) -> np.ndarray:
+        differ = asking["root"].to_numpy()[:, None] != others["root"].to_numpy()
+        return np.concatenate(list(linked(asking, others, least))) & differ
+
+    def reached(centres: pa.Table, others: pa.Table) -> list:
+        radius = np.arccos(centres["cosine"].to_numpy().clip(-1, 1))
+        reach = radius + math.acos(threshold) + _SLACK
+        near = apart(centres, others, np.where(reach < np.pi, np.cos(reach), -np.inf))
+        return [others["node"].to_numpy()[near.any(axis=0)]]
+
+    def joined(asking: pa.Table, others: pa.Table) -> list:
+        one, other = np.nonzero(apart(asking, others, threshold))
+        pairs = pa.table({"one": asking["root"].take(one), "other": others["root"].take(other)})
+        return pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).columns
+
+    centres = crowds.where("full").groupBy("group", "root")
+    centres = centres.agg(
+        F.min("node").alias("node"),
+        F.min_by("vector", "node").alias("vector"),
+        F.min("cosine").alias("cosine"),
+    )
+    rows = centres.unionByName(placed.drop("copies", "full"), allowMissingColumns=True)
+    is_centre = F.col("cosine").isNotNull()
+    near = stored(_in_tiles(rows, "group", is_centre, ~is_centre, reached, "node").distinct())
+    if near.isEmpty():
+        return near.select("node", F.col("node").alias("root"))
+    rows = placed.join(near.withColumn("near", F.lit(True)), "node", "left").fillna({"near": False})
+    rows = stored(rows.where(F.col("full") | F.col("near")))
+    pairs = _in_tiles(rows, "group", F.col("full"), F.col("near"), joined, "node", "root")
+    return stored(pairs.distinct())
 
-def _crowd_counts(linking: DataFrame, threshold: float) -> DataFrame:
-    """Parts that add up to the exact links of each node with a ``full`` list in its component.
+
+def _crowd_counts(crowds: DataFrame, threshold: float) -> DataFrame:
+    """Parts that add up, for each member of a crowd, to its links that have a ``full`` end.
 
     Vectors within half the threshold's angle of one centre all link with each other. So the core
     of a crowd is only counted, and comparisons, in tiles, are left for pairs that leave the core.
     """
-    centre = F.min_by("vector", F.when(F.col("full"), F.col("node")))
-    crowds = with_group_aggregates(linking, ["root"], {"centre": centre}).dropna(subset="centre")
-
-    @F.arrow_udf("boolean")
-    def is_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        half_angle = math.sqrt((1 + threshold) / 2)
-        return pa.array(paired_cosines(vectors, centres) >= half_angle + _MARGIN)
-
-    core = F.col("core")
-    rows = crowds.withColumn("core", is_core("vector", "centre"))
-    rows = stored(rows.select("node", "root", "vector", "copies", "full", "core"))
-    cores = with_group_aggregates(rows.where(core), ["root"], {"all": F.sum("copies")})
-    inside = cores.where("full").select("node", F.col("all") - F.col("copies"))
-
-    def count(asking: pa.Table, others: pa.Table) -> pa.Table:
-        weight = np.zeros(len(asking), np.int64)
-        if len(asking) and len(others):
-            copies = others["copies"].to_numpy()
-            weight = np.concatenate([block @ copies for block in linked(asking, others, threshold)])
-        return pa.table({"node": asking["node"], "n_links": weight})
+    core, full, copies = F.col("core"), F.col("full"), F.col("copies")
+    rows = crowds.withColumn("core", F.col("cosine") >= math.sqrt((1 + threshold) / 2) + _MARGIN)
+    rows = rows.select("node", "root", "vector", "copies", "full", "core")
+    sums = {"all": F.sum(copies), "saturated": F.sum(F.when(full, copies).otherwise(0))}
+    cores = with_group_aggregates(rows.where(core).drop("vector"), ["root"], sums)
+    inside = cores.select("node", F.when(full, F.col("all") - copies).otherwise(F.col("saturated")))
+
+    def count(asking: pa.Table, others: pa.Table) -> list:
+        links = np.concatenate(list(linked(asking, others, threshold)))
+        unsaturated = ~others["full"].to_numpy()
+        own = np.einsum("ij,j->i", links, others["copies"].to_numpy())
+        theirs = np.einsum("ij,i->j", links[:, unsaturated], asking["copies"].to_numpy())
+        ends = asking["node"].to_numpy(), others["node"].to_numpy()[unsaturated]
+        return [np.concatenate(ends), np.concatenate([own, theirs])]
 
     # Each crowd comes twice: its core asks the rest, and the rest asks all.
     twice = rows.withColumn("core_asks", F.explode(F.lit([True, False])))
     twice = twice.withColumn("turn", F.struct("root", "core_asks"))
-    is_query, is_target = F.col("full") & (core == F.col("core_asks")), ~(core & F.col("core_asks"))
-    queries, targets, tile = tiled(twice, "turn", is_query, is_target, _TILE)
+    is_query, is_target = full & (core == F.col("core_asks")), ~(core & F.col("core_asks"))
+    return inside.union(_in_tiles(twice, "turn", is_query, is_target, count, "node", "found"))
+
+
+def _in_tiles(
+    rows: DataFrame,
+    key: str,
+    is_query: Column,
+    is_target: Column,
+    compare: Callable[[pa.Table, pa.Table], list],
+    *names: str,
+) -> DataFrame:
+    """The integer columns ``names`` that ``compare`` makes of each tile's queries and targets."""
+    schema = pa.schema([(name, pa.int64()) for name in names])
+
+    def run(asking: pa.Table, others: pa.Table) -> pa.Table:
+        if not len(asking) or not len(others):
+            return schema.empty_table()
+        return pa.table(compare(asking, others), schema=schema)
+
+    queries, targets, tile = tiled(rows, key, is_query, is_target, _TILE)
     tiles = queries.groupBy(*tile).cogroup(targets.alias("targets").groupBy(*tile))
-    return inside.union(tiles.applyInArrow(count, "node long, n_links long"))
+    return tiles.applyInArrow(run, ", ".join(f"{name} long" for name in names))

@@ -86,24 +86,36 @@ def _compare(
             nearest = np.sort(cosines, axis=2)[:, :, -min(n_near, len(seats)), None]
             group, one, other = np.nonzero(pairs & (cosines >= np.minimum(nearest, threshold)))
             found = ids[group, one], ids[group, other], cosines[group, one, other]
-            yield _some_of_each(*found, group * size + one, max(n_links, n_near))
+            yield _some_of_each(*found, group * size + one, max(n_links, n_near), threshold)
 
 
 def _some_of_each(
-    nodes: np.ndarray, others: np.ndarray, cosines: np.ndarray, member: np.ndarray, limit: int
+    nodes: np.ndarray,
+    others: np.ndarray,
+    cosines: np.ndarray,
+    member: np.ndarray,
+    limit: int,
+    threshold: float,
 ) -> list:
-    """At most ``limit`` pairs of each member, chosen by lot so that no node becomes a hub."""
-    order = np.lexsort((mix(nodes.view(np.uint64) ^ others.view(np.uint64)), member))
+    """At most ``limit`` pairs of each member: links first, by lot so that no node becomes a hub."""
+    lot = mix(nodes.view(np.uint64) ^ others.view(np.uint64))
+    order = np.lexsort((lot, cosines < threshold, member))
     counts = np.bincount(member)
     chosen = order[np.arange(len(order)) - offsets_of(counts)[member] < limit]
     return [nodes[chosen], others[chosen], cosines[chosen]]
 
 
-def linked(queries: pa.Table, targets: pa.Table, threshold: float) -> Iterator[np.ndarray]:
-    """Blocks of rows that say which ``targets`` each query links with, apart from itself."""
+def linked(
+    queries: pa.Table, targets: pa.Table, threshold: float | np.ndarray
+) -> Iterator[np.ndarray]:
+    """Blocks of rows that say which ``targets`` each query links with, apart from itself.
+
+    ``threshold`` holds for all queries, or has a value for each.
+    """
+    least = np.broadcast_to(threshold, len(queries))
     own, others = queries["node"].to_numpy(), targets["node"].to_numpy()
     asking, vectors = unit_vectors(queries["vector"]), unit_vectors(targets["vector"])
     step = max(1, _CELLS_AT_ONCE // len(vectors))
     for start in range(0, len(asking), step):
         block = slice(start, start + step)
-        yield (asking[block] @ vectors.T >= threshold) & (own[block, None] != others)
+        yield (asking[block] @ vectors.T >= least[block, None]) & (own[block, None] != others)
