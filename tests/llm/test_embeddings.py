@@ -57,6 +57,21 @@ def test_crowds_that_a_single_link_joins_are_one_component(spark):
     assert_rows(near_duplicate_vectors(table(spark, rows, VECTORS)), expected)
 
 
+@pytest.mark.parametrize(
+    ("others", "audit_size"), [([(1, 0)] * 3_000, 1), ([(1_500, 0.02)] + [(1, 0)] * 1_500, 2_000)]
+)
+def test_missed_pairs_are_noticed_when_rare_or_beside_a_crowd(spark, others, audit_size):
+    rows, _ = planted([(2, 0.25)] * 20 + others)
+    hasty = Descent(projections=1, attempts=1, rounds=0, audit_size=audit_size)
+    with pytest.raises(RuntimeError, match="recall is"):
+        near_duplicate_vectors(table(spark, rows, VECTORS), descent=hasty)
+
+
+def test_no_recall_is_claimed_without_a_link(spark):
+    vectors = table(spark, [(0, [1.0, 0.0], 1), (1, [0.0, 1.0], 1)], VECTORS)
+    assert_rows(near_duplicate_vectors(vectors), [(n, 0, n, True, None) for n in range(2)])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INF, 0.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

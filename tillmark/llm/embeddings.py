@@ -20,7 +20,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +48,9 @@ _MARGIN = 1e-9
 _SLACK = 1e-6
 # Descent has settled when a round adds no more than this share of linked nodes and of links.
 _SETTLED = 0.002
+# The audit takes this share of the nodes at least, and widens until so many with few links are in.
+_AUDIT_SHARE = 1 / 20
+_AUDIT_LINKED = 200
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,8 @@ class Descent:
 
     Lists start with ``neighbours`` places, and grow with their links to ``max_neighbours``. Each
     attempt adds ``projections`` random orders and descends for up to ``rounds`` rounds. The audit
-    compares ``audit_size`` nodes with all others.
+    compares one node in twenty, and about ``audit_size`` at least, with all others. Where links are
+    rare it takes more, up to all of them.
     """
 
     neighbours: int = 8
@@ -83,7 +86,8 @@ def near_duplicate_vectors(
 
     Cosines are in double precision, and no pair below the threshold is linked. The search is
     approximate: it goes on until the audited recall reaches ``descent.min_recall``, and raises
-    ``RuntimeError`` rather than return less.
+    ``RuntimeError`` rather than return less. Vectors outside crowds must reach that recall on their
+    own. It is null if brute force over all vectors finds no link between different ones.
 
     Returns a row per input row: ``id_column``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id that links reach), ``kept`` (the row has that id) and the
@@ -114,11 +118,13 @@ def near_duplicate_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "component_id",
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
-def _search(nodes: DataFrame, threshold: float, how: Descent) -> tuple[DataFrame, DataFrame, float]:
+def _search(
+    nodes: DataFrame, threshold: float, how: Descent
+) -> tuple[DataFrame, DataFrame, float | None]:
     """The ``root`` and the ``n_links`` of the nodes, and their audited recall."""
     truth = _true_degrees(nodes, threshold, how)
     graph = nodes.sparkSession.createDataFrame([], _EDGE).limit(0)
@@ -127,7 +133,7 @@ def _search(nodes: DataFrame, threshold: float, how: Descent) -> tuple[DataFrame
         roots, counts = _roots_and_counts(nodes, graph, threshold, how.max_neighbours)
         recall = _audited_recall(counts, truth)
         _log.info("attempt %d: recall %s", attempt + 1, recall)
-        if recall >= how.min_recall:
+        if recall is None or recall >= how.min_recall:
             n_links = (F.col("found") + F.col("copies") - 1).alias("n_links")
             return roots, counts.select("node", n_links), recall
     raise RuntimeError(f"recall is {recall:.3f} after {how.attempts} attempts; add projections")
@@ -212,28 +218,40 @@ def _best_lists(
 
 
 def _true_degrees(nodes: DataFrame, threshold: float, how: Descent) -> DataFrame:
-    """By brute force, the ``degree`` of each sampled node that has a link."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(how.seed))).limit(how.audit_size)
-    shared = nodes.sparkSession.sparkContext.broadcast(sample.toArrow())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            groups = batch["group"].to_numpy()
-            for group in np.intersect1d(groups, shared.value["group"].to_numpy()):
-                queries = shared.value.filter(pc.field("group") == group)
-                blocks = linked(queries, batch.filter(groups == group), threshold)
-                copies = batch["copies"].to_numpy()[groups == group]
-                degrees = np.concatenate([block @ copies for block in blocks])
-                yield [queries["node"].to_numpy()[degrees > 0], degrees[degrees > 0]]
-
-    partial_degrees = map_batches(nodes, "node long, degree long", count)
-    return stored(partial_degrees.groupBy("node").agg(F.sum("degree").alias("degree")))
+    """By brute force, with how many rows of others each sampled node links, as ``degree``.
 
+    Nodes without a link are left out. The sample widens until it holds enough nodes whose links fit
+    a list, so the result is empty only if no node has a link.
+    """
 
-def _audited_recall(counts: DataFrame, truth: DataFrame) -> float:
-    """The mean share that sampled nodes have found of all their links."""
+    def count(asking: pa.Table, others: pa.Table) -> list:
+        links = np.concatenate(list(linked(asking, others, threshold)))
+        partners, degree = links.sum(axis=1), np.einsum("ij,j->i", links, others["copies"])
+        return [values[partners > 0] for values in (asking["node"].to_numpy(), partners, degree)]
+
+    lot = F.pmod(F.xxhash64("node", F.lit(how.seed)), F.lit(2**32)) / 2**32
+    sums = [F.sum(name).alias(name) for name in ("partners", "degree")]
+    truth, done, share = None, 0.0, max(_AUDIT_SHARE, how.audit_size / max(1, nodes.count()))
+    while True:
+        drawn = (lot >= done) & (lot < share)
+        parts = _in_tiles(nodes, "group", drawn, F.lit(True), count, "node", "partners", "degree")
+        degrees = stored(parts.groupBy("node").agg(*sums))
+        truth = degrees if truth is None else truth.union(degrees)
+        unsaturated = truth.where(F.col("partners") < how.max_neighbours)
+        if share >= 1 or unsaturated.count() >= _AUDIT_LINKED:
+            return truth
+        done, share = share, 4 * share
+
+
+def _audited_recall(counts: DataFrame, truth: DataFrame) -> float | None:
+    """The mean share that sampled nodes have found of all their links, if any has a link.
+
+    Saturated and other nodes are averaged apart and the lower mean counts, so that a crowd cannot
+    make up for missed pairs.
+    """
     share = F.least(F.col("found") / F.col("degree"), F.lit(1.0))
-    return truth.join(counts, "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+    means = truth.join(counts, "node").groupBy("full").agg(F.avg(share).alias("recall"))
+    return means.agg(F.min("recall")).first()[0]
 
 
 def _roots_and_counts(
