@@ -61,6 +61,18 @@ def test_a_difference_from_the_library_fails_the_job(spark, monkeypatch):
         encode_documents(documents(spark, ["the end"])).collect()
 
 
+def test_a_difference_on_one_text_among_many_fails_the_job(spark, monkeypatch):
+    encode = PieceModel.encode
+
+    def faulty(self, texts):
+        return [b"" if text == b"rare" else run for text, run in zip(texts, encode(self, texts))]
+
+    monkeypatch.setattr(PieceModel, "encode", faulty)
+    docs = documents(spark, ["the end"] * 7 + ["rare"] + ["the end"] * 92).coalesce(1)
+    with pytest.raises(PySparkException, match="sentencepiece disagrees on b'rare'"):
+        encode_documents(docs).collect()
+
+
 def test_other_kinds_of_model_are_refused():
     with pytest.raises(ValueError, match="not of the merge type"):
         PieceModel(b"")

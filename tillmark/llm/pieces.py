@@ -26,14 +26,14 @@ def encode_documents(
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
     packed: bool = False,
-    checked_share: float = 0.02,
+    checked_share: float = 1.0,
 ) -> DataFrame:
     """Encode every text between a begin and an end id, and decode those ids again.
 
     ``model_path`` defaults to ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``; only the
-    submitting machine reads it. In each Arrow batch, ``checked_share`` of the texts, one at least,
-    also go through the library, and any difference fails the job. 1 checks all, at several times
-    the cost.
+    submitting machine reads it. Every text of each Arrow batch also goes through the library, and
+    any difference fails the job. A ``checked_share`` below 1 checks only that share, one text of a
+    batch at least.
 
     Returns a row per input row: ``keep``, ``n_tokens``, ``token_ids`` and ``decoded``. The ids are
     an array, or with ``packed`` little-endian unsigned 32-bit numbers. A null or empty text has
@@ -51,10 +51,12 @@ def encode_documents(
         ids = np.frombuffer(b"".join(encoded), "<i4")
         offsets = offsets_of([len(run) // 4 for run in encoded])
         decoded = model.decode(ids, offsets)
-        for row in _spread(len(documents), checked_share):
-            expected = library.encode(documents[row], add_bos=True, add_eos=True)
-            own = ids[offsets[row] : offsets[row + 1]].tolist()
-            if own != expected or decoded[row] != library.decode(expected):
+        checked = _spread(len(documents), checked_share)
+        expected = library.encode(
+            [documents[row] for row in checked], add_bos=True, add_eos=True, num_threads=1
+        )
+        for row, run, restored in zip(checked, expected, library.decode(expected, num_threads=1)):
+            if ids[offsets[row] : offsets[row + 1]].tolist() != run or decoded[row] != restored:
                 raise RuntimeError(f"sentencepiece disagrees on {documents[row][:80]!r}")
         runs = packed_runs(ids, offsets) if packed else _lists(ids, offsets)
         return [np.diff(offsets), runs, decoded]
