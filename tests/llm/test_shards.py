@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, cluttered, documents
 from tests.support import assert_rows, rows_of, table
+from tillmark.llm import queries
 from tillmark.llm.queries import read_table, shuffled_shards
 from tillmark.llm.shards import FeistelPermutation, assign_shards, write_shards
 
@@ -62,3 +63,13 @@ def test_the_manifest_of_a_whole_table(spark, typical_extract):
     sizes = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in docs]
     assert_rows(manifest.select("doc_id", "size", "text_crc32"), sizes)
     assert_rows(manifest.select("slot", "shard"), [divmod(n, 16) for n in range(len(docs))])
+
+
+def test_the_digests_describe_the_texts_that_were_sharded(spark, typical_extract, monkeypatch):
+    def marking(rows, n_shards):
+        assert "text" in rows.columns
+        return assign_shards(rows, n_shards).withColumn("text", F.lit("marked"))
+
+    monkeypatch.setattr(queries, "assign_shards", marking)
+    digests = shuffled_shards(spark, typical_extract).select("size", "text_crc32").distinct()
+    assert_rows(digests, [(len("marked") + 1, zlib.crc32(b"marked"))])

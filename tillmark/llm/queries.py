@@ -88,11 +88,10 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shuffled shards, under the law that their row counts are even."""
     text = text_bytes("text")
-    manifest = read_table(spark, folder, "documents").select(
-        "doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return assign_shards(manifest, 16).select(
-        *manifest.columns,
+    return assign_shards(read_table(spark, folder, "documents"), 16).select(
+        "doc_id",
+        (F.length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
