@@ -14,6 +14,7 @@ from tillmark.llm.jaccard import similar_documents
 from tillmark.llm.language import identify_language, train_language_filters
 from tillmark.llm.lines import drop_repeated_lines
 from tillmark.llm.main_text import extract_main_text
+from tillmark.llm.packing import pack_documents
 from tillmark.llm.pieces import encode_documents
 from tillmark.llm.quality import score_quality, train_quality_model
 from tillmark.llm.shards import assign_shards
@@ -99,5 +100,12 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, and its checksum."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), capacity=4096, end_id=1)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
 def _in_fold(fold: int, *, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
