@@ -6,11 +6,14 @@
 ``main_text``       The article text of web pages, by tag-path ratios
 ``lines``           Removal of repeated lines, through a sharded minimal perfect hash
 ``jaccard``         An exact similarity join on word shingles, by vertical partitioning
+``spelling``        Spelling variants, by a join of chunks with positional grams
 ``embeddings``      Near duplicates among vectors, by NN-descent
 ``contamination``   Benchmark passages in documents, through a positional inverted index
 ``pieces``          SentencePiece encoding and decoding
+``packing``         Documents into sequences of a fixed length, by best fit and swaps
 ``shards``          A reproducible shuffle into shards, by a Feistel permutation
 ``tool_calls``      Linking, ordering and validating the tool calls of chats
+``repair``          The cheapest edits that make the turns of a chat alternate
 ==================  ==============================================================================
 
 The rest of the library does not depend on this package.
