@@ -102,6 +102,14 @@ def test_encoding_word_by_word_gives_the_library_ids(name):
     check()
 
 
+def test_plain_words_of_any_letters_merge_as_in_the_library():
+    draw, letters = random.Random(0), [*filter(str.isalpha, map(chr, range(256))), *"aaeent" * 30]
+    words = ["".join(draw.choices(letters, k=draw.randint(1, 40))) for _ in range(5_000)]
+    text = " ".join(word + draw.choice(["", "", ".", "?", ",,"]) for word in [*words, "a" * 33])
+    ids, _ = Encoder(read_tokenizer(None, DEFAULT_TOKENIZER)).encode(pa.array([text.encode()]))
+    assert ids.tolist() == library().encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
     texts = [None, "", " \n", "a " * 63, "a " * 64, "a " * 127, "Ünï 雲😀", prose(0, 30_000)]
     rows = [*enumerate(texts), (None, "unnamed"), *[(50, "copied text")] * 1_500]

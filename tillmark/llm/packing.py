@@ -20,10 +20,13 @@ from tillmark.llm.bins import best_fit, improve
 from tillmark.llm.groups import stored
 from tillmark.llm.token_ids import Encoder, read_tokenizer
 from tillmark.operators.ranking import number_rows
-from tillmark.session import shuffle_partitions
+from tillmark.session import shuffle_partitions, temporary_settings
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
+_SLICE_BYTES = 4 << 20
+# Packed ids are half zeros, which the default codec barely shrinks.
+_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
 _PLACED = "key long, length long, sequence_id long, offset long, fill long"
 # Pools of very short pieces are bounded by their number rather than by their tokens.
 _PIECES_PER_SEQUENCE = 100
@@ -58,7 +61,8 @@ def pack_documents(
         raise ValueError("capacity must be positive, and a pool needs two sequences")
     tokenizer = read_tokenizer(tokenizer_path, DEFAULT_TOKENIZER)
     texts = docs.select(column(id_column).alias("id"), text_bytes(text))
-    pieces = stored(_pieces(texts, tokenizer, capacity, end_id))
+    with temporary_settings(docs.sparkSession, _COMPACT):
+        pieces = stored(_pieces(texts, tokenizer, capacity, end_id))
     lengths = pieces.select("serial", "length", "lot")
     numbered = number_rows(lengths, ["length"], [F.col("lot"), F.col("serial")], "turn")
     key = F.col("turn") * capacity + F.col("length")
@@ -96,7 +100,7 @@ def _pieces(texts: DataFrame, tokenizer: str, capacity: int, end_id: int) -> Dat
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         encoder = None
-        for (ids,), batch in text_slices(batches):
+        for (ids,), batch in text_slices(batches, _SLICE_BYTES):
             encoder = encoder or Encoder(tokenizer)
             tokens, offsets = encoder.encode(batch)
             tokens = np.insert(tokens, offsets[1:], end_id)

@@ -1,22 +1,32 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once."""
+"""Token ids from a ``tokenizers`` file, with each distinct word of a batch encoded once."""
 
+import json
 import os
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillmark.llm.arrays import offsets_of
+from tillmark.llm.arrays import offsets_of, ranges
 from tillmark.llm.batches import packed_runs, unpacked_runs
 from tillmark.llm.words import split_words
 
 _UNCHANGED = bytes(range(256))
-_CACHED_WORDS = 500_000
 _TEXTS_AT_ONCE = 4_096
 # A tokenizer that keeps or merges white space gives other ids for this than for its words.
 _PROBE = b" It's  a\ttest,\r\n\n12 ... of\x0b\x0cgaps "
 
+# A plain word has only Latin letters, and perhaps some marks after them.
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
+_MAX_PLAIN_BYTES = 64
+_CHECKED_ONE_IN = 256
+
 
 def read_tokenizer(path: str | None, default_name: str) -> str:
     """The content of a tokenizer file, by default ``default_name`` in ``TOKENIZER_DIR``."""
@@ -30,8 +40,9 @@ def read_tokenizer(path: str | None, default_name: str) -> str:
 class Encoder:
     """Encodes whole texts as the library does, without adding special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words. The library then sees
-    only the words that a bounded cache lacks, which is several times faster.
+    Two short cuts are taken where a trial shows that they give the tokenizer's ids. If it drops
+    white space, a text's ids are those of its words. If it also lower-cases words and merges their
+    bytes, the plain ones are merged side by side, and the library checks some of every batch.
     """
 
     def __init__(self, serialized: str):
@@ -40,28 +51,115 @@ class Encoder:
         self._library = Tokenizer.from_str(serialized)
         self._library.no_truncation()
         self._library.no_padding()
-        self._by_word = self._encoded([_PROBE]) == [b"".join(self._encoded(_PROBE.split()))]
-        self._known = {}
+        whole, *parts = self._by_library(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
+        self._by_word = whole == b"".join(parts)
+        self._merges = _Merges.of(json.loads(serialized)["model"]) if self._by_word else None
+        endings = cycle(["", *_MARKS, _MARKS])
+        trial = pa.array([f"{one}in{one}{end}".encode() for one, end in zip(_LETTERS, endings)])
+        if self._merges and self._merges.encode(trial) != self._by_library(trial):
+            self._merges = None
 
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, as unsigned 32-bit numbers, and the texts' offsets."""
         if not self._by_word:
-            return unpacked_runs(pa.chunked_array([self._encoded(texts.to_pylist())]), "<u4")
+            return _unpacked(self._by_library(texts), "<u4")
         vocabulary, codes, offsets = split_words(texts, _UNCHANGED)
-        words = vocabulary.to_pylist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
-        self._known.update(zip(unknown, self._encoded(unknown)))
-        runs = pa.chunked_array([[self._known[word] for word in words]], pa.binary())
-        ids, word_offsets = unpacked_runs(runs.take(codes), "<u4")
+        ids, word_offsets = _unpacked(self._words(vocabulary).take(codes), "<u4")
         return ids, word_offsets[offsets]
 
-    def _encoded(self, texts: list[bytes]) -> list[bytes]:
-        runs = []
+    def _words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        if not self._merges:
+            return self._by_library(words)
+        is_plain = np.asarray(pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD))
+        is_plain = is_plain & (pc.binary_length(words).to_numpy() <= _MAX_PLAIN_BYTES)
+        plain, some = words.filter(is_plain), slice(None, None, _CHECKED_ONE_IN)
+        merged = self._merges.encode(plain)
+        if len(plain) and merged[some] != self._by_library(plain[some]):
+            raise RuntimeError("the tokenizers library disagrees on a word")
+        both = pa.concat_arrays([merged, self._by_library(words.filter(~is_plain))])
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum())
+        return both.take(places - 1)
+
+    def _by_library(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        ids, lengths = [], []
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_AT_ONCE]]
-            lists = [e.ids for e in self._library.encode_batch_fast(some, add_special_tokens=False)]
-            ids = np.array([number for numbers in lists for number in numbers], "<u4")
-            runs += packed_runs(ids, offsets_of(list(map(len, lists)))).to_pylist()
-        return runs
+            some = texts[start : start + _TEXTS_AT_ONCE].to_pylist()
+            some = [text.decode(errors="replace") for text in some]
+            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                lengths.append(len(encoding))
+        return packed_runs(np.array(ids, "<u4"), offsets_of(lengths))
+
+
+class _Merges:
+    """Byte-pair merging of many plain words at once, for a vocabulary that marks word ends."""
+
+    @classmethod
+    def of(cls, model: dict) -> "_Merges | None":
+        fits = model.get("end_of_word_suffix") and not model.get("continuing_subword_prefix")
+        return cls(model) if fits and not model.get("ignore_merges") else None
+
+    def __init__(self, model: dict):
+        known, end = model["vocab"], model["end_of_word_suffix"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._pairs = pd.Index([known[left] << 32 | known[right] for left, right in pairs])
+        self._merged = np.array([known[left + right] for left, right in pairs], np.uint32)
+        # The id of each byte inside a word and at its end.
+        self._inner, self._last = np.zeros((2, 256), np.uint32)
+        alphabet = _LETTERS + _MARKS
+        symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(alphabet)
+        for byte, symbol in zip(alphabet.encode(), symbols[0][0]):
+            self._inner[byte], self._last[byte] = known.get(symbol, 0), known.get(symbol + end, 0)
+
+    def encode(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of each word. Its letters and its marks merge as two words."""
+        data, offsets = _unpacked(pc.utf8_lower(words.view(pa.string())), "u1")
+        marks = np.flatnonzero(data <= max(_MARKS.encode()))
+        n_marks = np.diff(np.searchsorted(marks, offsets))
+        lengths = np.column_stack([np.diff(offsets) - n_marks, n_marks]).ravel()
+        borders, ids = offsets_of(lengths), self._inner[data]
+        ids[borders[1:] - 1] = self._last[data[borders[1:] - 1]]
+        counts = self._merge(ids, borders, lengths)
+        return packed_runs(ids[ranges(borders[:-1], counts)], offsets_of(counts)[::2])
+
+    def _merge(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge each word where it lies in ``ids``, and return the new lengths.
+
+        All words of one width merge their best pair together, and then join the next narrower.
+        """
+        counts, widest = np.zeros_like(lengths), lengths.max(initial=1)
+        active = np.empty(0, np.int64)
+        symbols, ranks = np.empty((2, 0, widest), np.uint32)
+        for width in range(widest, 0, -1):
+            new, columns = np.flatnonzero(lengths == width), np.arange(width)
+            fresh = ids[starts[new, None] + columns]
+            fresh_ranks = np.full(fresh.shape, len(self._merged), np.uint32)
+            fresh_ranks[:, :-1] = self._ranks(fresh[:, :-1], fresh[:, 1:])
+            active = np.concatenate([active, new])
+            symbols, ranks = np.vstack([symbols, fresh]), np.vstack([ranks, fresh_ranks])
+
+            # A rank stands with the left symbol of its pair.
+            column = ranks.argmin(axis=1)
+            at = np.arange(len(active)) * width + column
+            goes_on = ranks.take(at) < len(self._merged)
+            ids[starts[active[~goes_on], None] + columns] = symbols[~goes_on]
+            counts[active[~goes_on]] = width
+            active, column, at = active[goes_on], column[goes_on], at[goes_on]
+            symbols, ranks, stays = symbols.ravel(), ranks.ravel(), np.repeat(goes_on, width)
+            symbols[at] = self._merged[ranks[at]]
+            ranks[at], stays[at + 1] = len(self._merged), False
+            left, right = at[column > 0], at[column < width - 2]
+            ranks[left - 1] = self._ranks(symbols[left - 1], symbols[left])
+            ranks[right] = self._ranks(symbols[right], symbols[right + 2])
+            narrower = len(active), width - 1
+            symbols, ranks = symbols[stays].reshape(narrower), ranks[stays].reshape(narrower)
+        return counts
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair; beyond all ranks for one that does not merge."""
+        keys = left.astype(np.int64) << 32 | right
+        return self._pairs.get_indexer(keys.ravel()).astype(np.uint32).reshape(keys.shape)
+
+
+def _unpacked(values: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    return unpacked_runs(pa.chunked_array([values]), dtype)
