@@ -1,8 +1,10 @@
 """Made-up documents, and brute-force versions of what the operators compute."""
 
+import io
 import random
 import re
 from collections.abc import Hashable, Iterable
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,12 @@ def cluttered(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select("*", *(F.lit("clutter").alias(name) for name in own))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]+", lambda found: found[0].lower(), text or "")
 

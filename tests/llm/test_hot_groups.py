@@ -37,7 +37,7 @@ def test_crowds_of_exact_and_of_near_copies(spark):
 
 def test_copies_that_ask_the_line_index(spark):
     docs = documents(spark, [*["Menu\n"] * CROWD, *OTHERS]).repartition(4)
-    result = drop_repeated_lines(docs, broadcast_bytes=-1).select("doc_id", "kept_text")
+    result = drop_repeated_lines(docs, cache_bytes=-1).select("doc_id", "kept_text")
     assert_rows(result, list(enumerate([*[""] * CROWD, *OTHERS])))
 
 

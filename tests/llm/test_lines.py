@@ -1,17 +1,22 @@
-"""Line dedup against brute force, with the index sent to the documents and the other way round."""
+"""Line dedup against brute force, with shards that a task keeps and shards that it cannot."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyarrow import fs
+from pyspark.sql import functions as F
 
-from tests.llm.support import DOCS, ascii_lower, cluttered, documents, prose
+from tests.llm.support import DOCS, ascii_lower, cluttered, documents, plan_of, prose
 from tests.support import assert_rows, table
+from tillmark.llm import lines, shared_arrays
+from tillmark.llm.groups import BROADCAST_BYTES
 from tillmark.llm.lines import build_line_index, drop_repeated_lines
 from tillmark.llm.perfect_hash import CountTable, PerfectHash
 
-BOTH_WAYS = pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1], ids=["in_place", "at_shards"])
+BOTH_WAYS = pytest.mark.parametrize("cache_bytes", [1 << 20, -1], ids=["kept", "fetched_again"])
 
 
 def brute_force(rows, min_documents):
@@ -19,10 +24,10 @@ def brute_force(rows, min_documents):
         return ascii_lower(line.strip(" \t\n\v\f\r"))
 
     split = [(doc_id, (text or "").split("\n")) for doc_id, text in rows]
-    counts = Counter(found for _, lines in split for found in set(map(key, lines)) if found)
-    for doc_id, lines in split:
-        kept = [line for line in lines if counts[key(line)] < min_documents]
-        yield doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)
+    counts = Counter(found for _, own in split for found in set(map(key, own)) if found)
+    for doc_id, own in split:
+        kept = [line for line in own if counts[key(line)] < min_documents]
+        yield doc_id, len(own), len(own) - len(kept), "\n".join(kept)
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 65, 50_000])
@@ -37,7 +42,7 @@ def test_the_hash_is_minimal_and_perfect_and_foreign_keys_count_zero(size):
 
 
 @BOTH_WAYS
-def test_odd_rows_match_brute_force(spark, broadcast_bytes):
+def test_odd_rows_match_brute_force(spark, cache_bytes):
     draw = random.Random(0)
     pool = ["", " \t", "Menu", " mENU\r", "É", "é", "\xa0menu", *(prose(n, 3) for n in range(90))]
     texts = ["\n".join(draw.choices(pool, k=draw.randrange(9))) for _ in range(80)]
@@ -50,7 +55,7 @@ def test_odd_rows_match_brute_force(spark, broadcast_bytes):
         keep=["doc_id", "n_lines"],
         min_documents=4,
         index=build_line_index(docs, keys_per_shard=10),
-        broadcast_bytes=broadcast_bytes,
+        cache_bytes=cache_bytes,
     )
     assert_rows(result, brute_force(rows, 4))
 
@@ -63,7 +68,37 @@ def test_the_limit_is_inclusive_and_short_keys_can_be_spared(spark):
 
 
 @BOTH_WAYS
-def test_tables_without_rows_or_repeats(spark, broadcast_bytes):
+def test_tables_without_rows_or_repeats(spark, cache_bytes):
     for texts, expected in [([], []), (["one"], [(0, 1, 0, "one")])]:
         docs = documents(spark, texts)
-        assert_rows(drop_repeated_lines(docs, broadcast_bytes=broadcast_bytes), expected)
+        assert_rows(drop_repeated_lines(docs, cache_bytes=cache_bytes), expected)
+
+
+def test_an_index_too_large_to_broadcast_is_probed_without_moving_a_text(spark):
+    # Each two documents share 10,000 lines, and each has one of its own.
+    first = F.floor(F.col("id") / 2) * 10_000
+    shared = F.sequence(first, first + 9_999).cast("array<string>")
+    text = F.concat_ws("\n", shared, F.format_string("own %d", "id"))
+    docs = spark.range(560).select(F.col("id").alias("doc_id"), text.alias("text"))
+    index = build_line_index(docs)
+    result = drop_repeated_lines(docs, min_documents=2, index=index)
+    assert index.n_bytes > BROADCAST_BYTES and not re.search("Exchange|Join", plan_of(result))
+    assert_rows(result, [(n, 10_001, 10_000, f"own {n}") for n in range(560)])
+
+
+def test_shards_from_a_remote_folder_are_kept_only_as_far_as_they_fit(spark, monkeypatch):
+    keys = [f"line {number}" for number in range(400)]
+    index = build_line_index(documents(spark, ["\n".join(keys)] * 3), keys_per_shard=100)
+    with pytest.raises(ValueError, match="that of the index"):
+        drop_repeated_lines(documents(spark, []), min_documents=1, index=index)
+    fetched = []
+
+    def as_remote(uri):
+        fetched.append(uri)
+        return fs.SubTreeFileSystem("/", fs.LocalFileSystem()), uri.removeprefix("file:/")
+
+    monkeypatch.setattr(shared_arrays, "_located", as_remote)
+    shards = lines._Shards(index, cache_bytes=index.n_bytes * 5 // 8)
+    for _ in range(3):
+        assert set(shards.look_up(lines._hashes([key.encode() for key in keys]))) == {3}
+    assert sorted(Counter(fetched).values()) == [1, 1, 3, 3]

@@ -97,6 +97,18 @@ def map_texts(
     Null texts arrive as empty. A kept column that has the name of a new one gives way to it. Each
     task works on its own copy of ``compute``, which may therefore hold a cache.
     """
+    return map_text_blocks(rows, text, keep, ddl, lambda block: map(compute, block), 0)
+
+
+def map_text_blocks(
+    rows: DataFrame,
+    text: str,
+    keep: Sequence[str],
+    ddl: str,
+    compute: Callable[[list[pa.BinaryArray]], Iterable[Sequence]],
+    block_bytes: int,
+) -> DataFrame:
+    """Like :func:`map_texts`, for a ``compute`` that takes ``block_bytes`` of slices at a time."""
     added = StructType.fromDDL(ddl)
     taken = {name.lower() for name in added.names}
     kept = [name for name in keep if name.lower() not in taken]
@@ -108,13 +120,26 @@ def map_texts(
     types = to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for others, texts in text_slices(batches):
-            made = [pa.array(values, kind) for values, kind in zip(compute(texts), types)]
-            yield pa.record_batch([*others, *made], names=schema.names)
+        for block in _blocks(text_slices(batches), block_bytes):
+            for (others, _), columns in zip(block, compute([texts for _, texts in block])):
+                made = [pa.array(values, kind) for values, kind in zip(columns, types)]
+                yield pa.record_batch([*others, *made], names=schema.names)
 
     return _map_leanly(source, run, schema).toDF(*kept, *added.names)
 
 
+def _blocks(slices: Iterable[tuple[list[pa.Array], pa.Array]], block_bytes: int) -> Iterator[list]:
+    block, size = [], 0
+    for others, texts in slices:
+        block.append((others, texts))
+        size += max(SLICE_BYTES, sum(values.nbytes for values in [*others, texts]))
+        if size >= block_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _map_leanly(rows: DataFrame, run: Callable, schema: StructType) -> DataFrame:
     """``mapInArrow``. Lowers the session's limit for Arrow batches, unless the user has set one."""
     settings = rows.sparkSession.conf

@@ -1,15 +1,17 @@
 """Removing lines that recur across documents, such as menus, notices and licence headers.
 
-Lines are counted once, by 128-bit hash. The counts go into shards of a minimal perfect hash with a
-fingerprint and a count array, about 12.5 bytes a line. Documents then probe those arrays, so the
-text of a line is never shuffled or joined.
+Lines are counted once, by 128-bit hash. The counts of the frequent ones go into shards of a minimal
+perfect hash with a fingerprint and a count array, about 12.5 bytes a line. Each shard is a file in
+the shared folder, which the tasks that hold the documents probe in place. Whatever the size of the
+index, no text is shuffled or joined, and no shard passes through Spark's driver.
 """
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress, pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,33 +19,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillmark.llm.arrays import offsets_of
-from tillmark.llm.batches import column, map_batches, map_texts, text_bytes, text_slices
-from tillmark.llm.groups import BROADCAST_BYTES, join_by_size, stored
+from tillmark.llm.arrays import offsets_of, starts_run
+from tillmark.llm.batches import map_batches, map_text_blocks, text_bytes, text_slices
+from tillmark.llm.groups import stored
 from tillmark.llm.perfect_hash import CountTable
-from tillmark.operators.skew import salted_join
-
-_RESULT = "n_lines long, n_dropped long, kept_text binary"
-_PROBES_PER_TASK = 2_000_000
+from tillmark.llm.shared_arrays import read_arrays, write_arrays
+from tillmark.scratch import new_folder
+from tillmark.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class LineIndex:
-    """In how many documents each line key occurs.
+    """In how many documents each line key occurs, if in ``min_documents`` or more.
 
-    ``shards`` has the columns ``shard`` and ``arrays``. Keys of a single document, the great
-    majority, take no room: their fingerprint matches nothing, and a miss means "at most one".
+    ``files`` has the place of each of the ``n_shards`` that holds a key. Rarer keys, the great
+    majority, take no room: their fingerprint matches nothing.
     """
 
-    shards: DataFrame
+    files: Mapping[int, str]
     n_shards: int
     n_bytes: int
+    min_documents: int
 
 
 def build_line_index(
-    docs: DataFrame, *, text: str = "text", min_chars: int = 1, keys_per_shard: int = 250_000
+    docs: DataFrame,
+    *,
+    text: str = "text",
+    min_documents: int = 2,
+    min_chars: int = 1,
+    keys_per_shard: int = 1_000_000,
 ) -> LineIndex:
     """Count the keys that have at least ``min_chars`` code points, over all rows of ``docs``."""
+    folder = Folder(docs.sparkSession, new_folder(docs.sparkSession, "line-index")).path
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for _, texts in text_slices(batches):
@@ -53,16 +61,20 @@ def build_line_index(
             yield [*_hashes(list(seen)).view(np.int64).T, list(seen.values())]
 
     def pack(key: tuple, lines: pa.Table) -> pa.Table:
-        table = CountTable.build(_hash_columns(lines), lines["n"].to_numpy())
-        return pa.table({"shard": [key[0].as_py()], "arrays": [table.to_bytes()]})
+        # Each attempt writes a file of its own, and only one that succeeds gets to name it.
+        file = f"{folder}/{key[0]}-{uuid.uuid4().hex}.arrow"
+        arrays = CountTable.build(_hash_columns(lines), lines["n"].to_numpy()).to_bytes()
+        write_arrays(file, arrays)
+        return pa.table({"shard": [key[0].as_py()], "file": [file], "size": [sum(map(len, arrays))]})
 
     partial = map_batches(docs.select(text_bytes(text)), "high long, low long, n long", count)
-    repeated = stored(partial.groupBy("high", "low").agg(F.sum("n").alias("n")).where("n > 1"))
-    n_shards = max(1, math.ceil(repeated.count() / keys_per_shard))
-    by_shard = repeated.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
-    shards = stored(by_shard.applyInArrow(pack, "shard long, arrays array<binary>"))
-    n_bytes = shards.select(F.explode("arrays")).agg(F.sum(F.length("col"))).first()[0]
-    return LineIndex(shards, n_shards, n_bytes or 0)
+    counts = partial.groupBy("high", "low").agg(F.sum("n").alias("n"))
+    frequent = stored(counts.where(F.col("n") >= min_documents))
+    n_shards = max(1, math.ceil(frequent.count() / keys_per_shard))
+    by_shard = frequent.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
+    shards = by_shard.applyInArrow(pack, "shard long, file string, size long").collect()
+    files = {shard: file for shard, file, _ in shards}
+    return LineIndex(files, n_shards, sum(size for *_, size in shards), min_documents)
 
 
 def drop_repeated_lines(
@@ -72,107 +84,70 @@ def drop_repeated_lines(
     keep: Sequence[str] = ("doc_id",),
     min_documents: int = 10,
     index: LineIndex | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    cache_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_documents`` documents, from all of them.
 
     Texts are split at ``\\n``. A line's key is the line without outer ASCII white space and with
     A-Z lower-cased. ``index`` defaults to that of ``docs`` itself, in which blank lines do not
-    count. An index of up to ``broadcast_bytes`` goes to the documents; beyond that, the documents'
-    line hashes go to its shards. The result is the same.
+    count. If the shared folder is mounted, tasks map the shards and read only the pages that they
+    probe. From HDFS or an object store they keep ``cache_bytes`` of shards, and fetch the others
+    again for each block of documents, which has up to a quarter of that size.
 
     Returns a row per input row: ``keep``, ``n_lines``, ``n_dropped`` and ``kept_text``, the other
     lines joined by ``\\n``. Null or empty text is one empty line. Texts of any length are read
-    whole. Every row counts as a document, also a repeated row or one without an id, and a line
-    repeated inside a document counts once. An empty table gives no rows. Other columns are
-    ignored, and a kept column that is named like a result gives way to it.
+    whole. A key that ties with the limit goes. Every row counts as a document, also a repeated row
+    or one without an id, and a line repeated inside a document counts once. An empty table gives no
+    rows. Other columns are ignored, and a kept column that is named like a result gives way to it.
     """
-    if min_documents < 2:
-        raise ValueError("min_documents must be at least 2")
-    index = index or build_line_index(docs, text=text)
-    probe = _probe_in_place if index.n_bytes <= broadcast_bytes else _probe_at_shards
-    result = probe(docs, text, keep, index, min_documents)
-    return result.withColumn("kept_text", F.col("kept_text").cast("string"))
+    if min_documents < max(2, index.min_documents if index else 0):
+        raise ValueError("min_documents must be at least 2, and at least that of the index")
+    index = index or build_line_index(docs, text=text, min_documents=min_documents)
+    shards = _Shards(index, cache_bytes)
 
+    def rewrite(block: list[pa.BinaryArray]) -> Iterator[list]:
+        return _rewritten(block, lambda hashes: shards.look_up(hashes) >= min_documents)
 
-def _probe_in_place(
-    docs: DataFrame, text: str, keep: Sequence[str], index: LineIndex, min_documents: int
-) -> DataFrame:
-    arrays = {row.shard: list(map(bytes, row.arrays)) for row in index.shards.collect()}
-    shared, n_shards, tables = docs.sparkSession.sparkContext.broadcast(arrays), index.n_shards, {}
-
-    def is_repeated(hashes: np.ndarray) -> np.ndarray:
-        counts, home = np.zeros(len(hashes), np.int64), hashes[:, 0].view(np.int64) % n_shards
-        for shard, parts in shared.value.items():
-            if shard not in tables:
-                tables[shard] = CountTable.from_bytes(parts)
-            counts[home == shard] = tables[shard].look_up(hashes[home == shard])
-        return counts >= min_documents
-
-    return map_texts(docs, text, keep, _RESULT, lambda texts: _rewrite(texts, is_repeated))
+    ddl = "n_lines long, n_dropped long, kept_text binary"
+    result = map_text_blocks(docs, text, keep, ddl, rewrite, min(index.n_bytes, cache_bytes) // 4)
+    return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
-def _probe_at_shards(
-    docs: DataFrame, text: str, keep: Sequence[str], index: LineIndex, min_documents: int
-) -> DataFrame:
-    """Each distinct text asks the shards about its lines, and gets back the repeated ones."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for (owners,), texts in text_slices(batches):
-            distinct = dict(zip(owners.to_pylist(), texts.to_pylist()))
-            keys = [set(_line_keys(document)) for document in distinct.values()]
-            hashes = _hashes(list(chain.from_iterable(keys)))
-            yield [np.repeat(list(distinct), list(map(len, keys))), *hashes.view(np.int64).T]
-
-    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        counts = np.zeros(len(asked), np.int64)
-        if len(shard):
-            table = CountTable.from_bytes(shard["arrays"][0].as_py())
-            counts = table.look_up(_hash_columns(asked))
-        return asked.filter(counts >= min_documents).select(["owner", "high", "low"])
-
-    owner, probe_columns = F.sha2(text_bytes(text), 256), "owner string, high long, low long"
-    asked = map_batches(docs.select(owner.alias("owner"), text_bytes(text)), probe_columns, ask)
-    asked = stored(asked.distinct().withColumn("shard", F.pmod("high", F.lit(index.n_shards))))
-    # A shard with a very common line is asked by many documents, so it answers in several tasks.
-    lanes = asked.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("lanes"))
-    lanes = stored(lanes)
-    questions = join_by_size(asked, lanes, "shard", "inner")
-    questions = questions.withColumn("lane", F.pmod(F.xxhash64("owner"), "lanes"))
-    copies = index.shards.join(lanes, "shard").withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    )
-    asking, answering = (s.drop("lanes").groupBy("shard", "lane") for s in (questions, copies))
-    paired = asking.cogroup(answering)
-    answers = paired.applyInArrow(answer, probe_columns).groupBy(F.col("owner").alias("_owner"))
-    found = stored(answers.agg(F.collect_list(F.array("high", "low")).alias("_repeated")))
-
-    kept = [name for name in keep if name.lower() not in ("n_lines", "n_dropped", "kept_text")]
-    source = docs.select(
-        F.struct(F.lit(0), *map(column, kept)).alias("_kept"),
-        text_bytes(text).alias("_text"),
-        owner.alias("_owner"),
-    )
-    carried = source.schema["_kept"].dataType
-
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for (others, lists), texts in text_slices(batches):
-            known = lists.flatten().flatten().to_numpy().view("V16")
-            yield [others, *_rewrite(texts, lambda keys: np.isin(keys.view("V16")[:, 0], known))]
-
-    joined = salted_join(source, found, ["_owner"], "left").select("_kept", "_repeated", "_text")
-    result = map_batches(joined, f"_kept struct<{carried.toDDL()}>, {_RESULT}", rewrite)
-    return result.select(*(F.col("_kept")[name].alias(name) for name in kept), *result.columns[1:])
-
-
-def _rewrite(texts: pa.BinaryArray, is_repeated: Callable[[np.ndarray], np.ndarray]) -> list:
-    documents = texts.to_pylist()
-    keys = [_line_keys(document) for document in documents]
-    stays = (~is_repeated(_hashes(list(chain.from_iterable(keys))))).tolist()
-    n_lines = [len(lines) for lines in keys]
-    masks = [stays[start:stop] for start, stop in pairwise(offsets_of(n_lines))]
-    kept = [b"\n".join(compress(text.split(b"\n"), mask)) for text, mask in zip(documents, masks)]
-    return [n_lines, [mask.count(False) for mask in masks], kept]
+class _Shards:
+    """A task's view of an index. It keeps the shards that fit, since every block needs them all."""
+
+    def __init__(self, index: LineIndex, cache_bytes: int):
+        self._index, self._room, self._kept = index, cache_bytes, {}
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        home = hashes[:, 0].view(np.int64) % self._index.n_shards
+        order, counts = np.argsort(home), np.zeros(len(hashes), np.int64)
+        for rows in np.split(order, np.flatnonzero(starts_run(home[order])))[1:]:
+            if (shard := int(home[rows[0]])) in self._index.files:
+                counts[rows] = self._table(shard).look_up(hashes[rows])
+        return counts
+
+    def _table(self, shard: int) -> CountTable:
+        if shard in self._kept:
+            return self._kept[shard]
+        arrays, n_bytes = read_arrays(self._index.files[shard])
+        table = CountTable.from_bytes(arrays)
+        if n_bytes <= self._room:
+            self._kept[shard], self._room = table, self._room - n_bytes
+        return table
+
+
+def _rewritten(
+    block: list[pa.BinaryArray], is_repeated: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[list]:
+    """Probe for all lines of the block at once, and then rewrite it slice by slice."""
+    hashes = [_hashes(_line_keys(document)) for texts in block for document in texts.to_pylist()]
+    stays = ~is_repeated(np.concatenate(hashes))
+    masks = (stays[start:stop].tolist() for start, stop in pairwise(offsets_of([*map(len, hashes)])))
+    for texts in block:
+        documents, own = zip(*zip(texts.to_pylist(), masks))
+        kept = [b"\n".join(compress(text.split(b"\n"), mask)) for text, mask in zip(documents, own)]
+        yield [[len(mask) for mask in own], [mask.count(False) for mask in own], kept]
 
 
 def _line_keys(document: bytes) -> list[bytes]:
