@@ -44,6 +44,16 @@ def test_texts_in_no_known_language_go(spark, folder):
     assert_rows(kept(spark, pipeline.keep_known_languages, folder, unlabelled), [foreign])
 
 
+def test_a_language_of_repeated_texts_stays_and_so_does_a_tie(spark, folder, monkeypatch):
+    repeated = corpus(spark, *((n, prose(n, 9, "xyz")) for n in range(5)), lang="de")
+    repeated = repeated.withColumn("doc_id", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    docs = repeated.union(corpus(spark, *((n, prose(n, 9)) for n in range(50))))
+    # Each text has only n-grams of its own language, and so scores exactly 1.
+    monkeypatch.setattr(pipeline, "MIN_LANGUAGE_SCORE", 1.0)
+    staying = pipeline.keep_known_languages(spark, docs, folder).groupBy("lang").count()
+    assert_rows(staying, [("de", 300_000), ("en", 50)])
+
+
 def test_shared_lines_go_and_with_them_documents_of_nothing_else(spark, folder):
     own = [*((n, prose(n, 9)) for n in range(6)), (None, prose(9, 200_000)), *[(7, "twice")] * 2]
     rows = [(n, f"Subscribe\n{text}") for n, text in own] + [(20, "SUBSCRIBE\n "), (21, None)]

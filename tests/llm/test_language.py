@@ -1,5 +1,8 @@
 """Language identification: the filters' error rates, held-out accuracy and odd texts."""
 
+from collections import Counter, defaultdict
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 
@@ -54,3 +57,50 @@ def test_held_out_accuracy(spark, typical_extract):
     truth = read_table(spark, typical_extract, "documents").select("doc_id", "lang")
     rows = document_languages(spark, typical_extract).join(truth, "doc_id").where("held_out")
     assert np.mean([row.lang == row.lang_pred for row in rows.collect()]) >= 0.98
+
+
+def plain_grams(text):
+    """The runs of one to four letters of each word, which may take in the gap at either end."""
+    words = (f" {''.join(run)} " for is_word, run in groupby(text.lower(), str.isalpha) if is_word)
+    grams = (w[at : at + n] for w in words for n in (1, 2, 3, 4) for at in range(len(w) - n + 1))
+    return [gram for gram in grams if gram != " "]
+
+
+def test_the_filters_decide_like_exact_sets_of_n_grams(spark):
+    alphabets = {"one": "aabcdeé", "two": "cdeéffg", "three": "abfghhß"}
+    rows = [(prose(n, 200, own), name) for name, own in alphabets.items() for n in range(4)]
+    shares = defaultdict(Counter)
+    for name in alphabets:
+        counts = Counter(gram for text, lang in rows if lang == name for gram in plain_grams(text))
+        for gram, n in counts.items():
+            shares[gram][name] = n / counts.total()
+
+    def predict(text):
+        grams, hits = plain_grams(text), Counter()
+        for own in (shares[gram] for gram in grams):
+            hits.update(name for name in own if own[name] >= 0.25 * max(own.values()))
+        best = max(sorted(alphabets), key=hits.__getitem__)
+        return best, hits[best] / len(grams), len(grams)
+
+    texts = [prose(n, 12, "abcdeéfghßÉ1,"[n % 7 :]) for n in range(50, 90)]
+    filters = train_language_filters(table(spark, rows, LABELLED), n_slots=1 << 25)
+    found = identify_language(documents(spark, texts), filters)
+    assert_rows(found, [(n, *predict(text)) for n, text in enumerate(texts)])
+
+
+def test_a_language_of_a_few_much_repeated_texts_is_learned(spark):
+    rows = [(prose(n, 200, "abc"), "repeated") for n in range(5)] * 2_000
+    rows += [(prose(n, 200, "xyz"), "varied") for n in range(50)]
+    filters = train_language_filters(table(spark, rows, LABELLED), documents_per_language=1)
+    names, scores, _ = filters.predict(pa.array([rows[0][0].encode(), rows[-1][0].encode()]))
+    assert list(names) == ["repeated", "varied"] and min(scores) > 0.9
+
+
+def test_six_hundred_languages_share_a_bounded_model(spark):
+    alphabets = {f"l{n:03}": [chr(0x4E00 + 3 * n + k) for k in range(3)] for n in range(600)}
+    rows = [(prose(0, 150, letters), name) for name, letters in alphabets.items()]
+    filters = train_language_filters(table(spark, rows, LABELLED))
+    unseen = documents(spark, [prose(1, 20, letters) for letters in alphabets.values()])
+    found = identify_language(unseen, filters).select("doc_id", "lang_pred")
+    assert filters.slices.nbytes <= 32 << 20
+    assert_rows(found, enumerate(alphabets))

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.arrays import mix, offsets_of, run_sums
 from tillmark.llm.batches import column, map_batches, map_texts, text_bytes, text_slices
-from tillmark.llm.groups import stored
+from tillmark.llm.groups import BROADCAST_BYTES, join_by_size, stored
 from tillmark.llm.words import AT_PUNCTUATION, split_words
 
 UNDETERMINED = "und"
 
 _ORDERS = 4
 _HASHES = 3
-_MAX_LANGUAGES = 512
+_MIN_SLOTS = 64
 
 
 class LanguageFilters(NamedTuple):
@@ -36,13 +36,17 @@ class LanguageFilters(NamedTuple):
     @classmethod
     def of(cls, grams: dict[str, np.ndarray], n_slots: int) -> "LanguageFilters":
         """The filters that hold these n-gram hashes."""
-        slices, rates = np.zeros((n_slots, -(-len(grams) // 8)), np.uint8), []
-        for number, hashes in enumerate(grams.values()):
-            bits = np.zeros(n_slots, np.uint8)
-            bits[np.concatenate(list(_slots(hashes, n_slots)))] = 1
+        return cls.side_by_side({name: _filter(own, n_slots) for name, own in grams.items()}, n_slots)
+
+    @classmethod
+    def side_by_side(cls, filters: dict[str, bytes], n_slots: int) -> "LanguageFilters":
+        """Slice single filters, which are given as their packed bits."""
+        slices, rates = np.zeros((n_slots, -(-len(filters) // 8)), np.uint8, order="F"), []
+        for number, packed in enumerate(filters.values()):
+            bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=n_slots)
             slices[:, number // 8] |= bits << number % 8
             rates.append(bits.mean() ** _HASHES)
-        return cls(list(grams), slices, np.array(rates))
+        return cls(list(filters), slices, np.array(rates))
 
     def masks(self, hashes: np.ndarray, byte: int) -> np.ndarray:
         """For each n-gram, a bit for each of eight languages that may hold it."""
@@ -75,39 +79,43 @@ def train_language_filters(
     min_frequency: float = 2e-6,
     min_ratio: float = 0.25,
     n_slots: int = 1 << 21,
+    max_bytes: int = BROADCAST_BYTES,
 ) -> LanguageFilters:
     """Learn filters from the rows that name their language.
 
-    A language with more rows is sampled down to about ``documents_per_language`` whole texts, by
-    their hash. It gets the n-grams that make up ``min_frequency`` of its own, which bounds their
-    number, unless another language uses them over ``1 / min_ratio`` times as often. That keeps
-    quotations and wrong labels out. Without usable rows the filters know no language.
+    A language learns from its distinct texts, so repeated rows count once, and null and empty texts
+    not at all. If it has more, about ``documents_per_language`` whole texts are drawn by their
+    hash, and always one. It gets the n-grams that make up ``min_frequency`` of its own, which
+    bounds their number, unless another language uses them over ``1 / min_ratio`` times as often.
+    That keeps quotations and wrong labels out. An n-gram that ties with a limit is taken.
+
+    There may be any number of languages. Their filters share ``max_bytes``, so beyond 128 each has
+    fewer than ``n_slots`` slots and more false positives, which the scores allow for. Without
+    usable rows the filters know no language. Other columns are ignored.
     """
     rows = docs.select(column(language).cast("string"), text_bytes(text)).toDF("lang", "text")
-    rows = rows.where(F.col("lang").isNotNull())
-    sizes = rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"column {language} names more than {_MAX_LANGUAGES} languages")
-    shares = (F.lit(value) for name, n in sizes for value in (name, documents_per_language / n))
-    share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text"), 2**32) < share * 2**32)
-
+    sample = _distinct_sample(rows.dropna().where(F.length("text") > 0), documents_per_language)
     partial = map_batches(sample, "lang string, gram long, n long", _count_grams)
     counts = stored(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+    totals = stored(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+    bytes_per_slot = max(1, -(-totals.count() // 8))
+    n_slots = min(n_slots, max(_MIN_SLOTS, max_bytes // bytes_per_slot))
+
+    def build(grams: pa.Table) -> pa.Table:
+        bits = _filter(grams["gram"].to_numpy().view(np.uint64), n_slots)
+        return pa.table({"lang": grams["lang"][:1], "bits": [bits]})
+
     frequency = F.col("n") / F.col("total")
-    typical = (
-        counts.join(totals, "lang")
+    built = (
+        _with_figures(counts, totals)
         .where(frequency >= min_frequency)
         .withColumn("highest", F.max(frequency).over(Window.partitionBy("gram")))
         .where(frequency >= min_ratio * F.col("highest"))
+        .select("lang", "gram")
         .groupBy("lang")
-        .agg(F.collect_list("gram").alias("grams"))
-        .toArrow()
-        .sort_by("lang")
+        .applyInArrow(build, "lang string, bits binary")
     )
-    grams = [hashes.values.to_numpy().view(np.uint64) for hashes in typical["grams"]]
-    return LanguageFilters.of(dict(zip(typical["lang"].to_pylist(), grams)), n_slots)
+    return LanguageFilters.side_by_side(dict(sorted(built.collect())), n_slots)
 
 
 def identify_language(
@@ -133,6 +141,28 @@ def identify_language(
     )
 
 
+def _distinct_sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` distinct texts of each language. Only those drawn are shuffled."""
+    rows = rows.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    lots = stored(rows.select("lang", "lot").distinct())
+    last_lot = F.greatest(F.min("lot").cast("double"), F.lit(size * 2.0**63) / F.count("*"))
+    limits = stored(lots.groupBy("lang").agg(last_lot.alias("last_lot")))
+    drawn = _with_figures(rows, limits, lots).where(F.col("lot") <= F.col("last_lot"))
+    return drawn.select("lang", "text").distinct()
+
+
+def _with_figures(rows: DataFrame, figures: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    size = F.octet_length("lang") + 16
+    return join_by_size(rows, figures, "lang", "inner", row_bytes=size, counted=counted)
+
+
+def _filter(hashes: np.ndarray, n_slots: int) -> bytes:
+    """The packed bits of a Bloom filter that holds these n-grams."""
+    bits = np.zeros(n_slots, bool)
+    bits[np.concatenate(list(_slots(hashes, n_slots)))] = True
+    return np.packbits(bits).tobytes()
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for (languages,), texts in text_slices(batches):
         labels = np.array(languages.to_pylist(), object)
