@@ -31,8 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are written in none of the languages that ``lang`` names.
 
     Null, empty and letterless texts go. A document's own ``lang`` does not decide and is not
-    changed, and repeated rows share their fate. If no row names a language, every text with a
-    letter stays.
+    changed. A score that ties with the limit stays. Repeated rows teach a language once and share
+    their fate. If no row names a language, every text with a letter stays.
     """
     filters = train_language_filters(docs)
     scored = identify_language(_aside(docs), filters, text=_text(docs), keep=_places(docs))
