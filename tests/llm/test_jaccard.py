@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.support import DOCS, ascii_lower, cluttered, documents, prose, smallest_reachable
 from tests.support import assert_rows, table
+from tillmark.llm import jaccard
 from tillmark.llm.jaccard import similar_documents
 
 
@@ -49,6 +50,24 @@ def test_crowds_chains_and_shared_passages_match_all_pairs(spark, width, thresho
     assert_rows(result, brute_force(texts, width, threshold))
 
 
+def test_texts_that_only_share_a_template_do_not_meet_each_other(spark, monkeypatch):
+    meetings, joined = jaccard._meetings, []
+
+    def counting(*arguments):
+        met = meetings(*arguments)
+        joined.append(met.count())
+        return met
+
+    monkeypatch.setattr(jaccard, "_meetings", counting)
+    for size in (150, 600):
+        # Their own words keep them just below the threshold. One in ten has a near copy.
+        texts = [f"{prose(0, 100)} {prose(n + 1, 10 + n % 5, 'klmnopq')}" for n in range(size)]
+        texts += [f"{text} again" for text in texts[::10]]
+        result = similar_documents(documents(spark, texts), width=4, threshold=0.85)
+        assert_rows(result, brute_force(texts, 4, 0.85))
+        assert joined[-1] <= size
+
+
 def test_a_tie_with_the_threshold_links_and_long_texts_are_read_whole(spark):
     words, start = [f"w{n}" for n in range(20)], prose(0, 200_000)
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]

@@ -1,13 +1,14 @@
 """Stored steps, joins and groupings that stay balanced when one key holds many rows."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.skew import salted_join, with_group_aggregates
 from tillmark.scratch import scratch_table
-from tillmark.session import temporary_settings
+from tillmark.session import shuffle_partitions, temporary_settings
 
 # The most that is ever sent to every executor at once.
 BROADCAST_BYTES = 32 << 20
@@ -15,6 +16,14 @@ BROADCAST_BYTES = 32 << 20
 # Once a step is stored nothing reads its shuffle files again, not even after losing an executor.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_ROWS_PER_TASK = 1_000_000
+
+
+def shuffles_for(spark: SparkSession, n_rows: int) -> AbstractContextManager:
+    """Within the block, shuffles have enough partitions for so many narrow rows."""
+    partitions = max(shuffle_partitions(spark), n_rows // _ROWS_PER_TASK)
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles that made them and read them back."""

@@ -10,8 +10,11 @@ Which pairs are counted is decided by filters that cannot lose a link:
 1. Equal texts are one node. Texts with too many shingles of their own are set aside.
 2. Linked sets share one of their rarest shingles, their prefix. Each set is first compared with
    the most central holder of such a shingle, which joins a crowd of near copies in linear work.
-3. Then every pair that shares a prefix shingle and is not yet connected is considered, in tiles of
-   bounded size. Bounds from lengths, positions and bitmaps leave few to be counted.
+3. The smaller set of a link has its first common shingle so early that it could link with a set of
+   its own size from there (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+   2008). It is an *anchor* of that shingle. Texts that only share a template have none.
+4. Then every pair with an anchor that shares a prefix shingle and is not yet connected is
+   considered, in tiles of bounded size. Lengths, positions and bitmaps leave few to be counted.
 """
 
 from collections.abc import Iterator
@@ -23,7 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import column, map_texts, text_bytes
-from tillmark.llm.groups import join_by_size, stored, tiled, with_component_ids, with_roots
+from tillmark.llm.groups import (
+    join_by_size,
+    shuffles_for,
+    stored,
+    tiled,
+    with_component_ids,
+    with_roots,
+)
 from tillmark.llm.loners import find_loners
 from tillmark.llm.words import shingle_sets
 from tillmark.operators.components import smallest_connected
@@ -70,15 +80,15 @@ def similar_documents(
     members = stored(members.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node"))))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     loners = find_loners(texts, width, share, total)
-    nodes = members.select("node").dropna().distinct()
+    nodes = members.select("node", "n_shingles").dropna().distinct()
     contenders = stored(nodes.join(loners, "node", "anti"))
-    contending = join_by_size(texts, contenders, "node", "semi", counted=members)
-    sets = _ordered_sets(contending, width, share)
-
-    segments = _segments(sets, fragments_per_band)
-    prefixes = _prefixes(sets, share)
-    roots = smallest_connected(_links(_hub_pairs(prefixes, share), segments, share))
-    bridges = _links(_unconnected_pairs(prefixes, roots, share, tile), segments, share)
+    contending = join_by_size(texts, contenders.select("node"), "node", "semi", counted=members)
+    with shuffles_for(docs.sparkSession, contenders.agg(F.sum("n_shingles")).first()[0] or 0):
+        sets = _ordered_sets(contending, width, share)
+        segments = _segments(sets, fragments_per_band)
+        prefixes = _prefixes(sets, share)
+        roots = smallest_connected(_links(_hub_pairs(prefixes, share), segments, share))
+        bridges = _links(_unconnected_pairs(prefixes, roots, share, tile), segments, share)
     if not bridges.isEmpty():
         roots = smallest_connected(roots.union(bridges))
     labelled = with_component_ids(members, roots)
@@ -132,7 +142,8 @@ def _links(pairs: DataFrame, segments: DataFrame, share: Fraction) -> DataFrame:
 def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
     """A row per set and prefix token, with the token's ``hub``: the set that has it earliest.
 
-    ``rest`` counts the tokens from this one on, which bounds an overlap that starts here.
+    ``rest`` counts the tokens from this one on, which bounds an overlap that starts here. A row is
+    left out if that would not do for the smallest anchor of its token, or if there is none.
     """
 
     def bitmap(word: int) -> Column:
@@ -155,7 +166,10 @@ def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
     rows = stored(summaries).select("*", F.posexplode("prefix").alias("place", "token"))
     rows = rows.withColumn("rest", F.col("shared") - F.col("place")).drop("prefix", "place")
     central = F.max(F.struct((F.col("rest") / F.col("size")).alias("centrality"), "node", "size"))
-    return stored(with_group_aggregates(rows, ["token"], {"hub": central}))
+    rows = rows.withColumn("anchors", _suffices(F.col("rest"), share, other_size="size"))
+    per_token = {"hub": central, "smallest": F.min(F.when(F.col("anchors"), F.col("size")))}
+    fits = (F.col("size") >= F.col("smallest")) & _suffices(F.col("rest"), share, "smallest")
+    return stored(with_group_aggregates(rows, ["token"], per_token).where(fits).drop("smallest"))
 
 
 def _hub_pairs(prefixes: DataFrame, share: Fraction) -> DataFrame:
@@ -170,33 +184,44 @@ def _hub_pairs(prefixes: DataFrame, share: Fraction) -> DataFrame:
 def _unconnected_pairs(
     prefixes: DataFrame, roots: DataFrame, share: Fraction, tile: int
 ) -> DataFrame:
-    """Every pair from different components that shares a prefix token and may be a link.
-
-    One of such a pair lies outside the component of the token's hub, so only those sets ask.
-    """
-    rows = with_roots(prefixes.withColumn("hub", F.col("hub.node")), roots, "hub", "hub_root")
-    rows = with_roots(rows, roots, "node", "root", counted=prefixes)
-    rows = rows.withColumn("asks", F.col("root") != F.col("hub_root")).drop("hub", "hub_root")
-    queries, targets, tile_key = tiled(stored(rows), "token", F.col("asks"), F.lit(True), tile)
-    renamed = {name: f"other_{name}" for name in targets.columns if name not in tile_key}
-    met = queries.join(targets.withColumnsRenamed(renamed), tile_key)
-
+    """Every pair from different components that shares a prefix token and may be a link."""
+    met = _meetings(prefixes, roots, tile)
     # Each differing bit stands for a shared token that only one of the two sets has.
     differences = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in _BITMAPS)
     differing = sum(map(F.bit_count, differences))
     by_bitmaps = F.shiftright(F.col("shared") + F.col("other_shared") - differing, 1)
     possible = met.where(
         (F.col("root") != F.col("other_root"))
-        & (~F.col("other_asks") | (F.col("node") < F.col("other_node")))
+        & ~(F.col("other_strays") & F.col("other_anchors") & (F.col("node") > F.col("other_node")))
         & _suffices(F.least("rest", "other_rest", by_bitmaps), share)
     )
     return possible.select("node", F.col("other_node").alias("other")).distinct()
 
 
-def _suffices(overlap: Column, share: Fraction) -> Column:
+def _meetings(prefixes: DataFrame, roots: DataFrame, tile: int) -> DataFrame:
+    """Join the holders of each token of which one is an anchor and one *strays*.
+
+    Sets of different components cannot both lie in that of the token's hub, so only those outside
+    it ask. Of these, an anchor asks everyone, and any other asks the anchors that do not stray.
+    """
+    rows = with_roots(prefixes.withColumn("hub", F.col("hub.node")), roots, "hub", "hub_root")
+    rows = with_roots(rows, roots, "node", "root", counted=prefixes)
+    rows = rows.withColumn("strays", F.col("root") != F.col("hub_root")).drop("hub", "hub_root")
+    # Tokens are not negative, so the sign is free to tell the two kinds of question apart.
+    turns = F.explode(F.array("token", F.bitwise_not("token")))
+    twice = stored(rows).withColumn("turn", turns).drop("token")
+    strays, anchors, anchors_ask = F.col("strays"), F.col("anchors"), F.col("turn") >= 0
+    is_query, is_target = strays & (anchors == anchors_ask), anchors_ask | anchors & ~strays
+    twice = twice.where(is_query | is_target)
+    queries, targets, tile_key = tiled(twice, "turn", is_query, is_target, tile)
+    renamed = {name: f"other_{name}" for name in targets.columns if name not in tile_key}
+    return queries.join(targets.withColumnsRenamed(renamed), tile_key)
+
+
+def _suffices(overlap: Column, share: Fraction, other_size: str = "other_size") -> Column:
     """Whether sets of ``size`` and ``other_size`` with this overlap link, in whole numbers."""
     overlap = overlap.cast("long")
-    union = F.col("size").cast("long") + F.col("other_size") - overlap
+    union = F.col("size").cast("long") + F.col(other_size) - overlap
     return overlap * share.denominator >= union * share.numerator
 
 
