@@ -2,12 +2,14 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
-from tests.llm.support import DOCS, ascii_lower, cluttered, documents, prose
+from tests.llm.support import DOCS, ascii_lower, cluttered, documents, plan_of, prose
 from tests.support import assert_rows, table
 from tillmark.llm.contamination import PositionalIndex, find_contamination
+from tillmark.session import temporary_settings
 
 ITEMS = "item_id long, text string"
 
@@ -64,6 +66,29 @@ def test_a_stored_index_finds_the_end_of_a_long_text_but_not_across_texts(spark,
     assert_rows(leaked, [(2, 12, 900_000, 900_012, "4")])
 
 
+def test_many_blocks_share_one_scan_that_skips_the_pages_of_other_terms(spark, tmp_path):
+    words = [f"w{number:05}" for number in range(60_000)]
+    docs, folder = documents(spark, [" ".join(reversed(words))]), str(tmp_path / "index")
+    with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "none"}):
+        PositionalIndex.build(docs, folder)
+    # A page is corrupted on purpose, in a copy of the index, so that reading it fails.
+    content = max((file.read_bytes() for file in Path(folder).glob("*.parquet")), key=len)
+    damaged = tmp_path / "damaged.parquet"
+    damaged.write_bytes(content.replace(b"\6\0\0\0w30500", b"\xff\xff\xff\x7fw30500"))
+    index = PositionalIndex.load(spark, str(damaged))
+
+    def search(*starts):
+        items = [(start, " ".join(words[start : start - 3 : -1])) for start in starts]
+        return index.search(table(spark, items, ITEMS), block_bytes=20).select("item", "start")
+
+    starts = [10, 9_000, 20_000, 41_000, 50_000, 59_999]
+    found = search(*starts)
+    assert len(re.findall(r"FileScan parquet \[[^]]*positions", plan_of(found))) == 1
+    assert_rows(found, [(str(start), 59_999 - start) for start in starts])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        search(30_501).collect()
+
+
 def test_empty_tables(spark):
     assert_rows(find_contamination(documents(spark, []), table(spark, [(1, "a")], ITEMS)), [])
     clean = find_contamination(documents(spark, ["a b", None]), table(spark, [], ITEMS))

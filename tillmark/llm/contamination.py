@@ -1,23 +1,29 @@
 """Finding benchmark passages in training documents with a positional inverted index.
 
 The index is divided by document: a segment numbers the words of a few megabytes of text and stores
-each term's positions. So no list grows with the corpus, not even that of "the", and one stored
-index serves any number of benchmarks. A search reads only the lists of the benchmark's terms.
+each term's positions, in the order of the terms. So no list grows with the corpus, not even that of
+"the", and one stored index serves any number of benchmarks.
+
+A search scans the postings once, whatever the size of the benchmark. The ranges of its terms are
+pushed into that scan, so a few phrases skip most pages. A large benchmark has terms on nearly every
+page; an index that is built for it alone stores no other lists in the first place.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm.arrays import offsets_of
+from tillmark.llm import groups
+from tillmark.llm.arrays import offsets_of, starts_run
 from tillmark.llm.batches import (
     column,
     map_batches,
@@ -26,18 +32,26 @@ from tillmark.llm.batches import (
     text_slices,
     unpacked_runs,
 )
-from tillmark.llm.groups import stored
+from tillmark.llm.groups import join_by_size, stored
 from tillmark.llm.phrases import PostingLists, merged_spans, sliding_windows
 from tillmark.llm.words import AT_PUNCTUATION, split_words
 from tillmark.scratch import new_folder
+from tillmark.session import shuffle_partitions
 
 _DOCUMENT = ["segment", "ordinal"]
+_SPANS = "segment long, ordinal int, item string, start long, stop long"
 _SEGMENT_BYTES = 4 << 20
+# No word has a space, so the list of this term can hold where the segment's documents start.
+_BORDERS = b" "
+# A task matches one block of items with about so many segments.
+_SEGMENTS_PER_LANE = 8
+_MAX_TERM_RANGES = 64
+_LAYOUT = {"parquet.enable.dictionary": "false", "parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """The stored positions of every word of a corpus.
+    """The stored positions of the words of a corpus.
 
     A word is a run of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased.
     """
@@ -52,15 +66,23 @@ class PositionalIndex:
         *,
         id_column: str = "doc_id",
         text: str = "text",
+        only_for: DataFrame | None = None,
     ) -> "PositionalIndex":
-        """Index all rows of ``docs`` in the new ``folder``, by default in the shared one."""
-        folder = folder or new_folder(docs.sparkSession, "postings")
+        """Index all rows of ``docs`` in the new ``folder``, by default in the shared one.
+
+        An index that is ``only_for`` some items may lack the terms that no ``text`` of theirs has,
+        and so must not be searched for others.
+        """
+        spark = docs.sparkSession
+        folder, terms = folder or new_folder(spark, "postings"), None
+        if only_for is not None:
+            terms = _listed(_terms_of(only_for.select(F.lit(0), text_bytes("text"))))
         source = docs.select(column(id_column).alias("id"), text_bytes(text))
         own_id = f"id {source.schema['id'].dataType.simpleString()}"
         ddl = f"segment long, term binary, positions binary, ordinal int, {own_id}, n_words long"
-        entries = map_batches(source, ddl, _index_segments)
-        entries.write.option("parquet.enable.dictionary", "false").parquet(folder)
-        return cls.load(docs.sparkSession, folder)
+        index = partial(_index_segments, wanted=spark.sparkContext.broadcast(terms))
+        map_batches(source, ddl, index).write.options(**_LAYOUT).parquet(folder)
+        return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PositionalIndex":
@@ -87,60 +109,30 @@ class PositionalIndex:
         where a document has its words in order with at most ``slop`` other words between them in
         all, so 0 asks for exact phrases. Overlapping occurrences of an item are merged into one
         span of word numbers, from ``start`` up to ``stop``. ``item`` is the id as text, empty for
-        null. Items are broadcast in blocks of about ``block_bytes``, one block after the other.
+        null. Items are cut into blocks of about ``block_bytes``. Each list goes to the blocks that
+        have its term, and all blocks are matched side by side.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive and slop must not be negative")
         name = F.coalesce(column(item_id).cast("string"), F.lit(""))
-        items = items.select(name.alias("item"), text_bytes(text).alias("text")).distinct()
+        items = stored(items.select(name.alias("item"), text_bytes(text).alias("text")).distinct())
         size = items.agg(F.sum(F.length("item") + F.length("text"))).first()[0] or 0
-        n_blocks = max(1, math.ceil(size / block_bytes))
-        block = F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks))
-        found = (
-            self._search_block(items.where(block == number).toArrow(), window, slop)
-            for number in range(n_blocks)
-        )
-        return reduce(DataFrame.union, found)
-
-    def _search_block(self, items: pa.Table, window: int, slop: int) -> DataFrame:
-        spark = self.entries.sparkSession
-        words = split_words(items["text"].combine_chunks().cast(pa.binary()), AT_PUNCTUATION)
-        shared = spark.sparkContext.broadcast(
-            (items["item"].to_pylist(), len(words.vocabulary), words.codes, words.offsets)
-        )
-        codes = pa.array(np.arange(len(words.vocabulary)))
-        terms = spark.createDataFrame(pa.table({"term": words.vocabulary, "code": codes}))
-
-        def match(key: tuple, segment: pa.Table) -> pa.Table:
-            names, n_terms, item_words, item_offsets = shared.value
-            postings = segment.filter(pc.is_valid(segment["code"])).sort_by("code")
-            lengths = segment.filter(pc.is_valid(segment["ordinal"])).sort_by("ordinal")["n_words"]
-            borders = offsets_of(lengths.to_numpy())
-            positions, offsets = unpacked_runs(postings["positions"], "<u4")
-            lists = PostingLists(postings["code"].to_numpy(), positions, offsets, n_terms, borders)
-            spans = [np.empty((0, 3), np.int64)]
-            for owners, phrases in sliding_windows(item_words, item_offsets, window):
-                for phrase, start, stop in lists.occurrences(phrases, slop):
-                    spans.append(merged_spans(np.column_stack([owners[phrase], start, stop])))
-            item, start, stop = merged_spans(np.concatenate(spans)).T
-            ordinal = np.searchsorted(borders, start, side="right") - 1
-            return pa.table(
-                {
-                    "segment": np.full(len(item), key[0].as_py()),
-                    "ordinal": ordinal.astype(np.int32),
-                    "item": pa.array([names[number] for number in item], pa.string()),
-                    "start": start - borders[ordinal],
-                    "stop": stop - borders[ordinal],
-                }
-            )
-
-        wanted = self.entries.join(F.broadcast(terms), "term", "left")
-        wanted = wanted.where(F.col("code").isNotNull() | F.col("ordinal").isNotNull())
-        segments = wanted.select(*_DOCUMENT, "n_words", "code", "positions").groupBy("segment")
-        ddl = "segment long, ordinal int, item string, start long, stop long"
-        spans = stored(segments.applyInArrow(match, ddl))
-        shared.destroy()
-        return spans
+        block = F.pmod(F.hash("item", "text"), F.lit(max(1, math.ceil(size / block_bytes))))
+        items = items.withColumn("block", block)
+        terms = _terms_of(items.select("block", "text"))
+
+        is_wanted = _in_ranges_of(_listed(terms))
+        lists = self.entries.where(is_wanted).select("segment", "term", "positions")
+        # A term has one list for each segment at most, so there is no hot key to look for.
+        sized = {"row_bytes": F.length("term") + 16, "counted": terms.limit(0)}
+        wanted = join_by_size(lists, terms, "term", "inner", **sized)
+        n_segments = self.documents.where(F.col("ordinal") == 0).count()
+        n_lanes = min(n_segments, shuffle_partitions(items.sparkSession))
+        n_lanes = max(1, n_lanes, n_segments // _SEGMENTS_PER_LANE)
+        dealt = wanted.withColumn("lane", F.pmod(F.hash("segment"), F.lit(n_lanes)))
+        copies = items.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        tiles = dealt.groupBy("block", "lane").cogroup(copies.groupBy("block", "lane"))
+        return tiles.applyInArrow(lambda lane, block: _matches(lane, block, window, slop), _SPANS)
 
 
 def find_contamination(
@@ -154,8 +146,9 @@ def find_contamination(
 ) -> DataFrame:
     """Which words of each document lie in an occurrence of a benchmark window.
 
-    ``index`` may be a stored index of ``docs``. ``search_options`` are those of
-    :meth:`PositionalIndex.search`, by default exact windows of ten words.
+    ``index`` may be a stored index of ``docs``. Without it, one is built for this benchmark alone.
+    ``search_options`` are those of :meth:`PositionalIndex.search`, by default exact windows of ten
+    words.
 
     Returns a row per input row: ``id_column``, ``n_words``, ``n_hit``, ``items`` (the ids as text,
     distinct and sorted), ``spans`` (start, stop and item) and ``contaminated``. A null or empty
@@ -164,7 +157,7 @@ def find_contamination(
     a word in several spans counts once. Without documents there are no rows, and without items no
     hits. Other columns are ignored.
     """
-    index = index or PositionalIndex.build(docs, id_column=id_column, text=text)
+    index = index or PositionalIndex.build(docs, id_column=id_column, text=text, only_for=benchmark)
     spans = F.sort_array(F.collect_set(F.struct("start", "stop", "item"))).alias("spans")
     found = index.search(benchmark, **search_options).groupBy(*_DOCUMENT).agg(spans)
     every = index.documents.join(found, _DOCUMENT, "left")
@@ -191,17 +184,79 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, F.struct(zero.alias("total"), zero.alias("reach")), extend)["total"]
 
 
-def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _terms_of(blocks: DataFrame) -> DataFrame:
+    """The distinct ``block`` and ``term`` of rows of block numbers and texts, with the borders."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for (numbers,), texts in text_slices(batches):
+            vocabulary, codes, offsets = split_words(texts, AT_PUNCTUATION)
+            yield [np.repeat(numbers.to_numpy(), np.diff(offsets)), vocabulary.take(codes)]
+            yield [numbers, pa.repeat(_BORDERS, len(numbers))]
+
+    return stored(map_batches(blocks, "block int, term binary", split).distinct())
+
+
+def _listed(terms: DataFrame) -> pa.BinaryArray | None:
+    """The sorted terms, if they fit a broadcast. They only serve to skip what cannot match."""
+    if (terms.agg(F.sum(F.length("term") + 16)).first()[0] or 0) > groups.BROADCAST_BYTES:
+        return None
+    return terms.toArrow()["term"].unique().cast(pa.binary()).sort()
+
+
+def _in_ranges_of(terms: pa.BinaryArray | None) -> Column:
+    """A filter that Parquet can apply to its pages, and that all of ``terms`` pass."""
+
+    def covering(ranges: Sequence[tuple[bytes, bytes]]) -> Column:
+        inside = F.col("term").between(F.lit(ranges[0][0]), F.lit(ranges[-1][1]))
+        half = len(ranges) // 2
+        return inside & (covering(ranges[:half]) | covering(ranges[half:])) if half else inside
+
+    if not terms:
+        return F.col("term").isNotNull()
+    parts = np.array_split(np.arange(len(terms)), min(len(terms), _MAX_TERM_RANGES))
+    return covering([(terms[part[0]].as_py(), terms[part[-1]].as_py()) for part in parts])
+
+
+def _matches(lane: pa.Table, items: pa.Table, window: int, slop: int) -> pa.Table:
+    """The spans of a block of items in the segments whose lists a lane holds."""
+    vocabulary, words, offsets = split_words(
+        items["text"].combine_chunks().cast(pa.binary()), AT_PUNCTUATION
+    )
+    windows = list(sliding_windows(words, offsets, window))
+    # The borders have no code, and so come last in each segment.
+    lane = lane.append_column("code", pc.index_in(lane["term"].cast(pa.binary()), vocabulary))
+    lane = lane.sort_by([("segment", "ascending"), ("code", "ascending")])
+    segments, found = lane["segment"].to_numpy(), [np.empty((0, 5), np.int64)]
+    for first, last in pairwise([*np.flatnonzero(starts_run(segments)), len(lane)]):
+        positions, ends = unpacked_runs(lane["positions"][first:last], "<u4")
+        terms, borders = lane["code"][first : last - 1].to_numpy(), positions[ends[-2] :]
+        lists = PostingLists(terms, positions[: ends[-2]], ends[:-1], len(vocabulary), borders)
+        spans = [np.empty((0, 3), np.int64)]
+        for owners, phrases in windows:
+            for phrase, start, stop in lists.occurrences(phrases, slop):
+                spans.append(merged_spans(np.column_stack([owners[phrase], start, stop])))
+        item, start, stop = merged_spans(np.concatenate(spans)).T
+        ordinal = np.searchsorted(borders, start, side="right") - 1
+        places = start - borders[ordinal], stop - borders[ordinal]
+        found.append(np.column_stack([np.full(len(item), segments[first]), ordinal, item, *places]))
+    segment, ordinal, item, start, stop = np.concatenate(found).T
+    columns = [segment, ordinal.astype(np.int32), items["item"].take(item), start, stop]
+    return pa.table(columns, names=[*_DOCUMENT, "item", "start", "stop"])
+
+
+def _index_segments(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[list]:
     """A row for each document and one for each term of a segment, so both are written together."""
     for number, ((ids,), texts) in enumerate(text_slices(batches, _SEGMENT_BYTES)):
         segment = TaskContext.get().partitionId() << 32 | number
         vocabulary, codes, offsets = split_words(texts, AT_PUNCTUATION)
         postings = codes.astype(np.int64) << 32 | np.arange(len(codes))
         postings.sort()
-        lists = packed_runs(
-            postings.astype("<u4"), offsets_of(np.bincount(codes, minlength=len(vocabulary)))
-        )
+        ends = offsets_of(np.bincount(codes, minlength=len(vocabulary)))
+        lists = pa.record_batch({"term": vocabulary, "at": packed_runs(postings.astype("<u4"), ends)})
+        if wanted.value is not None:
+            lists = lists.filter(pc.is_in(vocabulary, wanted.value))
         none = pa.nulls(len(ids))
         yield [np.full(len(ids), segment), none, none, np.arange(len(ids)), ids, np.diff(offsets)]
-        none = pa.nulls(len(vocabulary))
-        yield [np.full(len(vocabulary), segment), vocabulary, lists, none, none, none]
+        yield [[segment], [_BORDERS], [offsets.astype("<u4").tobytes()], [None], [None], [None]]
+        none = pa.nulls(len(lists))
+        yield [np.full(len(lists), segment), *lists.sort_by("term").columns, none, none, none]
