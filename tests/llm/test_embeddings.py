@@ -1,10 +1,14 @@
 """Near duplicates among vectors against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import cluttered, smallest_reachable
-from tests.support import INF, NAN, assert_rows, table
+from tests.support import INF, NAN, assert_rows, rows_of, table
+from tillmark.llm import embeddings
 from tillmark.llm.embeddings import Descent, near_duplicate_vectors
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -67,6 +71,38 @@ def test_missed_pairs_are_noticed_when_rare_or_beside_a_crowd(spark, others, aud
         near_duplicate_vectors(table(spark, rows, VECTORS), descent=hasty)
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each exact comparison of a search takes on, by the column that groups it."""
+    in_tiles, pairs = embeddings._in_tiles, Counter()
+
+    def counting(rows, key, is_query, is_target, *others):
+        sizes = rows.groupBy(key).agg((F.count_if(is_query) * F.count_if(is_target)).alias("pairs"))
+        pairs[key] += sizes.agg(F.sum("pairs")).first()[0] or 0
+        return in_tiles(rows, key, is_query, is_target, *others)
+
+    monkeypatch.setattr(embeddings, "_in_tiles", counting)
+    return pairs
+
+
+def test_a_table_without_near_copies_is_audited_on_planted_partners(spark, compared):
+    rows, links = planted([(1, 0)] * 4_000)
+    found = near_duplicate_vectors(table(spark, rows, VECTORS), descent=Descent(audit_size=100))
+    found = rows_of(found)
+    assert not links.any() and all(row[-1] >= 0.95 for row in found)
+    assert_rows([row[:-1] for row in found], [(n, 0, n, True) for n in range(4_000)])
+    assert compared.total() < 4_000**2 / 20
+
+
+def test_many_crowds_are_not_compared_with_their_whole_label(spark, compared):
+    rows, links = planted([(60, 0.05)] * 40 + [(1, 0)] * 600)
+    roots = smallest_reachable(range(len(rows)), zip(*np.nonzero(links)))
+    found = near_duplicate_vectors(table(spark, rows, VECTORS), descent=Descent(audit_size=100))
+    expected = [(n, links[n].sum(), roots[n], roots[n] == n) for n in range(len(rows))]
+    assert_rows(found.drop("recall"), expected)
+    assert compared["group"] < 3_000**2 / 20 and compared["crowd"] < 3_000 * 10
+
+
 def test_no_recall_is_claimed_without_a_link(spark):
     vectors = table(spark, [(0, [1.0, 0.0], 1), (1, [0.0, 1.0], 1)], VECTORS)
     assert_rows(near_duplicate_vectors(vectors), [(n, 0, n, True, None) for n in range(2)])

@@ -6,10 +6,11 @@ After Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic
 1. Equal vectors are one node. Random projections give each node its first list of neighbours.
 2. In each round every node introduces its neighbours, and those who list it, to one another. Lists
    keep the best they meet, and grow to hold every link until they are saturated.
-3. The edges that reach the threshold are kept and connected. Only a saturated list loses links, so
-   those of its node are settled exactly: first the ones to other components, which merge, and then
-   their number. No crowd is stored pair by pair.
-4. The result is audited against brute force on a sample. If recall is low, new projections follow.
+3. The edges that reach the threshold are kept and connected. Only a saturated list loses links.
+   A crowd of such nodes therefore looks for its surroundings as one ball, and merges with what it
+   links to. Its inner links are then counted exactly, and are never stored pair by pair.
+4. The result is audited against brute force on a sample. Where that finds few links, partners are
+   planted just inside the threshold and must be found too. If recall is low, new projections follow.
 """
 
 import logging
@@ -17,6 +18,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from tillmark.llm.vectors import (
     local_joins,
     paired_cosines,
     signatures,
+    touching_balls,
+    turned,
     unit_vectors,
 )
 from tillmark.operators.components import smallest_connected
@@ -48,9 +52,11 @@ _MARGIN = 1e-9
 _SLACK = 1e-6
 # Descent has settled when a round adds no more than this share of linked nodes and of links.
 _SETTLED = 0.002
-# The audit takes this share of the nodes at least, and widens until so many with few links are in.
+# The audit takes this share of the nodes at least. It needs so many of them to have a few links.
 _AUDIT_SHARE = 1 / 20
 _AUDIT_LINKED = 200
+# A planted partner lies at this share of the threshold's angle, so it is among the hardest to find.
+_PLANTED_ANGLE = 0.98
 
 
 @dataclass(frozen=True)
@@ -59,8 +65,8 @@ class Descent:
 
     Lists start with ``neighbours`` places, and grow with their links to ``max_neighbours``. Each
     attempt adds ``projections`` random orders and descends for up to ``rounds`` rounds. The audit
-    compares one node in twenty, and about ``audit_size`` at least, with all others. Where links are
-    rare it takes more, up to all of them.
+    compares one node in twenty, and about ``audit_size`` at least, with all others of its label.
+    Where links are rare, it also plants a partner for about ``planted_pairs`` nodes.
     """
 
     neighbours: int = 8
@@ -69,10 +75,35 @@ class Descent:
     rounds: int = 8
     attempts: int = 8
     audit_size: int = 2_000
+    planted_pairs: int = 1_000
     min_recall: float = 0.95
     seed: int = 0
 
 
+class _Audit(NamedTuple):
+    """The true ``degree`` of sampled nodes that link, and made-up nodes with their ``partner``."""
+
+    truth: DataFrame
+    planted: DataFrame
+
+    def without_planted(self, links: DataFrame) -> DataFrame:
+        made_up = F.broadcast(self.planted.select("node"))
+        return links.join(made_up, "node", "anti").join(made_up.toDF("other"), "other", "anti")
+
+    def recall(self, links: DataFrame, counts: DataFrame) -> float | None:
+        """The mean share of their links that nodes have found, if any has a link.
+
+        Saturated, other and planted nodes are averaged apart and the lowest mean counts, so that a
+        crowd cannot make up for missed pairs. Any link finds a planted node, which may be in a crowd.
+        """
+        share = F.least(F.col("found") / F.col("degree"), F.lit(1.0))
+        real = self.truth.join(counts, "node").groupBy("full").agg(F.avg(share)).drop("full")
+        made_up = self.planted.select("node")
+        found = links.join(F.broadcast(made_up), "node", "semi").groupBy("node").count()
+        planted = made_up.join(found, "node", "left").agg(F.avg(F.isnotnull("count").cast("int")))
+        return real.union(planted).toDF("recall").agg(F.min("recall")).first()[0]
+
+
 def near_duplicate_vectors(
     rows: DataFrame,
     *,
@@ -86,8 +117,8 @@ def near_duplicate_vectors(
 
     Cosines are in double precision, and no pair below the threshold is linked. The search is
     approximate: it goes on until the audited recall reaches ``descent.min_recall``, and raises
-    ``RuntimeError`` rather than return less. Vectors outside crowds must reach that recall on their
-    own. It is null if brute force over all vectors finds no link between different ones.
+    ``RuntimeError`` rather than return less. Crowds, other vectors and planted pairs must each reach
+    it. It is null only for a table that the audit covers whole, and in which it finds no link.
 
     Returns a row per input row: ``id_column``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id that links reach), ``kept`` (the row has that id) and the
@@ -107,6 +138,8 @@ def near_duplicate_vectors(
         F.xxhash64(kind, F.size(values)).alias("group"),
         values.alias("vector"),
     )
+    if keyed.schema["vector"].dataType.simpleString() != "array<float>":
+        keyed = keyed.withColumn("vector", F.col("vector").cast("array<double>"))
     nodes = keyed.where(F.col("node").isNotNull()).groupBy("node", "group")
     nodes = stored(nodes.agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
 
@@ -126,12 +159,20 @@ def _search(
     nodes: DataFrame, threshold: float, how: Descent
 ) -> tuple[DataFrame, DataFrame, float | None]:
     """The ``root`` and the ``n_links`` of the nodes, and their audited recall."""
-    truth = _true_degrees(nodes, threshold, how)
+    audit = _audit(nodes, threshold, how)
+    searched = nodes.unionByName(audit.planted.drop("partner"))
     graph = nodes.sparkSession.createDataFrame([], _EDGE).limit(0)
+    roots = graph.select("node", "other")
     for attempt in range(how.attempts):
-        graph = _descended(nodes, graph, threshold, how, attempt)
-        roots, counts = _roots_and_counts(nodes, graph, threshold, how.max_neighbours)
-        recall = _audited_recall(counts, truth)
+        graph = _descended(searched, graph, threshold, how, attempt)
+        found = graph.where(F.col("cosine") >= threshold).select("node", "other")
+        links = stored(found.union(found.select("other", "node")).distinct())
+        # Planted nodes take places in the lists, so they count towards saturation.
+        lists = links.groupBy("node").agg((F.count("*") >= how.max_neighbours).alias("full"))
+        marked = nodes.join(lists, "node", "left").fillna({"full": False})
+        real = audit.without_planted(links)
+        roots, counts = _roots_and_counts(marked, real, roots, threshold, how, attempt)
+        recall = audit.recall(links, counts)
         _log.info("attempt %d: recall %s", attempt + 1, recall)
         if recall is None or recall >= how.min_recall:
             n_links = (F.col("found") + F.col("copies") - 1).alias("n_links")
@@ -143,7 +184,7 @@ def _descended(
     nodes: DataFrame, graph: DataFrame, threshold: float, how: Descent, attempt: int
 ) -> DataFrame:
     """The lists of ``node``, ``other``, ``cosine`` and ``rank`` after one more attempt."""
-    leaves = _projected_leaves(nodes, how, attempt)
+    leaves = _in_random_orders(nodes.select("node", "group", "vector"), how, attempt, ["vector"])
     joins = partial(local_joins, threshold=threshold, n_links=how.max_neighbours)
     met = map_batches(leaves, _EDGE, partial(joins, size=_LEAF, n_near=2))
     known = 0, 0
@@ -161,8 +202,8 @@ def _descended(
     return graph
 
 
-def _projected_leaves(nodes: DataFrame, how: Descent, attempt: int) -> DataFrame:
-    """The nodes of each group in several random orders that keep near vectors close.
+def _in_random_orders(nodes: DataFrame, how: Descent, attempt: int, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns of each group's nodes, in orders that keep near vectors close.
 
     Cutting by range rather than by bucket gives even tasks, however dense a region is.
     """
@@ -175,10 +216,9 @@ def _projected_leaves(nodes: DataFrame, how: Descent, attempt: int) -> DataFrame
                 keys = np.column_stack([signatures(vectors, seed) for seed in seeds])
                 yield [*rows.columns, pa.FixedSizeListArray.from_arrays(keys.ravel(), len(seeds))]
 
-    source = nodes.select("node", "group", "vector")
-    keyed = stored(map_batches(source, f"{source.schema.toDDL()}, keys array<long>", project))
-    orders = keyed.select("node", "group", "vector", F.posexplode("keys").alias("order", "key"))
-    rows = orders.select(F.xxhash64("group", "order").alias("meeting"), "key", "node", "vector")
+    keyed = stored(map_batches(nodes, f"{nodes.schema.toDDL()}, keys array<long>", project))
+    orders = keyed.select("node", "group", *carried, F.posexplode("keys").alias("order", "key"))
+    rows = orders.select(F.xxhash64("group", "order").alias("meeting"), "key", "node", *carried)
     order = "meeting", "key", F.xxhash64("node", "meeting")
     ranged = rows.repartitionByRange(shuffle_partitions(nodes.sparkSession), *order)
     return ranged.sortWithinPartitions(*order)
@@ -217,56 +257,46 @@ def _best_lists(
     return stored(ranked.where((F.col("rank") <= neighbours) | (F.col("cosine") >= threshold)))
 
 
-def _true_degrees(nodes: DataFrame, threshold: float, how: Descent) -> DataFrame:
-    """By brute force, with how many rows of others each sampled node links, as ``degree``.
-
-    Nodes without a link are left out. The sample widens until it holds enough nodes whose links fit
-    a list, so the result is empty only if no node has a link.
-    """
+def _audit(nodes: DataFrame, threshold: float, how: Descent) -> _Audit:
+    """Compare a sample with all nodes of its labels, and plant partners if it shows too little."""
 
     def count(asking: pa.Table, others: pa.Table) -> list:
         links = np.concatenate(list(linked(asking, others, threshold)))
         partners, degree = links.sum(axis=1), np.einsum("ij,j->i", links, others["copies"])
         return [values[partners > 0] for values in (asking["node"].to_numpy(), partners, degree)]
 
+    n_nodes = max(1, nodes.count())
     lot = F.pmod(F.xxhash64("node", F.lit(how.seed)), F.lit(2**32)) / 2**32
-    sums = [F.sum(name).alias(name) for name in ("partners", "degree")]
-    truth, done, share = None, 0.0, max(_AUDIT_SHARE, how.audit_size / max(1, nodes.count()))
-    while True:
-        drawn = (lot >= done) & (lot < share)
-        parts = _in_tiles(nodes, "group", drawn, F.lit(True), count, "node", "partners", "degree")
-        degrees = stored(parts.groupBy("node").agg(*sums))
-        truth = degrees if truth is None else truth.union(degrees)
-        unsaturated = truth.where(F.col("partners") < how.max_neighbours)
-        if share >= 1 or unsaturated.count() >= _AUDIT_LINKED:
-            return truth
-        done, share = share, 4 * share
-
-
-def _audited_recall(counts: DataFrame, truth: DataFrame) -> float | None:
-    """The mean share that sampled nodes have found of all their links, if any has a link.
-
-    Saturated and other nodes are averaged apart and the lower mean counts, so that a crowd cannot
-    make up for missed pairs.
-    """
-    share = F.least(F.col("found") / F.col("degree"), F.lit(1.0))
-    means = truth.join(counts, "node").groupBy("full").agg(F.avg(share).alias("recall"))
-    return means.agg(F.min("recall")).first()[0]
+    share = max(_AUDIT_SHARE, how.audit_size / n_nodes)
+    parts = _in_tiles(nodes, "group", lot < share, F.lit(True), count, "node", "partners", "degree")
+    truth = stored(parts.groupBy("node").agg(*(F.sum(n).alias(n) for n in ("partners", "degree"))))
+    if share >= 1 or truth.where(F.col("partners") < how.max_neighbours).count() >= _AUDIT_LINKED:
+        return _Audit(truth, nodes.withColumn("partner", F.col("node")).limit(0))
+
+    @F.arrow_udf("array<double>")
+    def partner_of(vectors: pa.Array, seeds: pa.Array) -> pa.Array:
+        return turned(vectors, seeds.to_numpy(), _PLANTED_ANGLE * math.acos(threshold))
+
+    planted = nodes.where(1 - lot <= how.planted_pairs / n_nodes).withColumns(
+        {
+            "node": F.xxhash64("node", F.lit("planted")),
+            "vector": partner_of("vector", "node").cast(dict(nodes.dtypes)["vector"]),
+            "partner": F.col("node"),
+        }
+    )
+    return _Audit(truth, stored(planted))
 
 
 def _roots_and_counts(
-    nodes: DataFrame, graph: DataFrame, threshold: float, saturated: int
+    nodes: DataFrame, links: DataFrame, known: DataFrame, threshold: float, how: Descent, attempt: int
 ) -> tuple[DataFrame, DataFrame]:
     """The components, and for each ``node`` with how many rows of others it is ``found`` to link.
 
-    Links between unsaturated nodes come from the lists. Those of a ``full`` node are all found.
+    ``known`` are the roots of the last attempt. Links between unsaturated nodes come from the
+    lists. Those of a ``full`` node are counted exactly within its component.
     """
-    found = graph.where(F.col("cosine") >= threshold).select("node", "other")
-    links = stored(found.union(found.select("other", "node")).distinct())
-    roots = smallest_connected(links)
-    lists = links.groupBy("node").agg((F.count("*") >= saturated).alias("full"))
-    marked = nodes.join(lists, "node", "left").fillna({"full": False})
-    placed = stored(with_roots(marked, roots, "node", "root", counted=nodes))
+    roots = smallest_connected(links.union(known))
+    placed = stored(with_roots(nodes, roots, "node", "root", counted=roots))
 
     unsaturated = placed.where(~F.col("full"))
     weights = unsaturated.select(F.col("node").alias("other"), F.col("copies").alias("found"))
@@ -275,7 +305,7 @@ def _roots_and_counts(
     parts = parts.select("node", "found")
     if not placed.where("full").isEmpty():
         crowds = _crowds(placed)
-        bridges = _bridges(placed, crowds, threshold)
+        bridges = _bridges(placed, crowds, threshold, how, attempt)
         if not bridges.isEmpty():
             roots = smallest_connected(roots.union(bridges))
             crowds = _crowds(stored(with_roots(placed.drop("root"), roots, "node", "root")))
@@ -298,43 +328,37 @@ def _crowds(placed: DataFrame) -> DataFrame:
     return stored(members.withColumn("cosine", cosine("vector", "centre")).drop("centre"))
 
 
-def _bridges(placed: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of roots whose components are joined by a link of a ``full`` node.
+def _bridges(
+    placed: DataFrame, crowds: DataFrame, threshold: float, how: Descent, attempt: int
+) -> DataFrame:
+    """Pairs of roots whose components are joined by a link of a ``full`` node.
 
-    A vector can link with a crowd only if its angle to the centre is at most the crowd's radius
-    plus the threshold's angle. All others are ruled out by the centres alone.
+    The members of a crowd fill each other's leaves. So the orders are read once more, with the full
+    nodes of a component as one ball and every other node as a point. A ball meets only what lies
+    beside its members there, and is compared exactly with what its radius lets it reach.
     """
-
-    def apart(asking: pa.Table, others: pa.Table, least: float | np.ndarray) -> np.ndarray:
-        differ = asking["root"].to_numpy()[:, None] != others["root"].to_numpy()
-        return np.concatenate(list(linked(asking, others, least))) & differ
-
-    def reached(centres: pa.Table, others: pa.Table) -> list:
-        radius = np.arccos(centres["cosine"].to_numpy().clip(-1, 1))
-        reach = radius + math.acos(threshold) + _SLACK
-        near = apart(centres, others, np.where(reach < np.pi, np.cos(reach), -np.inf))
-        return [others["node"].to_numpy()[near.any(axis=0)]]
+    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0))) + _SLACK
+    shapes = {"ball": F.min("node"), "centre": F.min_by("vector", "node"), "radius": radius}
+    balls = crowds.where("full").groupBy("root").agg(*(v.alias(n) for n, v in shapes.items()))
+    size = 32 + 8 * F.size("centre")
+    inside = join_by_size(placed.where("full"), stored(balls), "root", "inner", row_bytes=size)
+    point = {"ball": F.col("node"), "centre": F.col("vector"), "radius": F.lit(0.0)}
+    members = inside.unionByName(placed.where(~F.col("full")).withColumns(point))
+    ordered = _in_random_orders(members, how, attempt, ["root", *shapes])
+    touching = partial(touching_balls, size=_LEAF, gap=math.acos(threshold))
+    near = stored(map_batches(ordered, "crowd long, ball long", touching).distinct())
+    if near.isEmpty():
+        return near
 
     def joined(asking: pa.Table, others: pa.Table) -> list:
-        one, other = np.nonzero(apart(asking, others, threshold))
-        pairs = pa.table({"one": asking["root"].take(one), "other": others["root"].take(other)})
-        return pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).columns
-
-    centres = crowds.where("full").groupBy("group", "root")
-    centres = centres.agg(
-        F.min("node").alias("node"),
-        F.min_by("vector", "node").alias("vector"),
-        F.min("cosine").alias("cosine"),
-    )
-    rows = centres.unionByName(placed.drop("copies", "full"), allowMissingColumns=True)
-    is_centre = F.col("cosine").isNotNull()
-    near = stored(_in_tiles(rows, "group", is_centre, ~is_centre, reached, "node").distinct())
-    if near.isEmpty():
-        return near.select("node", F.col("node").alias("root"))
-    rows = placed.join(near.withColumn("near", F.lit(True)), "node", "left").fillna({"near": False})
-    rows = stored(rows.where(F.col("full") | F.col("near")))
-    pairs = _in_tiles(rows, "group", F.col("full"), F.col("near"), joined, "node", "root")
-    return stored(pairs.distinct())
+        is_linked = np.concatenate(list(linked(asking, others, threshold))).any(axis=0)
+        roots = np.unique(others["root"].to_numpy()[is_linked])
+        return [np.full(len(roots), asking["root"][0].as_py()), roots]
+
+    members = members.select("ball", "node", "root", "vector")
+    invited = near.union(near.select("crowd", "crowd").distinct())
+    met, is_host = stored(salted_join(members, invited, ["ball"])), F.col("ball") == F.col("crowd")
+    return stored(_in_tiles(met, "crowd", is_host, ~is_host, joined, "node", "root").distinct())
 
 
 def _crowd_counts(crowds: DataFrame, threshold: float) -> DataFrame:

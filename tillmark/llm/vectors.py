@@ -43,6 +43,55 @@ def signatures(vectors: np.ndarray, seed: int) -> np.ndarray:
     return np.packbits(vectors @ planes > 0, axis=1).view(">i8")[:, 0].astype(np.int64)
 
 
+def turned(vectors: pa.Array, seeds: np.ndarray, angle: float) -> pa.Array:
+    """Each vector turned by ``angle``, in a direction that its seed picks."""
+    results = []
+    for row, seed in enumerate(seeds.view(np.uint64)):
+        unit = unit_vectors(vectors[row : row + 1])[0]
+        aside = np.random.default_rng(seed).standard_normal(len(unit))
+        aside -= aside @ unit * unit
+        # A single component has no direction to turn in.
+        if len(unit) > 1:
+            unit = np.cos(angle) * unit + np.sin(angle) * aside / np.linalg.norm(aside)
+        results.append(unit)
+    return pa.array(results, pa.list_(pa.float64()))
+
+
+def touching_balls(batches: Iterator[pa.RecordBatch], size: int, gap: float) -> Iterator[list]:
+    """Pairs of ``ball`` from different ``root`` whose edges lie within the angle ``gap``.
+
+    Rows are sorted by ``meeting`` and are compared in runs of ``size`` distinct balls. The first of
+    a pair has the greater ``radius`` around its ``centre``, and two points make no pair.
+    """
+    for leaf in _runs_of_distinct_balls(batches, size):
+        ball, root, radius = (leaf[name].to_numpy() for name in ("ball", "root", "radius"))
+        if radius.any():
+            centres = unit_vectors(leaf["centre"])
+            angles = np.arccos((centres @ centres.T).clip(-1, 1))
+            rank = np.lexsort((ball, radius)).argsort()
+            is_pair = (radius > 0)[:, None] & (rank[:, None] > rank) & (root[:, None] != root)
+            one, other = np.nonzero(is_pair & (angles <= radius[:, None] + radius + gap))
+            yield [ball[one], ball[other]]
+
+
+def _runs_of_distinct_balls(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    parts, seen, current = [], set(), None
+    for batch in batches:
+        taken, keys = [], zip(batch["meeting"].to_pylist(), batch["ball"].to_pylist())
+        for row, (meeting, ball) in enumerate(keys):
+            if seen and (meeting != current or len(seen) == size):
+                yield pa.Table.from_batches([*parts, batch.take(np.array(taken, np.int64))])
+                parts, seen, taken = [], set(), []
+            if ball not in seen:
+                seen.add(ball)
+                taken.append(row)
+            current = meeting
+        if taken:
+            parts.append(batch.take(taken))
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
 def local_joins(
     batches: Iterator[pa.RecordBatch], size: int, threshold: float, n_links: int, n_near: int
 ) -> Iterator[list]:
