@@ -1,20 +1,31 @@
 """Article extraction on made-up pages of many layouts."""
 
+import random
+import re
 import time
 
 import pytest
 
-from tests.llm.support import cluttered
-from tests.support import assert_rows, table
+from tests.llm.plain_pages import text_inside
+from tests.llm.support import cluttered, prose
+from tests.support import assert_rows, rows_of, table
+from tillmark.llm import main_text as extraction
 from tillmark.llm.main_text import extract_main_text, main_text
+from tillmark.llm.queries import page_articles, read_table
 
 PAGES = "page_id long, url string, html string"
 FIRST = "The harbour reopened on Monday, after three weeks of repairs. Ferries run again, hourly."
 SECOND = "Fishermen, who had moved north, are returning. The market, however, stays shut until May."
-BODY = f"<h1>Harbour news</h1><p>{FIRST}</p><ul><li>Ferries<li>Fish</ul><p>{SECOND}<p>Yes."
+TITLE = "<h1>Harbour news</h1>"
+TEXT = f"<p>{FIRST}</p><ul><li>Ferries<li>Fish</ul><p>{SECOND}<p>Yes."
+BODY = TITLE + TEXT
 ARTICLE = "\n\n".join(["Harbour news", FIRST, "Ferries", "Fish", SECOND, "Yes."])
 LINKS = "".join(f"<li><a href='/{n}'>Section number {n}, with news.</a>" for n in range(30))
 REMARKS = f"<div class='c'><p>{FIRST} I disagree, strongly.</p></div>" * 12
+SIGNED = f"<div><div>Sam, 3 May</div><p>{SECOND} Good, I say.</p></div>"
+WRAPPED = "".join(f"<div class='part'><p>{text}</p></div>" for text in ARTICLE.split("\n\n")[1:])
+HEAD = f"<div><h1><a href='/'>Site</a></h1></div><div><ul>{LINKS}</ul></div>"
+FOOT = "<div><p>© Site, 2026. All rights are reserved, here and abroad.</p></div>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article>"
@@ -34,12 +45,108 @@ LAYOUTS = {
     "topics as classes": f"<article class='post category-social tag-cookies has-comments'>{BODY}",
     "page classes": f"<html hidden><body class='ads'><div class='story'>{BODY}</div>",
     "microdata": f"<article>{BODY}<div itemprop='comment'>{REMARKS}</div></article>",
+    "open for comments": f"<article class='post comments-open'>{BODY}</article>{FOOT}",
+    "blog widget": f"{HEAD}<div class='widget Blog'>{BODY.replace('h1', 'h3')}</div>{FOOT}",
+    "one form": f"<form>{HEAD}<div>{BODY.replace('h1', 'h2')}</div>{FOOT}</form>",
+    "page builder": f"<div>{TITLE}<div class='elementor-widget-container'>{TEXT}</div></div>{FOOT}",
+    "free of adverts": f"<article>{TITLE}<div class='article-body ad-free'>{TEXT}</div></article>",
+    "misnamed body": f"<div>{TITLE}<div class='sidebar-layout'>{TEXT}</div></div>{FOOT}",
+    "header in a post": f"<div class=post><header class=entry-header>{TITLE}</header>{TEXT}</div>",
+    "bare comments": f"{HEAD}<div>{BODY}</div><div>{f'<div><p>{FIRST}</div>' * 30}</div>{FOOT}",
+    "signed comments": f"<div>{BODY}</div><div><h3>30 Stimmen</h3>{SIGNED * 30}</div>{FOOT}",
+    "foreign comments": f"<article>{BODY}<div class='kommentare'>{SIGNED * 4}</div></article>",
+    "nested drawings": f"<article>{BODY}<svg><svg></svg><text>Axis, left.</text></svg></article>",
+    "custom elements": f"{BODY}</p><cookie-banner class=cookie>We use cookies.</cookie-banner>",
+    "wrapped paragraphs": f"<div>{TITLE}<div>{WRAPPED}</div></div>{FOOT}",
 }
 
 
+def scrambled(html):
+    """``html`` with other letters in every class and id."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    table = str.maketrans(letters, "".join(random.Random(0).sample(letters, len(letters))))
+    names = re.compile(r"""(?:(?<= class=)|(?<= id=))(?:'[^']*'|"[^"]*"|[^ >]+)""")
+    return names.sub(lambda found: found[0].translate(table), html)
+
+
+@pytest.mark.parametrize("renamed", [str, scrambled])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_whole_and_alone(layout):
-    assert main_text(f"<html><head><title>Site.</title></head><body>{LAYOUTS[layout]}") == ARTICLE
+def test_the_article_is_found_whole_and_alone(layout, renamed):
+    page = f"<html><head><title>Site.</title></head><body>{LAYOUTS[layout]}"
+    assert main_text(renamed(page)) == ARTICLE
+
+
+@pytest.mark.parametrize("renamed", [str, scrambled])
+@pytest.mark.parametrize("holder", ["article", "div"])
+@pytest.mark.parametrize(
+    "parts",
+    [
+        f"<section id=discussion><h2>Discussion</h2><p>{SECOND}</section>"
+        "<section id=related-work><h2>Related work</h2><p>Little.</section>",
+        "<h2><a href=#a>Ferries</a></h2><ul><li><a href=b>Times</a><li><a href=c>Fares</a></ul>"
+        f"<p>{SECOND}",
+        "<table><tr><th>Boat<th>Seats<tr><td>Gull<td>40<tr><td>Tern<td>9</table><pre>x = 1</pre>",
+        f"<section><h2>Part</h2><p>{SECOND}</section>" * 5,
+    ],
+    ids=["named sections", "links", "table", "alike sections"],
+)
+def test_no_part_of_an_article_is_lost(parts, holder, renamed):
+    story = f"<main>{TITLE}<p>{FIRST}</p>{parts}</main>"
+    page = f"{HEAD}{story.replace('main>', holder + '>')}{FOOT}"
+    assert main_text(renamed(page)) == text_inside(story, "main")
+
+
+def test_one_paragraph_outweighs_thirty_comments_but_a_lead_not_its_body():
+    head = f"<div>{TITLE}<p>{FIRST}</p></div>"
+    assert main_text(f"{head}<div>{REMARKS * 3}</div>") == f"Harbour news\n\n{FIRST}"
+    page = f"<main>{head}<div>{f'<p>{SECOND}' * 4}</div></main>"
+    assert main_text(page + FOOT) == text_inside(page, "main")
+
+
+def random_page(seed):
+    """A page with meaningless names, whose article lies in the unknown inline element ``truth``."""
+    draw = random.Random(seed)
+
+    def sentences(most):
+        lengths = (draw.randint(9, 20) for _ in range(draw.randint(1, most)))
+        return " ".join(f"{prose(draw.random(), n)}." for n in lengths)
+
+    def box(content, tags=("div",)):
+        tag, name = draw.choice(tags), draw.choice(["", f" class={prose(draw.random(), 1, 'qxz')}"])
+        return f"<{tag}{name}>{content}</{tag}>"
+
+    def some(*parts):
+        return "".join(part for part in parts if draw.random() < 0.6)
+
+    extras = "<h2>Part</h2>", "<ul><li>One<li><a href=x>Two</a></ul>", "<blockquote>So.</blockquote>"
+    body = "".join(f"{some(*extras)}<p>{sentences(4)}</p>" for _ in range(draw.randint(3, 9)))
+    story = f"<h1>{prose(seed, 5)}</h1>{draw.choice([body, box(body)])}"
+    remarks = (f"<div><div>Kim</div><p>{sentences(3)}</div>" for _ in range(draw.randint(2, 40)))
+    column = f"<truth>{box(story, ('div', 'article'))}</truth>{some(box(''.join(remarks)))}"
+    side = box(f"<h3>About</h3><p>{sentences(1)}</p><ul>{LINKS}</ul>", ("div", "aside"))
+    columns = draw.sample([box(column), some(side)], 2)
+    top = some(box(f"<ul>{LINKS}</ul>", ("div", "nav")), box(sentences(1)))
+    return top + box("".join(columns)) + some(box(f"<p>{sentences(1)}", ("div", "footer")))
+
+
+def test_random_layouts_give_the_text_that_a_plain_parser_finds_in_the_marked_part():
+    pages = [random_page(seed) for seed in range(300)]
+    assert [n for n, page in enumerate(pages) if main_text(page) != text_inside(page, "truth")] == []
+
+
+def test_the_ratios_decide_where_nothing_else_tells_boxes_apart(monkeypatch):
+    labels = "".join(f"<p>label number {n}" for n in range(20))
+    page = f"<div class=q>{labels}</div><div class=x><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page) == f"{FIRST}\n\n{SECOND}"
+    monkeypatch.setattr(extraction, "_ratios", lambda blocks: (bool(blocks),) * 2)
+    assert "label" in main_text(page)
+
+
+def test_a_whole_table_gives_the_text_of_its_article_elements(spark, typical_extract):
+    pages = rows_of(read_table(spark, typical_extract, "pages").select("page_id", "html"))
+    expected = [(page_id, text_inside(html, "article")) for page_id, html in pages]
+    assert_rows(page_articles(spark, typical_extract).select("page_id", "text"), expected)
+    assert_rows([(page_id, main_text(scrambled(html))) for page_id, html in pages], expected)
 
 
 @pytest.mark.parametrize(
@@ -68,6 +175,13 @@ def test_hostile_pages_take_linear_time(unit):
     assert time.process_time() - started < 5
 
 
+@pytest.mark.parametrize("unit", ["<div><h2>a</h2>", "<svg>", "<x-y>a", f"<div><p>{FIRST}</div>"])
+def test_deep_and_repetitive_pages_take_linear_time(unit):
+    started = time.process_time()
+    main_text(unit * 20_000)
+    assert time.process_time() - started < 5
+
+
 def test_odd_rows(spark):
     tied = "<div class=a><p>One, two.</p></div><div class=b><p>Six, ten.</p></div>"
     long_text = "\n\n".join([FIRST] * 50_000)

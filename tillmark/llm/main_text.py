@@ -4,30 +4,45 @@ After Wu et al., "Web News Extraction via Path Ratios" (2013). The paragraphs of
 one path from the root and are long and punctuated, while menus and notices are short or linked.
 
 1. *Aggregate* the unlinked text and the punctuation of each path, and divide by its blocks.
-2. *Fuse* the ratios and totals into one score. Paths through menus, comments and the like get none.
-3. *Smooth* along the tree, so that the headline and lists beside the paragraphs share their score.
-4. *Threshold* against the page's best path, and keep all blocks of the paths that pass.
+2. *Fuse* the ratios and totals into one score. A path through a sidebar, a list of comments or an
+   element with a telling name keeps only a part of it. That never applies to the best path's own.
+3. *Smooth* along the tree, so that the headings and lists beside the paragraphs share their score.
+4. *Threshold* against the page's best path, and keep the blocks of the paths that pass. A block of
+   links stays only between two others.
 """
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillmark.llm.batches import map_texts
-from tillmark.llm.markup import Block, TagPath, read_blocks
+from tillmark.llm.markup import HEADINGS, Block, Element, read_blocks
+from tillmark.llm.page_outline import FLOW, Outline, is_linked
 
 # Marks that end or divide a sentence, in Latin, Arabic, Indic and East Asian writing.
 _PUNCTUATION = re.compile("[.,;:!?…،؟।。，、；：！？]")
-# What is left of a score for each level that it climbs beyond the paragraphs' own container.
-_DECAY = 0.3
-# The share of linked text from which a path is a list of links. Prose and headlines may have more.
-_MAX_LINK_SHARES, _MAX_LINK_SHARE = {"p": 0.8, "h1": 1.0}, 0.5
-# How much more a path counts inside an ``article``, and inside the one with the headline.
-_ARTICLE_WEIGHT, _HEADLINED_WEIGHT = 2, 20
+# A class with a digit numbers its element, and would part paths that belong together.
+_DIGIT = re.compile(r"\d")
+# What is left of a score outside the story, and outside one that is marked up as an article.
+_OUTSIDE_STORY, _OUTSIDE_ARTICLE = 0.1, 0.02
+# What a page without a headline needs of a path that is weighted down: a few paragraphs' worth.
+_MIN_DOUBTFUL_SCORE = 8
+
+
+@dataclass(eq=False, slots=True)
+class _Path:
+    """The way from the root to some elements, the ``first`` of them, and their blocks' numbers."""
+
+    parent: "_Path | None"
+    first: Element
+    numbers: list[int] = field(default_factory=list)
+    ratio: float = 0.0
+    fused: float = 0.0
 
 
 def extract_main_text(
@@ -58,53 +73,104 @@ def extract_main_text(
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
-    paths, blocks = read_blocks(html.removeprefix("﻿"))
-    marked, by_path = set(), defaultdict(list)
+    outline = Outline(*read_blocks(html.removeprefix("\ufeff")))
+    blocks, paths = outline.blocks, _tag_paths(outline)
     for path in paths:
-        if path.marks or path.parent in marked:
-            marked.add(path)
-    for block in blocks:
-        if block.path not in marked:
-            by_path[block.path].append(block)
-
-    fused = {path: score for path, own in by_path.items() if (score := _fused_ratios(own))}
-    smoothed = _smoothed(paths, fused)
-    limit = threshold * max(fused.values(), default=0)
-    content = {path for path in fused if smoothed[path] >= limit}
-    return "\n\n".join(block.text for block in blocks if block.path in content)
-
-
-def _fused_ratios(blocks: list[Block]) -> float:
-    """The geometric mean of text and punctuation per block and in all; 0 for a list of links."""
-    path, chars = blocks[0].path, sum(len(block.text) for block in blocks)
-    linked = sum(block.link_chars for block in blocks)
-    if linked > _MAX_LINK_SHARES.get(path.tag, _MAX_LINK_SHARE) * chars:
-        return 0
-    length = max(1, chars - linked)
-    punctuation = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    text_ratio, punctuation_ratio = length / len(blocks), punctuation / len(blocks)
-    weight = 1
-    if path.article:
-        weight = _HEADLINED_WEIGHT if path.article.holds_headline else _ARTICLE_WEIGHT
-    return weight * math.sqrt(math.sqrt(text_ratio * punctuation_ratio) * length)
-
-
-def _smoothed(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Each path's best score from the containers that it lies in.
-
-    A container has the score of the paragraphs in it. Inside an ``article`` that rises unchanged,
-    and elsewhere it decays. The page itself lends nothing to what is nested in other containers.
+        path.ratio, path.fused = _ratios([blocks[number] for number in path.numbers])
+    best = _best_path(paths, outline)
+    if best is None:
+        return ""
+    outline.clear(best.first)
+    scores = _weighted(paths, outline)
+    smoothed, limit = _smoothed(scores, best, threshold, outline), threshold * scores[best]
+    passed = [number for path in paths if smoothed[path] >= limit for number in path.numbers]
+    firm = {number for number in passed if not is_linked(blocks[number])} | {outline.headline}
+    first, last = min(firm - {None}), max(firm - {None})
+    kept = {number for number in [*passed, *firm - {None}] if first <= number <= last}
+    return "\n\n".join(blocks[number].text for number in sorted(kept))
+
+
+def _tag_paths(outline: Outline) -> list[_Path]:
+    """All paths, parents first. A step is a tag with its classes and its part in the outline."""
+    page, *others = outline.elements
+    paths = {None: _Path(None, page)}
+    path_of = {page: paths[None]}
+    for element in others:
+        parent = path_of[element.parent]
+        classes = tuple(name for name in element.classes.split() if not _DIGIT.search(name))
+        is_bare = not classes and element.tag not in FLOW - {"td"}
+        part = outline.holds_headline(element), is_bare and outline.holds_prose(element)
+        step = parent, element.tag, classes, outline.weights[element], part
+        if step not in paths:
+            paths[step] = _Path(parent, element)
+        path_of[element] = paths[step]
+    for number, block in enumerate(outline.blocks):
+        path_of[block.element].numbers.append(number)
+    return list(paths.values())
+
+
+def _ratios(blocks: list[Block]) -> tuple[float, float]:
+    """The geometric mean of text and punctuation per block, and that fused with the total text."""
+    texts = [block for block in blocks if not is_linked(block)]
+    if not texts:
+        return 0.0, 0.0
+    length = sum(len(block.text) - block.link_chars for block in texts)
+    punctuation = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in texts)
+    ratio = math.sqrt(length * punctuation) / len(blocks)
+    return ratio, math.sqrt(ratio * length)
+
+
+def _weighted(paths: list[_Path], outline: Outline) -> dict[_Path, float]:
+    weights = outline.total_weights()
+    outside = _OUTSIDE_ARTICLE if outline.story.tag == "article" else _OUTSIDE_STORY
+    places = {path: 1 if _in_story(path, outline) else outside for path in paths}
+    return {path: path.fused * weights[path.first] * places[path] for path in paths}
+
+
+def _best_path(paths: list[_Path], outline: Outline) -> _Path | None:
+    """The path of the main text. Headings come into it only if the story has nothing else."""
+    scores = _weighted(paths, outline)
+    rivals = [path for path in paths if scores[path] and _in_story(path, outline)]
+    if outline.headline is None:
+        rivals = [path for path in rivals if scores[path] >= min(path.fused, _MIN_DOUBTFUL_SCORE)]
+    return max(rivals, key=lambda path: (path.first.tag not in HEADINGS, scores[path]), default=None)
+
+
+def _smoothed(
+    scores: dict[_Path, float], best: _Path, threshold: float, outline: Outline
+) -> dict[_Path, float]:
+    """Each path's own score, or that of the text which it is a part of.
+
+    The paragraphs, headings, lists and tables of a container share its best score. The story lends
+    the best score of all to the containers in it, as far as they continue the text.
     """
-    lent = dict.fromkeys(paths, 0.0)
-    for path in reversed(paths[1:]):
-        own, parent = fused.get(path, 0), path.parent
-        if path.tag in ("article", "div", "main", "section", "td"):
-            lent[path], own = max(lent[path], own), 0
-        lent[parent] = max(lent[parent], own, lent[path] * (1 if parent.article else _DECAY))
-
-    root, smoothed = paths[0], {}
-    for path in paths:
-        apart = path.parent is root and path.tag in ("div", "section", "table")
-        inherited = 0 if path is root or apart else smoothed[path.parent]
-        smoothed[path] = max(inherited, lent[path], fused.get(path, 0))
+    container, own = {}, defaultdict(float)
+    with_paragraphs = {path.parent for path in scores if path.first.tag not in ("td", "th", "tr")}
+    for path, score in scores.items():
+        tag = path.first.tag
+        lays_out = tag not in FLOW or tag == "td" and (path in with_paragraphs or path is best)
+        container[path] = path if lays_out else container[path.parent]
+        own[container[path]] = max(own[container[path]], score)
+
+    passing = [path for path, score in scores.items() if score >= threshold * scores[best]]
+    first = min(path.numbers[0] for path in passing) if outline.headline is None else outline.headline
+    last = max(path.numbers[-1] for path in passing)
+    weights, in_article, smoothed = outline.total_weights(), {None: False}, {}
+    for path, score in scores.items():
+        holder, element = container[path], path.first
+        holds_best = element.start <= best.numbers[0] < element.stop
+        in_article[path] = holds_best if element.tag == "article" else in_article[path.parent]
+        lent = own[holder]
+        if path.numbers and _in_story(path, outline):
+            is_between = first <= path.numbers[0] <= last
+            is_section = outline.headline is not None and holder.first.tag == "section"
+            is_part = in_article[path] or is_between or is_section
+            # Loose text in a box of its own must read like the main text to be a part of it.
+            if is_part and (holder is not path or path.ratio >= threshold * best.ratio):
+                lent = max(lent, scores[best] * weights[holder.first])
+        smoothed[path] = max(score, lent * weights[element] / (weights[holder.first] or 1))
     return smoothed
+
+
+def _in_story(path: _Path, outline: Outline) -> bool:
+    return any(outline.story.start <= number < outline.story.stop for number in path.numbers[:1])

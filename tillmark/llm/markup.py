@@ -1,7 +1,7 @@
-"""Reading HTML, however broken, into blocks of text and the tag paths that lead to them.
+"""Reading HTML, however broken, into blocks of text and the elements that hold them.
 
-Only block-level elements count as steps of a path, so a paragraph stays one block whatever inline
-markup it holds. A step is a tag with its classes, and equal steps from one parent are one path.
+Only block-level elements are kept, so a paragraph stays one block whatever inline markup it holds.
+Nothing is left out here but what a reader does not see, and adverts inside a running sentence.
 """
 
 import re
@@ -19,75 +19,59 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A class that gives an element's state or topic, such as "has-comments", does not say what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
+_INLINE_ADVERT = re.compile(r"(?<![a-z])(?:ads?|advert\w*|sponsored)(?![a-z]|[-_]free)")
 
 
-def _words(text: str) -> frozenset[str]:
+def words(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
 # HTML elements, by how they behave.
-_BLOCKS = _words(
+HEADINGS = words("h1 h2 h3 h4 h5 h6")
+_BLOCKS = HEADINGS | words(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
-    section summary table td th tr ul"""
-)
-_HEADINGS = _words("h1 h2 h3 h4 h5 h6")
-_VOID = _words("area base br col embed hr img input link meta source track wbr")
-_NEVER_MUTED = _VOID | _words("body html")
-_UNSEEN = _words(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video"""
+    figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary
+    table td th tr ul"""
 )
+_VOID = words("area base br col embed hr img input link meta source track wbr")
+_NEVER_MUTED = _VOID | words("body html")
+_RAW = words("button iframe noembed noframes noscript script select style textarea title")
+_UNSEEN = _RAW | words("audio canvas datalist object svg template video")
 _CLOSED_BY = {
-    "li": _words("li"),
-    "dd": _words("dd dt"),
-    "dt": _words("dd dt"),
-    "td": _words("td th"),
-    "th": _words("td th"),
-    "tr": _words("td th tr"),
+    "li": words("li"),
+    "dd": words("dd dt"),
+    "dt": words("dd dt"),
+    "td": words("td th"),
+    "th": words("td th"),
+    "tr": words("td th tr"),
 }
-_END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in _UNSEEN}
-
-# Words in a tag, class, id or role that mark what surrounds an article, and what comments on it.
-_FRAME = _words(
-    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs complementary
-    contentinfo footer form header masthead menu nav navbar navigation pagination sidebar toolbar
-    widget"""
-)
-_ADDITIONS = _words(
-    """alert comment comments consent cookie cookies dialog discussion modal newsletter notice popup
-    promo recommended related replies reply share sharing signup social sponsor sponsored
-    subscribe"""
-)
-# The marks for which an element is also cut out of a running sentence.
-_INTERRUPTIONS = _words("ad ads advert advertisement adverts hidden sponsored")
+_OWN_TAGS = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])([^>]*)>?", re.IGNORECASE) for tag in _UNSEEN}
 
 
 @dataclass(eq=False, slots=True)
-class TagPath:
-    """The way from the root to some elements.
+class Element:
+    """A block-level element, which holds the blocks from ``start`` up to ``stop``.
 
-    ``marks`` name them as other than content. ``article`` is the outermost one that they lie in.
+    ``names`` are its classes and whatever else may say what it is, such as its id and role.
     """
 
-    parent: "TagPath | None"
+    parent: "Element | None"
     tag: str
-    marks: frozenset[str]
-    article: "TagPath | None" = None
-    holds_headline: bool = False
+    classes: str = ""
+    names: str = ""
+    start: int = 0
+    stop: int = 0
+    hidden: bool = False
 
 
 class Block(NamedTuple):
-    path: TagPath
+    element: Element
     text: str
     link_chars: int
 
 
-def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """All paths, parents first, and the visible blocks in page order."""
+def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """The page and its elements that hold text, parents first, and the blocks in page order."""
     reader, at = _Reader(), 0
     while token := _TOKEN.search(html, at):
         if token.start() > at:
@@ -96,55 +80,44 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
         if token["closes"]:
             reader.close(tag)
         elif tag in _UNSEEN and not token["attributes"].endswith("/"):
-            end = _END_TAGS[tag].search(html, at)
-            at = end.end() if end else len(html)
+            at = _end_of(tag, html, at)
         elif tag:
             reader.open(tag, token["attributes"])
     reader.text(html[at:])
-    reader.end_block()
-    paths = list(reader.paths.values())
-    _unmark_wrappers(paths)
-    return paths, reader.blocks
-
-
-def _unmark_wrappers(paths: list[TagPath]) -> None:
-    """An element that holds the article is no frame, even with a class like "has-sidebar"."""
-    with_article, with_paragraphs = set(), set()
-    for path in reversed(paths[1:]):
-        wraps = path in with_article or path.holds_headline and path in with_paragraphs
-        if wraps and path.tag not in ("aside", "footer", "header", "nav"):
-            path.marks -= _FRAME - ({"header", "masthead"} if path not in with_article else set())
-        if path.marks:
-            continue
-        path.parent.holds_headline |= path.holds_headline or path.tag == "h1"
-        if path in with_article or path.tag in ("article", "main"):
-            with_article.add(path.parent)
-        if path in with_paragraphs or path.tag == "p":
-            with_paragraphs.add(path.parent)
+    return reader.finish()
+
+
+def _end_of(tag: str, html: str, at: int) -> int:
+    """Where the unseen element ends whose content starts ``at``. Some kinds can be nested."""
+    depth = 1
+    for found in _OWN_TAGS[tag].finditer(html, at):
+        depth += -1 if found[1] else tag not in _RAW and not found[2].endswith("/")
+        if not depth:
+            return found.end()
+    return len(html)
 
 
 class _Reader:
     """Keeps the open block elements, and closes those whose end tags HTML lets authors omit."""
 
     def __init__(self):
-        root = TagPath(None, "", frozenset())
-        self.paths, self.blocks = {None: root}, []
-        self._stack, self._open = [root], Counter()
+        page = Element(None, "")
+        self._elements, self._blocks, self._stack, self._open = [page], [], [page], Counter()
         self._parts, self._link_chars, self._in_link, self._after_break = [], 0, False, False
         self._muted_tag, self._muted_depth = None, 0
 
     def text(self, raw: str) -> None:
-        if self._muted_tag is None:
+        if self._muted_tag is None and (self._parts or not raw.isspace()):
             text = unescape(raw)
             self._parts.append(text)
             self._link_chars += self._in_link * len(text.strip())
             self._after_break &= text.isspace()
 
     def open(self, tag: str, raw_attributes: str) -> None:
-        if tag in _BLOCKS:
-            self._open_block(tag, *_describe(tag, raw_attributes))
+        if tag in _BLOCKS or "-" in tag and not self._is_in_sentence():
+            self._open_block(tag, _attributes(raw_attributes))
         elif tag == "hr" or tag == "br" and self._after_break:
-            self.end_block()
+            self._end_block()
         elif tag == "br":
             self.text(" ")
             self._after_break = True
@@ -152,8 +125,10 @@ class _Reader:
             self._muted_depth += tag == self._muted_tag
         elif tag == "a":
             self._in_link = "href" in raw_attributes.lower()
-        elif tag not in _NEVER_MUTED and _INTERRUPTIONS & _describe(tag, raw_attributes)[1]:
-            self._muted_tag, self._muted_depth = tag, 1
+        elif raw_attributes and tag not in _NEVER_MUTED:
+            values = _attributes(raw_attributes)
+            if _is_hidden(values) or _INLINE_ADVERT.search(_names(tag, values)):
+                self._muted_tag, self._muted_depth = tag, 1
 
     def close(self, tag: str) -> None:
         if tag == self._muted_tag:
@@ -161,53 +136,59 @@ class _Reader:
             self._muted_tag = tag if self._muted_depth else None
         elif tag == "a":
             self._in_link = False
-        elif tag in _BLOCKS:
-            self.end_block()
-            if tag in _HEADINGS and self._stack[-1].tag in _HEADINGS:
+        elif tag in _BLOCKS or self._open[tag]:
+            self._end_block()
+            if tag in HEADINGS and self._stack[-1].tag in HEADINGS:
                 self._pop()
             elif self._open[tag]:
                 while self._pop() != tag:
                     pass
 
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(self._stack[-1], text, min(self._link_chars, len(text))))
+    def finish(self) -> tuple[list[Element], list[Block]]:
+        self._end_block()
+        for element in self._stack:
+            element.stop = len(self._blocks)
+        page, *others = self._elements
+        return [page, *(each for each in others if each.start < each.stop)], self._blocks
+
+    def _is_in_sentence(self) -> bool:
+        """Whether a custom element that opens here is inline."""
+        return bool(self._parts) or self._stack[-1].tag == "p" or self._stack[-1].tag in HEADINGS
+
+    def _end_block(self) -> None:
+        holder = self._stack[-1]
+        if (text := " ".join("".join(self._parts).split())) and not holder.hidden:
+            self._blocks.append(Block(holder, text, min(self._link_chars, len(text))))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
-    def _open_block(self, tag: str, classes: str, marks: frozenset[str]) -> None:
-        self.end_block()
+    def _open_block(self, tag: str, values: dict[str, str]) -> None:
+        self._end_block()
         implied = _CLOSED_BY.get(tag, ())
-        while (top := self._stack[-1].tag) == "p" or top in _HEADINGS or top in implied:
+        while (top := self._stack[-1].tag) == "p" or top in HEADINGS or top in implied:
             self._pop()
         parent = self._stack[-1]
-        marks |= {tag} & (_FRAME | _ADDITIONS)
-        if parent.article:
-            marks -= {"header"}
-        key = (parent, tag, classes, marks)
-        if key not in self.paths:
-            path = self.paths[key] = TagPath(parent, tag, marks)
-            path.article = parent.article or (path if tag == "article" else None)
-        self._stack.append(self.paths[key])
+        element = Element(parent, tag, values.get("class", ""), _names(tag, values))
+        element.start, element.hidden = len(self._blocks), parent.hidden or _is_hidden(values)
+        self._elements.append(element)
+        self._stack.append(element)
         self._open[tag] += 1
 
     def _pop(self) -> str:
-        tag = self._stack.pop().tag
-        self._open[tag] -= 1
-        self._muted_tag, self._in_link = None, self._in_link and tag != "li"
-        return tag
+        element = self._stack.pop()
+        element.stop = len(self._blocks)
+        self._open[element.tag] -= 1
+        self._muted_tag, self._in_link = None, self._in_link and element.tag != "li"
+        return element.tag
 
 
-def _describe(tag: str, raw_attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's classes without their digits, and its marks.
+def _attributes(raw: str) -> dict[str, str]:
+    return {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(raw)}
 
-    A heading's id only repeats its words, as in "related-work", and so marks nothing.
-    """
-    if not raw_attributes:
-        return "", frozenset()
-    values = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(raw_attributes)}
-    naming = ("class", "itemprop", "role") + (() if tag in _HEADINGS else ("id",))
-    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in naming))
-    marks = (_FRAME | _ADDITIONS).intersection(word.lower() for word in _NAME.findall(names))
-    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower()):
-        marks |= {"hidden"}
-    return " ".join(_NAME.findall(values.get("class", ""))), marks
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "").lower()))
+
+
+def _names(tag: str, values: dict[str, str]) -> str:
+    named = (values[name] for name in ("class", "id", "itemprop", "role") if name in values)
+    return " ".join([tag, *named] if "-" in tag else named)
