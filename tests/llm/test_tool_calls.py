@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.plain_chats import broken_rules, formatted_chat
 from tests.llm.support import cluttered
 from tests.support import assert_rows, rows_of, table
 from tillmark.llm.json_schema import violations
@@ -146,3 +147,117 @@ def test_tied_results_and_empty_tables(spark, tools):
     formatted = format_tool_chats(table(spark, rows, MESSAGES), tools.limit(0))
     assert_rows(formatted.select("problems"), zip([["0:unknown_tool"], [], ["duplicate_result"]]))
     assert_rows(format_tool_chats(table(spark, [], MESSAGES), tools), [])
+
+
+def checked(spark, cases):
+    """The violations of each ``(value, schema)``."""
+    rows = table(spark, [map(json.dumps, case) for case in cases], "value string, schema string")
+    found = rows.select(violations(F.parse_json("value"), F.parse_json("schema")))
+    return [problems for (problems,) in rows_of(found)]
+
+
+def random_value(draw, depth=2):
+    if depth and draw.random() < 0.6:
+        parts = [random_value(draw, depth - 1) for _ in range(draw.randrange(4))]
+        return draw.choice([parts, dict(zip(draw.sample("abc", 3), parts))])
+    return draw.choice([None, True, False, 0, 1, 2, 2.5, "", "a", "ab", "1"])
+
+
+def random_rule(draw, depth=3, may_refer=True):
+    if not depth or draw.random() < 0.1:
+        return draw.random() < 0.7
+
+    def same():
+        return random_rule(draw, depth - 1, may_refer)
+
+    def inner():
+        return random_rule(draw, depth - 1)
+
+    options = {
+        "type": lambda: draw.sample(["object", "array", "string", "integer", "null", "boolean"], 3),
+        "enum": lambda: [random_value(draw, 1) for _ in range(6)],
+        "const": lambda: random_value(draw, 0),
+        "pattern": lambda: draw.choice(["^a", "b$", "[0-9]"]),
+        "required": lambda: draw.sample("abc", 1),
+        "uniqueItems": lambda: True,
+        "not": same,
+        "items": inner,
+        "additionalProperties": inner,
+        "prefixItems": lambda: [inner()],
+        "properties": lambda: {"a": inner(), "b": inner()},
+    }
+    options |= dict.fromkeys(["anyOf", "oneOf", "allOf"], lambda: [same(), same(), same()])
+    limits = "minimum exclusiveMaximum multipleOf minLength maxItems minProperties".split()
+    options |= dict.fromkeys(draw.sample(limits, 2), lambda: draw.randint(1, 2))
+    options |= {"$ref": lambda: "#/$defs/tree"} if may_refer else {}
+    return {name: options[name]() for name in draw.sample(list(options), draw.randint(1, 3))}
+
+
+def test_random_schemas_match_a_recursive_validator(spark):
+    draw, cases = random.Random(0), []
+    for _ in range(400):
+        schema = {"allOf": [random_rule(draw)], "$defs": {"tree": random_rule(draw, 2, False)}}
+        cases += [(random_value(draw), schema) for _ in range(4)]
+    expected = [sorted(broken_rules(value, schema, schema)) for value, schema in cases]
+    assert checked(spark, cases) == expected
+    assert 400 < expected.count([]) < 1_200
+
+
+def test_rules_that_cannot_be_checked_are_reported(spark):
+    again = {"items": {"$ref": "#"}}
+    cases = [
+        ("a", {"pattern": "("}, ["unchecked:pattern:$"]),
+        ("ab" * 50_000, {"pattern": "^(a|b)*$"}, ["unchecked:pattern:$"]),
+        ("ab" * 50_000, {"pattern": "^[ab]*$"}, []),
+        ([1], {"anyOf": [True, {"contains": False}]}, ["unchecked:contains:$"]),
+        (1, {"$ref": "other.json"}, ["unchecked:$ref:$"]),
+        (1, {"$ref": "#"}, ["unchecked:$ref:$"]),
+        (1, {"$ref": "#/a~1b%20/0", "a/b ": [{"const": 2}], "format": "x"}, ["const:$"]),
+        (json.loads("[" * 30 + "]" * 30), {"anyOf": [again, again]}, ["unchecked:$"]),
+    ]
+    assert checked(spark, [case[:2] for case in cases]) == [case[2] for case in cases]
+
+
+def test_hostile_arguments_give_a_row_with_a_named_problem(spark, tools):
+    cases = {
+        "[" * 999 + "]" * 999: "too_deep",
+        '{"a":' * 50_000: "too_deep",
+        json.dumps({"text": "x" * 21_000_000}): "oversized",
+        '{"x":1e999}': "overflowing",
+        "[-" + "9" * 400 + "]": "overflowing",
+        '{"a":1} and more': "malformed",
+        '{"a":1}{"b":2}': "malformed",
+        "": "malformed",
+        "[" * 256 + "]" * 256: None,
+        json.dumps(["Infinity", "1e999", "[" * 999, 1.5]): None,
+    }
+    rows = [calls(number, 0, ("a", "any", text)) for number, text in enumerate(cases)]
+    formatted = format_tool_chats(table(spark, rows, MESSAGES), tools)
+    found = sorted(rows_of(formatted.select("conv_id", "json", "problems")))
+    for (_, message, problems), (text, reason) in zip(found, cases.items(), strict=True):
+        assert problems == [f"0:{reason}_arguments"] * bool(reason) + ["0:no_result"]
+        arguments = json.loads(message)["tool_calls"][0]["arguments"]
+        assert arguments == (text if reason else json.loads(text))
+
+
+def test_random_chats_match_plain_loops(spark, tools):
+    draw, ids = random.Random(0), "abcdefgh"
+
+    def call():
+        arguments = {"city": random_value(draw, 0), "days": draw.randint(0, 10)}
+        arguments |= {"stops": [{"$ref": name} for name in draw.sample(ids, draw.randrange(3))]}
+        return draw.choice(ids), draw.choice(["any", "weather", "other"]), json.dumps(arguments)
+
+    def message(conv_id, turn):
+        made = calls(conv_id, turn, *(call() for _ in range(draw.randint(1, 4))))
+        answer = result(conv_id, turn, draw.choice(ids), draw.choice(["ok", 'é"', None]))
+        return draw.choice([made, answer, answer, (conv_id, turn, "user", "Hi", None, None)])
+
+    chats = [[message(conv_id, turn) for turn in range(8)] for conv_id in range(60)]
+    expected = [
+        (conv_id, *row)
+        for conv_id, chat in enumerate(chats)
+        for row in formatted_chat([row[1:] for row in chat], {"any": True, "weather": SCHEMA})
+    ]
+    formatted = format_tool_chats(table(spark, sum(chats, []), MESSAGES).repartition(3), tools)
+    assert_rows(formatted.drop("role", "valid"), expected)

@@ -1,104 +1,281 @@
 """Checking JSON values against JSON Schema with built-in functions only.
 
-Values and schemas are Spark variants. The keywords ``type``, ``enum``, ``required``,
-``properties``, ``additionalProperties``, ``items``, ``minimum``, ``maximum``, ``minLength``,
-``maxLength``, ``minItems`` and ``maxItems`` are checked at any depth. Others are ignored.
+Values and schemas are Spark variants. They are walked together, one level of the schema per step.
+``anyOf``, ``oneOf`` and ``not`` are *choices*: what goes wrong inside one of their branches only
+fails that branch. A second pass settles the choices from the innermost outwards.
+
+Every assertion of the standard is checked, but for those in ``_UNSUPPORTED`` and references to other
+documents. Those are reported as ``unchecked``, so that no value passes unseen.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PENDING = "array<struct<path:string,value:variant,rule:variant>>"
 _OBJECT, _ARRAY = "map<string,variant>", "array<variant>"
+# A pair lies in the ``branch`` of a ``choice``, and came by the references that it has ``followed``.
+_PAIRS = (
+    "array<struct<path:string,value:variant,rule:variant,choice:string,branch:int,"
+    "followed:array<string>>>"
+)
+_FAULTS = "array<struct<choice:string,branch:int,problem:string>>"
+_CHOICES = "array<struct<id:string,kind:string,size:int,choice:string,branch:int,problem:string>>"
+_NO_CHOICE = ""
 
+_UNSUPPORTED = """$dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired
+dependentSchemas if patternProperties propertyNames unevaluatedItems unevaluatedProperties""".split()
+# Java's matcher recurses for each repetition of a group, which a longer text could not afford.
+_REPEATED_GROUP, _MAX_REPEATS = r"\)[*+{]", 500
+# Choices that refer to each other can multiply the pairs without end. A walk is given up, and its
+# value reported as unchecked, once a level has so many pairs for each character, or so many in all.
+_PAIRS_PER_CHARACTER, _MAX_PAIRS = 100, 500_000
 
-def violations(value: Column, schema: Column) -> Column:
-    """The sorted ``keyword:path`` of each rule that ``value`` breaks; none if either is null.
 
-    Value and schema are walked together, one level of nesting per step.
-    """
+def violations(value: Column, schema: Column) -> Column:
+    """The sorted ``keyword:path`` of each rule that ``value`` breaks; none if either is null."""
+    written, text = F.to_json(schema), F.to_json(value)
+    # Every level of a schema opens a brace. References may repeat those at each level of the value.
+    rounds = F.when(written.contains('"$ref"'), F.regexp_count(text, F.lit(r"[\[{]")) + 1)
+    rounds = F.array_repeat(F.lit(0), F.coalesce(rounds, F.lit(1)))
+    levels = F.array_repeat(F.lit(0), F.regexp_count(written, F.lit(r"\{")) + 1)
+    room = F.length(text).cast("long") * _PAIRS_PER_CHARACTER + F.length(written)
     start = F.struct(
-        F.array(_pair(F.lit("$"), value, schema)).cast(_PENDING).alias("pending"),
-        F.array().cast("array<string>").alias("found"),
+        F.array(_pair(F.lit("$"), value, schema, _NO_CHOICE, 0)).cast(_PAIRS).alias("pending"),
+        F.array().cast(_FAULTS).alias("faults"),
+        F.array().cast(f"array<{_CHOICES}>").alias("choices"),
+        F.least(room, F.lit(_MAX_PAIRS)).alias("room"),
     )
 
-    def descend(state: Column, _: Column) -> Column:
-        pending = state["pending"]
-        found = F.concat(state["found"], F.flatten(F.transform(pending, _broken_rules)))
-        children = F.flatten(F.transform(pending, _children))
-        return F.struct(children.cast(_PENDING).alias("pending"), found.alias("found"))
+    def descend(state: Column) -> Column:
+        pending, level = state["pending"], F.size(state["choices"])
+        faults = F.flatten(F.transform(pending, lambda pair: _faults(pair, schema)))
+        choices = F.flatten(F.transform(pending, lambda pair, n: _choices(pair, level, n)))
+        children = F.flatten(F.transform(pending, lambda pair, n: _children(pair, level, n, schema)))
+        return F.struct(
+            children.cast(_PAIRS).alias("pending"),
+            F.concat(state["faults"], faults.cast(_FAULTS)).alias("faults"),
+            F.concat(F.array(choices.cast(_CHOICES)), state["choices"]).alias("choices"),
+            state["room"].alias("room"),
+        )
 
-    # Every level of a schema opens a brace, so there are no more levels than braces.
-    levels = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")) + 1)
-    found = F.sort_array(F.aggregate(levels, start, descend)["found"])
+    walked = _while_pending(rounds, start, lambda state: _while_pending(levels, state, descend))
+    found = F.transform(F.array(walked), _problems)[0]
     return F.when(value.isNotNull() & schema.isNotNull(), found).otherwise(F.array())
 
 
-def _pair(path: Column, value: Column, rule: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), rule.alias("rule"))
+def _while_pending(turns: Column, start: Column, step: Callable[[Column], Column]) -> Column:
+    def turn(state: Column, _: Column) -> Column:
+        goes_on = F.size(state["pending"]).between(1, state["room"])
+        return F.when(goes_on, step(state)).otherwise(state)
 
+    return F.aggregate(turns, start, turn)
 
-def _keyword(pair: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(pair["rule"], f"$.{name}", kind)
 
+def _problems(walked: Column) -> Column:
+    faults = F.aggregate(walked["choices"], walked["faults"], _settled)
+    problems = F.filter(faults, lambda fault: fault["choice"] == _NO_CHOICE)["problem"]
+    given_up = F.when(F.size(walked["pending"]) > 0, F.lit(["unchecked:$"])).otherwise(F.array())
+    return F.sort_array(F.array_union(problems, given_up))
 
-def _as(pair: Column, kind: str) -> Column:
-    return F.try_variant_get(pair["value"], "$", kind)
 
+def _settled(faults: Column, choices: Column) -> Column:
+    """``faults`` and those of one level's ``choices``. Sorting puts failed branches behind theirs."""
+    failed = F.transform(faults, lambda fault: _entry(fault["choice"], fault["branch"], F.lit(-1)))
+    heads = F.transform(choices, lambda choice, n: _entry(choice["id"], F.lit(-1), n))
 
-def _broken_rules(pair: Column) -> Column:
-    first = F.left(F.to_json(pair["value"]), F.lit(1))
-    is_number = first.rlike("[-0-9]")
-    number = F.when(is_number, _as(pair, "double"))
-    length = F.when(first == '"', F.length(_as(pair, "string")))
-    size = F.size(_as(pair, _ARRAY))
+    def broken(entries: Column) -> Column:
+        def is_broken(entry: Column, at: Column) -> Column:
+            def has_failed(n_branches: Column | int) -> Column:
+                return F.get(entries, at + n_branches)["id"].eqNullSafe(entry["id"])
+
+            kind, size = (F.get(choices, entry["number"])[name] for name in ("kind", "size"))
+            is_wrong = has_failed(size) | (kind == "oneOf") & ~has_failed(size - 1)
+            return (entry["number"] >= 0) & F.when(kind == "not", ~has_failed(1)).otherwise(is_wrong)
+
+        heads = F.filter(entries, is_broken)
+        own = F.transform(heads, lambda head: F.get(choices, head["number"]))
+        return F.transform(own, lambda one: F.struct(one["choice"], one["branch"], one["problem"]))
+
+    entries = F.sort_array(F.concat(heads, failed))
+    distinct = F.transform(F.array(entries), _without_repeats)
+    new = F.transform(distinct, broken)[0].cast(_FAULTS)
+    return F.when(F.size(choices) > 0, F.concat(faults, new)).otherwise(faults)
+
+
+def _faults(pair: Column, schema: Column) -> Column:
+    """What a value breaks of the keywords that need no other rule."""
+    first = F.left(_json(pair["value"]), F.lit(1))
+    is_number, is_string = first.rlike("[-0-9]"), first == '"'
+    number, string = F.when(is_number, _as(pair, "double")), F.when(is_string, _as(pair, "string"))
+    elements, keys = _as(pair, _ARRAY), F.map_keys(_as(pair, _OBJECT))
     kinds = (
         F.when(first == "{", F.lit(["object"]))
         .when(first == "[", F.lit(["array"]))
-        .when(first == '"', F.lit(["string"]))
+        .when(is_string, F.lit(["string"]))
         .when(first.isin("t", "f"), F.lit(["boolean"]))
         .when(number % 1 == 0, F.lit(["number", "integer"]))
         .when(is_number, F.lit(["number"]))
         .otherwise(F.lit(["null"]))
     )
-    one_type, several = (_keyword(pair, "type", kind) for kind in ("string", "array<string>"))
-    allowed = F.coalesce(several, F.when(one_type.isNotNull(), F.array(one_type)))
-    choices = F.transform(_keyword(pair, "enum", _ARRAY), lambda choice: _json(choice))
-    broken = {
-        "forbidden": F.to_json(pair["rule"]) == "false",
-        "type": ~F.arrays_overlap(kinds, allowed),
-        "enum": ~F.array_contains(choices, _json(pair["value"])),
-        "minimum": number < _keyword(pair, "minimum", "double"),
-        "maximum": number > _keyword(pair, "maximum", "double"),
-        "minLength": length < _keyword(pair, "minLength", "double"),
-        "maxLength": length > _keyword(pair, "maxLength", "double"),
-        "minItems": (first == "[") & (size < _keyword(pair, "minItems", "double")),
-        "maxItems": (first == "[") & (size > _keyword(pair, "maxItems", "double")),
-    }
-    own = [F.when(rule, F.concat(F.lit(f"{name}:"), pair["path"])) for name, rule in broken.items()]
-    required = _keyword(pair, "required", "array<string>")
-    absent = F.array_except(required, F.map_keys(_as(pair, _OBJECT)))
-    missing = F.transform(absent, lambda key: F.format_string("required:%s.%s", pair["path"], key))
-    return F.array_compact(F.concat(F.array(*own), F.coalesce(missing, F.array())))
-
-
-def _children(pair: Column) -> Column:
-    """The members and elements of a value that the schema has a rule for."""
+
+    def problem(keyword: Column) -> Column:
+        name, setting = keyword["key"], keyword["value"]
+        limit, word = _read(setting, "double"), _read(setting, "string")
+        quotient = F.try_divide(number, limit)
+        broken = {
+            "type": ~F.arrays_overlap(kinds, F.coalesce(_read(setting, "array<string>"), F.array(word))),
+            "enum": ~F.array_contains(F.transform(_read(setting, _ARRAY), _json), _json(pair["value"])),
+            "const": _json(setting) != _json(pair["value"]),
+            "pattern": ~F.regexp_like(string, word),
+            "minimum": number < limit,
+            "maximum": number > limit,
+            "exclusiveMinimum": number <= limit,
+            "exclusiveMaximum": number >= limit,
+            "multipleOf": F.abs(quotient - F.rint(quotient)) > 1e-12 * F.abs(quotient),
+            "uniqueItems": (word == "true")
+            & (F.array_size(F.array_distinct(F.transform(elements, _json))) < F.array_size(elements)),
+        }
+        sizes = {"Length": F.length(string), "Items": F.array_size(elements)}
+        for what, size in (sizes | {"Properties": F.array_size(keys)}).items():
+            broken |= {f"min{what}": size < limit, f"max{what}": size > limit}
+        is_unchecked = (
+            name.isin(_UNSUPPORTED)
+            | (name == "$ref") & _referred(word, pair, schema).isNull()
+            | (name == "pattern") & is_string & ~_can_match(word, string)
+            # Earlier drafts gave these keywords other forms.
+            | (name == "items") & _read(setting, _ARRAY).isNotNull()
+            | name.startswith("exclusive") & word.isin("true", "false")
+        )
+        found = F.when(is_unchecked, F.concat(F.lit("unchecked:"), name))
+        for own, is_broken in broken.items():
+            found = found.when((name == own) & is_broken, own)
+        return F.concat(found, F.lit(":"), pair["path"])
+
+    def placed(found: Column) -> Column:
+        choice = F.when(found.startswith("unchecked:"), _NO_CHOICE).otherwise(pair["choice"])
+        return F.struct(choice, pair["branch"], found)
+
+    absent = F.array_except(_keyword(pair, "required", "array<string>"), keys)
+    forbidden = F.when(_json(pair["rule"]) == "false", F.concat(F.lit("forbidden:"), pair["path"]))
+    found = _joined(
+        F.transform(F.map_entries(_read(pair["rule"], _OBJECT)), problem),
+        F.transform(absent, lambda key: F.format_string("required:%s.%s", pair["path"], key)),
+        F.array(forbidden),
+    )
+    return F.transform(F.filter(found, lambda each: each.isNotNull()), placed)
+
+
+def _choices(pair: Column, level: Column, number: Column) -> Column:
+    def choice(kind: str, rules: Column) -> Column:
+        own, problem = _choice_id(kind, level, number), F.concat(F.lit(f"{kind}:"), pair["path"])
+        made = F.struct(own, F.lit(kind), F.size(rules), pair["choice"], pair["branch"], problem)
+        return F.when(rules.isNotNull(), F.array(made).cast(_CHOICES))
+
+    return _joined(*(choice(kind, rules) for kind, rules in _branches(pair).items()))
+
+
+def _children(pair: Column, level: Column, number: Column, schema: Column) -> Column:
+    """The further rules for a value, and the rules for its members and elements."""
+    path, scope = pair["path"], (pair["choice"], pair["branch"])
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(pair, "properties", _OBJECT), entry["key"])
-        rule = F.coalesce(declared, _keyword(pair, "additionalProperties", "variant"))
-        return _pair(F.concat(pair["path"], F.lit("."), entry["key"]), entry["value"], rule)
+        is_other = _keyword(pair, "patternProperties", "variant").isNull()
+        rule = F.coalesce(declared, F.when(is_other, _keyword(pair, "additionalProperties", "variant")))
+        return _pair(F.concat(path, F.lit("."), entry["key"]), entry["value"], rule, *scope)
 
     def element(value: Column, index: Column) -> Column:
-        path = F.format_string("%s[%d]", pair["path"], index)
-        return _pair(path, value, _keyword(pair, "items", "variant"))
+        leading = F.get(_keyword(pair, "prefixItems", _ARRAY), index)
+        rule = F.coalesce(leading, _keyword(pair, "items", "variant"))
+        return _pair(F.format_string("%s[%d]", path, index), value, rule, *scope)
+
+    def further(rule: Column, choice: Column, branch: Column) -> Column:
+        return _pair(path, pair["value"], rule, choice, branch, pair["followed"])
+
+    def options(kind: str, rules: Column) -> Column:
+        return F.transform(rules, lambda rule, n: further(rule, _choice_id(kind, level, number), n))
 
-    members = F.transform(F.map_entries(_as(pair, _OBJECT)), member)
-    elements = F.transform(_as(pair, _ARRAY), element)
-    children = F.coalesce(members, elements, F.array().cast(_PENDING))
+    pointer = _keyword(pair, "$ref", "string")
+    followed = F.concat(pair["followed"], F.array(pointer))
+    referred = _pair(path, pair["value"], _referred(pointer, pair, schema), *scope, followed)
+    children = _joined(
+        F.transform(F.map_entries(_as(pair, _OBJECT)), member),
+        F.transform(_as(pair, _ARRAY), element),
+        F.transform(_keyword(pair, "allOf", _ARRAY), lambda rule: further(rule, *scope)),
+        F.when(pointer.isNotNull(), F.array(referred)),
+        *(options(kind, rules) for kind, rules in _branches(pair).items()),
+    )
     return F.filter(children, lambda child: child["rule"].isNotNull())
 
 
+def _referred(pointer: Column, pair: Column, schema: Column) -> Column:
+    """The rule that a pointer names in ``schema``; null if none, or if it leads in a circle."""
+
+    def enter(rule: Column, step: Column) -> Column:
+        step = F.try_url_decode(F.replace(step, F.lit("+"), F.lit("%2B")))
+        key = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        member = F.try_element_at(_read(rule, _OBJECT), key)
+        return F.coalesce(member, F.get(_read(rule, _ARRAY), key.try_cast("int")))
+
+    is_new = pointer.rlike(r"^#(/|\z)") & ~F.array_contains(pair["followed"], pointer)
+    return F.when(is_new, F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), schema, enter))
+
+
+def _can_match(pattern: Column, string: Column) -> Column:
+    """Whether the pattern is valid and safe for this text. Otherwise it would fail the job."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    is_safe = (F.length(string) <= _MAX_REPEATS) | ~pattern.rlike(_REPEATED_GROUP)
+    return compiled.isNotNull() & is_safe
+
+
+def _branches(pair: Column) -> dict[str, Column]:
+    negated = _keyword(pair, "not", "variant")
+    listed = {kind: _keyword(pair, kind, _ARRAY) for kind in ("anyOf", "oneOf")}
+    return listed | {"not": F.when(negated.isNotNull(), F.array(negated))}
+
+
+def _choice_id(kind: str, level: Column, number: Column) -> Column:
+    return F.concat_ws(".", F.lit(kind), level, number)
+
+
+def _pair(
+    path: Column,
+    value: Column,
+    rule: Column,
+    choice: Column | str,
+    branch: Column | int,
+    followed: Column | None = None,
+) -> Column:
+    followed = F.array().cast("array<string>") if followed is None else followed
+    fields = {"path": path, "value": value, "rule": rule, "choice": choice, "branch": branch}
+    return F.struct(*(F.lit(v).alias(name) for name, v in fields.items()), followed.alias("followed"))
+
+
+def _entry(choice: Column, branch: Column, number: Column) -> Column:
+    return F.struct(choice.alias("id"), branch.alias("branch"), number.alias("number"))
+
+
+def _without_repeats(ordered: Column) -> Column:
+    return F.filter(ordered, lambda entry, at: ~entry.eqNullSafe(F.get(ordered, at - 1)))
+
+
+def _joined(*arrays: Column) -> Column:
+    """One array of the elements of all those that are not null."""
+    return F.flatten(F.filter(F.array(*arrays), lambda array: array.isNotNull()))
+
+
+def _keyword(pair: Column, name: str, kind: str) -> Column:
+    return F.try_variant_get(pair["rule"], f"$.{name}", kind)
+
+
+def _as(pair: Column, kind: str) -> Column:
+    return _read(pair["value"], kind)
+
+
+def _read(value: Column, kind: str) -> Column:
+    return F.try_variant_get(value, "$", kind)
+
+
 def _json(value: Column) -> Column:
     return F.coalesce(F.to_json(value), F.lit("null"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.groups import join_by_size, stored
 from tillmark.llm.json_schema import violations
+from tillmark.llm.json_text import REFUSALS, refusal
 from tillmark.operators.skew import salted_join
 
 # An argument takes the output of another call by holding {"$ref": "<its id>"}.
@@ -32,8 +33,11 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``step`` and ``json`` gives its canonical order. Faulty messages stay, with these ``problems``:
 
     - for a call, after its place in the log: ``missing_id``, ``duplicate_id``, ``unknown_tool``,
-      ``malformed_arguments``, a broken schema rule, ``unknown_reference`` (to no call of this or an
-      earlier turn), ``cycle`` (it waits for itself, or for a call that does) and ``no_result``;
+      ``unknown_reference`` (to no call of this or an earlier turn), ``cycle`` (it waits for itself,
+      or for a call that does), ``no_result``, and each broken or ``unchecked`` schema rule;
+    - likewise for arguments that stay as a JSON string: ``malformed_arguments``,
+      ``oversized_arguments`` (over 16 MB), ``too_deep_arguments`` (over 256 levels) and
+      ``overflowing_arguments`` (a number beyond double precision's range);
     - for a result: ``orphan_result``, ``duplicate_result`` and ``result_before_call``;
     - for any message: ``incomplete_message``, if its conversation, turn or role is null.
 
@@ -72,21 +76,25 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
 def _ordered_calls(callers: DataFrame) -> DataFrame:
     """A row per call, with its logged ``place``, its topological ``step`` and its ``uses``."""
 
-    def describe(call: Column, place: Column) -> Column:
-        arguments = F.to_json(F.try_parse_json(call["arguments"]))
+    def screen(call: Column) -> Column:
+        return F.struct(call.alias("call"), refusal(call["arguments"]).alias("refusal"))
+
+    def describe(screened: Column, place: Column) -> Column:
+        call = screened["call"]
+        arguments = F.to_json(_parsed(call["arguments"], screened["refusal"]))
         quoted = F.regexp_extract_all(F.coalesce(arguments, F.lit("")), F.lit(_REFERENCE))
-        uses = F.transform(quoted, lambda name: F.parse_json(name).cast("string"))
+        uses = F.transform(quoted, lambda name: F.try_parse_json(name).cast("string"))
         return F.struct(
             place.alias("place"),
             call["id"].alias("call_id"),
             call["name"].alias("name"),
             call["arguments"].alias("raw_arguments"),
+            screened["refusal"].alias("refusal"),
             F.array_distinct(uses).alias("uses"),
         )
 
-    described = callers.select(
-        "conv_id", "turn", "message", F.transform("tool_calls", describe).alias("calls")
-    )
+    calls = F.transform(F.transform("tool_calls", screen), describe)
+    described = callers.select("conv_id", "turn", "message", calls.alias("calls"))
     steps = described.select(
         "conv_id", "turn", "message", F.posexplode(_topological(F.col("calls"))).alias("step", "c")
     )
@@ -127,7 +135,8 @@ def _topological(calls: Column) -> Column:
 def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     """For each ``message``, its ``calls`` in order and their ``problems``."""
     schemas = tools.groupBy("name").agg(F.max("parameters").alias("schema"))
-    schemas = stored(schemas.withColumn("known", F.lit(True)))
+    marks = {"known": F.lit(True), "unreadable": refusal(F.col("schema"))}
+    schemas = stored(schemas.withColumns(marks))
     schema_bytes = F.octet_length(F.concat_ws("", "name", "schema"))
     used = calls.select("conv_id", "turn", "message", "place", F.explode("uses").alias("call_id"))
     is_later = F.col("call.turn") > F.col("turn")
@@ -139,18 +148,19 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     )
     linked = salted_join(calls, links, _CALL, "left").join(dangling, ["message", "place"], "left")
     joined = join_by_size(linked, schemas, "name", "left", row_bytes=schema_bytes, counted=calls)
-    joined = joined.withColumn("arguments", F.try_parse_json("raw_arguments"))
+    joined = joined.withColumn("arguments", _parsed(F.col("raw_arguments"), F.col("refusal")))
+    joined = joined.withColumn("schema", _parsed(F.col("schema"), F.col("unreadable")))
     holds_id = (F.col("call.message") == F.col("message")) & (F.col("call.place") == F.col("place"))
     faults = _flags(
         missing_id=F.col("call_id").isNull(),
         duplicate_id=~holds_id,
         unknown_tool=F.col("known").isNull(),
-        malformed_arguments=F.col("arguments").isNull(),
+        **{f"{reason}_arguments": F.col("refusal") == reason for reason in REFUSALS},
         unknown_reference=F.col("dangles"),
         cycle=F.col("in_cycle"),
         no_result=F.col("result").isNull() | ~holds_id,
     )
-    broken = violations(F.col("arguments"), F.try_parse_json("schema"))
+    broken = violations(F.col("arguments"), F.col("schema"))
     problems = F.transform(F.concat(faults, broken), lambda name: F.concat_ws(":", "place", name))
     # Arguments that are no JSON are kept as a JSON string.
     as_text = F.col("raw_arguments").cast("variant")
@@ -158,14 +168,18 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         F.coalesce("arguments", as_text).alias("arguments"), F.col("call_id").alias("id"), "name"
     )
     entry = F.struct("step", _json(call).alias("json"), problems.alias("problems"))
-    return joined.groupBy("message").agg(F.sort_array(F.collect_list(entry)).alias("calls"))
+    entries = joined.select("message", entry.alias("entry"))
+    return entries.groupBy("message").agg(F.sort_array(F.collect_list("entry")).alias("calls"))
 
 
 def _said(rows: DataFrame) -> DataFrame:
     """Format the messages other than results, with their ``calls`` if they have any."""
-    listed = F.concat(F.lit("["), F.array_join("calls.json", ","), F.lit("]"))
-    calls = F.parse_json(listed).alias("tool_calls")
-    body = F.struct(F.col("text").alias("content"), "role", calls)
+    plain = _json(F.struct(F.col("text").alias("content"), "role"))
+    # The calls are canonical already, and their key sorts last.
+    fields = F.nullif(F.substr(plain, F.lit(2), F.length(plain) - 2), F.lit(""))
+    calls = F.format_string('"tool_calls":[%s]', F.array_join("calls.json", ","))
+    with_calls = F.format_string("{%s}", F.concat_ws(",", fields, calls))
+    body = F.when(F.isnull("calls"), plain).otherwise(with_calls)
     problems = F.coalesce(F.flatten("calls.problems"), F.array())
     return _result(rows, F.col("turn"), F.lit(0), body, problems)
 
@@ -183,7 +197,8 @@ def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
         result_before_call=F.col("turn") < F.col("call.turn"),
     )
     sort_turn, step = F.coalesce("call.turn", "turn"), F.coalesce(F.col("call.step") + 1, F.lit(0))
-    return _result(salted_join(results, links, _CALL, "left"), sort_turn, step, body, problems)
+    linked = salted_join(results, links, _CALL, "left")
+    return _result(linked, sort_turn, step, _json(body), problems)
 
 
 def _result(
@@ -195,11 +210,15 @@ def _result(
         "role",
         sort_turn.alias("sort_turn"),
         step.alias("step"),
-        _json(body).alias("json"),
+        body.alias("json"),
         problems.alias("problems"),
     )
 
 
+def _parsed(text: Column, refused: Column) -> Column:
+    return F.when(refused.isNull(), F.try_parse_json(text))
+
+
 def _json(body: Column) -> Column:
     return F.to_json(body, {"ignoreNullFields": "true"})
 
