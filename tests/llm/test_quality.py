@@ -1,5 +1,7 @@
 """The quality classifier: its gradients, its coverage of a text and its held-out accuracy."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -20,6 +22,33 @@ def test_chunks_overlap_and_cover_every_byte(size):
     assert chunks and all(any(run in chunk for chunk in chunks) for run in runs)
 
 
+def plain_probability(weights, text):
+    """The network as nested loops: chunks of 256 bytes every 240, and filters of 6 every 2."""
+    w = {name: value.tolist() for name, value in weights.items()}
+    symbols, features = [*text, *[256] * (256 - len(text))], []
+    for start in [*range(0, len(symbols) - 256, 240), len(symbols) - 256]:
+        windows = [symbols[at : at + 6] for at in range(start, start + 251, 2)]
+        fields = [[value for symbol in own for value in w["embedding"][symbol]] for own in windows]
+        active = [
+            max(0, bias + max(math.fsum(map(float.__mul__, field, taps)) for field in fields))
+            for taps, bias in zip(zip(*w["filters"]), w["filter_bias"])
+        ]
+        hidden = zip(zip(*w["hidden"]), w["hidden_bias"])
+        features.append([max(0, b + sum(x * y for x, y in zip(active, own))) for own, b in hidden])
+    summary = [sum(own) / len(own) for own in zip(*features)] + [max(own) for own in zip(*features)]
+    logit = w["output_bias"][0] + sum(x * y for x, y in zip(summary, w["output"]))
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_scores_match_a_forward_pass_in_plain_loops(spark):
+    random = np.random.default_rng(1)
+    start = convnet.initial_weights(1).items()
+    weights = {name: value + 0.05 * random.standard_normal(value.shape) for name, value in start}
+    texts = ["", "é", "x" * 256, prose(0, 52), prose(1, 300, "abc雲")]
+    expected = [(n, plain_probability(weights, text.encode())) for n, text in enumerate(texts)]
+    assert_rows(score_quality(documents(spark, texts), weights), expected)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     start = convnet.initial_weights(0).items()

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import count
 
 import numpy as np
 import pytest
@@ -14,6 +15,24 @@ from tillmark.llm.queries import read_table, shuffled_shards
 from tillmark.llm.shards import FeistelPermutation, assign_shards, write_shards
 
 
+def plain_position(number, size, seed=0):
+    """Eight Feistel rounds with cycle walking, in Python's own integers."""
+
+    def split_mix(value):
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    side = next(2**bits for bits in count(1) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, side)
+        for step in range(1, 9):
+            key = split_mix((split_mix(seed) + step) % 2**64)
+            left, right = right, left ^ split_mix(right ^ key) % side
+        if (number := right * side + left) < size:
+            return number
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 16, 17, 4_097])
 def test_the_permutation_is_one_to_one_and_reversible(size):
     permutation = FeistelPermutation(size, seed=-3)
@@ -43,8 +62,8 @@ def test_odd_rows_get_even_gapless_shards_whatever_the_partitioning(spark):
     found = sorted(rows_of(assigned.select(*wanted)), key=lambda row: row[2])
     assert Counter(row[:2] for row in found) == Counter(rows)
     assert [row[0] for row in found] == [None, None, *sorted(n for n, _ in rows if n is not None)]
-    positions = FeistelPermutation(len(rows)).forward(np.arange(len(rows)))
-    assert [slot * 8 + shard for *_, shard, slot in found] == positions.tolist()
+    positions = [plain_position(number, len(rows)) for number in range(len(rows))]
+    assert [slot * 8 + shard for *_, shard, slot in found] == positions
     assert_rows(assign_shards(docs.repartition(7), 8).select(*wanted), found)
     assert_rows(assign_shards(documents(spark, []), 8), [])
 
