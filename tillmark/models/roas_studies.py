@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
+from tillmark.functions.numbers import is_finite
 from tillmark.models.roas import (
     FEATURES,
     INTERCEPT,
@@ -23,14 +24,13 @@ from tillmark.models.roas import (
     training_moments,
 )
 from tillmark.operators.least_squares import Moments, moments_by
+from tillmark.operators.projection import fitted_values
 from tillmark.operators.ranking import with_preceding
 from tillmark.scratch import materialize
 from tillmark.session import small_table
 
 _WEEKDAYS = range(7)
 _MONTHS = range(1, 13)
-# Each pair of features takes one aggregate, so a wider regression would be slow to plan.
-_MAX_CATEGORIES = 200
 
 
 def seasonal_fit(report: DataFrame) -> DataFrame:
@@ -52,31 +52,27 @@ def seasonal_fit(report: DataFrame) -> DataFrame:
 
 
 def category_fit(report: DataFrame, category_sales: DataFrame) -> DataFrame:
-    """Each complete day's fitted ROAS without and with every category's share of its revenue."""
-    mix = F.map_from_entries(F.collect_list(F.struct("product_category", "revenue_share")))
-    mixes = category_sales.groupBy("date").agg(mix.alias("mix"))
-    days = materialize(complete_days(report).join(mixes, "date"))
-    sold = days.select(F.explode(F.map_keys("mix"))).distinct().limit(_MAX_CATEGORIES + 1)
-    categories = sorted(row[0] for row in sold.collect())
-    if len(categories) > _MAX_CATEGORIES:
-        raise ValueError(f"more than {_MAX_CATEGORIES} categories; group them into fewer first")
-    shares = {
-        f"share_{place}": F.coalesce(F.try_element_at("mix", F.lit(category)), F.lit(0.0))
-        for place, category in enumerate(categories)
-    }
-    days = days.withColumns(shares)
-
-    def fitted(features: Sequence[str]) -> Column:
-        moments = moments_by(days, features, LABEL).get(())
-        columns = [F.col(name) for name in features]
-        return moments.fit().predict(columns) if moments else F.lit(None).cast("double")
+    """Each complete day's fitted ROAS without and with every category's share of its revenue.
 
-    return days.select(
-        "date",
-        LABEL,
-        fitted(FEATURES).alias("base_prediction"),
-        fitted([*FEATURES, *shares]).alias("category_prediction"),
-    )
+    There may be any number of categories. With as many as days, the second fit is exact.
+    """
+    spark, days = report.sparkSession, materialize(complete_days(report))
+    moments, labels = moments_by(days, FEATURES, LABEL).get(()), dict(days["date", LABEL].collect())
+    base, fitted = F.lit(None).cast("double"), []
+    if moments:
+        base = moments.fit().predict(feature_columns())
+        figures = F.posexplode(F.array(*feature_columns())).alias("number", "value")
+        shares = category_sales.withColumnRenamed("revenue_share", "value")
+        places = small_table(spark, enumerate(labels), "observation int, date date")
+        entries = (
+            days.select("date", figures)
+            .unionByName(shares.where(is_finite(F.col("value"))), allowMissingColumns=True)
+            .join(F.broadcast(places), "date")
+            .withColumn("feature", F.struct("number", "product_category"))
+        )
+        fitted = fitted_values(entries, np.array(list(labels.values())))
+    by_category = small_table(spark, zip(labels, fitted), "date date, category_prediction double")
+    return days.select("date", LABEL, base.alias("base_prediction")).join(by_category, "date")
 
 
 def backtest(report: DataFrame, min_train_days: int = 60) -> DataFrame:
