@@ -1,9 +1,11 @@
-"""The regression on the mix of categories against NumPy."""
+"""The regression on the mix of categories against NumPy, and the limits of basket rules."""
 
 import numpy as np
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import MODEL_DAYS, assert_rows, day, rows_of, run_sql, table
+from tillmark.analytics.baskets import association_rules
+from tillmark.models.roas_studies import category_fit
 from tillmark.queries import categories
 from tillmark.queries.plain_sql import plain_sql, with_shared_tables
 
@@ -28,3 +30,24 @@ def test_both_fits_are_least_squares(spark, extract):
     close = {"rel": 1e-6, "abs": 1e-8 * labels.std()}
     assert base == pytest.approx(fitted(features, labels), **close)
     assert by_category == pytest.approx(fitted(np.hstack([features, mix]), labels), **close)
+
+
+@pytest.mark.parametrize(("n_days", "n_categories"), [(730, 300), (40, 3_000), (1, 2)])
+def test_any_number_of_categories(spark, n_days, n_categories):
+    random = np.random.default_rng(0)
+    features, labels = random.integers(1, 10**6, (n_days, 3)), random.random(n_days)
+    mix = random.random((n_days, n_categories)) * (random.random((n_days, n_categories)) < 0.9)
+    mix /= mix.sum(axis=1, keepdims=True)
+    days = [(day(n), *features[n].tolist(), labels[n]) for n in range(n_days)]
+    shares = [(day(int(n)), f"c{kind}", mix[n, kind]) for n, kind in zip(*np.nonzero(mix))]
+    sales = table(spark, shares, "date date, product_category string, revenue_share double")
+    found = sorted(rows_of(category_fit(table(spark, days, MODEL_DAYS), sales)))
+    assert [row[-1] for row in found] == pytest.approx(fitted(np.hstack([features, mix]), labels))
+
+
+def test_a_rule_needs_exactly_one_basket_in_a_thousand(spark):
+    held = [["é", "a"]] * 7 + [["c", "d"]] * 6 + [["a"]] * 7 + [["z"]] * 6_980
+    baskets = table(spark, zip(held), "items array<string>")
+    expected = [(["a"], "é", 7, 0.5, 500.0), (["é"], "a", 7, 1.0, 500.0)]
+    assert_rows(association_rules(baskets), expected)
+    assert_rows(association_rules(baskets.union(table(spark, [[["z"]]], baskets.schema))), [])

@@ -21,6 +21,7 @@ WITHOUT_SQL = {
     "inject_amount_faults",
     "inject_email_faults",
     "repeat_purchase_model",
+    "revenue_forecast",
     "roas_by_product_category",
     "roas_model_diagnostics",
     "roas_model_seasonal",

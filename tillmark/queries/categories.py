@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.analytics import categories
+from tillmark.analytics import baskets, categories
 from tillmark.analytics.roi import daily_report
 from tillmark.models import roas_studies
 from tillmark.queries import inputs
@@ -42,5 +42,14 @@ def roas_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
     return roas_studies.category_fit(report, by_category)
 
 
+def category_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which further category buyers of some categories take, with confidence and lift.
+
+    A rule needs five baskets, and one in a thousand. A lift above 1 marks a chance to cross-sell.
+    """
+    held = baskets.category_baskets(inputs.orders(spark, folder), _lines(spark, folder))
+    return baskets.association_rules(held)
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_extract(spark, folder, "order_lines")

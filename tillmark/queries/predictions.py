@@ -1,8 +1,8 @@
-"""The regression of daily return on ad spend: training, testing and using it."""
+"""The regression of daily return on ad spend: training, testing and using it. Forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models import roas_studies
+from tillmark.models import forecast, roas_studies
 from tillmark.models.roas import RoasModel
 from tillmark.plans import predictions
 from tillmark.queries import inputs
@@ -95,6 +95,14 @@ def spend_plan_uncertainty(spark: SparkSession, folder: str) -> DataFrame:
     return roas_studies.plan_uncertainty(inputs.report(spark, folder), plans)
 
 
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue for the four weeks after each month's end, as it was forecast at the time.
+
+    Beside each forecast stand the outcome and the naive guess that the last week repeats.
+    """
+    return forecast.monthly_forecasts(inputs.orders(spark, folder))
+
+
 def _trained_on(report: DataFrame) -> Warehouse:
     warehouse = Warehouse.scratch(report.sparkSession)
     predictions.train_model(warehouse, report)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.analytics import profiling, quality
+from tillmark.analytics import drift, profiling, quality
 from tillmark.plans.loads import QUARANTINE, load_with_quarantine
 from tillmark.queries import inputs
-from tillmark.schemas import MARKETING_FILES, TRANSACTION_FILES, Delivery
+from tillmark.schemas import MARKETING_FILES, MEASURES, TRANSACTION_FILES, Delivery
 from tillmark.sources.extracts import read_extract
 from tillmark.sources.warehouse import Warehouse
 
@@ -154,6 +154,18 @@ def delivery_volume_drops(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.volume_drops(raw, marketing)
 
 
+def feed_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each week's order values and campaign figures lie from those of the raw tables.
+
+    The distance is the largest gap between their cumulative shares, from 0 to 1. A rising one says
+    that the model is being applied to a business that it was not trained on.
+    """
+    feeds = (read_extract(spark, folder, name) for name in ("transaction_feed", "marketing_feed"))
+    histories = inputs.raw_transactions(spark, folder), inputs.raw_marketing(spark, folder)
+    orders, campaigns = map(drift.value_counts, histories, feeds, (["amount"], MEASURES))
+    return drift.weekly_drift(orders.union(campaigns))
+
+
 def _unchecked(spark: SparkSession, folder: str) -> dict[Delivery, DataFrame]:
     return {
         TRANSACTION_FILES: read_extract(spark, folder, "unchecked_transactions"),
