@@ -6,12 +6,12 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import day
+from tests.support import assert_rows, day, rows_of
 from tillmark.analytics import order_values
 from tillmark.analytics.cleaning import clean_orders
 from tillmark.analytics.customers import identity_groups
 from tillmark.functions.dates import is_among
-from tillmark.plans import merges
+from tillmark.plans import merges, winners
 from tillmark.queries import all_queries, inputs
 from tillmark.scratch import shared_folder
 from tillmark.session import session_with
@@ -89,6 +89,24 @@ def test_merged_orders_are_read_by_a_plain_scan(large, tmp_path, typical_extract
     assert "Exchange" not in plan and re.search(r"PushedFilters: [^]]*In\(transaction_date", plan)
 
 
+@pytest.mark.parametrize("few_ids", [True, False])
+def test_a_small_merge_rewrites_nothing_and_readers_settle_only_its_orders(
+    large, tmp_path, typical_extract, plan_of, monkeypatch, few_ids
+):
+    monkeypatch.setattr(winners, "_BROADCAST_BYTES", few_ids << 20)
+    warehouse, raw = Warehouse(large, str(tmp_path)), inputs.raw_transactions(large, typical_extract)
+    feed = read_extract(large, typical_extract, "transaction_feed")
+    late = feed.where("transaction_date LIKE '2025-__-1_'")
+    merges.start_orders(warehouse, raw)
+    table = warehouse.table(CLEANED_ORDERS)
+    before = table.current().folders
+    merges.merge_orders(warehouse, late)
+    assert set(before) < set(table.current().folders)
+    assert_rows(table.read(), rows_of(clean_orders(raw.union(late.select(*raw.columns)))))
+    untouched = plan_of(table.read()).partition("SortAggregate")[0]
+    assert ("LeftAnti" in untouched) == few_ids and "Exchange hashpartitioning" not in untouched
+
+
 def test_daily_sales_shuffle_each_order_once(large, typical_extract, plan_of):
     plan = plan_of(QUERIES["daily_sales"](large, typical_extract))
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning(order_id") == 1

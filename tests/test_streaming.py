@@ -8,8 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import INF, MODEL_DAYS, NAN, assert_rows, day, receipt, table, write_file
-from tillmark.plans import incremental, merges, predictions
+from tests.support import (
+    INF,
+    MODEL_DAYS,
+    NAN,
+    assert_rows,
+    campaign_rows,
+    day,
+    receipt,
+    table,
+    transactions,
+    write_file,
+)
+from tillmark.plans import incremental, merges, predictions, winners
 from tillmark.schemas import LINES, MARKETING_FEED, SPEND_PLANS, TRANSACTION_FEED, TRANSACTION_FILES
 from tillmark.sources.tables import Table
 from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD
@@ -110,9 +121,54 @@ def test_small_batches_take_over_a_large_table_without_reading_it(spark, warehou
     warehouse.register("live_")
     assert spark.table(f"live_{CLEANED_ORDERS}").count() == 49_997
     merges.merge_orders(warehouse, table(spark, [(*receipt(9), *refunds[0])], TRANSACTION_FEED))
+    winners.fold(warehouse.table(CLEANED_ORDERS))
     assert warehouse.table(CLEANED_ORDERS).read_stored().count() == 50_000
 
 
+@pytest.mark.parametrize("n_stored", [0, 1_000], ids=["folding", "appending"])
+def test_streams_and_merges_can_take_turns(spark, warehouse, deliver, n_stored):
+    stored = [(f"old{n}", "a@x", 1.0, "2025-01-01") for n in range(n_stored)]
+    raw = transactions(spark, *stored)
+    incremental.start_report(warehouse, raw, campaign_rows(spark, ("c", 1.0, 1, 1, "2026-01-01")))
+    no_marketing = table(spark, [], MARKETING_FEED)
+
+    def stream(*rows):
+        feed = deliver(TRANSACTION_FEED, *rows), deliver(MARKETING_FEED)
+        orders.maintain_report(warehouse, *feed).awaitTermination()
+
+    def merge(*rows):
+        incremental.merge_into_report(warehouse, table(spark, rows, TRANSACTION_FEED), no_marketing)
+
+    for apply, amounts, revenue in [
+        (stream, {"a": 1.0}, 1.0),
+        (merge, {"b": 10.0}, 11.0),
+        (merge, {"a": 3.0}, 13.0),
+        # To the stream's own memory this version of "a" is new, but the merge has outranked it.
+        (stream, {"a": 2.0, "c": 100.0}, 113.0),
+    ]:
+        apply(*((*receipt(0), name, "a@x", value, "2026-01-01") for name, value in amounts.items()))
+        staged = warehouse.read(CLEANED_ORDERS).where("transaction_date = '2026-01-01'")
+        assert warehouse.read(ROI_DASHBOARD).first().total_revenue == revenue
+        assert staged.agg(F.sum("amount")).first()[0] == revenue
+
+    merges.start_orders(warehouse, raw)
+    with pytest.raises(ValueError, match="started afresh"):
+        stream()
+
+
+def test_a_long_stream_keeps_its_folders_few(spark, warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(winners, "MAX_APPENDS", 2)
+    stored = [(f"old{n}", "a@x", 1.0, "2026-01-01") for n in range(45)]
+    merges.start_orders(warehouse, transactions(spark, *stored))
+    cleaned, sizes = warehouse.table(CLEANED_ORDERS), []
+    for amount in range(2, 8):
+        feed = deliver(TRANSACTION_FEED, (*receipt(0), "old0", "a@x", float(amount), "2026-01-01"))
+        orders.maintain_orders(warehouse, feed).awaitTermination()
+        assert tuple(cleaned.read().agg(F.count("*"), F.sum("amount")).first()) == (45, 44 + amount)
+        sizes.append((len(cleaned.current().folders), cleaned.read_stored().count()))
+    assert sizes == [(2, 46), (3, 47), (3, 48), (3, 49), (1, 45), (2, 46)]
+
+
 def test_a_restatement_replaces_its_share_of_the_month(warehouse, deliver, run_with_crash):
     days = ["2025-12-31", "2026-01-01", "2026-01-02"]
     first = [(*receipt(n), "c", 10.0, 1, 1, text) for n, text in enumerate(days)]

@@ -12,7 +12,7 @@ from tillmark import schemas
 from tillmark.analytics.quality import file_audit
 from tillmark.analytics.roi import daily_report, daily_roas
 from tillmark.mockdata.generators import mock_marketing, mock_transactions
-from tillmark.plans import incremental, loads, merges, predictions, refresh
+from tillmark.plans import incremental, loads, predictions, refresh, retention, star_schema, winners
 from tillmark.queries import TOPICS, all_queries, queries_of
 from tillmark.session import build_session
 from tillmark.sources.exports import CsvExport
@@ -139,12 +139,22 @@ def _show(arguments: argparse.Namespace) -> None:
     _deliver(_warehouse(arguments).read(arguments.table), arguments)
 
 
+def _star(arguments: argparse.Namespace) -> None:
+    """Publish the cleaned orders as facts without addresses, and customers with lasting keys."""
+    star_schema.load_star_schema(_warehouse(arguments))
+
+
+def _purge(arguments: argparse.Namespace) -> None:
+    """Erase the addresses of inactive customers, and print the old folders that still hold them."""
+    print(*retention.purge_addresses(_warehouse(arguments), arguments.active_since), sep="\n")
+
+
 def _compact(arguments: argparse.Namespace) -> None:
     """Rewrite a table for the fastest reading, and print the folders that it no longer uses."""
     warehouse = _warehouse(arguments)
     table = warehouse.table(arguments.table)
-    if table.name == CLEANED_ORDERS and merges.RANK in table.current().struct.names:
-        merges.fold_winners(warehouse)
+    if table.name == CLEANED_ORDERS and winners.RANK in table.current().struct.names:
+        winners.fold(table)
     else:
         table.compact()
     print(*table.unused_folders(), sep="\n")
@@ -228,6 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--register", nargs="?", const="", metavar="PREFIX")
     show = command(_show, "warehouse", "table")
     command(_compact, "warehouse", "table")
+    command(_star, "warehouse")
+    command(_purge, "warehouse").add_argument("active_since", type=date.fromisoformat)
 
     command(_queries).add_argument("name", nargs="?", choices=all_queries(), metavar="name")
     query = command(_query, "name", "extract", name=all_queries())

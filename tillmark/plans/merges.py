@@ -2,7 +2,8 @@
 
 Each stored row remembers the rank of the version that it holds, and only a higher rank replaces it.
 So batch boundaries, arrival order and replays do not matter. A merge is a join that finds the rows
-which change, and a rewrite of the months that hold them.
+which change. Campaign days are recent, so their months are rewritten. A batch of orders reaches back
+into most months, so its winners are appended, just as those of the streams are.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tillmark.analytics.cleaning import dated_marketing, latest_versions, standard_columns
 from tillmark.functions.dates import distinct_dates, is_among, is_unreadable_date, read_date
 from tillmark.functions.orders import is_valid_order, version
+from tillmark.plans import winners
+from tillmark.plans.winners import RANK, VALID
 from tillmark.schemas import MEASURES
 from tillmark.scratch import materialize
 from tillmark.session import concurrently
@@ -27,53 +30,42 @@ ORDER_FEED_QUARANTINE = "raw.transaction_feed_quarantine"
 MARKETING_FEED_QUARANTINE = "raw.marketing_feed_quarantine"
 UNDATED_MARKETING = "raw.undated_marketing"
 
-RANK, VALID = "_rank", "_valid"
-
-# Invalid orders are stored but not shown, so that a stale version cannot bring them back.
-_VALID_ORDERS = f"SELECT * FROM {{rows}} WHERE {VALID}"
-# A stream adds an order's new winner without removing the old one, so readers get the highest.
-_WINNERS = f"SELECT inline(array(max_by(struct(*), {RANK}))) FROM {{rows}} GROUP BY order_id"
-_VALID_WINNERS = _VALID_ORDERS.format(rows=f"({_WINNERS})")
+# A tag of the cleaned orders: the first version that a merge has written since the last stream did.
+FIRST_MERGE = "first_merge"
 
 _CAMPAIGN_DAY = ["campaign_id", "date"]
 
 
 def start_orders(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the cleaned orders by those of ``raw``, in a form that batches can merge into."""
-    _replace_orders(warehouse.table(CLEANED_ORDERS), ranked_orders(latest_versions(raw)))
+    winners.start(warehouse.table(CLEANED_ORDERS), ranked_orders(latest_versions(raw)))
 
 
 def merge_orders(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Insert, update and delete cleaned orders; rows with unreadable dates are quarantined."""
+    """Insert, update and delete cleaned orders; rows with unreadable dates are quarantined.
+
+    The stored ids and ranks are scanned once. They are shuffled only for a batch whose ids are too
+    many to broadcast.
+    """
     table = warehouse.table(CLEANED_ORDERS)
     unreadable = is_unreadable_date(F.col("transaction_date"))
-    offered = ranked_orders(latest_versions(batch.where(~unreadable)))
 
     def merge() -> None:
+        offered = ranked_orders(latest_versions(batch.where(~unreadable)))
         if not holds_ranks(table):
-            _replace_orders(table, offered)
+            winners.start(table, offered)
             return
-        if table.current().view == _VALID_WINNERS:
-            fold_winners(warehouse)
-        _merge_outranking(table, offered, table.read_stored(), ["order_id"])
+        offered = materialize(offered)
+        rivals = winners.of_orders(table, offered)
+        changes, days = _outranking(offered, rivals, ["order_id"], "transaction_date")
+        if days:
+            first = table.tags().get(FIRST_MERGE) or table.current().number + 1
+            winners.add(table, changes, _touching(days) | {FIRST_MERGE: first})
 
     set_aside = partial(quarantine, warehouse.table(ORDER_FEED_QUARANTINE), batch.where(unreadable))
     concurrently(warehouse.spark, merge, set_aside)
 
 
-def append_winners(warehouse: Warehouse, winners: DataFrame) -> None:
-    """Add :func:`ranked_orders` to the cleaned orders without reading them. Repeats do no harm."""
-    table = warehouse.table(CLEANED_ORDERS)
-    holds_ranks(table)
-    table.append(winners, view=_VALID_WINNERS, tags={"touched": None})
-
-
-def fold_winners(warehouse: Warehouse) -> None:
-    """Rewrite the cleaned orders without the versions that appended winners have superseded."""
-    table = warehouse.table(CLEANED_ORDERS)
-    _replace_orders(table, warehouse.spark.sql(_WINNERS, rows=table.read_stored()))
-
-
 def start_campaign_days(warehouse: Warehouse, raw_marketing: DataFrame) -> None:
     """Replace the campaign days by the sums of ``raw_marketing``; undated rows are set aside."""
     lowest_rank = F.lit(None).cast("struct<received_at: timestamp_ntz, row_id: bigint>")
@@ -107,7 +99,9 @@ def merge_campaign_days(warehouse: Warehouse, batch: DataFrame) -> None:
             table.replace(latest, by_month="date")
             return
         rivals = table.read_stored().where(is_among("date", distinct_dates(dated_marketing(batch))))
-        _merge_outranking(table, latest, rivals, _CAMPAIGN_DAY)
+        changes, days = _outranking(latest, rivals, _CAMPAIGN_DAY, "date")
+        if days:
+            table.merge(changes, _CAMPAIGN_DAY, days=days, tags=_touching(days))
 
     undated = batch.where(_is_undated())
     set_aside = partial(quarantine, warehouse.table(MARKETING_FEED_QUARANTINE), undated)
@@ -160,20 +154,17 @@ def _is_undated() -> Column:
     return read_date(F.col("date")).isNull()
 
 
-def _replace_orders(table: Table, orders: DataFrame) -> None:
-    table.replace(orders, by_month="transaction_date", view=_VALID_ORDERS)
-
-
-def _merge_outranking(
-    table: Table, offered: DataFrame, stored: DataFrame, keys: Sequence[str]
-) -> None:
-    """Merge the ``offered`` rows that are new or outrank the ``stored``, if there are any."""
-    day = table.current().by_month
+def _outranking(
+    offered: DataFrame, stored: DataFrame, keys: Sequence[str], day: str
+) -> tuple[DataFrame, list[date | None]]:
+    """The ``offered`` rows that are new or outrank the ``stored``, and the days they touch."""
     rivals = stored.select(*keys, F.struct(RANK, day).alias("rival"))
     wins = F.col(f"rival.{RANK}").isNull() | (F.col(RANK) > F.col(f"rival.{RANK}"))
     changes = materialize(offered.join(rivals, list(keys), "left").where(wins))
     left = F.when(F.isnull("rival"), F.col(day)).otherwise(F.col("rival")[day])
-    days = [row[0] for row in changes.select(F.explode(F.array(day, left))).distinct().collect()]
-    if days:
-        tags = {"touched": [touched.isoformat() for touched in days if touched]}
-        table.merge(changes.drop("rival"), keys, days=days, tags=tags)
+    days = changes.select(F.explode(F.array(day, left))).distinct().collect()
+    return changes.drop("rival"), [row[0] for row in days]
+
+
+def _touching(days: Sequence[date | None]) -> dict:
+    return {"touched": [day.isoformat() for day in days if day]}

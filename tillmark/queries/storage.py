@@ -1,20 +1,24 @@
 """Storing tables in the zones, finding them by name and exporting them."""
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.analytics.cleaning import clean_orders
 from tillmark.analytics.cleaning import require_columns as require
 from tillmark.analytics.roi import daily_marketing
 from tillmark.functions.dates import is_unreadable_date
 from tillmark.plans.refresh import rebuild_from
+from tillmark.plans.retention import purge_addresses
 from tillmark.queries import inputs
 from tillmark.schemas import TRANSACTIONS
 from tillmark.scratch import materialize, new_folder
 from tillmark.sources.exports import CsvExport
 from tillmark.sources.extracts import read_extract
 from tillmark.sources.warehouse import (
+    CLEANED_ORDERS,
     RAW_MARKETING,
     RAW_TRANSACTIONS,
     ROI_DASHBOARD,
@@ -83,6 +87,21 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export.read(TRANSACTIONS)
 
 
+def email_retention_purge(
+    spark: SparkSession, folder: str, active_since: date = date(2025, 1, 1)
+) -> DataFrame:
+    """The stored raw table after the addresses without a recent row have been erased.
+
+    Staging is purged with it, and the unpurged versions of both are removed. Cleaning still gives
+    the same orders, amounts and dates.
+    """
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(RAW_TRANSACTIONS).replace(inputs.raw_transactions(spark, folder))
+    warehouse.table(CLEANED_ORDERS).replace(clean_orders(warehouse.read(RAW_TRANSACTIONS)))
+    purge_addresses(warehouse, active_since)
+    return warehouse.read(RAW_TRANSACTIONS)
+
+
 def _register(warehouse: Warehouse) -> str:
     """Register a scratch warehouse under a prefix that no other run uses, and return that."""
     prefix = f"run_{uuid.uuid4().hex}_"

@@ -1,9 +1,10 @@
 """Applying the feeds to tables that were built from the raw data, batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.analytics import history
-from tillmark.plans import incremental, merges
+from tillmark.plans import incremental, merges, star_schema
 from tillmark.queries import inputs
 from tillmark.sources.extracts import read_extract
 from tillmark.sources.warehouse import CLEANED_ORDERS, ROI_DASHBOARD, Warehouse
@@ -13,7 +14,7 @@ def staging_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFr
     """The cleaned orders after the transaction feed has been merged into them.
 
     The result equals a rebuild over all rows, except that feed rows with unreadable dates are
-    quarantined. Only the months with a changed order are rewritten.
+    quarantined. A batch appends the orders that it changes, and they are folded in as they pile up.
     """
     warehouse = Warehouse.scratch(spark)
     merges.start_orders(warehouse, inputs.raw_transactions(spark, folder))
@@ -70,5 +71,23 @@ def gold_incremental_refresh(spark: SparkSession, folder: str, batches: int = 3)
     return warehouse.read(ROI_DASHBOARD)
 
 
+def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's key, orders and revenue after loading the raw table, and then the feed.
+
+    The fact table has no addresses. A customer keeps the key of the first load that knew them, and
+    stays in the dimension even if a refund takes their last order.
+    """
+    warehouse = Warehouse.scratch(spark)
+
+    def load(number: int) -> DataFrame:
+        star_schema.load_star_schema(warehouse)
+        return star_schema.customer_totals(warehouse).select(F.lit(number).alias("load_no"), "*")
+
+    merges.start_orders(warehouse, inputs.raw_transactions(spark, folder))
+    first = load(1)
+    merges.merge_orders(warehouse, read_extract(spark, folder, "transaction_feed"))
+    return first.union(load(2))
+
+
 def _backlog(spark: SparkSession, folder: str, feed: str, batches: int) -> list[DataFrame]:
     return merges.arrival_batches(read_extract(spark, folder, feed), batches)

@@ -60,11 +60,11 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, location: str, on_publish: Callable[["Table"], None]
+        self, spark: SparkSession, name: str, log: VersionLog, on_publish: Callable[["Table"], None]
     ):
         self.spark = spark
         self.name = name
-        self._log = VersionLog(spark, location)
+        self._log = log
         self._on_publish = on_publish
 
     def exists(self) -> bool:
@@ -183,11 +183,16 @@ class Table:
         merged = stored.join(rows.select(*keys), list(keys), "anti").unionByName(rows)
         self._publish_after(version, tags, folders=[*kept, *self._write(merged, version.by_month)])
 
-    def compact(self) -> None:
-        """Rewrite the folders of many appends as one."""
+    def compact(self, *, skip: int = 0, tags: Mapping | None = None) -> None:
+        """Rewrite the folders of many appends as one, all but the first ``skip``, and add tags."""
         version = self.current()
-        rows = self.read_stored(version)
-        self._publish_after(version, version.tags, folders=self._write(rows, version.by_month))
+        rows = self.read_stored(dataclasses.replace(version, folders=version.folders[skip:]))
+        folders = [*version.folders[:skip], *self._write(rows, version.by_month)]
+        self._publish_after(version, version.tags | dict(tags or {}), folders=folders)
+
+    def discard_superseded(self) -> None:
+        """Remove the data that this very run has written and no longer serves, and nothing else."""
+        self._log.discard_own(keep=self.current().folders)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the version in service does not read, for a retention job to expire.

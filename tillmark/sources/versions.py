@@ -2,13 +2,13 @@
 
 Spark's ``overwrite`` mode deletes the old files before it writes the new ones, so a failed job
 leaves nothing. Here every write goes to a folder of its own, and readers see it only once a small
-numbered record names it. Published data is never changed or removed. Each location has one writer
-at a time.
+numbered record names it. Published data is never changed, and only the run that wrote it can
+remove it. Each location has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -24,6 +24,7 @@ class VersionLog:
 
     def __init__(self, spark: SparkSession, location: str):
         self.folder = Folder(spark, location)
+        self._written = set()
 
     def latest_number(self) -> int:
         """The number of the newest record, or 0.
@@ -58,6 +59,14 @@ class VersionLog:
         except Exception:
             self.folder.discard(name)
             raise
+        self._written.add(name)
+
+    def discard_own(self, keep: Iterable[str]) -> None:
+        """Remove the folders that this object has drafted, unless a path of ``keep`` is in one."""
+        used = {"/".join(path.split("/")[:2]) for path in keep}
+        for name in self._written - used:
+            self.folder.discard(name)
+        self._written &= used
 
     @staticmethod
     def _file(number: int) -> str:

@@ -12,6 +12,7 @@ from tillmark.scratch import new_folder
 from tillmark.session import small_table
 from tillmark.sources.folders import Folder
 from tillmark.sources.tables import Table
+from tillmark.sources.versions import VersionLog
 
 ZONES = ("raw", "staging", "gold")
 
@@ -31,6 +32,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._logs = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -47,7 +49,9 @@ class Warehouse:
         zone, _, table = name.partition(".")
         if zone not in ZONES or not _IDENTIFIER.fullmatch(table):
             raise ValueError(f"'{name}' is not zone.name with a zone out of {', '.join(ZONES)}")
-        return Table(self.spark, name, self.folder.path_of(f"{zone}/{table}"), self.serve)
+        if name not in self._logs:
+            self._logs[name] = VersionLog(self.spark, self.folder.path_of(f"{zone}/{table}"))
+        return Table(self.spark, name, self._logs[name], self.serve)
 
     def read(self, name: str) -> DataFrame:
         """The rows of the table called ``zone.name``."""

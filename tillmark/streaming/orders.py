@@ -1,9 +1,11 @@
 """Keeping the cleaned orders and the daily report live.
 
 Each order's winning version is kept in Spark's state store. A batch therefore costs in proportion
-to its own rows, and never reads the staging table that it updates.
+to its own rows, and does not look up the staging table that it updates. It is written in the same
+way as a batch merge, and the streams take note of such merges, so the two can take turns.
 """
 
+import dataclasses
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,8 @@ from pyspark.sql.types import StructType
 from tillmark.functions.dates import is_unreadable_date
 from tillmark.functions.numbers import is_finite
 from tillmark.functions.orders import version, version_fields
-from tillmark.plans import incremental, merges
-from tillmark.plans.merges import RANK, VALID
+from tillmark.plans import incremental, merges, winners
+from tillmark.plans.winners import ORIGIN, RANK, VALID
 from tillmark.schemas import MARKETING_FEED
 from tillmark.scratch import materialize
 from tillmark.session import concurrently, small_table
@@ -26,6 +28,8 @@ DAILY_SALES = "staging.daily_sales"
 
 # Where the stream of orders leaves each new winner for the stream of the report.
 _OUTBOX = "_streams/order_winners"
+# Holds a folder ``<origin>/<number>`` for each version of the table that was copied to the outbox.
+_COPIED = "_streams/order_versions_copied"
 # Sales are summed apart for each power of two of the amounts. Withdrawing a mistaken amount of any
 # size then leaves no rounding error in the others.
 _SALES_COLUMNS = "date date, total_revenue double, total_orders bigint, _magnitude bigint"
@@ -40,14 +44,14 @@ def maintain_orders(
 ) -> StreamingQuery:
     """Keep the cleaned orders current from versions that come late, twice and out of order.
 
-    The job can start from nothing or take over from ``merges.start_orders``. It only appends, so
-    run ``merges.fold_winners`` now and then to keep the table quick to read.
+    The job can start from nothing or take over from ``merges.start_orders``, and it can be stopped
+    for ``merges.merge_orders`` and resumed. It keeps the table compact by itself. Once the table
+    has been started afresh, the job's memory is void and it refuses to resume.
     """
     table, outbox = warehouse.table(CLEANED_ORDERS), warehouse.folder.path_of(_OUTBOX)
-    if not warehouse.folder.contains(f"{_OUTBOX}/_SUCCESS"):
-        nothing = small_table(warehouse.spark, [], _winner_schema(transactions).toDDL())
-        known = table.read_stored() if merges.holds_ranks(table) else nothing
-        known.write.parquet(outbox, mode="append")
+    if not merges.holds_ranks(table):
+        winners.start(table, small_table(warehouse.spark, [], _winner_schema(transactions).toDDL()))
+    _pass_on_other_writes(warehouse)
 
     # The clock stands still during a batch. A resent winner ranks below its first sighting.
     unreadable = is_unreadable_date(F.col("transaction_date"))
@@ -66,9 +70,10 @@ def maintain_orders(
         batch = materialize(batch)
         new = merges.ranked_orders(batch.where("is_new").drop("is_new", "row"))
         faulty = batch.where(F.isnotnull("row")).select("row.*")
+        _pass_on_other_writes(warehouse)
         concurrently(
             warehouse.spark,
-            lambda: merges.append_winners(warehouse, new),
+            lambda: winners.add(table, new, {"touched": None, merges.FIRST_MERGE: None}),
             lambda: merges.quarantine(warehouse.table(merges.ORDER_FEED_QUARANTINE), faulty),
         )
         new.write.parquet(outbox, mode="append")
@@ -91,9 +96,9 @@ def maintain_report(
     if interval is None:
         orders.awaitTermination()
     outbox = warehouse.folder.path_of(_OUTBOX)
-    winners = open_inbox(warehouse.spark, outbox, _winner_schema(transactions))
+    arrivals = open_inbox(warehouse.spark, outbox, _winner_schema(transactions))
     entry = F.struct(RANK, VALID, "transaction_date", "amount", "seen")
-    by_order = winners.withColumn("seen", _clock()).groupBy("order_id")
+    by_order = arrivals.withColumn("seen", _clock()).groupBy("order_id")
     histories = by_order.agg(F.collect_list(entry).alias("history"))
     earlier = F.filter("history", lambda winner: winner["seen"] < _clock())
     moves = histories.select(F.array_max(earlier).alias("old"), F.array_max("history").alias("new"))
@@ -112,6 +117,26 @@ def maintain_report(
     return start_job(warehouse, "report", both, publish, interval, LARGE_STATE)
 
 
+def _pass_on_other_writes(warehouse: Warehouse) -> None:
+    """Copy to the outbox what the stream has not written: the first table, and later merges.
+
+    A crash may copy the same rows again. Only a higher rank changes the report, so that is harmless.
+    """
+    table, folder = warehouse.table(CLEANED_ORDERS), warehouse.folder
+    current = table.current()
+    origin, first_merge = str(current.tags.get(ORIGIN)), current.tags.get(merges.FIRST_MERGE)
+    if set(folder.names_in(_COPIED)) - {origin}:
+        raise ValueError(f"{table.name} was started afresh; begin with an empty _streams folder")
+    copied = max(map(int, folder.names_in(f"{_COPIED}/{origin}")), default=0)
+    if copied == current.number or copied and first_merge is None:
+        return
+    known = table.version(max(copied, first_merge - 1)).folders if copied else ()
+    missed = [name for name in current.folders if name not in known]
+    rows = table.read_stored(dataclasses.replace(current, folders=missed))
+    rows.write.parquet(folder.path_of(_OUTBOX), mode="append")
+    folder.make(f"{_COPIED}/{origin}/{current.number}")
+
+
 def _adjust_sales(warehouse: Warehouse, moves: DataFrame, identity: str) -> None:
     """Add the ``new`` winners to the sales of their days and withdraw the ``old``, once."""
     table = warehouse.table(DAILY_SALES)
