@@ -2,6 +2,7 @@
 
 import json
 import re
+from functools import partial
 from operator import ge, gt, le, lt
 
 _KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
@@ -34,7 +35,7 @@ def broken_rules(value, rule, root, path="$"):
         "uniqueItems": lambda _: kind != "array" or len(set(map(canonical, value))) == len(value),
     }
     if kind == "number":
-        holds |= {name: lambda limit, fits=fits: fits(value, limit) for name, fits in _BOUNDS.items()}
+        holds |= {name: partial(fits, value) for name, fits in _BOUNDS.items()}
     if what := _SIZES.get(type(value)):
         holds |= {f"min{what}": len(value).__ge__, f"max{what}": len(value).__le__}
     found = {f"{name}:{path}" for name in holds.keys() & rule if not holds[name](rule[name])}
@@ -59,7 +60,8 @@ def formatted_chat(messages, schemas):
         if role == "tool":
             answered.setdefault(answers, turn)
         for place, call in enumerate(calls or []):
-            called.setdefault(call["id"], (turn, place, _in_order(calls)[0].index(place), call["name"]))
+            step = _in_order(calls)[0].index(place)
+            called.setdefault(call["id"], (turn, place, step, call["name"]))
 
     for turn, role, text, answers, calls in messages:
         body, problems, sort_key = {"role": role, "content": text}, [], (turn, 0)
@@ -72,7 +74,8 @@ def formatted_chat(messages, schemas):
         order, stuck = _in_order(calls or [])
         for place in order:
             call = calls[place] | {"arguments": json.loads(calls[place]["arguments"])}
-            is_first, schema = called[call["id"]][:2] == (turn, place), schemas.get(call["name"], True)
+            is_first = called[call["id"]][:2] == (turn, place)
+            schema = schemas.get(call["name"], True)
             known = {name for name, (call_turn, *_) in called.items() if call_turn <= turn}
             faults = {
                 "duplicate_id": not is_first,
@@ -81,8 +84,8 @@ def formatted_chat(messages, schemas):
                 "cycle": place in stuck,
                 "no_result": call["id"] not in answered or not is_first,
             }
-            names = [*filter(faults.get, faults), *sorted(broken_rules(call["arguments"], schema, schema))]
-            problems += [f"{place}:{name}" for name in names]
+            broken = sorted(broken_rules(call["arguments"], schema, schema))
+            problems += [f"{place}:{name}" for name in [*filter(faults.get, faults), *broken]]
             body.setdefault("tool_calls", []).append(call)
         given = {key: value for key, value in body.items() if value is not None}
         yield turn, *sort_key, canonical(given), problems

@@ -38,7 +38,8 @@ def cheapest_repair(turns, faults):
             edits.append((extra, "K", [turns[used]]))
             edits += [(3 + extra, "R", [(role, text)]) for role in ("user", "assistant")]
         for price, edit, added in edits:
-            heapq.heappush(queue, (cost + price, audit + edit, used + (edit != "I"), written + added))
+            step = cost + price, audit + edit, used + (edit != "I"), written + added
+            heapq.heappush(queue, step)
 
 
 def audit_row(conv_id, rows):

@@ -118,7 +118,7 @@ def random_page(seed):
     def some(*parts):
         return "".join(part for part in parts if draw.random() < 0.6)
 
-    extras = "<h2>Part</h2>", "<ul><li>One<li><a href=x>Two</a></ul>", "<blockquote>So.</blockquote>"
+    extras = "<h2>On</h2>", "<ul><li>One<li><a href=x>Two</a></ul>", "<blockquote>So.</blockquote>"
     body = "".join(f"{some(*extras)}<p>{sentences(4)}</p>" for _ in range(draw.randint(3, 9)))
     story = f"<h1>{prose(seed, 5)}</h1>{draw.choice([body, box(body)])}"
     remarks = (f"<div><div>Kim</div><p>{sentences(3)}</div>" for _ in range(draw.randint(2, 40)))
@@ -131,7 +131,7 @@ def random_page(seed):
 
 def test_random_layouts_give_the_text_that_a_plain_parser_finds_in_the_marked_part():
     pages = [random_page(seed) for seed in range(300)]
-    assert [n for n, page in enumerate(pages) if main_text(page) != text_inside(page, "truth")] == []
+    assert [main_text(page) for page in pages] == [text_inside(page, "truth") for page in pages]
 
 
 def test_the_ratios_decide_where_nothing_else_tells_boxes_apart(monkeypatch):

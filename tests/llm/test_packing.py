@@ -38,8 +38,8 @@ def plain_pieces(rows, capacity):
 
 def fills(pieces, capacity):
     """The tokens of each sequence, whose pieces must follow each other without a gap."""
-    places = defaultdict(list)
-    for sequence, offset, length in sorted(rows_of(pieces.select("sequence_id", "offset", "length"))):
+    places, rows = defaultdict(list), rows_of(pieces.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(rows):
         assert offset == sum(places[sequence]) and offset + length <= capacity
         places[sequence].append(length)
     return [sum(lengths) for lengths in places.values()]

@@ -35,7 +35,8 @@ def test_prefixes_sort_like_their_lists(modulus, monkeypatch):
     monkeypatch.setattr(edit_prefixes, "_MODULUS", modulus)
     draw, grown = random.Random(0), [(Prefix(), [])]
     for _ in range(150):
-        (prefix, symbols), more = draw.choice(grown[-9:]), draw.choices((0, 1), k=draw.randint(0, 4))
+        prefix, symbols = draw.choice(grown[-9:])
+        more = draw.choices((0, 1), k=draw.randint(0, 4))
         grown.append((prefix.extended(more), symbols + more))
     for (one, one_list), (other, other_list) in product(grown, repeat=2):
         assert (one < other) == (one_list < other_list)

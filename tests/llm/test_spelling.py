@@ -39,7 +39,8 @@ def test_dense_words_match_brute_force(spark, bucket_words):
 
 def test_limits_ties_chains_and_odd_words(spark):
     long_word = "".join(random.Random(0).choices("ab", k=1_000))
-    counts = {"receive": 3_125, "recieve": 5, "receve": 625, "recove": 125, "recovs": 25, "lecovs": 5}
+    counts = {"receive": 3_125, "recieve": 5, "receve": 625, "recove": 125}
+    counts |= {"recovs": 25, "lecovs": 5}
     counts |= {"colour": 5, "colouz": 25, "colouÀ": 25, "marginal": 24, "marginel": 5}
     counts |= {"short": 99, "rarely": 4, None: 9, "": 9}
     counts |= {long_word: 25, long_word[:700] + long_word[701:]: 5}

@@ -4,7 +4,8 @@ The search maximizes the sum of the squared fills, the measure of Falkenauer, "A
 Genetic Algorithm for Bin Packing" (1996). The sum grows whenever a bin gains from one that is no
 fuller, so free room gathers in the emptiest bins until they hold nothing.
 
-A set of lengths is a Python integer with a bit for each, so one AND tells whether two bins can swap.
+A set of lengths is a Python integer with a bit for each, so one AND tells whether two bins can
+swap.
 """
 
 from bisect import bisect_left, insort

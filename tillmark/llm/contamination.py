@@ -252,7 +252,8 @@ def _index_segments(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Ite
         postings = codes.astype(np.int64) << 32 | np.arange(len(codes))
         postings.sort()
         ends = offsets_of(np.bincount(codes, minlength=len(vocabulary)))
-        lists = pa.record_batch({"term": vocabulary, "at": packed_runs(postings.astype("<u4"), ends)})
+        positions = packed_runs(postings.astype("<u4"), ends)
+        lists = pa.record_batch({"term": vocabulary, "positions": positions})
         if wanted.value is not None:
             lists = lists.filter(pc.is_in(vocabulary, wanted.value))
         none = pa.nulls(len(ids))

@@ -40,7 +40,7 @@ class Prefix:
         return fork[0] < fork[1] if fork else self.depth < other.depth
 
     def jump(self, level: int) -> "Prefix":
-        """The ancestor ``2 ** level`` steps up. A node learns its jumps when they are first used."""
+        """The ancestor ``2 ** level`` steps up. A node learns its jumps on their first use."""
         while len(self._jumps) <= level:
             self._jumps.append(self._jumps[-1].jump(len(self._jumps) - 1))
         return self._jumps[level]

@@ -10,7 +10,7 @@ After Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic
    A crowd of such nodes therefore looks for its surroundings as one ball, and merges with what it
    links to. Its inner links are then counted exactly, and are never stored pair by pair.
 4. The result is audited against brute force on a sample. Where that finds few links, partners are
-   planted just inside the threshold and must be found too. If recall is low, new projections follow.
+   planted just inside the threshold and must be found too. Low recall brings new projections.
 """
 
 import logging
@@ -94,7 +94,8 @@ class _Audit(NamedTuple):
         """The mean share of their links that nodes have found, if any has a link.
 
         Saturated, other and planted nodes are averaged apart and the lowest mean counts, so that a
-        crowd cannot make up for missed pairs. Any link finds a planted node, which may be in a crowd.
+        crowd cannot make up for missed pairs. Any link finds a planted node, which may be in a
+        crowd.
         """
         share = F.least(F.col("found") / F.col("degree"), F.lit(1.0))
         real = self.truth.join(counts, "node").groupBy("full").agg(F.avg(share)).drop("full")
@@ -117,8 +118,9 @@ def near_duplicate_vectors(
 
     Cosines are in double precision, and no pair below the threshold is linked. The search is
     approximate: it goes on until the audited recall reaches ``descent.min_recall``, and raises
-    ``RuntimeError`` rather than return less. Crowds, other vectors and planted pairs must each reach
-    it. It is null only for a table that the audit covers whole, and in which it finds no link.
+    ``RuntimeError`` rather than return less. Crowds, other vectors and planted pairs must each
+    reach it. It is null only for a table that the audit covers whole, and in which it finds no
+    link.
 
     Returns a row per input row: ``id_column``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id that links reach), ``kept`` (the row has that id) and the
@@ -202,7 +204,9 @@ def _descended(
     return graph
 
 
-def _in_random_orders(nodes: DataFrame, how: Descent, attempt: int, carried: list[str]) -> DataFrame:
+def _in_random_orders(
+    nodes: DataFrame, how: Descent, attempt: int, carried: list[str]
+) -> DataFrame:
     """The ``carried`` columns of each group's nodes, in orders that keep near vectors close.
 
     Cutting by range rather than by bucket gives even tasks, however dense a region is.
@@ -288,7 +292,12 @@ def _audit(nodes: DataFrame, threshold: float, how: Descent) -> _Audit:
 
 
 def _roots_and_counts(
-    nodes: DataFrame, links: DataFrame, known: DataFrame, threshold: float, how: Descent, attempt: int
+    nodes: DataFrame,
+    links: DataFrame,
+    known: DataFrame,
+    threshold: float,
+    how: Descent,
+    attempt: int,
 ) -> tuple[DataFrame, DataFrame]:
     """The components, and for each ``node`` with how many rows of others it is ``found`` to link.
 

@@ -4,8 +4,8 @@ Values and schemas are Spark variants. They are walked together, one level of th
 ``anyOf``, ``oneOf`` and ``not`` are *choices*: what goes wrong inside one of their branches only
 fails that branch. A second pass settles the choices from the innermost outwards.
 
-Every assertion of the standard is checked, but for those in ``_UNSUPPORTED`` and references to other
-documents. Those are reported as ``unchecked``, so that no value passes unseen.
+Every assertion of the standard is checked, but for those in ``_UNSUPPORTED`` and references to
+other documents. Those are reported as ``unchecked``, so that no value passes unseen.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OBJECT, _ARRAY = "map<string,variant>", "array<variant>"
-# A pair lies in the ``branch`` of a ``choice``, and came by the references that it has ``followed``.
+# A pair lies in the ``branch`` of a ``choice``, and came by the references it has ``followed``.
 _PAIRS = (
     "array<struct<path:string,value:variant,rule:variant,choice:string,branch:int,"
     "followed:array<string>>>"
@@ -23,8 +23,10 @@ _FAULTS = "array<struct<choice:string,branch:int,problem:string>>"
 _CHOICES = "array<struct<id:string,kind:string,size:int,choice:string,branch:int,problem:string>>"
 _NO_CHOICE = ""
 
-_UNSUPPORTED = """$dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired
-dependentSchemas if patternProperties propertyNames unevaluatedItems unevaluatedProperties""".split()
+_UNSUPPORTED = """
+    $dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired
+    dependentSchemas if patternProperties propertyNames unevaluatedItems unevaluatedProperties
+""".split()
 # Java's matcher recurses for each repetition of a group, which a longer text could not afford.
 _REPEATED_GROUP, _MAX_REPEATS = r"\)[*+{]", 500
 # Choices that refer to each other can multiply the pairs without end. A walk is given up, and its
@@ -51,9 +53,9 @@ def violations(value: Column, schema: Column) -> Column:
         pending, level = state["pending"], F.size(state["choices"])
         faults = F.flatten(F.transform(pending, lambda pair: _faults(pair, schema)))
         choices = F.flatten(F.transform(pending, lambda pair, n: _choices(pair, level, n)))
-        children = F.flatten(F.transform(pending, lambda pair, n: _children(pair, level, n, schema)))
+        children = F.transform(pending, lambda pair, n: _children(pair, level, n, schema))
         return F.struct(
-            children.cast(_PAIRS).alias("pending"),
+            F.flatten(children).cast(_PAIRS).alias("pending"),
             F.concat(state["faults"], faults.cast(_FAULTS)).alias("faults"),
             F.concat(F.array(choices.cast(_CHOICES)), state["choices"]).alias("choices"),
             state["room"].alias("room"),
@@ -80,7 +82,7 @@ def _problems(walked: Column) -> Column:
 
 
 def _settled(faults: Column, choices: Column) -> Column:
-    """``faults`` and those of one level's ``choices``. Sorting puts failed branches behind theirs."""
+    """``faults`` and those of one level's ``choices``. Each is sorted with its failed branches."""
     failed = F.transform(faults, lambda fault: _entry(fault["choice"], fault["branch"], F.lit(-1)))
     heads = F.transform(choices, lambda choice, n: _entry(choice["id"], F.lit(-1), n))
 
@@ -91,7 +93,8 @@ def _settled(faults: Column, choices: Column) -> Column:
 
             kind, size = (F.get(choices, entry["number"])[name] for name in ("kind", "size"))
             is_wrong = has_failed(size) | (kind == "oneOf") & ~has_failed(size - 1)
-            return (entry["number"] >= 0) & F.when(kind == "not", ~has_failed(1)).otherwise(is_wrong)
+            is_wrong = F.when(kind == "not", ~has_failed(1)).otherwise(is_wrong)
+            return (entry["number"] >= 0) & is_wrong
 
         heads = F.filter(entries, is_broken)
         own = F.transform(heads, lambda head: F.get(choices, head["number"]))
@@ -123,9 +126,12 @@ def _faults(pair: Column, schema: Column) -> Column:
         name, setting = keyword["key"], keyword["value"]
         limit, word = _read(setting, "double"), _read(setting, "string")
         quotient = F.try_divide(number, limit)
+        types = F.coalesce(_read(setting, "array<string>"), F.array(word))
+        allowed = F.transform(_read(setting, _ARRAY), _json)
+        n_distinct = F.array_size(F.array_distinct(F.transform(elements, _json)))
         broken = {
-            "type": ~F.arrays_overlap(kinds, F.coalesce(_read(setting, "array<string>"), F.array(word))),
-            "enum": ~F.array_contains(F.transform(_read(setting, _ARRAY), _json), _json(pair["value"])),
+            "type": ~F.arrays_overlap(kinds, types),
+            "enum": ~F.array_contains(allowed, _json(pair["value"])),
             "const": _json(setting) != _json(pair["value"]),
             "pattern": ~F.regexp_like(string, word),
             "minimum": number < limit,
@@ -133,8 +139,7 @@ def _faults(pair: Column, schema: Column) -> Column:
             "exclusiveMinimum": number <= limit,
             "exclusiveMaximum": number >= limit,
             "multipleOf": F.abs(quotient - F.rint(quotient)) > 1e-12 * F.abs(quotient),
-            "uniqueItems": (word == "true")
-            & (F.array_size(F.array_distinct(F.transform(elements, _json))) < F.array_size(elements)),
+            "uniqueItems": (word == "true") & (n_distinct < F.array_size(elements)),
         }
         sizes = {"Length": F.length(string), "Items": F.array_size(elements)}
         for what, size in (sizes | {"Properties": F.array_size(keys)}).items():
@@ -182,7 +187,8 @@ def _children(pair: Column, level: Column, number: Column, schema: Column) -> Co
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(pair, "properties", _OBJECT), entry["key"])
         is_other = _keyword(pair, "patternProperties", "variant").isNull()
-        rule = F.coalesce(declared, F.when(is_other, _keyword(pair, "additionalProperties", "variant")))
+        for_others = F.when(is_other, _keyword(pair, "additionalProperties", "variant"))
+        rule = F.coalesce(declared, for_others)
         return _pair(F.concat(path, F.lit("."), entry["key"]), entry["value"], rule, *scope)
 
     def element(value: Column, index: Column) -> Column:
@@ -219,7 +225,8 @@ def _referred(pointer: Column, pair: Column, schema: Column) -> Column:
         return F.coalesce(member, F.get(_read(rule, _ARRAY), key.try_cast("int")))
 
     is_new = pointer.rlike(r"^#(/|\z)") & ~F.array_contains(pair["followed"], pointer)
-    return F.when(is_new, F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), schema, enter))
+    steps = F.regexp_extract_all(pointer, F.lit("/([^/]*)"))
+    return F.when(is_new, F.aggregate(steps, schema, enter))
 
 
 def _can_match(pattern: Column, string: Column) -> Column:
@@ -249,7 +256,8 @@ def _pair(
 ) -> Column:
     followed = F.array().cast("array<string>") if followed is None else followed
     fields = {"path": path, "value": value, "rule": rule, "choice": choice, "branch": branch}
-    return F.struct(*(F.lit(v).alias(name) for name, v in fields.items()), followed.alias("followed"))
+    named = (F.lit(content).alias(name) for name, content in fields.items())
+    return F.struct(*named, followed.alias("followed"))
 
 
 def _entry(choice: Column, branch: Column, number: Column) -> Column:

@@ -36,7 +36,8 @@ class LanguageFilters(NamedTuple):
     @classmethod
     def of(cls, grams: dict[str, np.ndarray], n_slots: int) -> "LanguageFilters":
         """The filters that hold these n-gram hashes."""
-        return cls.side_by_side({name: _filter(own, n_slots) for name, own in grams.items()}, n_slots)
+        filters = {name: _filter(hashes, n_slots) for name, hashes in grams.items()}
+        return cls.side_by_side(filters, n_slots)
 
     @classmethod
     def side_by_side(cls, filters: dict[str, bytes], n_slots: int) -> "LanguageFilters":
@@ -107,7 +108,7 @@ def train_language_filters(
 
     frequency = F.col("n") / F.col("total")
     built = (
-        _with_figures(counts, totals)
+        _with_figures(counts, totals, counts)
         .where(frequency >= min_frequency)
         .withColumn("highest", F.max(frequency).over(Window.partitionBy("gram")))
         .where(frequency >= min_ratio * F.col("highest"))
@@ -151,7 +152,7 @@ def _distinct_sample(rows: DataFrame, size: int) -> DataFrame:
     return drawn.select("lang", "text").distinct()
 
 
-def _with_figures(rows: DataFrame, figures: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+def _with_figures(rows: DataFrame, figures: DataFrame, counted: DataFrame) -> DataFrame:
     size = F.octet_length("lang") + 16
     return join_by_size(rows, figures, "lang", "inner", row_bytes=size, counted=counted)
 

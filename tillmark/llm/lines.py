@@ -65,7 +65,8 @@ def build_line_index(
         file = f"{folder}/{key[0]}-{uuid.uuid4().hex}.arrow"
         arrays = CountTable.build(_hash_columns(lines), lines["n"].to_numpy()).to_bytes()
         write_arrays(file, arrays)
-        return pa.table({"shard": [key[0].as_py()], "file": [file], "size": [sum(map(len, arrays))]})
+        size = sum(map(len, arrays))
+        return pa.table({"shard": [key[0].as_py()], "file": [file], "size": [size]})
 
     partial = map_batches(docs.select(text_bytes(text)), "high long, low long, n long", count)
     counts = partial.groupBy("high", "low").agg(F.sum("n").alias("n"))
@@ -142,8 +143,8 @@ def _rewritten(
 ) -> Iterator[list]:
     """Probe for all lines of the block at once, and then rewrite it slice by slice."""
     hashes = [_hashes(_line_keys(document)) for texts in block for document in texts.to_pylist()]
-    stays = ~is_repeated(np.concatenate(hashes))
-    masks = (stays[start:stop].tolist() for start, stop in pairwise(offsets_of([*map(len, hashes)])))
+    stays, offsets = ~is_repeated(np.concatenate(hashes)), offsets_of(list(map(len, hashes)))
+    masks = (stays[start:stop].tolist() for start, stop in pairwise(offsets))
     for texts in block:
         documents, own = zip(*zip(texts.to_pylist(), masks))
         kept = [b"\n".join(compress(text.split(b"\n"), mask)) for text, mask in zip(documents, own)]

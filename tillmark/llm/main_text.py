@@ -63,6 +63,8 @@ def extract_main_text(
     Tied paths are all kept. Repeated rows get equal results, and an empty table gives no rows.
     Other columns are ignored, and a kept column that is named like a result gives way to it.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
 
     def extract(batch: pa.BinaryArray) -> list:
         texts = [main_text(page.decode(errors="replace"), threshold) for page in batch.to_pylist()]
@@ -133,7 +135,7 @@ def _best_path(paths: list[_Path], outline: Outline) -> _Path | None:
     rivals = [path for path in paths if scores[path] and _in_story(path, outline)]
     if outline.headline is None:
         rivals = [path for path in rivals if scores[path] >= min(path.fused, _MIN_DOUBTFUL_SCORE)]
-    return max(rivals, key=lambda path: (path.first.tag not in HEADINGS, scores[path]), default=None)
+    return max(rivals, key=lambda one: (one.first.tag not in HEADINGS, scores[one]), default=None)
 
 
 def _smoothed(
@@ -153,8 +155,9 @@ def _smoothed(
         own[container[path]] = max(own[container[path]], score)
 
     passing = [path for path, score in scores.items() if score >= threshold * scores[best]]
-    first = min(path.numbers[0] for path in passing) if outline.headline is None else outline.headline
-    last = max(path.numbers[-1] for path in passing)
+    first, last = outline.headline, max(path.numbers[-1] for path in passing)
+    if first is None:
+        first = min(path.numbers[0] for path in passing)
     weights, in_article, smoothed = outline.total_weights(), {None: False}, {}
     for path, score in scores.items():
         holder, element = container[path], path.first

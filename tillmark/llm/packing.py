@@ -1,9 +1,9 @@
 """Packing documents into training sequences of a fixed length, without cutting those that fit.
 
-Only lengths are packed; the token ids wait in the shared folder. The pieces of each length are dealt
-evenly to pools of bounded size, so that every pool has the mix of the whole corpus. A pool is packed
-by best fit and improved by swaps. Sequences that are still underfull then meet those of other pools,
-round after round, until one pool holds them all or a round empties next to none.
+Only lengths are packed; the token ids wait in the shared folder. The pieces of each length are
+dealt evenly to pools of bounded size, so that every pool has the mix of the whole corpus. A pool is
+packed by best fit and improved by swaps. Sequences that are still underfull then meet those of
+other pools, round after round, until one pool holds them all or a round empties next to none.
 """
 
 import math

@@ -1,6 +1,7 @@
 """What a page's structure says of its parts: the headline, the story under it, and the comments.
 
-None of this picks any text. It only yields weights, by which the scores of tag paths are multiplied.
+None of this picks any text. It only yields weights, by which the scores of tag paths are
+multiplied.
 """
 
 import math
@@ -104,7 +105,7 @@ class Outline:
         return _NAMED_WEIGHT if marks and not self._is_titled(element, marks) else 1.0
 
     def _is_titled(self, element: Element, marks: list[set[str]]) -> bool:
-        """Whether only an id marks a part of an article, and spells its title, as "related-work"."""
+        """Whether only an id marks an element, and it just spells the title, as "related-work"."""
         first, own = self.blocks[element.start], set(_WORD.findall(element.classes.lower()))
         if first.element.tag not in HEADINGS or own & _ASIDE_WORDS:
             return False

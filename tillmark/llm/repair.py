@@ -136,8 +136,8 @@ def _chosen(segments: DataFrame) -> DataFrame:
     prices = F.transform("repairs", lambda one: F.concat_ws("", one.entry, one.exit, one.cost))
     runs = F.sort_array(F.collect_list(F.struct("segment", F.array_join(prices, ",").alias("run"))))
     chats = segments.groupBy("chat").agg(F.array_join(runs["run"], ";").alias("runs"))
-    chains = chats.withColumn("best", _per_value(chain, "struct<cost:long,picks:array<int>>")("runs"))
-    picks = chains.select(
+    best = _per_value(chain, "struct<cost:long,picks:array<int>>")("runs")
+    picks = chats.withColumn("best", best).select(
         "chat",
         "best.cost",
         (F.size("best.picks") - 1).alias("last_segment"),

@@ -2,9 +2,9 @@
 
 Near words are found by the asymmetric signatures of Qin et al., "Efficient Exact Edit Similarity
 Query Processing with the Asymmetric Signature Scheme" (2011). One word of a pair contributes two
-disjoint *chunks*, its halves, and the other its positional *grams* of those lengths. An edit lies in
-one half, so the other half is among the grams, shifted by one place at most. The shorter word gives
-the chunks, which leaves the shifts 0 and 1; a gram further from every chunk is never sent.
+disjoint *chunks*, its halves, and the other its positional *grams* of those lengths. An edit lies
+in one half, so the other half is among the grams, shifted by one place at most. The shorter word
+gives the chunks, which leaves the shifts 0 and 1; a gram further from every chunk is never sent.
 
 Many words can share a half, as all those that end in "ation" do. Such a bucket is not joined: the
 edit must lie in the other half, which is cut into chunks and grams in the same way. So every bucket
