@@ -52,7 +52,7 @@ def test_keys_last_and_facts_find_them_after_a_failed_and_a_repeated_load(wareho
     assert_rows(customer_totals(warehouse), expected)
 
 
-def test_a_purge_keeps_the_orders_and_leaves_no_address_in_any_file(warehouse, tmp_path, monkeypatch):
+def test_a_purge_keeps_the_orders_and_leaves_no_address_on_disk(warehouse, tmp_path, monkeypatch):
     store(warehouse, *RAW)
     orders = rows_of(warehouse.read(CLEANED_ORDERS).drop("customer_email"))
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="simulated outage"):

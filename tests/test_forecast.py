@@ -11,11 +11,11 @@ from tillmark.models.forecast import monthly_forecasts
 from tillmark.queries.plain_sql import with_shared_tables
 from tillmark.queries.predictions import revenue_forecast
 
-DAILY_REVENUE = "SELECT day, coalesce(sum(amount) FILTER (isfinite(amount)), 0) FROM dated GROUP BY 1"
+BY_DAY = "SELECT day, coalesce(sum(amount) FILTER (isfinite(amount)), 0) FROM dated GROUP BY 1"
 
 
 def test_every_origin_has_four_weeks_that_beat_the_naive_guess(spark, extract):
-    revenue = dict(run_sql(with_shared_tables(DAILY_REVENUE), extract)[1])
+    revenue = dict(run_sql(with_shared_tables(BY_DAY), extract)[1])
     month_ends = {(date.year, date.month): date for date in sorted(revenue)}.values()
 
     def after(origin, days):
@@ -40,7 +40,8 @@ def test_a_weekly_pattern_is_continued_whatever_comes_later(spark):
         return 10.0 * (number % 7)
 
     rows = [(str(n), "a@x", usual(n), day(n)) for n in range(1, 366) if usual(n)]
-    rows += [("sale", "a@x", 1e9, day(360)), ("typo", "a@x", INF, day(361)), ("x", "a@x", 5.0, None)]
+    rows += [("sale", "a@x", 1e9, day(360)), ("typo", "a@x", INF, day(361))]
+    rows += [("undated", "a@x", 5.0, None)]
     rows += [(f"later{n}", "a@x", 1e6, day(n)) for n in range(366, 380)]
     found = monthly_forecasts(table(spark, rows, ORDERS)).where("origin = '2026-12-31'")
     forecasts = dict(rows_of(found.select("days_ahead", "forecast_revenue")))

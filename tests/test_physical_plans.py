@@ -94,7 +94,8 @@ def test_a_small_merge_rewrites_nothing_and_readers_settle_only_its_orders(
     large, tmp_path, typical_extract, plan_of, monkeypatch, few_ids
 ):
     monkeypatch.setattr(winners, "_BROADCAST_BYTES", few_ids << 20)
-    warehouse, raw = Warehouse(large, str(tmp_path)), inputs.raw_transactions(large, typical_extract)
+    warehouse = Warehouse(large, str(tmp_path))
+    raw = inputs.raw_transactions(large, typical_extract)
     feed = read_extract(large, typical_extract, "transaction_feed")
     late = feed.where("transaction_date LIKE '2025-__-1_'")
     merges.start_orders(warehouse, raw)

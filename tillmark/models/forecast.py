@@ -61,7 +61,7 @@ def _pasts(days: DataFrame, first: Column) -> DataFrame:
 
 
 def _fitted(pasts: DataFrame) -> DataFrame:
-    """Add the usual revenue of the ``weekdays``, the ``plain`` past without them, and its levels."""
+    """Add the usual revenue of the ``weekdays``, the ``plain`` past without them, and levels."""
 
     def usual(weekday: Column) -> Column:
         return array_median(F.filter(_lags("past", 0, _YEAR), lambda _, lag: lag % 7 == weekday))

@@ -1,9 +1,10 @@
 """The fitted values of a least-squares regression on any number of sparse features.
 
 Fitted values are the projection of the labels on the span of the features, and that span never has
-more dimensions than there are observations. So each task reduces its features to a triangular factor
-with the same span, and factors are merged in a tree (Demmel et al., "Communication-optimal Parallel
-and Sequential QR and LU Factorizations", 2012). The observations must be few, such as calendar days.
+more dimensions than there are observations. So each task reduces its features to a triangular
+factor with the same span, and factors are merged in a tree (Demmel et al., "Communication-optimal
+Parallel and Sequential QR and LU Factorizations", 2012). The observations must be few, such as
+calendar days.
 """
 
 import math
@@ -24,8 +25,8 @@ _FAN_IN, _VECTORS_AT_ONCE = 16, 1_024
 def fitted_values(entries: DataFrame, labels: np.ndarray) -> np.ndarray:
     """The fit of ``labels`` on an intercept and on all features.
 
-    ``entries`` has ``feature``, ``observation`` (a place in ``labels``) and a finite ``value``, each
-    pair once. Absent pairs are 0. Features may be constant, collinear or more than the labels.
+    ``entries`` has ``feature``, ``observation`` (a place in ``labels``) and a finite ``value``,
+    each pair once. Absent pairs are 0. Features may be constant, collinear or more than the labels.
     """
     size = len(labels)
 

@@ -2,8 +2,8 @@
 
 Each stored row remembers the rank of the version that it holds, and only a higher rank replaces it.
 So batch boundaries, arrival order and replays do not matter. A merge is a join that finds the rows
-which change. Campaign days are recent, so their months are rewritten. A batch of orders reaches back
-into most months, so its winners are appended, just as those of the streams are.
+which change. Campaign days are recent, so their months are rewritten. A batch of orders reaches
+back into most months, so its winners are appended, just as those of the streams are.
 """
 
 from collections.abc import Sequence

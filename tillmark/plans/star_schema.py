@@ -32,14 +32,14 @@ def load_star_schema(warehouse: Warehouse) -> None:
     _add_customers(customers, orders.select("customer_email").distinct())
     # The guest checkout address has a large share of all orders.
     keyed = salted_join(orders, customers.read(), ["customer_email"])
-    rows = keyed.select("order_id", "customer_key", F.col("transaction_date").alias("date"), "amount")
+    rows = keyed.selectExpr("order_id", "customer_key", "transaction_date AS date", "amount")
     facts.replace(rows, by_month="date", tags={"orders_version": version.number})
 
 
 def customer_totals(warehouse: Warehouse) -> DataFrame:
     """Each customer's orders and revenue, from the two tables. One who has none left has zeros."""
-    by_customer = warehouse.read(ORDER_FACTS).groupBy("customer_key")
-    sums = by_customer.agg(F.count("*").alias("total_orders"), F.sum("amount").alias("total_revenue"))
+    figures = F.count("*").alias("total_orders"), F.sum("amount").alias("total_revenue")
+    sums = warehouse.read(ORDER_FACTS).groupBy("customer_key").agg(*figures)
     totals = warehouse.read(CUSTOMERS).join(sums, "customer_key", "left").fillna(0)
     return totals.select("customer_email", "customer_key", "total_orders", "total_revenue")
 

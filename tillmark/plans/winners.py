@@ -81,7 +81,7 @@ def _settled(id_bytes: int) -> str:
     """SQL for the winners among ``{rows}``, whose appended ids have the size ``id_bytes``."""
     if id_bytes > _BROADCAST_BYTES:
         return _HIGHEST
-    contested = f"(SELECT order_id AS id FROM {{rows}} WHERE {_APPENDED}) AS new ON order_id = new.id"
+    contested = f"(SELECT order_id AS id FROM {{rows}} WHERE {_APPENDED}) new ON order_id = new.id"
     select = "SELECT /*+ BROADCAST(new) */ * FROM {rows}"
     highest = _HIGHEST.format(rows=f"({select} SEMI JOIN {contested})")
     return f"{select} ANTI JOIN {contested} UNION ALL {highest}"

@@ -120,7 +120,8 @@ def maintain_report(
 def _pass_on_other_writes(warehouse: Warehouse) -> None:
     """Copy to the outbox what the stream has not written: the first table, and later merges.
 
-    A crash may copy the same rows again. Only a higher rank changes the report, so that is harmless.
+    A crash may copy the same rows again. Only a higher rank changes the report, so that is
+    harmless.
     """
     table, folder = warehouse.table(CLEANED_ORDERS), warehouse.folder
     current = table.current()
