@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import string
 import zlib
 from collections import defaultdict
 from itertools import accumulate, combinations, permutations
@@ -105,7 +106,8 @@ def test_encoding_word_by_word_gives_the_library_ids(name):
 def test_plain_words_of_any_letters_merge_as_in_the_library():
     draw, letters = random.Random(0), [*filter(str.isalpha, map(chr, range(256))), *"aaeent" * 30]
     words = ["".join(draw.choices(letters, k=draw.randint(1, 40))) for _ in range(5_000)]
-    text = " ".join(word + draw.choice(["", "", ".", "?", ",,"]) for word in [*words, "a" * 33])
+    marks = ("".join(draw.choices(string.punctuation, k=draw.randrange(4))) for _ in words)
+    text = " ".join([*map(str.__add__, words, marks), "a" * 33])
     ids, _ = Encoder(read_tokenizer(None, DEFAULT_TOKENIZER)).encode(pa.array([text.encode()]))
     assert ids.tolist() == library().encode(text, add_special_tokens=False).ids
 

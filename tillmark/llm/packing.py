@@ -26,7 +26,11 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _SLICE_BYTES = 4 << 20
 # Packed ids are half zeros, which the default codec barely shrinks.
-_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
+_COMPACT = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 _PLACED = "key long, length long, sequence_id long, offset long, fill long"
 # Pools of very short pieces are bounded by their number rather than by their tokens.
 _PIECES_PER_SEQUENCE = 100

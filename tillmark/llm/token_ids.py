@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from itertools import cycle
 from pathlib import Path
 
@@ -22,10 +23,15 @@ _TEXTS_AT_ONCE = 4_096
 _PROBE = b" It's  a\ttest,\r\n\n12 ... of\x0b\x0cgaps "
 
 # A plain word has only Latin letters, and perhaps some marks after them.
-_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,;:!?"
-_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]*$"
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), string.punctuation
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 _MAX_PLAIN_BYTES = 64
 _CHECKED_ONE_IN = 256
+# A task keeps the ids of its first distinct words, among which are all the frequent ones.
+_REMEMBERED_WORDS = 250_000
+# A cell holds an id in its lower half, and in its upper the rank of its pair with the next cell.
+_ID = _NO_RANK = 0xFFFF
 
 
 def read_tokenizer(path: str | None, default_name: str) -> str:
@@ -96,13 +102,14 @@ class _Merges:
 
     @classmethod
     def of(cls, model: dict) -> "_Merges | None":
-        fits = model.get("end_of_word_suffix") and not model.get("continuing_subword_prefix")
-        return cls(model) if fits and not model.get("ignore_merges") else None
+        fits = model.get("end_of_word_suffix") and len(model["vocab"]) < _ID
+        is_other = model.get("continuing_subword_prefix") or model.get("ignore_merges")
+        return cls(model) if fits and not is_other and len(model["merges"]) < _NO_RANK else None
 
     def __init__(self, model: dict):
         known, end = model["vocab"], model["end_of_word_suffix"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._pairs = pd.Index([known[left] << 32 | known[right] for left, right in pairs])
+        self._pairs = pd.Index([known[one] << 16 | known[other] for one, other in pairs], "uint32")
         self._merged = np.array([known[left + right] for left, right in pairs], np.uint32)
         # The id of each byte inside a word and at its end.
         self._inner, self._last = np.zeros((2, 256), np.uint32)
@@ -110,55 +117,50 @@ class _Merges:
         symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(alphabet)
         for byte, symbol in zip(alphabet.encode(), symbols[0][0]):
             self._inner[byte], self._last[byte] = known.get(symbol, 0), known.get(symbol + end, 0)
+        self._known = self._known_ids = pa.array([b""])
 
     def encode(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The packed ids of each word. Its letters and its marks merge as two words."""
         data, offsets = _unpacked(pc.utf8_lower(words.view(pa.string())), "u1")
-        marks = np.flatnonzero(data <= max(_MARKS.encode()))
-        n_marks = np.diff(np.searchsorted(marks, offsets))
-        lengths = np.column_stack([np.diff(offsets) - n_marks, n_marks]).ravel()
-        borders, ids = offsets_of(lengths), self._inner[data]
-        ids[borders[1:] - 1] = self._last[data[borders[1:] - 1]]
-        counts = self._merge(ids, borders, lengths)
-        return packed_runs(ids[ranges(borders[:-1], counts)], offsets_of(counts)[::2])
-
-    def _merge(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Merge each word where it lies in ``ids``, and return the new lengths.
-
-        All words of one width merge their best pair together, and then join the next narrower.
-        """
-        counts, widest = np.zeros_like(lengths), lengths.max(initial=1)
-        active = np.empty(0, np.int64)
-        symbols, ranks = np.empty((2, 0, widest), np.uint32)
-        for width in range(widest, 0, -1):
+        n_marks = np.diff(np.searchsorted(np.flatnonzero(_IS_MARK[data]), offsets))
+        borders = np.append(np.column_stack([offsets[:-1], offsets[1:] - n_marks]), len(data))
+        n_known = len(self._known)
+        parts = pa.concat_arrays([self._known, packed_runs(data, borders)]).dictionary_encode()
+        runs = pa.concat_arrays([self._known_ids, self._merge(parts.dictionary[n_known:])])
+        self._known = parts.dictionary[:_REMEMBERED_WORDS]
+        self._known_ids = runs[:_REMEMBERED_WORDS]
+        ids, ends = _unpacked(runs.take(parts.indices[n_known:]), "<u4")
+        return packed_runs(ids, ends[::2])
+
+    def _merge(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The words of one width merge their best pair together, then join the next narrower."""
+        data, offsets = _unpacked(words, "u1")
+        starts, lengths, ids = offsets[:-1], np.diff(offsets), self._inner[data]
+        ids[offsets[1:] - 1] = self._last[data[offsets[1:] - 1]]
+        ids[:-1] = self._ranked(ids[:-1], ids[1:])
+        ids[offsets[1:] - 1] |= _NO_RANK << 16
+        counts, active, cells = np.zeros_like(lengths), np.empty(0, np.int64), ids[:0]
+        for width in range(lengths.max(initial=0), 0, -1):
             new, columns = np.flatnonzero(lengths == width), np.arange(width)
-            fresh = ids[starts[new, None] + columns]
-            fresh_ranks = np.full(fresh.shape, len(self._merged), np.uint32)
-            fresh_ranks[:, :-1] = self._ranks(fresh[:, :-1], fresh[:, 1:])
-            active = np.concatenate([active, new])
-            symbols, ranks = np.vstack([symbols, fresh]), np.vstack([ranks, fresh_ranks])
-
-            # A rank stands with the left symbol of its pair.
-            column = ranks.argmin(axis=1)
+            active = np.append(active, new)
+            cells = np.append(cells, ids[starts[new, None] + columns])
+            column = cells.reshape(-1, width).argmin(axis=1)
             at = np.arange(len(active)) * width + column
-            goes_on = ranks.take(at) < len(self._merged)
-            ids[starts[active[~goes_on], None] + columns] = symbols[~goes_on]
+            goes_on = cells[at] >> 16 < _NO_RANK
+            ids[starts[active[~goes_on], None] + columns] = cells.reshape(-1, width)[~goes_on]
             counts[active[~goes_on]] = width
+
             active, column, at = active[goes_on], column[goes_on], at[goes_on]
-            symbols, ranks, stays = symbols.ravel(), ranks.ravel(), np.repeat(goes_on, width)
-            symbols[at] = self._merged[ranks[at]]
-            ranks[at], stays[at + 1] = len(self._merged), False
-            left, right = at[column > 0], at[column < width - 2]
-            ranks[left - 1] = self._ranks(symbols[left - 1], symbols[left])
-            ranks[right] = self._ranks(symbols[right], symbols[right + 2])
-            narrower = len(active), width - 1
-            symbols, ranks = symbols[stays].reshape(narrower), ranks[stays].reshape(narrower)
-        return counts
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair; beyond all ranks for one that does not merge."""
-        keys = left.astype(np.int64) << 32 | right
-        return self._pairs.get_indexer(keys.ravel()).astype(np.uint32).reshape(keys.shape)
+            left, right, stays = at[column > 0], at[column < width - 2], np.repeat(goes_on, width)
+            cells[at], stays[at + 1] = self._merged[cells[at] >> 16] | _NO_RANK << 16, False
+            cells[left - 1] = self._ranked(cells[left - 1], cells[left])
+            cells[right] = self._ranked(cells[right], cells[right + 2])
+            cells = cells[stays]
+        return packed_runs(ids[ranges(starts, counts)] & _ID, offsets_of(counts))
+
+    def _ranked(self, cells: np.ndarray, following: np.ndarray) -> np.ndarray:
+        ranks = self._pairs.get_indexer(cells << 16 | following & _ID)
+        return ranks.astype(np.uint32) << 16 | cells & _ID
 
 
 def _unpacked(values: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
