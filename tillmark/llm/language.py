@@ -102,21 +102,22 @@ def train_language_filters(
     bytes_per_slot = max(1, -(-totals.count() // 8))
     n_slots = min(n_slots, max(_MIN_SLOTS, max_bytes // bytes_per_slot))
 
-    def build(grams: pa.Table) -> pa.Table:
-        bits = _filter(grams["gram"].to_numpy().view(np.uint64), n_slots)
-        return pa.table({"lang": grams["lang"][:1], "bits": [bits]})
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for names, lists in (batch.columns for batch in batches):
+            hashes = (grams.values.to_numpy().view(np.uint64) for grams in lists)
+            yield [names, [_filter(own, n_slots) for own in hashes]]
 
     frequency = F.col("n") / F.col("total")
-    built = (
+    typical = (
         _with_figures(counts, totals, counts)
         .where(frequency >= min_frequency)
         .withColumn("highest", F.max(frequency).over(Window.partitionBy("gram")))
         .where(frequency >= min_ratio * F.col("highest"))
-        .select("lang", "gram")
         .groupBy("lang")
-        .applyInArrow(build, "lang string, bits binary")
+        .agg(F.collect_list("gram"))
     )
-    return LanguageFilters.side_by_side(dict(sorted(built.collect())), n_slots)
+    filters = map_batches(typical, "lang string, bits binary", build).collect()
+    return LanguageFilters.side_by_side(dict(sorted(filters)), n_slots)
 
 
 def identify_language(
