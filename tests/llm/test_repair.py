@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.plain_repair import audit_row, cheapest_repair
-from tests.llm.support import cluttered
+from tests.llm.support import cluttered, plan_of
 from tests.support import assert_rows, rows_of, table
-from tillmark.llm import edit_prefixes
+from tillmark.llm import edit_prefixes, groups
 from tillmark.llm.edit_prefixes import Prefix
 from tillmark.llm.repair import audit_repairs, repair_conversations
-from tillmark.llm.turn_edits import ENDINGS, best_chain, repairs_of
+from tillmark.llm.turn_edits import ENDINGS, best_chain, best_repair, repairs_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 FAULTS = {"-": "", "b": "blank", "t": "truncated"}
@@ -51,6 +51,7 @@ def test_short_conversations_match_the_plain_search_however_they_are_cut(modulus
         initials, faults = map("".join, zip(*turns))
         expected = cheapest_repair(turns, [FAULTS[fault] for fault in faults])[:2]
         assert {in_runs(initials, faults, size) for size in (1, 3, 99)} == {expected}
+        assert best_repair(initials, faults) == expected
 
 
 def test_ties_between_long_audits_stay_cheap():
@@ -61,8 +62,8 @@ def test_ties_between_long_audits_stay_cheap():
     assert time.process_time() - started < 20
 
 
-@pytest.mark.parametrize("segment_turns", [3, 10_000])
-def test_odd_rows_match_the_plain_search(spark, segment_turns):
+@pytest.mark.parametrize(("whole_turns", "segment_turns"), [(0, 3), (0, 10_000), (256, 10_000)])
+def test_odd_rows_match_the_plain_search(spark, whole_turns, segment_turns):
     draw = random.Random(segment_turns)
     roles = ["user", "assistant"] * 4 + ["system", "tool", "usher", "User", "", None]
     texts = [None, "", " \t\n", "\xa0", "Hi.", "Hi. \r\n", "Cut off", "Wie geht’s?", "雲!", "a:b."]
@@ -80,15 +81,18 @@ def test_odd_rows_match_the_plain_search(spark, segment_turns):
     rows = [(conv_id, *turn) for conv_id, turns in chats.items() for turn in turns]
     turns = cluttered(table(spark, rows, TURNS).repartition(3), "chat", "place", "audit")
     known = table(spark, [(202,), (202,), (5,), (None,)], "conv_id long")
-    found = audit_repairs(turns, known, segment_turns=segment_turns)
+    found = audit_repairs(turns, known, whole_turns=whole_turns, segment_turns=segment_turns)
     assert_rows(found, [audit_row(*chat) for chat in chats.items()])
 
 
-def test_the_repaired_turns_say_what_was_done_to_them(spark):
+@pytest.mark.parametrize("whole_turns", [4, 5])
+def test_the_repaired_turns_say_what_was_done_to_them(spark, whole_turns):
     logged = [("system", "Be brief."), ("assistant", "Hello."), ("user", "Why?"), ("user", "Why?")]
     logged += [("user", "Because.")]
     rows = [("c", number, *turn) for number, turn in enumerate(logged)]
-    turns = repair_conversations(table(spark, rows, TURNS.replace("long", "string", 1))).turns
+    chat = table(spark, rows, TURNS.replace("long", "string", 1))
+    report, turns = repair_conversations(chat, whole_turns=whole_turns)
+    assert_rows(report, [("c", 0, 0, 1, 0, 3, 10, "KIKKDR")])
     assert rows_of(turns.orderBy("position").drop("conv_id", "position")) == [
         ("K", 0, "system", "Be brief."),
         ("I", None, "user", ""),
@@ -111,5 +115,19 @@ def test_a_conversation_with_most_of_the_rows_is_split(spark):
     assert found.repaired_sha256 == hashlib.sha256(transcript.encode()).hexdigest()
 
 
+def test_small_conversations_are_shuffled_and_searched_once(spark):
+    turns = table(spark, [(n // 2, n, "user", "Hi.") for n in range(8)], TURNS)
+    plan = plan_of(audit_repairs(turns))
+    assert plan.count("Exchange hashpartitioning") == plan.count("ArrowEvalPython") == 1
+
+
+def test_long_conversations_that_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
+    sizes = {None: 9, 1: 7, 2: 3, 3: 1}
+    chats = {key: [(n, "user", f"Turn {n % 5}.") for n in range(sizes[key])] for key in sizes}
+    turns = table(spark, [(key, *turn) for key in chats for turn in chats[key]], TURNS)
+    assert_rows(audit_repairs(turns, whole_turns=3), [audit_row(*chat) for chat in chats.items()])
+
+
 def test_an_empty_table(spark):
     assert_rows(audit_repairs(table(spark, [], TURNS)), [])

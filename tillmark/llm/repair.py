@@ -1,35 +1,23 @@
 """Repairing chats whose turns are lost, blank, repeated, cut off or given to the wrong speaker.
 
-No task holds a whole long conversation. Turns are numbered by a sort that splits hot keys, reduced
-to two letters each, and cut into segments of bounded length. Each segment finds its cheapest edits
-between any two states of the role pattern. A conversation then chains its segments from those few
-costs alone, and every segment applies the edits that were chosen for it.
+Conversations are measured first. Nearly all are small, and are repaired in one shuffle. The others
+are cut into segments, which takes several. Both ways run the search of ``turn_edits``.
 """
 
-import hashlib
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable
+from functools import partial, reduce
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from tillmark.llm import turn_edits
-from tillmark.llm.batches import map_batches
-from tillmark.llm.groups import stored
-from tillmark.llm.turn_edits import BLANK, DUPLICATE, ENDINGS, SOUND, START, TRUNCATED
-from tillmark.operators.ranking import number_rows
-from tillmark.operators.skew import with_group_aggregates
+from tillmark.llm.groups import join_by_size, stored
+from tillmark.llm.long_chats import LongChats
+from tillmark.llm.short_chats import ShortChats
+from tillmark.llm.turn_columns import FAULTS
 
-_SPACE = " \t\n\x0b\x0c\r"
-_FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
-_LEGAL_PAIR = "[sa](?=u)|u(?=a)"
-_COUNTS = ("gaps", *_FAULTS, "illegal", "cost")
-_SEGMENT = ["chat", "segment"]
-_REMEMBERED = 512
+_COUNTS = ("gaps", *FAULTS, "illegal", "cost")
+_WHOLE_TURNS, _WHOLE_BYTES, _SEGMENT_TURNS = 256, 1 << 20, 10_000
 
 
 class Repair(NamedTuple):
@@ -39,7 +27,9 @@ class Repair(NamedTuple):
     turns: DataFrame
 
 
-def repair_conversations(turns: DataFrame, *, segment_turns: int = 10_000) -> Repair:
+def repair_conversations(
+    turns: DataFrame, *, whole_turns: int = _WHOLE_TURNS, segment_turns: int = _SEGMENT_TURNS
+) -> Repair:
     """Edit each conversation, as cheaply as possible, until its roles spell ``(s?(ua)+)?``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A role counts by its first letter. A
@@ -47,7 +37,8 @@ def repair_conversations(turns: DataFrame, *, segment_turns: int = 10_000) -> Re
     does not end in ``.``, ``!`` or ``?``). Keeping a turn costs 0, a Rerole to user or assistant 3,
     Deleting it 4, and Inserting an empty turn 3. Blank and duplicate turns must go, and a truncated
     one that stays adds 3. Of equally cheap repairs, the one whose initials sort first is made.
-    ``segment_turns`` bounds the work of a task and does not change the result.
+    A conversation of over ``whole_turns`` turns or a megabyte is cut into runs of
+    ``segment_turns``. Both bound the work of a task, and neither changes a repair.
 
     The report has ``conv_id``, ``gaps`` (numbers that are missing between its turns), the counts
     ``blank``, ``duplicate``, ``truncated`` and ``illegal`` (neighbours that do not alternate),
@@ -59,16 +50,9 @@ def repair_conversations(turns: DataFrame, *, segment_turns: int = 10_000) -> Re
     is a duplicate. Texts of any length stay whole. An empty table gives no rows, and other columns
     are ignored.
     """
-    if segment_turns < 1:
-        raise ValueError("segment_turns must be positive")
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    # Inside a struct, a null id joins like any other.
-    rows = turns.select(F.struct("conv_id"), F.col("turn").cast("long"), role, text)
-    rows = rows.toDF("chat", "turn", "role", "text")
-    facts = stored(_facts(rows))
-    segments = stored(_segments(facts, segment_turns))
-    chosen = stored(_chosen(segments))
-    return Repair(_report(chosen, facts), _repaired(chosen, facts, rows, segment_turns))
+    parts = _by_size(turns, whole_turns, segment_turns)
+    tables = _united(part.report() for part in parts), _united(part.turns() for part in parts)
+    return Repair(*(rows.select("chat.conv_id", *rows.columns[1:]) for rows in tables))
 
 
 def audit_repairs(turns: DataFrame, conversations: DataFrame | None = None, **options) -> DataFrame:
@@ -77,12 +61,11 @@ def audit_repairs(turns: DataFrame, conversations: DataFrame | None = None, **op
     ``repaired_sha256`` is that of the lines ``role:text``. Each ``conv_id`` of ``conversations``
     that has no turns is reported too, with zeros, an empty audit and the digest of no text.
     """
-    report, repaired = repair_conversations(turns, **options)
-    found = _by_chat(report)
+    found = _united(part.report_with_digests() for part in _by_size(turns, **options))
     if conversations is not None:
-        found = found.join(_by_chat(conversations.select("conv_id")).distinct(), "chat", "full")
-    digests = _by_chat(_transcript_digests(repaired)).hint("merge")
-    return found.join(digests, "chat", "left").select(
+        known = conversations.select(F.struct("conv_id").alias("chat")).distinct()
+        found = found.join(known, "chat", "full")
+    return found.select(
         "chat.conv_id",
         *(F.when(F.isnull("audit"), 0).otherwise(F.col(name)).alias(name) for name in _COUNTS),
         F.coalesce("audit", F.lit("")).alias("audit"),
@@ -90,169 +73,26 @@ def audit_repairs(turns: DataFrame, conversations: DataFrame | None = None, **op
     )
 
 
-def _facts(rows: DataFrame) -> DataFrame:
-    """All that the search needs to know of each turn, with its ``place`` from 1."""
-    order = [F.col(name) for name in ("turn", "role", "text")]
-    initial, last = F.left("role", F.lit(1)), F.right(F.rtrim("text", F.lit(_SPACE)), F.lit(1))
-    flaw = F.when(last == "", BLANK).when(last.isin(*".!?"), SOUND).otherwise(TRUNCATED)
-    return number_rows(rows, ["chat"], order, "place").select(
-        "chat",
-        "place",
-        "turn",
-        _content().alias("content"),
-        F.when(initial.isin(*"sua"), initial).otherwise("x").alias("initial"),
-        flaw.alias("flaw"),
-    )
-
-
-def _segments(facts: DataFrame, size: int) -> DataFrame:
-    """The ``initials`` and ``faults`` of each segment's turns, and its possible ``repairs``."""
-    seen = with_group_aggregates(facts, ["chat", "content"], {"first_place": F.min("place")})
-    is_duplicate = (F.col("place") > F.col("first_place")) & (F.col("flaw") != BLANK)
-    fault = F.when(is_duplicate, DUPLICATE).otherwise(F.col("flaw")).alias("fault")
-    number = F.call_function("div", F.col("place") - 1, F.lit(size)).alias("segment")
-    listed = F.sort_array(F.collect_list(F.struct("place", "initial", fault))).alias("turns")
-    segments = seen.groupBy("chat", number).agg(listed)
-    segments = segments.select(
-        *_SEGMENT,
-        F.array_join("turns.initial", "").alias("initials"),
-        F.array_join("turns.fault", "").alias("faults"),
-    )
-
-    def repairs(initials: str, faults: str, is_first: bool) -> list:
-        return turn_edits.repairs_of(initials, faults, [START] if is_first else ENDINGS)
-
-    search = _per_value(repairs, "array<struct<entry:string,exit:string,cost:long,audit:string>>")
-    return segments.withColumn("repairs", search("initials", "faults", F.col("segment") == 0))
-
-
-def _chosen(segments: DataFrame) -> DataFrame:
-    """Each segment with its ``entry`` state and ``audit``, and the ``cost`` of its conversation."""
-
-    def chain(runs: str) -> tuple:
-        moves = ([(m[0], m[1], int(m[2:])) for m in run.split(",")] for run in runs.split(";"))
-        return turn_edits.best_chain(moves)
-
-    prices = F.transform("repairs", lambda one: F.concat_ws("", one.entry, one.exit, one.cost))
-    runs = F.sort_array(F.collect_list(F.struct("segment", F.array_join(prices, ",").alias("run"))))
-    chats = segments.groupBy("chat").agg(F.array_join(runs["run"], ";").alias("runs"))
-    best = _per_value(chain, "struct<cost:long,picks:array<int>>")("runs")
-    picks = chats.withColumn("best", best).select(
-        "chat",
-        "best.cost",
-        (F.size("best.picks") - 1).alias("last_segment"),
-        F.posexplode_outer("best.picks").alias("segment", "pick"),
-    )
-    repair = F.get("repairs", "pick")
-    endings = F.map_from_arrays(F.lit(list(ENDINGS)), F.lit(list(ENDINGS.values())))
-    ending = F.when(F.col("segment") == F.col("last_segment"), endings[repair["exit"]])
-    return segments.join(picks.hint("merge"), _SEGMENT).select(
-        *_SEGMENT,
-        "initials",
-        "faults",
-        "cost",
-        repair["entry"].alias("entry"),
-        F.concat_ws("", repair["audit"], ending).alias("audit"),
-    )
-
-
-def _report(chosen: DataFrame, facts: DataFrame) -> DataFrame:
-    initials = F.col("initials")
-    ends = F.concat_ws("|", F.left(initials, F.lit(1)), F.right(initials, F.lit(1))).alias("ends")
-    totals = chosen.groupBy("chat", "cost").agg(
-        *(F.sum(F.regexp_count("faults", F.lit(mark))).alias(n) for n, mark in _FAULTS.items()),
-        F.sum(F.length(initials) - F.regexp_count(initials, F.lit(_LEGAL_PAIR))).alias("unpaired"),
-        F.sort_array(F.collect_list(F.struct("segment", ends))).alias("borders"),
-        F.sort_array(F.collect_list(F.struct("segment", "audit"))).alias("parts"),
-    )
-    legal_at_borders = F.regexp_count(F.array_join("borders.ends", ""), F.lit(_LEGAL_PAIR))
-    span = F.max("turn").cast("decimal(20)") - F.min("turn") + 1
-    gaps = F.coalesce(span - F.count_distinct("turn"), F.lit(0)).try_cast("long").alias("gaps")
-    return totals.join(facts.groupBy("chat").agg(gaps).hint("merge"), "chat").select(
-        "chat.conv_id",
-        "gaps",
-        *_FAULTS,
-        (F.col("unpaired") - 1 - legal_at_borders).alias("illegal"),
-        "cost",
-        F.array_join("parts.audit", "").alias("audit"),
-    )
-
-
-def _repaired(chosen: DataFrame, facts: DataFrame, rows: DataFrame, size: int) -> DataFrame:
-    """Apply the audits. No two turns that stay have the same content, so that finds their texts."""
-
-    def replay(audit: str, initials: str, entry: str) -> list:
-        return [step for step in turn_edits.replayed(audit, initials, entry) if step[0] != "D"]
-
-    steps = _per_value(replay, "array<struct<edit:string,number:int,state:string>>")
-    listed = chosen.select(*_SEGMENT, F.posexplode(steps("audit", "initials", "entry")))
-    # A turn brings two insertions at most, and so does the end.
-    position = F.col("segment") * (3 * size + 2) + F.col("pos")
-    edits = listed.select(
-        "chat",
-        position.alias("position"),
-        "col.edit",
-        (F.col("segment") * size + F.col("col.number") + 1).alias("place"),
-        F.when(F.col("col.state") == "u", "user").otherwise("assistant").alias("speaker"),
-    )
-    # An insertion has no turn. A place that none has keeps it from gathering with all the others.
-    edits = edits.withColumn("place", F.coalesce("place", -F.col("position")))
-    known = facts.select("chat", "place", "turn", "content").hint("merge")
-    edits = edits.join(known, ["chat", "place"], "left")
-    edits = edits.withColumn("content", F.coalesce("content", F.unhex(F.hex("place"))))
-    texts = rows.select("chat", "role", "text", _content().alias("content"))
-    texts = texts.dropDuplicates(["chat", "content"]).hint("merge")
-    return edits.join(texts, ["chat", "content"], "left").select(
-        "chat.conv_id",
-        "position",
-        "edit",
-        "turn",
-        F.when(F.col("edit") == "K", F.col("role")).otherwise(F.col("speaker")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-
-
-def _transcript_digests(repaired: DataFrame) -> DataFrame:
-    """SHA-256 cannot be split, so one task streams through a conversation, a batch at a time."""
-    line = F.concat_ws(":", "role", "text").cast("binary").alias("line")
-    lines = repaired.select("conv_id", "position", line).repartition("conv_id")
-    ordered = lines.sortWithinPartitions("conv_id", "position").drop("position")
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        current, hasher = None, None
-        for batch in batches:
-            finished = []
-            for conv_id, text in zip(*(values.to_pylist() for values in batch.columns)):
-                if hasher and conv_id == current:
-                    hasher.update(b"\n" + text)
-                    continue
-                if hasher:
-                    finished.append((current, hasher.hexdigest()))
-                current, hasher = conv_id, hashlib.sha256(text)
-            if finished:
-                yield list(zip(*finished))
-        if hasher:
-            yield [[current], [hasher.hexdigest()]]
-
-    own_id = f"conv_id {ordered.schema['conv_id'].dataType.simpleString()}"
-    return map_batches(ordered, f"{own_id}, digest string", digest)
-
-
-def _per_value(compute: Callable, ddl: str) -> Callable[..., Column]:
-    """``compute`` over Arrow batches. Short conversations are much alike, so it remembers some."""
-    result = to_arrow_type(DataType.fromDDL(ddl))
-
-    @F.arrow_udf(ddl)
-    def apply(*columns: pa.Array) -> pa.Array:
-        remembering = lru_cache(_REMEMBERED)(compute)
-        return pa.array(map(remembering, *(values.to_pylist() for values in columns)), result)
-
-    return apply
-
+def _by_size(
+    turns: DataFrame, whole_turns: int = _WHOLE_TURNS, segment_turns: int = _SEGMENT_TURNS
+) -> list[ShortChats | LongChats]:
+    """The repair of the small conversations, and that of the others if there are any."""
+    if segment_turns < 1:
+        raise ValueError("segment_turns must be positive")
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    # Inside a struct, a null id joins like any other.
+    rows = turns.select(F.struct("conv_id"), F.col("turn").cast("long"), role, text)
+    rows = rows.toDF("chat", "turn", "role", "text")
 
-def _content() -> Column:
-    return F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    n_bytes = F.sum(F.octet_length("role")) + F.sum(F.octet_length("text"))
+    is_long = ((F.count("*") > whole_turns) | (n_bytes > _WHOLE_BYTES)).alias("is_long")
+    long_chats = stored(rows.groupBy("chat").agg(is_long).where("is_long").select("chat"))
+    if long_chats.isEmpty():
+        return [ShortChats(rows)]
+    id_bytes = F.octet_length(F.col("chat").cast("string")) + 32
+    joined = partial(join_by_size, rows, long_chats, "chat", row_bytes=id_bytes)
+    return [ShortChats(joined("anti")), LongChats(stored(joined("semi")), segment_turns)]
 
 
-def _by_chat(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("chat", F.struct("conv_id")).drop("conv_id")
+def _united(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)

@@ -5,7 +5,7 @@ the last initial that it has written. A dynamic programme keeps, for each state,
 of edits that reaches it, and of equally cheap ones the first in dictionary order.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -49,6 +49,13 @@ def cheapest(steps: Iterable[Sequence[Move]], entry: str) -> dict[str, tuple[int
     return best
 
 
+def best_repair(initials: str, faults: str) -> tuple[int, str]:
+    """The cost and the audit of a whole conversation."""
+    steps = [_TURN_MOVES[turn] for turn in zip(initials, faults)]
+    cost, prefix = cheapest([*steps, _ENDING_MOVES], START)[_END]
+    return cost, bytes(prefix.symbols()).decode()
+
+
 def repairs_of(initials: str, faults: str, entries: Iterable[str]) -> list[tuple]:
     """The best ``(entry, exit, cost, audit)`` between each two states, in the audits' order."""
     steps = [_TURN_MOVES[turn] for turn in zip(initials, faults)]
@@ -66,18 +73,20 @@ def best_chain(runs: Iterable[Sequence[tuple[str, str, int]]]) -> tuple[int, lis
     A repair's place in its list stands in for its audit, which gives the same order.
     """
     steps = [[Move(*repair, [place]) for place, repair in enumerate(run)] for run in runs]
-    ending = [Move(state, _END, len(edits) * _COSTS["I"], []) for state, edits in ENDINGS.items()]
+    ending = [move._replace(symbols=[]) for move in _ENDING_MOVES]
     cost, prefix = cheapest([*steps, ending], START)[_END]
     return cost, prefix.symbols()
 
 
-def replayed(audit: str, initials: str, entry: str) -> Iterator[tuple[str, int | None, str]]:
-    """Each edit with the number of its turn, none for an insertion, and the state after it."""
-    state, turns = entry, iter(enumerate(initials))
+def written_turns(audit: str, initials: str, entry: str) -> list[tuple[str, int | None, str]]:
+    """Each edit but the deletions, with its turn's number, if any, and the state after it."""
+    state, turns, written = entry, iter(enumerate(initials)), []
     for edit in audit:
         number, initial = (None, None) if edit == "I" else next(turns)
-        state = {"K": initial, "D": state}.get(edit, _NEXT[state])
-        yield edit, number, state
+        if edit != "D":
+            state = initial if edit == "K" else _NEXT[state]
+            written.append((edit, number, state))
+    return written
 
 
 def _turn_moves(initial: str, fault: str) -> list[Move]:
@@ -103,3 +112,6 @@ def _turn_moves(initial: str, fault: str) -> list[Move]:
 _TURN_MOVES = {
     turn: _turn_moves(*turn) for turn in product(INITIALS, SOUND + BLANK + DUPLICATE + TRUNCATED)
 }
+_ENDING_MOVES = [
+    Move(state, _END, len(edits) * _COSTS["I"], edits.encode()) for state, edits in ENDINGS.items()
+]
