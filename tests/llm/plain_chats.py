@@ -21,6 +21,10 @@ def broken_rules(value, rule, root, path="$"):
     def passing(rules):
         return sum(not broken_rules(value, each, root, path) for each in rules)
 
+    def contains(wanted):
+        count = sum(not broken_rules(each, wanted, root) for each in value)
+        return rule.get("minContains", 1) <= count <= rule.get("maxContains", count)
+
     kind, written = _KINDS.get(type(value), "number"), canonical(value)
     kinds = {kind, "integer"} if kind == "number" and value % 1 == 0 else {kind}
     holds = {
@@ -30,6 +34,8 @@ def broken_rules(value, rule, root, path="$"):
         "anyOf": passing,
         "oneOf": lambda rules: passing(rules) == 1,
         "not": lambda other: not passing([other]),
+        "if": lambda test: passing([rule.get("then" if passing([test]) else "else", True)]),
+        "contains": lambda wanted: kind != "array" or contains(wanted),
         "pattern": lambda pattern: kind != "string" or re.search(pattern, value),
         "multipleOf": lambda step: kind != "number" or value % step == 0,
         "uniqueItems": lambda _: kind != "array" or len(set(map(canonical, value))) == len(value),
@@ -44,9 +50,16 @@ def broken_rules(value, rule, root, path="$"):
     if "$ref" in rule:
         further.append((value, root["$defs"][rule["$ref"].removeprefix("#/$defs/")], path))
     if kind == "object":
-        found |= {f"required:{path}.{key}" for key in rule.get("required", []) if key not in value}
-        declared, other = rule.get("properties", {}), rule.get("additionalProperties", True)
-        further += [(value[key], declared.get(key, other), f"{path}.{key}") for key in value]
+        required = list(rule.get("required", []))
+        for key, part in value.items():
+            required += rule.get("dependentRequired", {}).get(key, [])
+            patterns, at = rule.get("patternProperties", {}), f"{path}.{key}"
+            own = [each for name, each in rule.get("properties", {}).items() if name == key]
+            own += [each for pattern, each in patterns.items() if re.search(pattern, key)]
+            further += [(part, one, at) for one in own or [rule.get("additionalProperties", True)]]
+            further.append((key, rule.get("propertyNames", True), at))
+            further.append((value, rule.get("dependentSchemas", {}).get(key, True), path))
+        found |= {f"required:{path}.{key}" for key in required if key not in value}
     if kind == "array":
         leading, other = dict(enumerate(rule.get("prefixItems", []))), rule.get("items", True)
         further += [(each, leading.get(n, other), f"{path}[{n}]") for n, each in enumerate(value)]

@@ -185,12 +185,24 @@ def random_rule(draw, depth=3, may_refer=True):
         "additionalProperties": inner,
         "prefixItems": lambda: [inner()],
         "properties": lambda: {"a": inner(), "b": inner()},
+        "patternProperties": lambda: {"[ab]": inner(), "^b": inner()},
+        "propertyNames": inner,
+        "dependentRequired": lambda: {"a": ["b"], "c": draw.sample("ab", 1)},
+        "dependentSchemas": lambda: {"a": same(), "c": same()},
+        "contains": inner,
+        "if": same,
     }
     options |= dict.fromkeys(["anyOf", "oneOf", "allOf"], lambda: [same(), same(), same()])
     limits = "minimum exclusiveMaximum multipleOf minLength maxItems minProperties".split()
     options |= dict.fromkeys(draw.sample(limits, 2), lambda: draw.randint(1, 2))
     options |= {"$ref": lambda: "#/$defs/tree"} if may_refer else {}
-    return {name: options[name]() for name in draw.sample(list(options), draw.randint(1, 3))}
+    rule = {name: options[name]() for name in draw.sample(list(options), draw.randint(1, 3))}
+    if "if" in rule:
+        rule |= {name: same() for name in draw.sample(["then", "else"], draw.randint(0, 2))}
+    if "contains" in rule:
+        counts = draw.sample(["minContains", "maxContains"], draw.randint(0, 2))
+        rule |= {name: draw.randint(0, 2) for name in counts}
+    return rule
 
 
 def test_random_schemas_match_a_recursive_validator(spark):
@@ -201,15 +213,38 @@ def test_random_schemas_match_a_recursive_validator(spark):
     expected = [sorted(broken_rules(value, schema, schema)) for value, schema in cases]
     assert checked(spark, cases) == expected
     assert 400 < expected.count([]) < 1_200
+    assert {"if:$", "contains:$"} <= set().union(*expected)
+
+
+def test_conditions_counts_and_rules_for_keys(spark):
+    paying = {"if": {"required": ["card"]}, "then": {"required": ["expiry"]}, "else": False}
+    one_number = {"contains": {"type": "number"}, "maxContains": 1}
+    headers = {"patternProperties": {"^x-": {"type": "string"}}, "additionalProperties": False}
+    cases = [
+        ({"card": 1, "expiry": 2}, paying, []),
+        ({"card": 1}, paying, ["if:$"]),
+        ({}, paying, ["if:$"]),
+        (["a", 1], one_number, []),
+        ([], one_number, ["contains:$"]),
+        ([1, 2], one_number, ["contains:$"]),
+        ([1], {"contains": True, "minContains": 1e30}, ["contains:$"]),
+        ({"x-a": "", "x-b": 1, "y": ""}, headers, ["forbidden:$.y", "type:$.x-b"]),
+        ({"a": 1, "long": 1}, {"propertyNames": {"maxLength": 3}}, ["maxLength:$.long"]),
+        ({"a": 1}, {"dependentRequired": {"a": ["b"], "c": ["d"]}}, ["required:$.b"]),
+        ({"a": 1}, {"dependentSchemas": {"a": {"required": ["b"]}, "c": False}}, ["required:$.b"]),
+    ]
+    assert checked(spark, [case[:2] for case in cases]) == [case[2] for case in cases]
 
 
 def test_rules_that_cannot_be_checked_are_reported(spark):
     again = {"items": {"$ref": "#"}}
+    unreadable = {"patternProperties": {"(": False}, "additionalProperties": False}
     cases = [
         ("a", {"pattern": "("}, ["unchecked:pattern:$"]),
         ("ab" * 50_000, {"pattern": "^(a|b)*$"}, ["unchecked:pattern:$"]),
         ("ab" * 50_000, {"pattern": "^[ab]*$"}, []),
-        ([1], {"anyOf": [True, {"contains": False}]}, ["unchecked:contains:$"]),
+        ([1], {"anyOf": [True, {"unevaluatedItems": False}]}, ["unchecked:unevaluatedItems:$"]),
+        ({"a": 1}, unreadable, ["unchecked:patternProperties:$"]),
         (1, {"$ref": "other.json"}, ["unchecked:$ref:$"]),
         (1, {"$ref": "#"}, ["unchecked:$ref:$"]),
         (1, {"$ref": "#/a~1b%20/0", "a/b ": [{"const": 2}], "format": "x"}, ["const:$"]),

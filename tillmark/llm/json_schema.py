@@ -1,8 +1,8 @@
 """Checking JSON values against JSON Schema with built-in functions only.
 
 Values and schemas are Spark variants. They are walked together, one level of the schema per step.
-``anyOf``, ``oneOf`` and ``not`` are *choices*: what goes wrong inside one of their branches only
-fails that branch. A second pass settles the choices from the innermost outwards.
+``anyOf``, ``oneOf``, ``not``, ``if`` and ``contains`` are *choices*: what goes wrong inside one of
+their branches only fails that branch. A second pass settles them from the innermost outwards.
 
 Every assertion of the standard is checked, but for those in ``_UNSUPPORTED`` and references to
 other documents. Those are reported as ``unchecked``, so that no value passes unseen.
@@ -20,12 +20,16 @@ _PAIRS = (
     "followed:array<string>>>"
 )
 _FAULTS = "array<struct<choice:string,branch:int,problem:string>>"
-_CHOICES = "array<struct<id:string,kind:string,size:int,choice:string,branch:int,problem:string>>"
+# A choice other than ``if`` holds when from ``least`` to ``most`` of its branches fail.
+_CHOICES = (
+    "array<struct<id:string,kind:string,least:int,most:int,choice:string,branch:int,"
+    "problem:string>>"
+)
+_CONDITIONAL = ("if", "then", "else")
 _NO_CHOICE = ""
 
 _UNSUPPORTED = """
-    $dynamicRef $recursiveRef additionalItems contains dependencies dependentRequired
-    dependentSchemas if patternProperties propertyNames unevaluatedItems unevaluatedProperties
+    $dynamicRef $recursiveRef additionalItems dependencies unevaluatedItems unevaluatedProperties
 """.split()
 # Java's matcher recurses for each repetition of a group, which a longer text could not afford.
 _REPEATED_GROUP, _MAX_REPEATS = r"\)[*+{]", 500
@@ -88,12 +92,18 @@ def _settled(faults: Column, choices: Column) -> Column:
 
     def broken(entries: Column) -> Column:
         def is_broken(entry: Column, at: Column) -> Column:
-            def has_failed(n_branches: Column | int) -> Column:
-                return F.get(entries, at + n_branches)["id"].eqNullSafe(entry["id"])
-
-            kind, size = (F.get(choices, entry["number"])[name] for name in ("kind", "size"))
-            is_wrong = has_failed(size) | (kind == "oneOf") & ~has_failed(size - 1)
-            is_wrong = F.when(kind == "not", ~has_failed(1)).otherwise(is_wrong)
+            def has_failed(n_branches: Column) -> Column:
+                last = F.get(entries, at + F.greatest(n_branches, F.lit(0)))
+                return last["id"].eqNullSafe(entry["id"])
+
+            def fails(keyword: str) -> Column:
+                failure = _entry(entry["id"], F.lit(_CONDITIONAL.index(keyword)), F.lit(-1))
+                return F.array_contains(F.slice(entries, at + 2, len(_CONDITIONAL)), failure)
+
+            own = F.get(choices, entry["number"])
+            miscounts = ~has_failed(own["least"]) | has_failed(own["most"] + 1)
+            fails_sequel = F.when(fails("if"), fails("else")).otherwise(fails("then"))
+            is_wrong = F.when(own["kind"] == "if", fails_sequel).otherwise(miscounts)
             return (entry["number"] >= 0) & is_wrong
 
         heads = F.filter(entries, is_broken)
@@ -122,6 +132,9 @@ def _faults(pair: Column, schema: Column) -> Column:
         .otherwise(F.lit(["null"]))
     )
 
+    def is_untried(pattern: Column) -> Column:
+        return F.exists(keys, lambda key: ~_can_match(pattern, key))
+
     def problem(keyword: Column) -> Column:
         name, setting = keyword["key"], keyword["value"]
         limit, word = _read(setting, "double"), _read(setting, "string")
@@ -144,10 +157,12 @@ def _faults(pair: Column, schema: Column) -> Column:
         sizes = {"Length": F.length(string), "Items": F.array_size(elements)}
         for what, size in (sizes | {"Properties": F.array_size(keys)}).items():
             broken |= {f"min{what}": size < limit, f"max{what}": size > limit}
+        patterns = F.map_keys(_read(setting, _OBJECT))
         is_unchecked = (
             name.isin(_UNSUPPORTED)
             | (name == "$ref") & _referred(word, pair, schema).isNull()
             | (name == "pattern") & is_string & ~_can_match(word, string)
+            | (name == "patternProperties") & F.exists(patterns, is_untried)
             # Earlier drafts gave these keywords other forms.
             | (name == "items") & _read(setting, _ARRAY).isNotNull()
             | name.startswith("exclusive") & word.isin("true", "false")
@@ -161,7 +176,8 @@ def _faults(pair: Column, schema: Column) -> Column:
         choice = F.when(found.startswith("unchecked:"), _NO_CHOICE).otherwise(pair["choice"])
         return F.struct(choice, pair["branch"], found)
 
-    absent = F.array_except(_keyword(pair, "required", "array<string>"), keys)
+    implied = F.flatten(F.array_compact(_dependent(pair, "dependentRequired", "array<string>")))
+    absent = F.array_except(_joined(_keyword(pair, "required", "array<string>"), implied), keys)
     forbidden = F.when(_json(pair["rule"]) == "false", F.concat(F.lit("forbidden:"), pair["path"]))
     found = _joined(
         F.transform(F.map_entries(_read(pair["rule"], _OBJECT)), problem),
@@ -172,29 +188,62 @@ def _faults(pair: Column, schema: Column) -> Column:
 
 
 def _choices(pair: Column, level: Column, number: Column) -> Column:
-    def choice(kind: str, rules: Column) -> Column:
+    """The choices of a rule. The branches of ``contains`` are the elements of the value."""
+    sizes = {kind: F.array_size(rules) for kind, rules in _branches(pair).items()}
+    sizes["contains"] = _if_given(pair, "contains", lambda _: F.array_size(_as(pair, _ARRAY)))
+
+    def count(keyword: str, default: Column) -> Column:
+        given = F.coalesce(_keyword(pair, keyword, "double"), default)
+        return F.least(F.greatest(given, F.lit(0)), sizes["contains"] + 1).cast("int")
+
+    passing = {
+        "anyOf": (1, sizes["anyOf"]),
+        "oneOf": (1, 1),
+        "not": (0, 0),
+        "if": (0, len(_CONDITIONAL)),
+        "contains": (count("minContains", F.lit(1)), count("maxContains", sizes["contains"])),
+    }
+
+    def choice(kind: str, size: Column) -> Column:
         own, problem = _choice_id(kind, level, number), F.concat(F.lit(f"{kind}:"), pair["path"])
-        made = F.struct(own, F.lit(kind), F.size(rules), pair["choice"], pair["branch"], problem)
-        return F.when(rules.isNotNull(), F.array(made).cast(_CHOICES))
+        failing = (size - bound for bound in reversed(passing[kind]))
+        made = F.struct(own, F.lit(kind), *failing, pair["choice"], pair["branch"], problem)
+        return F.when(size.isNotNull(), F.array(made).cast(_CHOICES))
 
-    return _joined(*(choice(kind, rules) for kind, rules in _branches(pair).items()))
+    return _joined(*(choice(kind, size) for kind, size in sizes.items()))
 
 
 def _children(pair: Column, level: Column, number: Column, schema: Column) -> Column:
     """The further rules for a value, and the rules for its members and elements."""
     path, scope = pair["path"], (pair["choice"], pair["branch"])
+    members, elements = F.map_entries(_as(pair, _OBJECT)), _as(pair, _ARRAY)
+    patterns = F.map_entries(_keyword(pair, "patternProperties", _OBJECT))
+
+    def at_key(key: Column, value: Column, rule: Column) -> Column:
+        return _pair(F.concat(path, F.lit("."), key), value, rule, *scope)
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(pair, "properties", _OBJECT), entry["key"])
-        is_other = _keyword(pair, "patternProperties", "variant").isNull()
+        fits_none = F.forall(patterns, lambda pattern: ~_matches(pattern["key"], entry["key"]))
+        is_other = patterns.isNull() | fits_none
         for_others = F.when(is_other, _keyword(pair, "additionalProperties", "variant"))
-        rule = F.coalesce(declared, for_others)
-        return _pair(F.concat(path, F.lit("."), entry["key"]), entry["value"], rule, *scope)
+        return at_key(entry["key"], entry["value"], F.coalesce(declared, for_others))
+
+    def patterned(pattern: Column) -> Column:
+        fitting = F.filter(members, lambda entry: _matches(pattern["key"], entry["key"]))
+        return F.transform(fitting, lambda entry: at_key(entry.key, entry.value, pattern["value"]))
+
+    def names(rule: Column) -> Column:
+        return F.transform(members["key"], lambda key: at_key(key, key.cast("variant"), rule))
+
+    def candidates(rule: Column) -> Column:
+        own = _choice_id("contains", level, number)
+        return F.transform(elements, lambda value, n: _pair(_index(path, n), value, rule, own, n))
 
     def element(value: Column, index: Column) -> Column:
         leading = F.get(_keyword(pair, "prefixItems", _ARRAY), index)
         rule = F.coalesce(leading, _keyword(pair, "items", "variant"))
-        return _pair(F.format_string("%s[%d]", path, index), value, rule, *scope)
+        return _pair(_index(path, index), value, rule, *scope)
 
     def further(rule: Column, choice: Column, branch: Column) -> Column:
         return _pair(path, pair["value"], rule, choice, branch, pair["followed"])
@@ -205,10 +254,14 @@ def _children(pair: Column, level: Column, number: Column, schema: Column) -> Co
     pointer = _keyword(pair, "$ref", "string")
     followed = F.concat(pair["followed"], F.array(pointer))
     referred = _pair(path, pair["value"], _referred(pointer, pair, schema), *scope, followed)
+    also = _joined(_keyword(pair, "allOf", _ARRAY), _dependent(pair, "dependentSchemas", "variant"))
     children = _joined(
-        F.transform(F.map_entries(_as(pair, _OBJECT)), member),
-        F.transform(_as(pair, _ARRAY), element),
-        F.transform(_keyword(pair, "allOf", _ARRAY), lambda rule: further(rule, *scope)),
+        F.transform(members, member),
+        F.flatten(F.transform(patterns, patterned)),
+        _if_given(pair, "propertyNames", names),
+        F.transform(elements, element),
+        _if_given(pair, "contains", candidates),
+        F.transform(also, lambda rule: further(rule, *scope)),
         F.when(pointer.isNotNull(), F.array(referred)),
         *(options(kind, rules) for kind, rules in _branches(pair).items()),
     )
@@ -236,10 +289,35 @@ def _can_match(pattern: Column, string: Column) -> Column:
     return compiled.isNotNull() & is_safe
 
 
+def _matches(pattern: Column, string: Column) -> Column:
+    """Whether the pattern occurs in the text; null if that cannot be tried."""
+    return F.when(_can_match(pattern, string), F.regexp_like(string, pattern))
+
+
 def _branches(pair: Column) -> dict[str, Column]:
-    negated = _keyword(pair, "not", "variant")
-    listed = {kind: _keyword(pair, kind, _ARRAY) for kind in ("anyOf", "oneOf")}
-    return listed | {"not": F.when(negated.isNotNull(), F.array(negated))}
+    """For each kind of choice, the rules that it tries on the value itself."""
+    conditional = F.array(*(_keyword(pair, name, "variant") for name in _CONDITIONAL))
+    return {
+        **{kind: _keyword(pair, kind, _ARRAY) for kind in ("anyOf", "oneOf")},
+        "not": _if_given(pair, "not", F.array),
+        "if": _if_given(pair, "if", lambda _: conditional),
+    }
+
+
+def _if_given(pair: Column, name: str, use: Callable[[Column], Column]) -> Column:
+    setting = _keyword(pair, name, "variant")
+    return F.when(setting.isNotNull(), use(setting))
+
+
+def _dependent(pair: Column, name: str, kind: str) -> Column:
+    """The settings that a keyword lists for those keys which the value has."""
+    entries = F.map_entries(_keyword(pair, name, f"map<string,{kind}>"))
+    keys = F.map_keys(_as(pair, _OBJECT))
+    return F.filter(entries, lambda entry: F.array_contains(keys, entry["key"]))["value"]
+
+
+def _index(path: Column, index: Column) -> Column:
+    return F.format_string("%s[%d]", path, index)
 
 
 def _choice_id(kind: str, level: Column, number: Column) -> Column:
