@@ -38,9 +38,19 @@ _REPEATED_GROUP, _MAX_REPEATS = r"\)[*+{]", 500
 _PAIRS_PER_CHARACTER, _MAX_PAIRS = 100, 500_000
 
 
-def violations(value: Column, schema: Column) -> Column:
-    """The sorted ``keyword:path`` of each rule that ``value`` breaks; none if either is null."""
-    written, text = F.to_json(schema), F.to_json(value)
+def violations(value: Column, schema: Column, written: Column | None = None) -> Column:
+    """The sorted ``keyword:path`` of each rule that ``value`` breaks; none if either is null.
+
+    Writing JSON costs more than checking it, so a caller that has the schema ``written`` gives it.
+    """
+    written = F.to_json(schema) if written is None else written
+    walked = _once(F.to_json(value), lambda text: _walked(value, text, schema, written))
+    found = _once(walked, _problems)
+    return F.when(value.isNotNull() & schema.isNotNull(), found).otherwise(F.array())
+
+
+def _walked(value: Column, text: Column, schema: Column, written: Column) -> Column:
+    """The ``faults`` and the ``choices`` of all levels, and the pairs that are left ``pending``."""
     # Every level of a schema opens a brace. References may repeat those at each level of the value.
     rounds = F.when(written.contains('"$ref"'), F.regexp_count(text, F.lit(r"[\[{]")) + 1)
     rounds = F.array_repeat(F.lit(0), F.coalesce(rounds, F.lit(1)))
@@ -65,9 +75,7 @@ def violations(value: Column, schema: Column) -> Column:
             state["room"].alias("room"),
         )
 
-    walked = _while_pending(rounds, start, lambda state: _while_pending(levels, state, descend))
-    found = F.transform(F.array(walked), _problems)[0]
-    return F.when(value.isNotNull() & schema.isNotNull(), found).otherwise(F.array())
+    return _while_pending(rounds, start, lambda state: _while_pending(levels, state, descend))
 
 
 def _while_pending(turns: Column, start: Column, step: Callable[[Column], Column]) -> Column:
@@ -111,15 +119,22 @@ def _settled(faults: Column, choices: Column) -> Column:
         return F.transform(own, lambda one: F.struct(one["choice"], one["branch"], one["problem"]))
 
     entries = F.sort_array(F.concat(heads, failed))
-    distinct = F.transform(F.array(entries), _without_repeats)
-    new = F.transform(distinct, broken)[0].cast(_FAULTS)
+    new = _once(_once(entries, _without_repeats), broken).cast(_FAULTS)
     return F.when(F.size(choices) > 0, F.concat(faults, new)).otherwise(faults)
 
 
 def _faults(pair: Column, schema: Column) -> Column:
     """What a value breaks of the keywords that need no other rule."""
-    first = F.left(_json(pair["value"]), F.lit(1))
-    is_number, is_string = first.rlike("[-0-9]"), first == '"'
+    opening = F.when(_as(pair, _OBJECT).isNotNull(), "{").when(_as(pair, _ARRAY).isNotNull(), "[")
+    # Only a string reads as a text that no number, truth value or null could be.
+    opening = opening.when(_as(pair, "string").rlike(r"^[^-0-9tfn]|[ _]"), '"')
+    first = opening.otherwise(F.left(_json(pair["value"]), F.lit(1)))
+    return _once(first, lambda known: _faults_by_kind(pair, known, schema))
+
+
+def _faults_by_kind(pair: Column, first: Column, schema: Column) -> Column:
+    """``first`` is the character with which the value is written, and so tells its kind."""
+    is_number, is_string = first.isin(*"-0123456789"), first == '"'
     number, string = F.when(is_number, _as(pair, "double")), F.when(is_string, _as(pair, "string"))
     elements, keys = _as(pair, _ARRAY), F.map_keys(_as(pair, _OBJECT))
     kinds = (
@@ -178,7 +193,8 @@ def _faults(pair: Column, schema: Column) -> Column:
 
     implied = F.flatten(F.array_compact(_dependent(pair, "dependentRequired", "array<string>")))
     absent = F.array_except(_joined(_keyword(pair, "required", "array<string>"), implied), keys)
-    forbidden = F.when(_json(pair["rule"]) == "false", F.concat(F.lit("forbidden:"), pair["path"]))
+    is_false = F.when(~_read(pair["rule"], "boolean"), _json(pair["rule"]) == "false")
+    forbidden = F.when(is_false, F.concat(F.lit("forbidden:"), pair["path"]))
     found = _joined(
         F.transform(F.map_entries(_read(pair["rule"], _OBJECT)), problem),
         F.transform(absent, lambda key: F.format_string("required:%s.%s", pair["path"], key)),
@@ -317,7 +333,7 @@ def _dependent(pair: Column, name: str, kind: str) -> Column:
 
 
 def _index(path: Column, index: Column) -> Column:
-    return F.format_string("%s[%d]", path, index)
+    return F.concat(path, F.lit("["), index.cast("string"), F.lit("]"))
 
 
 def _choice_id(kind: str, level: Column, number: Column) -> Column:
@@ -346,6 +362,11 @@ def _without_repeats(ordered: Column) -> Column:
     return F.filter(ordered, lambda entry, at: ~entry.eqNullSafe(F.get(ordered, at - 1)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Inside a lambda Spark would compute ``value`` again for each mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _joined(*arrays: Column) -> Column:
     """One array of the elements of all those that are not null."""
     return F.flatten(F.filter(F.array(*arrays), lambda array: array.isNotNull()))

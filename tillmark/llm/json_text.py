@@ -14,12 +14,13 @@ REFUSALS = OVERSIZED, TOO_DEEP, MALFORMED, OVERFLOWING = (
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"?'
 _NUMBER = r"-?[0-9][-+.0-9eE]*+"
+# A number beyond the largest double has an exponent or 309 digits.
+_MAY_OVERFLOW = r"[0-9](?:[eE]|[0-9]{308})"
 
 
 def refusal(text: Column) -> Column:
     """Why ``text`` cannot be rewritten as canonical JSON without loss; null if it can."""
     bare = F.regexp_replace(text, _STRING, "")
-    canonical = F.to_json(F.try_parse_json(text))
     numbers = F.regexp_extract_all(bare, F.lit(_NUMBER), 0)
     overflows = F.exists(numbers, lambda number: F.abs(number.try_cast("double")) == float("inf"))
     may_be_deep = F.regexp_count(text, F.lit(r"[\[{]")) > MAX_DEPTH
@@ -31,7 +32,7 @@ def refusal(text: Column) -> Column:
         F.when(F.octet_length(text) > MAX_BYTES, OVERSIZED)
         .when(may_be_deep & (_depth(bare) > MAX_DEPTH), TOO_DEEP)
         .when(~is_one_value, MALFORMED)
-        .when(canonical.contains("Infinity") & overflows, OVERFLOWING)
+        .when(text.rlike(_MAY_OVERFLOW) & overflows, OVERFLOWING)
     )
 
 

@@ -135,8 +135,8 @@ def _topological(calls: Column) -> Column:
 def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     """For each ``message``, its ``calls`` in order and their ``problems``."""
     schemas = tools.groupBy("name").agg(F.max("parameters").alias("schema"))
-    marks = {"known": F.lit(True), "unreadable": refusal(F.col("schema"))}
-    schemas = stored(schemas.withColumns(marks))
+    canonical = F.to_json(_parsed(F.col("schema"), refusal(F.col("schema"))))
+    schemas = stored(schemas.withColumns({"schema": canonical, "known": F.lit(True)}))
     schema_bytes = F.octet_length(F.concat_ws("", "name", "schema"))
     used = calls.select("conv_id", "turn", "message", "place", F.explode("uses").alias("call_id"))
     is_later = F.col("call.turn") > F.col("turn")
@@ -149,7 +149,6 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     linked = salted_join(calls, links, _CALL, "left").join(dangling, ["message", "place"], "left")
     joined = join_by_size(linked, schemas, "name", "left", row_bytes=schema_bytes, counted=calls)
     joined = joined.withColumn("arguments", _parsed(F.col("raw_arguments"), F.col("refusal")))
-    joined = joined.withColumn("schema", _parsed(F.col("schema"), F.col("unreadable")))
     holds_id = (F.col("call.message") == F.col("message")) & (F.col("call.place") == F.col("place"))
     faults = _flags(
         missing_id=F.col("call_id").isNull(),
@@ -160,7 +159,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         cycle=F.col("in_cycle"),
         no_result=F.col("result").isNull() | ~holds_id,
     )
-    broken = violations(F.col("arguments"), F.col("schema"))
+    broken = violations(F.col("arguments"), F.try_parse_json("schema"), F.col("schema"))
     problems = F.transform(F.concat(faults, broken), lambda name: F.concat_ws(":", "place", name))
     # Arguments that are no JSON are kept as a JSON string.
     as_text = F.col("raw_arguments").cast("variant")
