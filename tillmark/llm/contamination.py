@@ -32,7 +32,7 @@ from tillmark.llm.batches import (
     text_slices,
     unpacked_runs,
 )
-from tillmark.llm.groups import join_by_size, stored
+from tillmark.llm.groups import grouped, join_by_size, stored
 from tillmark.llm.phrases import PostingLists, merged_spans, sliding_windows
 from tillmark.llm.words import AT_PUNCTUATION, split_words
 from tillmark.scratch import new_folder
@@ -117,8 +117,8 @@ class PositionalIndex:
         name = F.coalesce(column(item_id).cast("string"), F.lit(""))
         items = stored(items.select(name.alias("item"), text_bytes(text).alias("text")).distinct())
         size = items.agg(F.sum(F.length("item") + F.length("text"))).first()[0] or 0
-        block = F.pmod(F.hash("item", "text"), F.lit(max(1, math.ceil(size / block_bytes))))
-        items = items.withColumn("block", block)
+        n_blocks = max(1, math.ceil(size / block_bytes))
+        items = items.withColumn("block", F.pmod(F.hash("item", "text"), F.lit(n_blocks)))
         terms = _terms_of(items.select("block", "text"))
 
         is_wanted = _in_ranges_of(_listed(terms))
@@ -131,7 +131,8 @@ class PositionalIndex:
         n_lanes = max(1, n_lanes, n_segments // _SEGMENTS_PER_LANE)
         dealt = wanted.withColumn("lane", F.pmod(F.hash("segment"), F.lit(n_lanes)))
         copies = items.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-        tiles = dealt.groupBy("block", "lane").cogroup(copies.groupBy("block", "lane"))
+        by_tile = partial(grouped, keys=["block", "lane"], n_groups=n_blocks * n_lanes)
+        tiles = by_tile(dealt).cogroup(by_tile(copies))
         return tiles.applyInArrow(lambda lane, block: _matches(lane, block, window, slop), _SPANS)
 
 

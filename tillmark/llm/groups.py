@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.skew import salted_join, with_group_aggregates
@@ -17,6 +17,7 @@ BROADCAST_BYTES = 32 << 20
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _ROWS_PER_TASK = 1_000_000
+_GROUPS_PER_TASK = 4
 
 
 def shuffles_for(spark: SparkSession, n_rows: int) -> AbstractContextManager:
@@ -25,6 +26,17 @@ def shuffles_for(spark: SparkSession, n_rows: int) -> AbstractContextManager:
     return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
+def grouped(rows: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData:
+    """Form ``n_groups`` groups of some megabytes each, in so many tasks that each gets only a few.
+
+    Bounded groups alone would not do: the session's shuffle partitions do not grow with the data.
+    """
+    columns, n_tasks = list(map(F.col, keys)), n_groups // _GROUPS_PER_TASK
+    if n_tasks > shuffle_partitions(rows.sparkSession):
+        rows = rows.repartition(n_tasks, *columns)
+    return rows.groupBy(*columns)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles that made them and read them back."""
     with temporary_settings(rows.sparkSession, FREE_SHUFFLES):

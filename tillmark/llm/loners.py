@@ -17,6 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillmark.llm.arrays import offsets_of, run_numbers, starts_run
 from tillmark.llm.batches import map_batches, packed_runs, text_slices, unpacked_runs
+from tillmark.llm.groups import grouped
 from tillmark.llm.words import shingle_sets
 from tillmark.session import shuffle_partitions
 
@@ -62,10 +63,10 @@ def find_loners(texts: DataFrame, width: int, share: Fraction, n_shingles: int)
         "fragment long, block long, marks binary, rows binary, roster binary",
         deal,
     )
-    replies = dealt.groupBy("fragment").applyInArrow(
+    replies = grouped(dealt, ["fragment"], n_fragments).applyInArrow(
         _sole_owners, "block long, rows binary, roster binary"
     )
-    return replies.groupBy(F.col("block")).applyInArrow(_overdrawn, "node long")
+    return grouped(replies, ["block"], n_fragments).applyInArrow(_overdrawn, "node long")
 
 
 def _sole_owners(fragment: pa.Table) -> pa.Table:
