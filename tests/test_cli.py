@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_rows, day, receipt, table, write_file
 from tillmark.cli import main
-from tillmark.plans import predictions
+from tillmark.plans import predictions, star_schema
 from tillmark.queries import all_queries
 from tillmark.schemas import MARKETING_FEED, SPEND_PLANS, TRANSACTION_FEED
 from tillmark.sources.warehouse import CLEANED_ORDERS, RAW_TRANSACTIONS, ROI_DASHBOARD
@@ -77,6 +77,18 @@ def test_watched_files_add_to_a_refreshed_warehouse(warehouse, tmp_path, run):
     assert_rows(warehouse.read(ROI_DASHBOARD).select("roas"), [(5.0,)])
 
 
+def test_purged_orders_are_published_without_the_expired_address(warehouse, tmp_path, run):
+    lines = "header", "o,Gone@x,2,2024-03-01", "p,here@x,3,2026-01-01", "q,HERE@x,4,2024-03-01"
+    orders = write_file(tmp_path / "t" / "a.csv", *lines)
+    campaigns = write_file(tmp_path / "m" / "a.csv", "header", "c,1,1,1,2026-01-01")
+    run("refresh", warehouse.folder.path, orders, campaigns)
+    run("purge", warehouse.folder.path, "2025-01-01")
+    run("star", warehouse.folder.path)
+    expected = [("erased@erased.invalid", 1, 1, 2.0), ("here@x", 2, 2, 7.0)]
+    assert_rows(star_schema.customer_totals(warehouse), expected)
+    assert "@" not in run("show", warehouse.folder.path, star_schema.ORDER_FACTS)
+
+
 def test_queries_are_listed_and_exported(spark, data_dir, tmp_path, run):
     assert len(run("queries").splitlines()) > len(all_queries())
     assert "undated spend" in run("queries", "daily_marketing")
