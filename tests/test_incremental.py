@@ -114,6 +114,11 @@ def test_a_replayed_batch_writes_no_change_and_quarantines_once(spark, started):
     assert_rows(started.read(merges.UNDATED_MARKETING).select("ad_spend"), [(9.0,)])
 
 
+def test_a_batch_may_come_from_another_session(spark, started):
+    merges.merge_orders(started, order_batch(spark.newSession(), ("o1", "a@x", 5.0, "2026-01-02")))
+    assert_rows(started.read(CLEANED_ORDERS).select("amount"), [(5.0,), (20.0,), (30.0,), (40.0,)])
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, started):
     before = started.read(CLEANED_ORDERS).collect()
     batch = order_batch(spark, ("o9", "a@x", 1.0, "2026-01-01"))

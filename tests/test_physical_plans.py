@@ -89,11 +89,11 @@ def test_merged_orders_are_read_by_a_plain_scan(large, tmp_path, typical_extract
     assert "Exchange" not in plan and re.search(r"PushedFilters: [^]]*In\(transaction_date", plan)
 
 
-@pytest.mark.parametrize("few_ids", [True, False])
+@pytest.mark.parametrize("filter_words", [1 << 21, 1], ids=["roomy filter", "overfull filter"])
 def test_a_small_merge_rewrites_nothing_and_readers_settle_only_its_orders(
-    large, tmp_path, typical_extract, plan_of, monkeypatch, few_ids
+    large, tmp_path, typical_extract, plan_of, monkeypatch, filter_words
 ):
-    monkeypatch.setattr(winners, "_BROADCAST_BYTES", few_ids << 20)
+    monkeypatch.setattr(winners, "_FILTER_WORDS", filter_words)
     warehouse = Warehouse(large, str(tmp_path))
     raw = inputs.raw_transactions(large, typical_extract)
     feed = read_extract(large, typical_extract, "transaction_feed")
@@ -103,9 +103,24 @@ def test_a_small_merge_rewrites_nothing_and_readers_settle_only_its_orders(
     before = table.current().folders
     merges.merge_orders(warehouse, late)
     assert set(before) < set(table.current().folders)
-    assert_rows(table.read(), rows_of(clean_orders(raw.union(late.select(*raw.columns)))))
+    rebuilt = rows_of(clean_orders(raw.union(late.select(*raw.columns))))
+    assert_rows(table.read(), rebuilt)
     untouched = plan_of(table.read()).partition("SortAggregate")[0]
-    assert ("LeftAnti" in untouched) == few_ids and "Exchange hashpartitioning" not in untouched
+    assert re.search("BroadcastHashJoin.*LeftAnti", untouched)
+    assert re.findall(r"Exchange hashpartitioning\((.*?)#", untouched) == ["_groupingexpression"]
+    winners.fold(table)
+    assert_rows(table.read(), rebuilt)
+
+
+def test_the_filter_of_appended_orders_misses_none_and_mistakes_few(spark, warehouse, monkeypatch):
+    # Five ids a word, as when ten million orders are appended to the filter of full size.
+    monkeypatch.setattr(winners, "_FILTER_WORDS", 1_000)
+    ids = spark.range(100_000).selectExpr("string(id) AS order_id", f"id AS {winners.RANK}")
+    table = warehouse.table(CLEANED_ORDERS)
+    table.replace(ids)
+    found = winners.of_orders(table, ids.where(f"{winners.RANK} < 5000"))
+    ranks = {rank for _, rank in found.collect()}
+    assert ranks >= set(range(5_000)) and len(ranks) < 5_000 + 0.02 * 95_000
 
 
 def test_daily_sales_shuffle_each_order_once(large, typical_extract, plan_of):

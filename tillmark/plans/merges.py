@@ -44,8 +44,8 @@ def start_orders(warehouse: Warehouse, raw: DataFrame) -> None:
 def merge_orders(warehouse: Warehouse, batch: DataFrame) -> None:
     """Insert, update and delete cleaned orders; rows with unreadable dates are quarantined.
 
-    The stored ids and ranks are scanned once. They are shuffled only for a batch whose ids are too
-    many to broadcast.
+    The stored ids and ranks are scanned once. Only those that pass a Bloom filter of the batch's
+    ids are shuffled.
     """
     table = warehouse.table(CLEANED_ORDERS)
     unreadable = is_unreadable_date(F.col("transaction_date"))

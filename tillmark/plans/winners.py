@@ -1,9 +1,10 @@
 """How merges and streams write the cleaned orders: new winners are appended, and folded in later.
 
 An order's new version is added without removing the old one, so a write costs what its batch does.
-Readers settle only the orders that have an appended row, and scan the others as they are. Once the
-appended rows make up a tenth of the table it is rewritten without the superseded ones, so each
-appended row pays for ten. Until then, their folders are gathered now and then to keep them few.
+Readers settle only the orders that may have an appended row, and scan the others as they are. A
+Bloom filter of bounded size tells the two apart; an order that it mistakes is merely settled in
+vain. Once the appended rows make up a tenth of the table it is rewritten without the superseded
+ones, so each appended row pays for ten. Until then, their folders are gathered to keep them few.
 """
 
 import uuid
@@ -20,7 +21,8 @@ ORIGIN = "origin"
 
 MAX_APPENDS = 16
 _FOLD_SHARE = 0.1
-_BROADCAST_BYTES = 32 << 20
+# The filter is broadcast as a row of 16 bytes for each word in use, which is 32 MB at most.
+_FILTER_WORDS = 1 << 21
 
 _HIGHEST = f"SELECT inline(array(max_by(struct(*), {RANK}))) FROM {{rows}} GROUP BY order_id"
 # Invalid orders are stored but not shown, so that a stale version cannot bring them back.
@@ -42,14 +44,13 @@ def add(table: Table, orders: DataFrame, tags: Mapping) -> None:
     if not table.exists():
         start(table, orders, tags)
         return
-    version, (n_rows, id_bytes) = table.current(), _measured(orders)
+    version, n_rows = table.current(), orders.count()
     if not n_rows:
         return
     pile = version.tags.get("pile") or {
         "room": _FOLD_SHARE * table.read_stored().count() * (_APPENDED in version.struct.names),
         "base_folders": len(version.folders),
         "appends": 0,
-        "id_bytes": 0,
     }
     if n_rows > pile["room"]:
         fold(table, orders, tags)
@@ -57,37 +58,47 @@ def add(table: Table, orders: DataFrame, tags: Mapping) -> None:
     if pile["appends"] >= MAX_APPENDS:
         pile["appends"] = 1
         table.compact(skip=pile["base_folders"], tags={"pile": pile, "touched": []})
-    growth = {"room": -n_rows, "appends": 1, "id_bytes": id_bytes}
-    pile = {name: value + growth.get(name, 0) for name, value in pile.items()}
-    view = _VALID_ORDERS.format(rows=f"({_settled(pile['id_bytes'])})")
+    pile = pile | {"room": pile["room"] - n_rows, "appends": pile["appends"] + 1}
+    view = _VALID_ORDERS.format(rows=f"({_settled()})")
     table.append(orders.withColumn(_APPENDED, F.lit(True)), view=view, tags={**tags, "pile": pile})
 
 
 def fold(table: Table, orders: DataFrame | None = None, tags: Mapping | None = None) -> None:
     """Rewrite the table, and any further ``orders``, without the versions that are superseded."""
-    rows = table.read_stored().drop(_APPENDED)
-    rows = rows if orders is None else rows.unionByName(orders)
-    start(table, table.spark.sql(_HIGHEST, rows=rows), table.tags() | dict(tags or {"touched": []}))
+    rows = table.read_stored()
+    if _APPENDED not in rows.columns:
+        rows = rows.withColumn(_APPENDED, F.lit(True))
+    if orders is not None:
+        rows = rows.unionByName(orders.withColumn(_APPENDED, F.lit(True)))
+    tags = table.tags() | dict(tags or {"touched": []})
+    start(table, table.spark.sql(_settled(), rows=rows), tags)
 
 
 def of_orders(table: Table, orders: DataFrame) -> DataFrame:
-    """The stored winner, valid or not, of each ``order_id`` of ``orders`` that the table has."""
-    ids = orders.select("order_id")
-    ids = F.broadcast(ids) if _measured(ids)[1] <= _BROADCAST_BYTES else ids
-    return table.spark.sql(_HIGHEST, rows=table.read_stored().join(ids, "order_id", "semi"))
-
-
-def _settled(id_bytes: int) -> str:
-    """SQL for the winners among ``{rows}``, whose appended ids have the size ``id_bytes``."""
-    if id_bytes > _BROADCAST_BYTES:
-        return _HIGHEST
-    contested = f"(SELECT order_id AS id FROM {{rows}} WHERE {_APPENDED}) new ON order_id = new.id"
-    select = "SELECT /*+ BROADCAST(new) */ * FROM {rows}"
-    highest = _HIGHEST.format(rows=f"({select} SEMI JOIN {contested})")
-    return f"{select} ANTI JOIN {contested} UNION ALL {highest}"
-
-
-def _measured(orders: DataFrame) -> tuple[int, int]:
-    """The number of rows, and the bytes that a broadcast of their ids would take."""
-    n_rows, id_bytes = orders.agg(F.count("*"), F.sum(F.octet_length("order_id") + 16)).first()
-    return n_rows, id_bytes or 0
+    """The stored winners, valid or not, of the ids of ``orders`` and perhaps of some others."""
+    rows, rivals = table.read_stored(), _sifted("SEMI", by="{ids}")
+    # A stream's batch belongs to another session, and the union brings it into the table's.
+    ids = rows.select("order_id").limit(0).union(orders.select("order_id"))
+    return table.spark.sql(_HIGHEST.format(rows=f"({rivals})"), rows=rows, ids=ids)
+
+
+def _settled() -> str:
+    """SQL for the winners among ``{rows}``. Only the contested orders are shuffled."""
+    appended = f"{{rows}} WHERE {_APPENDED}"
+    contested = _HIGHEST.format(rows=f"({_sifted('SEMI', by=appended)})")
+    return f"{_sifted('ANTI', by=appended)} UNION ALL {contested}"
+
+
+def _sifted(join: str, *, by: str) -> str:
+    """SQL for a semi or anti ``join`` of ``{rows}`` with a filter of the order ids in ``by``.
+
+    An id's hash picks one word of the filter and three bits of it. Spark shifts modulo 64.
+    """
+    word = f"pmod(xxhash64(order_id), {_FILTER_WORDS})"
+    places = (f"int(shiftright(xxhash64(order_id), {start}))" for start in (40, 48, 56))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    words = f"SELECT {word} AS word, bit_or({bits}) AS bits FROM {by} GROUP BY {word}"
+    return (
+        f"SELECT /*+ BROADCAST(sieve) */ * FROM {{rows}} {join} JOIN ({words}) sieve "
+        f"ON {word} = sieve.word AND (({bits}) & ~sieve.bits) = 0"
+    )
