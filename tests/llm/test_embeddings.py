@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from tests.llm.support import cluttered, smallest_reachable
 from tests.support import INF, NAN, assert_rows, rows_of, table
 from tillmark.llm import embeddings
 from tillmark.llm.embeddings import Descent, near_duplicate_vectors
+from tillmark.llm.vectors import CERTAIN, byte_codes, local_joins
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -48,6 +50,36 @@ def test_descent_finds_links_near_the_threshold_that_projections_miss(spark):
     assert (n_links <= links.sum(axis=1)).all() and n_links.sum() >= 0.95 * links.sum()
 
 
+@pytest.mark.parametrize("threshold", [-1.0, 0.0, 0.93, 1.0])
+@pytest.mark.parametrize(("dimensions", "outlier"), [(1, 1), (2, 1), (64, 1), (1_024, 300)])
+def test_codes_neither_lose_a_link_nor_vouch_for_a_false_one(threshold, dimensions, outlier):
+    random, size = np.random.default_rng(dimensions), 80
+    noise = random.random((size, 1)) * random.standard_normal((size, dimensions))
+    vectors = random.standard_normal(dimensions) + noise
+    vectors[:, 0] *= outlier
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines, codes = (units @ units.T).clip(-1, 1), byte_codes(pa.array(vectors.tolist()))
+    np.fill_diagonal(cosines, -INF)
+    meeting = pa.record_batch({"meeting": [0] * size, "node": np.arange(size), "code": codes})
+    closeness = np.full((size, size), -INF)
+    for nodes, others, values in local_joins([meeting], size, threshold, size, 1):
+        closeness[nodes, others] = values
+        assert (values >= cosines[nodes, others]).all()
+    assert (closeness[cosines >= threshold] >= threshold).all()
+    assert (cosines[closeness == CERTAIN] >= threshold).all()
+
+
+def test_pairs_a_hair_from_the_threshold_are_decided_in_double_precision(spark):
+    random, rows, expected = np.random.default_rng(0), [], []
+    for label, excess in enumerate(sign * 0.1**power for power in range(2, 13) for sign in (1, -1)):
+        vector, aside = np.linalg.qr(random.standard_normal((32, 2)))[0].T
+        partner = (0.93 + excess) * vector + np.sqrt(1 - (0.93 + excess) ** 2) * aside
+        rows += [(2 * label, vector.tolist(), label), (2 * label + 1, partner.tolist(), label)]
+        expected += [(2 * label, int(excess > 0)), (2 * label + 1, int(excess > 0))]
+    found = near_duplicate_vectors(table(spark, rows, VECTORS))
+    assert_rows(found.select("vec_id", "n_links"), expected)
+
+
 def test_crowds_that_a_single_link_joins_are_one_component(spark):
     # On an arc: a crowd, one vector on its rim, one on the next crowd's rim, and that crowd.
     angles = np.radians([0] * 400 + [18, 38] + [56] * 400)

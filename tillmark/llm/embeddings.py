@@ -5,7 +5,8 @@ After Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic
 
 1. Equal vectors are one node. Random projections give each node its first list of neighbours.
 2. In each round every node introduces its neighbours, and those who list it, to one another. Lists
-   keep the best they meet, and grow to hold every link until they are saturated.
+   keep the best they meet, and grow to hold every link until they are saturated. Nodes meet as
+   codes of a byte a component, and only the pairs that these leave in doubt get exact cosines.
 3. The edges that reach the threshold are kept and connected. Only a saturated list loses links.
    A crowd of such nodes therefore looks for its surroundings as one ball, and merges with what it
    links to. Its inner links are then counted exactly, and are never stored pair by pair.
@@ -28,7 +29,9 @@ from pyspark.sql import functions as F
 from tillmark.llm.batches import column, map_batches
 from tillmark.llm.groups import join_by_size, stored, tiled, with_component_ids, with_roots
 from tillmark.llm.vectors import (
+    CERTAIN,
     by_length,
+    byte_codes,
     linked,
     local_joins,
     paired_cosines,
@@ -43,7 +46,7 @@ from tillmark.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
-_EDGE = "node long, other long, cosine double"
+_EDGE = "node long, other long, closeness double"
 _LEAF = 96
 _TILE = 2_000
 # Keeps rounding from placing a vector in a core that it just misses.
@@ -116,7 +119,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link vectors of equal label and length whose cosine is at least ``threshold``.
 
-    Cosines are in double precision, and no pair below the threshold is linked. The search is
+    No pair is linked whose cosine in double precision is below the threshold. The search is
     approximate: it goes on until the audited recall reaches ``descent.min_recall``, and raises
     ``RuntimeError`` rather than return less. Crowds, other vectors and planted pairs must each
     reach it. It is null only for a table that the audit covers whole, and in which it finds no
@@ -167,10 +170,12 @@ def _search(
     roots = graph.select("node", "other")
     for attempt in range(how.attempts):
         graph = _descended(searched, graph, threshold, how, attempt)
-        found = graph.where(F.col("cosine") >= threshold).select("node", "other")
-        links = stored(found.union(found.select("other", "node")).distinct())
-        # Planted nodes take places in the lists, so they count towards saturation.
-        lists = links.groupBy("node").agg((F.count("*") >= how.max_neighbours).alias("full"))
+        listed = graph.where(F.col("closeness") >= threshold).drop("rank")
+        both_ways = listed.union(listed.select("other", "node", "closeness"))
+        pairs = stored(both_ways.groupBy("node", "other").agg(_closest()))
+        links = _confirmed(pairs, searched, threshold)
+        # Planted nodes and doubtful pairs take places in the lists, and count towards saturation.
+        lists = pairs.groupBy("node").agg((F.count("*") >= how.max_neighbours).alias("full"))
         marked = nodes.join(lists, "node", "left").fillna({"full": False})
         real = audit.without_planted(links)
         roots, counts = _roots_and_counts(marked, real, roots, threshold, how, attempt)
@@ -185,18 +190,18 @@ def _search(
 def _descended(
     nodes: DataFrame, graph: DataFrame, threshold: float, how: Descent, attempt: int
 ) -> DataFrame:
-    """The lists of ``node``, ``other``, ``cosine`` and ``rank`` after one more attempt."""
-    leaves = _in_random_orders(nodes.select("node", "group", "vector"), how, attempt, ["vector"])
+    """The lists of ``node``, ``other``, ``closeness`` and ``rank`` after one more attempt."""
+    coded = _projected(nodes.select("node", "group", "vector"), how, attempt)
     joins = partial(local_joins, threshold=threshold, n_links=how.max_neighbours)
-    met = map_batches(leaves, _EDGE, partial(joins, size=_LEAF, n_near=2))
+    met = map_batches(_in_random_orders(coded), _EDGE, partial(joins, size=_LEAF, n_near=2))
     known = 0, 0
     for round_no in range(how.rounds + 1):
         if round_no:
-            meetings = _neighbourhoods(nodes, graph, how.neighbours, round_no)
+            meetings = _neighbourhoods(coded, graph, how.neighbours, round_no)
             size = 2 * how.neighbours + 1
             met = map_batches(meetings, _EDGE, partial(joins, size=size, n_near=1))
         graph = _best_lists(graph, met, threshold, how.neighbours, how.max_neighbours)
-        links = graph.where(F.col("cosine") >= threshold)
+        links = graph.where(F.col("closeness") >= threshold)
         sizes = links.agg(F.count_if(F.col("rank") == 1), F.count("*")).first()
         if round_no and all(now - before <= _SETTLED * now for now, before in zip(sizes, known)):
             break
@@ -204,27 +209,31 @@ def _descended(
     return graph
 
 
-def _in_random_orders(
-    nodes: DataFrame, how: Descent, attempt: int, carried: list[str]
-) -> DataFrame:
-    """The ``carried`` columns of each group's nodes, in orders that keep near vectors close.
-
-    Cutting by range rather than by bucket gives even tasks, however dense a region is.
-    """
+def _projected(nodes: DataFrame, how: Descent, attempt: int, coded: str = "vector") -> DataFrame:
+    """``nodes`` with random ``keys`` for their ``vector``, and a ``code`` for column ``coded``."""
     seeds = np.random.SeedSequence([how.seed, attempt]).generate_state(how.projections).tolist()
+    kept = nodes.drop("vector", coded).schema
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for rows in by_length(batch):
                 vectors = unit_vectors(rows["vector"])
                 keys = np.column_stack([signatures(vectors, seed) for seed in seeds])
-                yield [*rows.columns, pa.FixedSizeListArray.from_arrays(keys.ravel(), len(seeds))]
+                keys = pa.FixedSizeListArray.from_arrays(keys.ravel(), len(seeds))
+                yield [*rows.select(kept.names).columns, byte_codes(rows[coded]), keys]
+
+    return stored(map_batches(nodes, f"{kept.toDDL()}, code binary, keys array<long>", project))
 
-    keyed = stored(map_batches(nodes, f"{nodes.schema.toDDL()}, keys array<long>", project))
-    orders = keyed.select("node", "group", *carried, F.posexplode("keys").alias("order", "key"))
-    rows = orders.select(F.xxhash64("group", "order").alias("meeting"), "key", "node", *carried)
+
+def _in_random_orders(projected: DataFrame) -> DataFrame:
+    """The nodes of each group once for each of their keys, in orders that keep near vectors close.
+
+    Cutting by range rather than by bucket gives even tasks, however dense a region is.
+    """
+    orders = projected.select("*", F.posexplode("keys").alias("order", "key"))
+    rows = orders.withColumn("meeting", F.xxhash64("group", "order")).drop("group", "order", "keys")
     order = "meeting", "key", F.xxhash64("node", "meeting")
-    ranged = rows.repartitionByRange(shuffle_partitions(nodes.sparkSession), *order)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
     return ranged.sortWithinPartitions(*order)
 
 
@@ -235,7 +244,7 @@ def _neighbourhoods(nodes: DataFrame, graph: DataFrame, size: int, round_no: int
     turn = F.row_number().over(Window.partitionBy("meeting", "side").orderBy(lot))
     drawn = edges.select("col.*").withColumn("turn", turn).where(F.col("turn") <= size)
     seats = drawn.select("meeting", "node").union(nodes.select("node", "node"))
-    members = seats.join(nodes.select("node", "vector"), "node")
+    members = seats.join(nodes.select("node", "code"), "node")
     return members.repartition("meeting").sortWithinPartitions("meeting", "node")
 
 
@@ -248,17 +257,43 @@ def _seat(meeting: str, node: str, side: int) -> Column:
 def _best_lists(
     graph: DataFrame, met: DataFrame, threshold: float, neighbours: int, capacity: int
 ) -> DataFrame:
-    """Each node's ``neighbours`` nearest, and its further links up to ``capacity``.
+    """Each node's ``neighbours`` nearest, and its further possible links up to ``capacity``.
 
-    All links are equally good, so a lot ranks them. A crowd then becomes a well-mixed graph instead
-    of falling apart into its tightest cores. A list that loses a link stays saturated.
+    Certain links are equally good, so a lot ranks them. A crowd then becomes a well-mixed graph
+    instead of falling apart into its tightest cores. A list that loses a link stays saturated.
+    Repeats of a pair share a rank, so one shuffle serves both to rank and to remove them.
     """
-    both = graph.select("node", "other", "cosine").union(met)
-    distinct = both.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
-    order = F.least("cosine", F.lit(threshold)).desc(), F.xxhash64("node", "other")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(*order))
-    ranked = distinct.withColumn("rank", rank).where(F.col("rank") <= capacity)
-    return stored(ranked.where((F.col("rank") <= neighbours) | (F.col("cosine") >= threshold)))
+    order = F.col("closeness").desc(), F.xxhash64("node", "other")
+    rank = F.dense_rank().over(Window.partitionBy("node").orderBy(*order))
+    ranked = graph.drop("rank").union(met).withColumn("rank", rank).where(F.col("rank") <= capacity)
+    kept = ranked.where((F.col("rank") <= neighbours) | (F.col("closeness") >= threshold))
+    return stored(kept.groupBy("node", "other").agg(_closest(), F.min("rank").alias("rank")))
+
+
+def _closest() -> Column:
+    return F.max("closeness").alias("closeness")
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs``, given both ways, that are certain to link or whose exact cosine says so."""
+    node, other, is_certain = F.col("node"), F.col("other"), F.col("closeness") == CERTAIN
+    certain = pairs.where(is_certain).select(node, other)
+    doubtful = pairs.where(~is_certain & (node < other)).select(node, other)
+    if doubtful.isEmpty():
+        return certain
+    vectors = nodes.select("node", "vector")
+    own, partners = salted_join(doubtful, vectors, ["node"]), vectors.toDF("other", "partner")
+    met = salted_join(own, partners, ["other"], counted=doubtful.select(other))
+    found = stored(met.where(_cosine("vector", "partner") >= threshold).select(node, other))
+    return certain.union(found).union(found.select(other, node))
+
+
+def _cosine(vector: str, other: str) -> Column:
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(paired_cosines(vectors, others))
+
+    return cosine(vector, other)
 
 
 def _audit(nodes: DataFrame, threshold: float, how: Descent) -> _Audit:
@@ -329,12 +364,7 @@ def _crowds(placed: DataFrame) -> DataFrame:
     centre = F.min_by("vector", "node").alias("centre")
     centres = stored(placed.where("full").groupBy("root").agg(centre))
     members = join_by_size(placed, centres, "root", "inner", row_bytes=16 + 8 * F.size("centre"))
-
-    @F.arrow_udf("double")
-    def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        return pa.array(paired_cosines(vectors, centres))
-
-    return stored(members.withColumn("cosine", cosine("vector", "centre")).drop("centre"))
+    return stored(members.withColumn("cosine", _cosine("vector", "centre")).drop("centre"))
 
 
 def _bridges(
@@ -353,7 +383,8 @@ def _bridges(
     inside = join_by_size(placed.where("full"), stored(balls), "root", "inner", row_bytes=size)
     point = {"ball": F.col("node"), "centre": F.col("vector"), "radius": F.lit(0.0)}
     members = inside.unionByName(placed.where(~F.col("full")).withColumns(point))
-    ordered = _in_random_orders(members, how, attempt, ["root", *shapes])
+    located = members.select("node", "group", "vector", "root", *shapes)
+    ordered = _in_random_orders(_projected(located, how, attempt, coded="centre"))
     touching = partial(touching_balls, size=_LEAF, gap=math.acos(threshold))
     near = stored(map_batches(ordered, "crowd long, ball long", touching).distinct())
     if near.isEmpty():

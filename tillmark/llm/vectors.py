@@ -1,4 +1,9 @@
-"""Cosines between vectors that have been brought to the same task."""
+"""Cosines between vectors that have been brought to the same task.
+
+A vector that is sent to many tasks travels as a *code* of one byte a component. Rounding turns it
+by no more than an angle, its *blur*, that the code itself tells. So two codes bound the cosine of
+their vectors from both sides, and only a pair close to the threshold needs the vectors themselves.
+"""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -8,8 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillmark.llm.arrays import mix, offsets_of, starts_run
+from tillmark.llm.batches import packed_runs, unpacked_runs
+
+# The *closeness* of a pair is the most that its cosine can be, or this if it is sure to link.
+CERTAIN = 2.0
 
 _CELLS_AT_ONCE = 1 << 20
+# Covers what an angle loses when it is taken from a cosine in double precision.
+_ROUNDING = 1e-6
 
 
 def unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -19,9 +30,28 @@ def unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.RecordBatch]:
-    """Divide ``rows`` by the length of their ``vector``, keeping their order."""
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+def byte_codes(lists: pa.Array) -> pa.BinaryArray:
+    """The code of each vector: scaled until its largest component is 127, and rounded."""
+    vectors = unit_vectors(lists)
+    codes = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+    return packed_runs(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
+
+
+def _decoded(codes: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The components, norms and blurs of codes of one length. No component is off by over 1/2."""
+    numbers = unpacked_runs(pa.chunked_array(codes), "i1")[0]
+    numbers = numbers.reshape(len(codes), -1).astype(np.float64)
+    norms = np.linalg.norm(numbers, axis=1)
+    blurs = np.arcsin(np.minimum(np.sqrt(numbers.shape[1]) / 2 / norms, 1)) + _ROUNDING
+    return numbers, norms, blurs
+
+
+def by_length(
+    rows: pa.Table | pa.RecordBatch, name: str = "vector"
+) -> Iterator[pa.Table | pa.RecordBatch]:
+    """Divide ``rows`` by the length of their ``vector`` or ``code``, keeping their order."""
+    measure = pc.binary_length if name == "code" else pc.list_value_length
+    lengths = measure(rows[name]).to_numpy()
     distinct = np.unique(lengths)
     for length in distinct:
         yield rows if len(distinct) == 1 else rows.filter(lengths == length)
@@ -58,16 +88,17 @@ def turned(vectors: pa.Array, seeds: np.ndarray, angle: float) -> pa.Array:
 
 
 def touching_balls(batches: Iterator[pa.RecordBatch], size: int, gap: float) -> Iterator[list]:
-    """Pairs of ``ball`` from different ``root`` whose edges lie within the angle ``gap``.
+    """Pairs of ``ball`` from different ``root`` whose edges may lie within the angle ``gap``.
 
     Rows are sorted by ``meeting`` and are compared in runs of ``size`` distinct balls. The first of
-    a pair has the greater ``radius`` around its ``centre``, and two points make no pair.
+    a pair has the greater ``radius`` around its ``code``, and two points make no pair.
     """
     for leaf in _runs_of_distinct_balls(batches, size):
         ball, root, radius = (leaf[name].to_numpy() for name in ("ball", "root", "radius"))
         if radius.any():
-            centres = unit_vectors(leaf["centre"])
-            angles = np.arccos((centres @ centres.T).clip(-1, 1))
+            centres, norms, blurs = _decoded(leaf["code"])
+            angles = np.arccos((centres @ centres.T / np.outer(norms, norms)).clip(-1, 1))
+            angles -= blurs[:, None] + blurs
             rank = np.lexsort((ball, radius)).argsort()
             is_pair = (radius > 0)[:, None] & (rank[:, None] > rank) & (root[:, None] != root)
             one, other = np.nonzero(is_pair & (angles <= radius[:, None] + radius + gap))
@@ -95,10 +126,10 @@ def _runs_of_distinct_balls(batches: Iterator[pa.RecordBatch], size: int) -> Ite
 def local_joins(
     batches: Iterator[pa.RecordBatch], size: int, threshold: float, n_links: int, n_near: int
 ) -> Iterator[list]:
-    """Compare the members of each ``meeting``, in rows sorted by it, ``size`` at a time.
+    """Compare the codes of each ``meeting``, in rows sorted by it, ``size`` at a time.
 
-    Yields ``node``, ``other`` and ``cosine``: for each member up to ``n_links`` partners that reach
-    ``threshold``, and any others among its ``n_near`` nearest.
+    Yields ``node``, ``other`` and their closeness: for each member up to ``n_links`` partners that
+    may reach ``threshold``, and any others among its ``n_near`` nearest.
     """
     waiting = None
     for batch in filter(len, batches):
@@ -119,39 +150,45 @@ def _group_starts(rows: pa.RecordBatch, size: int) -> np.ndarray:
 def _compare(
     batch: pa.RecordBatch, size: int, threshold: float, n_links: int, n_near: int
 ) -> Iterator[list]:
-    for rows in by_length(batch):
-        vectors, nodes = unit_vectors(rows["vector"]), rows["node"].to_numpy()
+    reach = np.arccos(threshold)
+    for rows in by_length(batch, "code"):
+        (codes, norms, blurs), nodes = _decoded(rows["code"]), rows["node"].to_numpy()
         starts = _group_starts(rows, size)
         lengths = np.diff(np.append(starts, len(rows)))
-        step = max(1, _CELLS_AT_ONCE // (size * max(size, vectors.shape[1])))
+        most_blurred = np.repeat(np.maximum.reduceat(blurs, starts), lengths)
+        least = np.cos(np.minimum(reach + blurs + most_blurred, np.pi))
+        step = max(1, _CELLS_AT_ONCE // (size * max(size, codes.shape[1])))
         for first, last in pairwise([*range(0, len(starts), step), len(starts)]):
             seats = np.arange(lengths[first:last].max())
             taken = seats < lengths[first:last, None]
             members = np.where(taken, starts[first:last, None] + seats, 0)
-            seated, ids = vectors[members], nodes[members]
+            seated, ids = codes[members], nodes[members]
+            # Sums of whole numbers are exact, so a pair gets the same cosine wherever it meets.
             cosines = seated @ seated.transpose(0, 2, 1)
+            cosines /= norms[members][:, :, None] * norms[members][:, None, :]
             pairs = taken[:, :, None] & taken[:, None, :] & (ids[:, :, None] != ids[:, None, :])
-            cosines[~pairs] = -np.inf
-            nearest = np.sort(cosines, axis=2)[:, :, -min(n_near, len(seats)), None]
-            group, one, other = np.nonzero(pairs & (cosines >= np.minimum(nearest, threshold)))
-            found = ids[group, one], ids[group, other], cosines[group, one, other]
-            yield _some_of_each(*found, group * size + one, max(n_links, n_near), threshold)
+            cosines = np.where(pairs, cosines.clip(-1, 1), -np.inf)
+            nearest = np.sort(cosines, axis=2)[:, :, -min(n_near, len(seats))]
+            wanted = pairs & (cosines >= np.minimum(nearest, least[members])[:, :, None])
+            group, seat, other_seat = np.nonzero(wanted)
+            one, other = members[group, seat], members[group, other_seat]
+            angles, blur = np.arccos(cosines[wanted]), blurs[one] + blurs[other]
+            closeness = np.where(angles + blur <= reach, CERTAIN, np.cos((angles - blur).clip(0)))
+            yield _some_of_each(nodes[one], nodes[other], closeness, one, max(n_links, n_near))
 
 
 def _some_of_each(
-    nodes: np.ndarray,
-    others: np.ndarray,
-    cosines: np.ndarray,
-    member: np.ndarray,
-    limit: int,
-    threshold: float,
+    nodes: np.ndarray, others: np.ndarray, closeness: np.ndarray, member: np.ndarray, limit: int
 ) -> list:
-    """At most ``limit`` pairs of each member: links first, by lot so that no node becomes a hub."""
-    lot = mix(nodes.view(np.uint64) ^ others.view(np.uint64))
-    order = np.lexsort((lot, cosines < threshold, member))
-    counts = np.bincount(member)
-    chosen = order[np.arange(len(order)) - offsets_of(counts)[member] < limit]
-    return [nodes[chosen], others[chosen], cosines[chosen]]
+    """The ``limit`` closest pairs of each member, each once however often its two ends have met.
+
+    Certain links are drawn by lot, so that no node becomes a hub.
+    """
+    lot = mix(mix(nodes.astype(np.uint64)) ^ others.view(np.uint64))
+    order = np.lexsort((lot, -closeness, member))
+    chosen = order[np.arange(len(order)) - offsets_of(np.bincount(member))[member] < limit]
+    chosen = chosen[np.unique(lot[chosen], return_index=True)[1]]
+    return [nodes[chosen], others[chosen], closeness[chosen]]
 
 
 def linked(
