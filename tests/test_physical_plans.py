@@ -4,14 +4,16 @@ import re
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, day, rows_of
 from tillmark.analytics import order_values
 from tillmark.analytics.cleaning import clean_orders
 from tillmark.analytics.customers import identity_groups
 from tillmark.functions.dates import is_among
-from tillmark.plans import merges, winners
+from tillmark.plans import merges, star_schema, winners
 from tillmark.queries import all_queries, inputs
 from tillmark.scratch import shared_folder
 from tillmark.session import session_with
@@ -123,6 +125,32 @@ def test_the_filter_of_appended_orders_misses_none_and_mistakes_few(spark, wareh
     assert ranks >= set(range(5_000)) and len(ranks) < 5_000 + 0.02 * 95_000
 
 
+def test_orders_and_facts_are_written_without_a_shuffle_of_their_own(
+    large, tmp_path, typical_extract, plan_of, monkeypatch
+):
+    writes, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path, *arguments, **options):
+        writes.append((path, writer._df))
+        write(writer, path, *arguments, **options)
+
+    def shuffle_keys(name):
+        plans = (plan_of(rows) for path, rows in writes if f"/{name.replace('.', '/')}/" in path)
+        return [set(re.findall(r"Exchange \w+partitioning\((\w+)", plan)) for plan in plans]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    warehouse = Warehouse(large, str(tmp_path))
+    merges.start_orders(warehouse, inputs.raw_transactions(large, typical_extract))
+    merges.merge_orders(warehouse, read_extract(large, typical_extract, "transaction_feed"))
+    star_schema.load_star_schema(warehouse)
+    assert shuffle_keys(CLEANED_ORDERS) == [{"order_id"}, {"order_id", "_groupingexpression"}]
+    assert shuffle_keys(star_schema.ORDER_FACTS) == [{"customer_email"}]
+
+    for file in (tmp_path / "gold" / "order_facts").rglob("*.parquet"):
+        dates = pq.read_table(file)["date"].drop_null().to_pylist()
+        assert dates == sorted(dates)
+
+
 def test_daily_sales_shuffle_each_order_once(large, typical_extract, plan_of):
     plan = plan_of(QUERIES["daily_sales"](large, typical_extract))
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning(order_id") == 1

@@ -188,3 +188,12 @@ def test_an_export_does_not_displace_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError, match="no export"):
         CsvExport(spark, str(tmp_path)).replace(transactions(spark))
+
+
+@pytest.mark.parametrize("by_month", [None, "date"])
+def test_tables_are_zstandard_unless_the_session_names_a_codec(spark, tmp_path, by_month):
+    named = session_with(spark, {"spark.sql.parquet.compression.codec": "gzip"})
+    for session, suffix in [(spark, ".zstd.parquet"), (named, ".gz.parquet")]:
+        target = Warehouse(session, str(tmp_path)).table("staging.rows")
+        target.replace(table(session, [(1, "a", day(1))], DATED), by_month=by_month)
+        assert [file.endswith(suffix) for file in target.read().inputFiles()] == [True]

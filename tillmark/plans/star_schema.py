@@ -33,7 +33,8 @@ def load_star_schema(warehouse: Warehouse) -> None:
     # The guest checkout address has a large share of all orders.
     keyed = salted_join(orders, customers.read(), ["customer_email"])
     rows = keyed.selectExpr("order_id", "customer_key", "transaction_date AS date", "amount")
-    facts.replace(rows, by_month="date", tags={"orders_version": version.number})
+    # Readers of some days skip the other pages of a sorted file, and sorting needs no shuffle.
+    facts.replace(rows.sortWithinPartitions("date"), tags={"orders_version": version.number})
 
 
 def customer_totals(warehouse: Warehouse) -> DataFrame:
