@@ -11,6 +11,7 @@ from tillmark.analytics.cleaning import clean_orders
 from tillmark.plans import merges, retention, star_schema
 from tillmark.plans.retention import ERASED, purge_addresses
 from tillmark.plans.star_schema import CUSTOMERS, ORDER_FACTS, customer_totals, load_star_schema
+from tillmark.session import session_with
 from tillmark.sources.warehouse import CLEANED_ORDERS, RAW_TRANSACTIONS, Warehouse
 
 CUTOFF = date(2026, 1, 1)
@@ -65,6 +66,32 @@ def test_a_purge_keeps_the_orders_and_leaves_no_address_on_disk(warehouse, tmp_p
     assert addresses_in_files(tmp_path) == {ERASED, None, "Ann@x", "ann@x"}
 
 
+def test_a_purge_shuffles_by_order_once_and_stores_nothing_on_the_way(spark, warehouse, capsys):
+    store(warehouse, *RAW)
+    large = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw = Warehouse(large, warehouse.folder.path).read(RAW_TRANSACTIONS)
+    purged = retention.without_expired(raw, CUTOFF)
+    purged.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(order_id") == 1
+    assert set(purged.inputFiles()) == set(raw.inputFiles())
+
+
+def test_stuck_retries_shrink_only_if_one_of_their_addresses_has_expired(spark):
+    active = [("stays", "Guest@x", 1.0, "2025-01-01"), ("stays", None, 2.0, "never")] * 1_500
+    retried = [("erased", "Old@x", 1.0, "2025-01-01"), ("shrinks", "old@x", 1.0, None)] * 3_000
+    recent = [("shrinks", "GUEST@x", 3.0, "2026-1-1"), ("copies", "guest@x", 4.0, "2025-01-01")] * 2
+    raw = transactions(spark, *active, *retried, *recent, *RAW)
+    expected = [
+        *active,
+        ("erased", ERASED, 1.0, "2025-01-01"),
+        *recent[1:],
+        ("tie", ERASED, 5.0, "2025-01-01"),
+        ("bad", None, 6.0, "2025-01-01"),
+        *RAW[3:],
+    ]
+    assert_rows(retention.without_expired(raw, CUTOFF), expected)
+
+
 def test_folders_of_another_run_are_named_but_not_removed(spark, warehouse, tmp_path):
     store(warehouse, *RAW)
     later_run = Warehouse(spark, warehouse.folder.path)
