@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -156,6 +157,19 @@ def test_streams_and_merges_can_take_turns(spark, warehouse, deliver, n_stored):
         stream()
 
 
+def test_winners_are_passed_on_compressed_and_with_only_what_the_report_needs(
+    spark, warehouse, deliver, tmp_path
+):
+    merges.start_orders(warehouse, transactions(spark, ("stored", "a@x", 1.0, "2026-01-01")))
+    feed = deliver(TRANSACTION_FEED, (*receipt(1), "streamed", "b@x", 2.0, "2026-01-01"))
+    orders.maintain_orders(warehouse, feed).awaitTermination()
+    files = list((tmp_path / "warehouse" / "_streams" / "order_winners").glob("*.parquet"))
+    assert {file.suffixes[-2] for file in files} == {".zstd"}
+    needed = ("order_id", winners.RANK, winners.VALID, "transaction_date", "amount")
+    assert {tuple(pq.read_schema(file).names) for file in files} == {needed}
+    assert sorted(pq.read_table(files)["order_id"].to_pylist()) == ["stored", "streamed"]
+
+
 def test_a_long_stream_keeps_its_folders_few(spark, warehouse, deliver, monkeypatch):
     monkeypatch.setattr(winners, "MAX_APPENDS", 2)
     stored = [(f"old{n}", "a@x", 1.0, "2026-01-01") for n in range(45)]

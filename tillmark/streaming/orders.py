@@ -21,6 +21,7 @@ from tillmark.plans.winners import ORIGIN, RANK, VALID
 from tillmark.schemas import MARKETING_FEED
 from tillmark.scratch import materialize
 from tillmark.session import concurrently, small_table
+from tillmark.sources.tables import compressed
 from tillmark.sources.warehouse import CLEANED_ORDERS, Warehouse
 from tillmark.streaming.runtime import LARGE_STATE, batch_identity, open_inbox, start_job
 
@@ -28,6 +29,8 @@ DAILY_SALES = "staging.daily_sales"
 
 # Where the stream of orders leaves each new winner for the stream of the report.
 _OUTBOX = "_streams/order_winners"
+# All that the report needs to know of an order's winner.
+_FIGURES = RANK, VALID, "transaction_date", "amount"
 # Holds a folder ``<origin>/<number>`` for each version of the table that was copied to the outbox.
 _COPIED = "_streams/order_versions_copied"
 # Sales are summed apart for each power of two of the amounts. Withdrawing a mistaken amount of any
@@ -48,7 +51,7 @@ def maintain_orders(
     for ``merges.merge_orders`` and resumed. It keeps the table compact by itself. Once the table
     has been started afresh, the job's memory is void and it refuses to resume.
     """
-    table, outbox = warehouse.table(CLEANED_ORDERS), warehouse.folder.path_of(_OUTBOX)
+    table = warehouse.table(CLEANED_ORDERS)
     if not merges.holds_ranks(table):
         winners.start(table, small_table(warehouse.spark, [], _winner_schema(transactions).toDDL()))
     _pass_on_other_writes(warehouse)
@@ -76,7 +79,7 @@ def maintain_orders(
             lambda: winners.add(table, new, {"touched": None, merges.FIRST_MERGE: None}),
             lambda: merges.quarantine(warehouse.table(merges.ORDER_FEED_QUARANTINE), faulty),
         )
-        new.write.parquet(outbox, mode="append")
+        _pass_on(warehouse, new)
 
     both = changed.unionByName(set_aside, allowMissingColumns=True)
     return start_job(warehouse, "orders", both, publish, interval, LARGE_STATE)
@@ -97,7 +100,7 @@ def maintain_report(
         orders.awaitTermination()
     outbox = warehouse.folder.path_of(_OUTBOX)
     arrivals = open_inbox(warehouse.spark, outbox, _winner_schema(transactions))
-    entry = F.struct(RANK, VALID, "transaction_date", "amount", "seen")
+    entry = F.struct(*_FIGURES, "seen")
     by_order = arrivals.withColumn("seen", _clock()).groupBy("order_id")
     histories = by_order.agg(F.collect_list(entry).alias("history"))
     earlier = F.filter("history", lambda winner: winner["seen"] < _clock())
@@ -117,6 +120,12 @@ def maintain_report(
     return start_job(warehouse, "report", both, publish, interval, LARGE_STATE)
 
 
+def _pass_on(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Add ranked ``orders`` to the outbox. When a stream takes over, that is the whole table."""
+    figures = orders.select("order_id", *_FIGURES)
+    compressed(figures).parquet(warehouse.folder.path_of(_OUTBOX), mode="append")
+
+
 def _pass_on_other_writes(warehouse: Warehouse) -> None:
     """Copy to the outbox what the stream has not written: the first table, and later merges.
 
@@ -133,8 +142,7 @@ def _pass_on_other_writes(warehouse: Warehouse) -> None:
         return
     known = table.version(max(copied, first_merge - 1)).folders if copied else ()
     missed = [name for name in current.folders if name not in known]
-    rows = table.read_stored(dataclasses.replace(current, folders=missed))
-    rows.write.parquet(folder.path_of(_OUTBOX), mode="append")
+    _pass_on(warehouse, table.read_stored(dataclasses.replace(current, folders=missed)))
     folder.make(f"{_COPIED}/{origin}/{current.number}")
 
 
